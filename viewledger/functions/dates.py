@@ -5,14 +5,20 @@ from pyspark.sql import functions as F
 
 WEEKDAYS = ("Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun")
 
-_DAILY_FILE_NAME = r"\A(?!0000)[0-9]{8}\.json\z"
+_DAILY_NAME_ENDINGS = ", ".join(f"'{digit}.json'" for digit in range(10))
 
 
-def file_date(file_name: Column | str = "file_name") -> Column:
-    """The date in a ``YYYYMMDD.json`` name; null for other names and impossible dates."""
-    parts = [F.substring(file_name, start, length) for start, length in ((1, 4), (5, 2), (7, 2))]
-    is_daily_name = F.rlike(file_name, F.lit(_DAILY_FILE_NAME))
-    return F.when(is_daily_name, F.concat_ws("-", *parts).try_cast("date"))
+def file_date(file_name: str = "file_name") -> Column:
+    """The date in a ``YYYYMMDD.json`` name; null for other names and impossible dates.
+
+    This runs for every record, so it does without a regular expression or a date pattern.
+    The cast checks the first seven digits and the calendar; the ending checks the rest.
+    """
+    year, month, day = (f"substring({file_name}, {span})" for span in ("1, 4", "5, 2", "7, 2"))
+    return F.expr(
+        f"if(substring({file_name}, 8) IN ({_DAILY_NAME_ENDINGS}) AND {file_name} >= '0001', "
+        f"try_cast(concat({year}, '-', {month}, '-', {day}) AS date), NULL)"
+    )
 
 
 def daily_file_name(date: Column) -> Column:

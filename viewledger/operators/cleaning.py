@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewledger.functions.dates import file_date
+from viewledger.functions.evaluation import evaluated_once
 from viewledger.functions.missing import is_incomplete, is_missing_text
 from viewledger.schema import UNKNOWN_CATEGORY
 
@@ -26,6 +27,13 @@ def complete_records(log: DataFrame, whole_marker: bool = False) -> DataFrame:
     return log.where(~is_incomplete(whole_marker))
 
 
+def with_log_date(log: DataFrame) -> DataFrame:
+    """Date records by their ``file_name``, unless they have a ``log_date`` already."""
+    if "log_date" in log.columns:
+        return log
+    return log.withColumn("log_date", evaluated_once(file_date()))
+
+
 def with_category(log: DataFrame, apps: DataFrame, how: str = "left") -> DataFrame:
     """Look up each record's ``category``; unknown apps get null, or go with an inner join.
 
@@ -48,8 +56,5 @@ def usable_records(log: DataFrame, apps: DataFrame, whole_marker: bool = False)
 
     They come from a daily file, name a contract and a known app, and have a duration.
     """
-    dated = log.withColumn("log_date", file_date())
-    complete = dated.where("total_duration IS NOT NULL AND log_date IS NOT NULL").where(
-        ~is_missing_text("contract", whole_marker)
-    )
-    return with_category(complete, apps, "inner")
+    complete = log.where(F.isnotnull("total_duration") & ~is_missing_text("contract", whole_marker))
+    return with_log_date(with_category(complete, apps, "inner")).where("log_date IS NOT NULL")

@@ -1,29 +1,33 @@
-"""Parsing raw log lines, strictly and once per line."""
+"""Parsing raw log lines, strictly and with a declared schema."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewledger.functions.dates import file_date
-from viewledger.schema import LOG_PAYLOAD
+from viewledger.functions.evaluation import evaluated_once
+from viewledger.operators.cleaning import with_log_date
+from viewledger.schema import LOG_DOCUMENT
 
 # The payload fields that the load relies on, with the kind of value it expects.
 DECLARED_KINDS = {"Contract": "string", "AppName": "string", "TotalDuration": "integer"}
 
+_STANDARD_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "_damaged",
+}
 
-def _with_document(lines: DataFrame) -> DataFrame:
-    """Add ``document``, whose element 0 is the line's value; null unless it holds just one.
+# Spark's parsers stop after the first value and ignore what follows. To notice that, a line
+# is parsed inside an array that ends with the line's hash: only if the hash turns up as the
+# second element was the line one complete value.
+_IS_ONE_VALUE = """try_variant_get(
+    try_parse_json(concat('[', line_text, ',', xxhash64(line_text), ']')), '$[1]', 'bigint'
+) <=> xxhash64(line_text)"""
 
-    Spark's parsers stop after the first value and ignore what follows. The line is
-    therefore parsed inside an array that ends with the line's hash: only if that hash turns
-    up as the second element was the line one complete value.
-    """
-    wrapped = "try_parse_json(concat('[', line_text, ',', xxhash64(line_text), ']'))"
-    sealed = "try_variant_get(wrapped, '$[1]', 'bigint') = xxhash64(line_text)"
-    return (
-        lines.withColumn("wrapped", F.expr(wrapped))
-        .withColumn("document", F.expr(f"if({sealed}, wrapped, NULL)"))
-        .drop("wrapped")
-    )
+# An object that holds another needs two closing braces. If the second ends the line, nothing
+# can follow the object, which spares nearly all lines the check above.
+_ENDS_AT_SECOND_BRACE = (
+    "octet_length(substring_index(line_text, '}', 2)) = octet_length(line_text) - 1"
+)
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -33,23 +37,24 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     ``no_source``. A duration that is not an unquoted 64-bit integer becomes null and leaves
     the other fields intact. No line is dropped.
     """
-    payload = F.try_variant_get("document", "$[0]._source", LOG_PAYLOAD)
-    fields = """struct(
-        CASE WHEN payload IS NOT NULL THEN NULL
-             WHEN trim(line_text) = '' THEN 'blank'
-             WHEN try_variant_get(document, '$[0]', 'map<string, variant>') IS NULL
-                 THEN 'not_json_object'
-             ELSE 'no_source' END AS defect,
-        payload.Contract AS contract,
-        payload.AppName AS app_name,
-        if(schema_of_variant(payload.TotalDuration) = 'BIGINT',
-           try_cast(payload.TotalDuration AS bigint), NULL) AS total_duration)"""
-    # Filters cannot move below a generator. After a plain projection, Spark would push each
-    # condition on a parsed field down with its own copy of the parse.
+    document = F.from_json("line_text", f"{LOG_DOCUMENT}, _damaged string", _STANDARD_JSON)
+    defect = rf"""CASE
+        WHEN document._source IS NOT NULL AND document._damaged IS NULL
+            AND {_ENDS_AT_SECOND_BRACE} THEN NULL
+        WHEN trim(line_text) = '' THEN 'blank'
+        WHEN NOT (line_text RLIKE r'^\s*\{{' AND {_IS_ONE_VALUE}) THEN 'not_json_object'
+        WHEN document._source IS NULL THEN 'no_source' END"""
+    fields = {"contract": "Contract", "app_name": "AppName", "total_duration": "TotalDuration"}
+    payload = {
+        column: F.expr(f"if(defect IS NULL, document._source.{field}, NULL)")
+        for column, field in fields.items()
+    }
     return (
-        _with_document(lines)
-        .withColumn("payload", payload)
-        .select(*lines.columns, file_date().alias("log_date"), F.expr(f"inline(array({fields}))"))
+        with_log_date(lines)
+        .withColumn("document", evaluated_once(document))
+        .withColumn("defect", evaluated_once(F.expr(defect)))
+        .withColumns(payload)
+        .drop("document")
     )
 
 
@@ -64,7 +69,10 @@ def ingest(lines: DataFrame) -> DataFrame:
 
 def schema_drift(lines: DataFrame) -> DataFrame:
     """Count per file how often each payload field holds each kind of value."""
-    payload = F.try_variant_get("document", "$[0]._source", "map<string, variant>")
+    payload = F.when(
+        F.expr(f"{_ENDS_AT_SECOND_BRACE} OR {_IS_ONE_VALUE}"),
+        F.try_variant_get(F.try_parse_json("line_text"), "$._source", "map<string, variant>"),
+    )
     # The parsed type cannot tell 5.0 from an integer beyond 64 bits, so these rare numbers
     # are looked up again as text.
     as_written = "from_json(line_text, '_source map<string, string>')._source[field]"
@@ -81,8 +89,7 @@ def schema_drift(lines: DataFrame) -> DataFrame:
         f"(field = '{field}' AND kind = '{expected}')" for field, expected in DECLARED_KINDS.items()
     )
     return (
-        _with_document(lines)
-        .select("file_name", "line_text", F.explode(payload).alias("field", "value"))
+        lines.select("file_name", "line_text", F.explode(payload).alias("field", "value"))
         .withColumn("value_type", F.schema_of_variant("value"))
         .groupBy("file_name", "field", F.expr(kind).alias("kind"))
         .agg(F.count("*").alias("line_count"))

@@ -44,9 +44,8 @@ VIEWING_LOG = (
 APP_CATEGORIES = "app_name string, category string"
 CHURN_LABELS = "contract string, cancelled boolean"
 
-# What a log line holds under "_source". The duration is declared as a variant so that
-# the way it was written (quoted, fractional, too large) is still known after parsing.
-LOG_PAYLOAD = "struct<Contract: string, AppName: string, TotalDuration: variant>"
+# The part of a log line that is read. Further fields are skipped by the parser.
+LOG_DOCUMENT = "_source struct<Contract: string, AppName: string, TotalDuration: bigint>"
 
 USABLE_RECORDS = (
     "log_date date, contract string, app_name string, category string, total_duration bigint"
