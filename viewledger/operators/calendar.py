@@ -1,4 +1,7 @@
-"""The span of days that a table covers."""
+"""The days and months that a table covers."""
+
+from collections.abc import Iterable
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,3 +21,22 @@ def every_date(dated: DataFrame) -> DataFrame:
     """One ``log_date`` row per day from the earliest through the latest one."""
     span = dated.agg(F.sequence(F.min("log_date"), F.max("log_date")).alias("dates"))
     return span.select(F.explode("dates").alias("log_date"))
+
+
+def days_of(dated: DataFrame) -> list[str]:
+    """The dates that have rows, as sorted text. The calendar bounds their number."""
+    return sorted(day.isoformat() for (day,) in dated.select("log_date").distinct().collect())
+
+
+def months_of(days: Iterable[str]) -> list[str]:
+    """The sorted ``yyyy-MM`` labels of the months in which some days fall."""
+    return sorted({day.rpartition("-")[0] for day in days})
+
+
+def in_months(dated: DataFrame, months: Iterable[str]) -> DataFrame:
+    """The rows of some months, by date ranges that Spark hands to Parquet or a database."""
+    wanted = F.lit(False)
+    for month in months:
+        start = F.lit(date.fromisoformat(f"{month}-01"))
+        wanted |= (F.col("log_date") >= start) & (F.col("log_date") <= F.last_day(start))
+    return dated.where(wanted)

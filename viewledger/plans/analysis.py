@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from viewledger.functions.scores import DEFAULT_LIMITS, RfmLimits
 from viewledger.models.outcome import Outcome
 from viewledger.operators import distribution, lifecycle, monthly, rfm, segments
+from viewledger.operators.calendar import in_months
 from viewledger.plans.load import load_folder, store_and_export
-from viewledger.plans.maintenance import in_months
 from viewledger.sources.frames import schema_of, small_frame
 from viewledger.sources.tables import CsvFolder, ParquetTable, Table
 from viewledger.sources.warehouse import Warehouse
@@ -91,7 +91,8 @@ def _write_reports(
     def write(name: str) -> None:
         rows = reports[name]()
         order = tuple(key for key in ("place", "segment_order", "category") if key in rows.columns)
-        ParquetTable(f"{folder}/{name}", schema_of(rows), "month", order).replace(rows)
+        path = f"{folder}/{name}"
+        ParquetTable(path, schema_of(rows), "month", rebalance=True, sort_by=order).replace(rows)
 
     with ThreadPoolExecutor(len(reports)) as pool:
         writes = [pool.submit(inheritable_thread_target(spark)(write), name) for name in reports]

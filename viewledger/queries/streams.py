@@ -99,12 +99,9 @@ STREAM_MONTHLY_STATISTICS_SQL = f"WITH {sql.STATISTICS} SELECT * FROM statistics
 def stream_rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep every contract's monthly segment current straight from the viewing records."""
     apps = dataset.app_categories(spark, data_dir)
-    daily = live_tables.daily_table(new_work_folder(spark, "daily"))
     segments = live_tables.segment_table(new_work_folder(spark, "segments"))
     _replay_log(
-        spark,
-        data_dir,
-        lambda log, runner: live_tables.keep_segments(log, apps, daily, segments, runner),
+        spark, data_dir, lambda log, runner: live_tables.keep_segments(log, apps, segments, runner)
     )
     return segments.read(spark)
 

@@ -22,9 +22,9 @@ class FileSystem:
         names = (entry.getPath().getName() for entry in self._hadoop.listStatus(self._path(folder)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def depth(self, path: str) -> int:
-        """How many names lead from the root of the file system to ``path``."""
-        return self._hadoop.makeQualified(self._path(path)).depth()
+    def qualified(self, path: str) -> str:
+        """A path with its scheme and host, as Spark reports the files that it reads."""
+        return self._hadoop.makeQualified(self._path(path)).toString()
 
     def size(self, path: str) -> int:
         """The bytes in a file, or in all files below a folder."""

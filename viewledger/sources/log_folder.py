@@ -24,12 +24,9 @@ _LINES = "file_name string, line_text string"
 
 def _named_lines(text: DataFrame, folder: str) -> DataFrame:
     """Label each line with the entry of ``folder`` that it came from."""
-    depth = FileSystem(text.sparkSession, folder).depth(folder)
-    entry = rf"^[^/]*+(?://[^/]*+)?(?:/[^/]++){{{depth}}}/([^/]++)"
-    return text.select(
-        F.regexp_extract("_metadata.file_path", entry, 1).alias("file_name"),
-        F.col("value").alias("line_text"),
-    )
+    depth = FileSystem(text.sparkSession, folder).qualified(f"{folder}/entry").count("/") + 1
+    entry = F.substring_index(F.substring_index("_metadata.file_path", "/", depth), "/", -1)
+    return text.select(entry.alias("file_name"), F.col("value").alias("line_text"))
 
 
 def _literal(path: str) -> str:

@@ -113,9 +113,14 @@ class FolderTable(ABC):
 
 @dataclass(frozen=True)
 class ParquetTable(FolderTable):
-    """A Parquet table, optionally with one folder per day, month or other plain label."""
+    """A Parquet table, optionally with one folder per day, month or other plain label.
+
+    Every task writes its own file to each partition. Where a load spans many partitions,
+    ``rebalance`` spends a shuffle to give small ones a single file and split large ones.
+    """
 
     partition_by: str | None = None
+    rebalance: bool = False
     sort_by: tuple[str, ...] = ()
 
     def _reader(self, spark: SparkSession) -> DataFrameReader:
@@ -123,8 +128,7 @@ class ParquetTable(FolderTable):
 
     def _write(self, rows: DataFrame, folder: str) -> None:
         columns = [self.partition_by] if self.partition_by else []
-        if columns:
-            # Rebalancing gives small partitions one file and splits large ones over tasks.
+        if self.rebalance:
             rows = rows.hint("rebalance", *columns)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*columns, *self.sort_by)
@@ -147,7 +151,11 @@ class ParquetTable(FolderTable):
             staged = self._stage(rows)
             names = files.names(staged)
             if self.partition_by:
-                names = [f"{top}/{name}" for top in names for name in files.names(f"{staged}/{top}")]
+                names = [
+                    f"{partition}/{name}"
+                    for partition in names
+                    for name in files.names(f"{staged}/{partition}")
+                ]
             files.write_text(f"{staged}/_files", "\n".join(names))
             self._publish(spark, staged, load_id)
         names = files.read_text(f"{self._folder('_loads', load_id)}/_files").splitlines()

@@ -15,7 +15,7 @@ class Warehouse:
 
     @property
     def daily(self) -> ParquetTable:
-        return ParquetTable(f"{self.root}/daily", schema.DAILY_USAGE, "log_date")
+        return ParquetTable(f"{self.root}/daily", schema.DAILY_USAGE, "log_date", rebalance=True)
 
     @property
     def daily_csv(self) -> CsvFolder:
@@ -40,7 +40,8 @@ class Warehouse:
 
     @property
     def reach_sketches(self) -> ParquetTable:
-        return ParquetTable(f"{self.root}/reach_sketches", schema.REACH_SKETCHES, "log_date")
+        path = f"{self.root}/reach_sketches"
+        return ParquetTable(path, schema.REACH_SKETCHES, "log_date", rebalance=True)
 
     @property
     def quarantine(self) -> ParquetTable:

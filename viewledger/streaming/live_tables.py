@@ -10,22 +10,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from viewledger import schema
 from viewledger.functions.categories import watched_anything
-from viewledger.functions.dates import month_label
 from viewledger.functions.scores import DEFAULT_LIMITS, RfmLimits
 from viewledger.operators.activity import active_dates, silences
 from viewledger.operators.cleaning import usable_records
 from viewledger.operators.daily import blank_implausible, category_sums
 from viewledger.operators.log_quality import current_versions, hourly_load
-from viewledger.operators.monthly import (
-    MONTH_KEY,
-    contract_months,
-    monthly_statistics,
-    monthly_totals,
-)
+from viewledger.operators.monthly import MONTH_KEY, monthly_statistics, monthly_totals
 from viewledger.operators.rfm import with_segment
 from viewledger.streaming.keyed_table import KeyedTable
+from viewledger.streaming.month_sheet import month_sheets, sheet_measures
 from viewledger.streaming.runner import Runner
-from viewledger.workspace import cached
+from viewledger.workspace import cached, materialize
 
 
 def daily_table(path: str) -> KeyedTable:
@@ -52,18 +47,18 @@ def alert_table(path: str) -> KeyedTable:
     return KeyedTable(path, schema.INACTIVITY_ALERTS, ("contract",))
 
 
-def _changed_days(log: DataFrame, apps: DataFrame) -> DataFrame:
-    # The state keeps unchecked sums, so a sum that returns to the plausible range reappears.
-    return blank_implausible(category_sums(usable_records(log, apps)))
-
+def keep_daily(
+    log: DataFrame, apps: DataFrame, daily: KeyedTable, runner: Runner
+) -> StreamingQuery:
+    """Keep the daily table current. A row goes when none of its sums is plausible any more.
 
-def keep_daily(log: DataFrame, apps: DataFrame, daily: KeyedTable, runner: Runner) -> StreamingQuery:
-    """Keep the daily table current. A row goes when none of its sums is plausible any more."""
+    The state holds unchecked sums, so a sum that returns to the plausible range reappears.
+    """
 
-    def write(rows: DataFrame, batch: int) -> None:
-        daily.upsert(rows, batch, visible=watched_anything())
+    def write(sums: DataFrame, batch: int) -> None:
+        daily.upsert(blank_implausible(sums), batch, visible=watched_anything())
 
-    return runner.start(_changed_days(log, apps), write)
+    return runner.start(category_sums(usable_records(log, apps)), write)
 
 
 def keep_current_records(log: DataFrame, records: KeyedTable, runner: Runner) -> StreamingQuery:
@@ -94,34 +89,21 @@ def keep_statistics(daily: DataFrame, statistics: KeyedTable, runner: Runner) ->
 def keep_segments(
     log: DataFrame,
     apps: DataFrame,
-    daily: KeyedTable,
     segments: KeyedTable,
     runner: Runner,
     limits: RfmLimits = DEFAULT_LIMITS,
 ) -> StreamingQuery:
-    """Keep the daily table and, from it, every contract's monthly segment.
+    """Keep every contract's monthly segment. A month goes when it has no plausible sum left.
 
     A withdrawn sum can take a whole day away, so scores cannot be updated in place. They are
-    recomputed for the contracts and months that a batch touched.
+    recomputed from the month sheet, for just the contracts that a batch touched.
     """
 
-    def write(rows: DataFrame, batch: int) -> None:
-        with cached(rows):
-            daily.upsert(rows, batch, visible=watched_anything())
-            since = rows.agg(F.trunc(F.min("log_date"), "month")).first()[0]
-            month = month_label("log_date").alias("month")
-            touched = rows.select(month, "contract").distinct()
-            days = (
-                daily.read(rows.sparkSession)
-                .where(F.col("log_date") >= since)
-                .select("*", month)
-                .join(touched, list(MONTH_KEY), "left_semi")
-            )
-            scored = with_segment(contract_months(days.drop("month")), limits)
-            changes = touched.join(scored, list(MONTH_KEY), "left")
-            segments.upsert(changes, batch, visible=F.isnotnull("segment"))
-
-    return runner.start(_changed_days(log, apps), write)
+    def write(sheets: DataFrame, batch: int) -> None:
+        scored = with_segment(sheet_measures(sheets), limits)
+        segments.upsert(scored, batch, visible=F.col("frequency") > 0)
+
+    return runner.start(month_sheets(usable_records(log, apps)), write)
 
 
 def keep_inactivity_alerts(
@@ -134,15 +116,13 @@ def keep_inactivity_alerts(
     """
 
     def write(contract_dates: DataFrame, batch: int) -> None:
-        spark = contract_dates.sparkSession
-        with (
-            cached(silences(contract_dates, silent_days)) as changed,
-            cached(alerts.read_with_hidden(spark)) as stored,
-        ):
-            seen = changed.select("last_active").union(stored.select("last_active"))
+        changed = materialize(silences(contract_dates, silent_days))
+        stored = alerts.read_with_hidden(changed.sparkSession)
+        with cached(stored.join(changed, "contract", "left_anti")) as quiet:
+            seen = changed.select("last_active").union(quiet.select("last_active"))
             is_due = F.col("alert_date") <= seen.agg(F.max("last_active")).first()[0]
-            fallen_due = stored.where(~F.col("visible") & is_due).join(changed, "contract", "left_anti")
-            raised = stored.join(fallen_due.select("contract"), "contract", "left_semi")
-            alerts.upsert(changed.unionByName(raised.drop("visible")), batch, visible=is_due)
+            fallen_due = quiet.where(~F.col("visible") & is_due).select("contract")
+            raised = quiet.join(fallen_due, "contract", "left_semi").drop("visible")
+            alerts.upsert(changed.unionByName(raised), batch, visible=is_due)
 
     return runner.start(active_dates(daily), write)

@@ -1,0 +1,48 @@
+"""A contract's month as one row of fixed size: a running sum for every day and category.
+
+Spark allows one updating aggregation per stream, but scoring needs two: sums per day and
+category, which are checked, and then measures per month. With the month as the key and the sums
+as its cells, one aggregation is enough and the second step works within the row. Tasks fill
+their own sheets before the shuffle, so a contract that floods the log costs no more than others.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from viewledger.functions.dates import month_label
+from viewledger.operators.daily import PLAUSIBLE_SECONDS
+from viewledger.schema import CATEGORIES
+
+_WIDTH = len(CATEGORIES)
+_CELLS = 31 * _WIDTH
+
+
+def month_sheets(records: DataFrame) -> DataFrame:
+    """Sum usable records into ``cells``. A cell is null if it is unused or has overflowed."""
+    category = " ".join(f"WHEN '{name}' THEN {place}" for place, name in enumerate(CATEGORIES))
+    sums = ", ".join(f"try_sum(if(cell = {cell}, total_duration, NULL))" for cell in range(_CELLS))
+    return (
+        records.withColumn(
+            "cell", F.expr(f"(day(log_date) - 1) * {_WIDTH} + CASE category {category} END")
+        )
+        .groupBy(F.trunc("log_date", "month").alias("month_start"), "contract")
+        .agg(F.expr(f"array({sums}) AS cells"))
+    )
+
+
+def sheet_measures(sheets: DataFrame, limits: tuple[int, int] = PLAUSIBLE_SECONDS) -> DataFrame:
+    """Recency, frequency and monetary from the plausible cells; frequency 0 if there are none."""
+    least, most = limits
+    plausible = f"seconds >= {least} AND seconds <= {most}"
+    day = f"if({plausible}, int(cell div {_WIDTH}) + 1, NULL)"
+    return sheets.withColumn(
+        "days", F.expr(f"array_distinct(array_compact(transform(cells, (seconds, cell) -> {day})))")
+    ).select(
+        month_label("month_start").alias("month"),
+        "contract",
+        F.expr("day(last_day(month_start)) - array_max(days) AS recency"),
+        F.size("days").alias("frequency"),
+        F.expr(
+            f"aggregate(cells, 0L, (total, seconds) -> total + if({plausible}, seconds, 0))"
+        ).alias("monetary"),
+    )
