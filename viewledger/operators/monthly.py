@@ -38,20 +38,22 @@ def lifetime_totals(daily: DataFrame) -> DataFrame:
     return daily.groupBy("contract").agg(*_category_totals())
 
 
-def contract_months(daily: DataFrame) -> DataFrame:
+def contract_months(daily: DataFrame, is_active: str = "true") -> DataFrame:
     """Everything the monthly analyses need per month and contract, from one shuffle.
 
     Besides the category totals and the first and last active date, these are ``recency``
     (days from that last date to the month's end), ``frequency`` (distinct active dates) and
     ``monetary`` (all seconds, null without any). Spark skips what a caller does not select.
+    ``is_active`` is a SQL condition for the rows that make their date an active one.
     """
+    active_date = f"if({is_active}, log_date, NULL)"
     return _per_month(
         daily,
         *_category_totals(),
-        F.min("log_date").alias("first_date"),
-        F.max("log_date").alias("last_date"),
-        F.expr("datediff(last_day(max(log_date)), max(log_date)) AS recency"),
-        count_distinct_small(F.dayofmonth("log_date")).alias("frequency"),
+        F.expr(f"min({active_date}) AS first_date"),
+        F.expr(f"max({active_date}) AS last_date"),
+        F.expr(f"datediff(last_day(max({active_date})), max({active_date})) AS recency"),
+        count_distinct_small(F.expr(f"day({active_date})")).alias("frequency"),
         F.sum(F.when(watched_anything(), total_seconds())).alias("monetary"),
     )
 

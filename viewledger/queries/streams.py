@@ -1,22 +1,23 @@
-"""The streaming jobs, run over a whole table in several deliveries with a restart between."""
+"""The streaming jobs, each run over a whole table in several batches."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from viewledger.operators.json_lines import ingest
+from viewledger.queries import inputs
 from viewledger.queries import shared_sql as sql
 from viewledger.sources import dataset
 from viewledger.streaming import live_tables
 from viewledger.streaming.day_close import DayCloser
-from viewledger.streaming.replay import StreamJob, replay_lines, replay_rows
+from viewledger.streaming.replay import StreamJob, replay_in_order, replay_lines, replay_table
 from viewledger.workspace import new_work_folder
 
 
-def _replay_log(spark: SparkSession, data_dir: str, job: StreamJob) -> None:
-    replay_rows(dataset.viewing_log(spark, data_dir), "received_at", job)
+def _replay_log(spark: SparkSession, data_dir: str, job: StreamJob, unused: list[str]) -> None:
+    replay_table(spark, dataset.viewing_log_table(data_dir), "received_at", job, unused)
 
 
 def _replay_daily_table(spark: SparkSession, data_dir: str, job: StreamJob) -> None:
-    replay_rows(dataset.daily_usage(spark, data_dir), "loaded_at", job)
+    replay_table(spark, dataset.daily_usage_table(data_dir), "loaded_at", job)
 
 
 def stream_daily_etl(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +38,10 @@ def stream_record_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one current version of each record as copies and corrections stream in."""
     records = live_tables.record_table(new_work_folder(spark, "records"))
     _replay_log(
-        spark, data_dir, lambda log, runner: live_tables.keep_current_records(log, records, runner)
+        spark,
+        data_dir,
+        lambda log, runner: live_tables.keep_current_records(log, records, runner),
+        unused=["device"],
     )
     return records.read(spark)
 
@@ -54,7 +58,10 @@ def stream_hourly_category_load(spark: SparkSession, data_dir: str) -> DataFrame
     apps = dataset.app_categories(spark, data_dir)
     hourly = live_tables.hourly_table(new_work_folder(spark, "hourly"))
     _replay_log(
-        spark, data_dir, lambda log, runner: live_tables.keep_hourly_load(log, apps, hourly, runner)
+        spark,
+        data_dir,
+        lambda log, runner: live_tables.keep_hourly_load(log, apps, hourly, runner),
+        unused=["record_id", "file_name", "device"],
     )
     return hourly.read(spark)
 
@@ -69,9 +76,9 @@ WHERE received_at IS NOT NULL GROUP BY 1, 2"""
 
 def stream_day_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each day's sums once, 48 hours after it starts, setting later records aside."""
-    apps = dataset.app_categories(spark, data_dir)
+    history, apps = inputs.log_and_apps(spark, data_dir)
     closer = DayCloser(new_work_folder(spark, "days"))
-    _replay_log(spark, data_dir, lambda log, runner: closer.start(log, apps, runner))
+    replay_in_order(history, "received_at", lambda log, runner: closer.start(log, apps, runner))
     closer.finish(spark)
     return closer.published.read(spark)
 
@@ -99,9 +106,13 @@ STREAM_MONTHLY_STATISTICS_SQL = f"WITH {sql.STATISTICS} SELECT * FROM statistics
 def stream_rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep every contract's monthly segment current straight from the viewing records."""
     apps = dataset.app_categories(spark, data_dir)
+    daily = live_tables.daily_table(new_work_folder(spark, "daily"))
     segments = live_tables.segment_table(new_work_folder(spark, "segments"))
     _replay_log(
-        spark, data_dir, lambda log, runner: live_tables.keep_segments(log, apps, segments, runner)
+        spark,
+        data_dir,
+        lambda log, runner: live_tables.keep_segments(log, apps, daily, segments, runner),
+        unused=["record_id", "device", "received_at"],
     )
     return segments.read(spark)
 

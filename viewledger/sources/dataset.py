@@ -22,7 +22,12 @@ def log_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def viewing_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log records that are unpacked but not cleaned."""
-    return spark.read.schema(schema.VIEWING_LOG).parquet(f"{data_dir}/viewing_log.parquet")
+    return spark.read.schema(schema.VIEWING_LOG).parquet(viewing_log_table(data_dir).path)
+
+
+def viewing_log_table(data_dir: str) -> ParquetTable:
+    """The table of log records, for jobs that take a source table."""
+    return ParquetTable(f"{data_dir}/viewing_log.parquet", schema.VIEWING_LOG)
 
 
 def daily_usage(spark: SparkSession, data_dir: str) -> DataFrame:

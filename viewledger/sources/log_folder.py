@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewledger import schema
+from viewledger.sources.file_stream import file_stream
 from viewledger.sources.filesystem import FileSystem
 from viewledger.sources.frames import small_frame
 from viewledger.workspace import new_id
@@ -66,10 +67,8 @@ def stream_daily_files(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read the lines of daily files as they arrive. Late lines come as further part files."""
-    reader = spark.readStream
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _named_lines(reader.text(f"{_literal(folder)}/{_DAILY_NAMES}"), folder)
+    text = file_stream(spark, files_per_batch).text(f"{_literal(folder)}/{_DAILY_NAMES}")
+    return _named_lines(text, folder)
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,8 +78,19 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     return small_frame(spark, rows, schema.LOG_FILES)
 
 
+def write_lines(lines: DataFrame, written: str, *outer_partitions: str) -> None:
+    """Write lines as text with a folder per ``file_name``, ready for ``move_in``.
+
+    A stray name that a file system might refuse, being long or not ASCII, becomes its hash.
+    """
+    is_plain = "octet_length(file_name) = least(length(file_name), 64)"
+    name = f"if({is_plain}, file_name, md5(file_name)) AS file_name"
+    writer = lines.selectExpr(*outer_partitions, name, "line_text").write
+    writer.partitionBy(*outer_partitions, "file_name").text(written)
+
+
 def move_in(spark: SparkSession, written: str, folder: str) -> None:
-    """Move text that Spark wrote partitioned by ``file_name`` into a log folder."""
+    """Move what ``write_lines`` wrote into a log folder."""
     files = FileSystem(spark, folder)
     files.make_folder(folder)
     for partition in files.names(written):
@@ -96,5 +106,5 @@ def restore(lines: DataFrame, folder: str) -> None:
     Every task writes its own part of a day; there is no shuffle.
     """
     written = f"{folder}/_staging/{new_id()}"
-    lines.select("file_name", "line_text").write.partitionBy("file_name").text(written)
+    write_lines(lines, written)
     move_in(lines.sparkSession, written, folder)

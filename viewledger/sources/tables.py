@@ -20,6 +20,7 @@ from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
+from viewledger.sources.file_stream import file_stream
 from viewledger.sources.filesystem import FileSystem
 from viewledger.sources.frames import conform, small_frame
 from viewledger.workspace import new_id
@@ -134,6 +135,10 @@ class ParquetTable(FolderTable):
             rows = rows.sortWithinPartitions(*columns, *self.sort_by)
         rows.write.partitionBy(*columns).parquet(folder)
 
+    def stream(self, spark: SparkSession, files_per_batch: int | None = None) -> DataFrame:
+        """The rows as a stream: those stored so far, then whatever is appended."""
+        return file_stream(spark, files_per_batch).schema(self.schema).parquet(self.path)
+
     def partitions(self, spark: SparkSession) -> list[str]:
         """The values of the partition column that have rows, from the folder listing alone."""
         return self._partitions_in(spark, self.path)

@@ -21,7 +21,8 @@ from viewledger.sources.tables import ParquetTable
 from viewledger.streaming.runner import Runner
 
 _PARTIAL_SUMS = (
-    "contract string, log_date date, category string, seconds decimal(38, 0), records bigint"
+    "contract string, log_date date, category string, seconds decimal(38, 0), records bigint, "
+    "closed_by_then date"
 )
 
 
@@ -55,20 +56,29 @@ class DayCloser:
         return runner.start(usable_records(log, apps), self.take_batch)
 
     def take_batch(self, records: DataFrame, batch: int) -> None:
-        """Store one batch of usable records and publish the days that it closes."""
+        """Store one batch of usable records and publish the days that it closes.
+
+        Time moves on with the records that are on time, so one whose clock runs far ahead
+        cannot close a day early.
+        """
         spark = records.sparkSession
         # The last day that was closed when a record was received.
         closed_by_then = F.expr(f"to_date(received_at - INTERVAL {self.open_hours} HOURS)")
-        closed = F.greatest(closed_by_then, F.lit(self._closed_through(spark)).cast("date"))
+        closed = F.greatest("closed_by_then", F.lit(self._closed_through(spark)).cast("date"))
         on_time = F.isnotnull("received_at") & (F.col("log_date") > closed)
+        records = records.withColumn("closed_by_then", closed_by_then)
         sums = (
             records.where(on_time)
             .groupBy(*DAY_KEY, "category")
-            .agg(wide_sum("total_duration").alias("seconds"), F.count("*").alias("records"))
+            .agg(
+                wide_sum("total_duration").alias("seconds"),
+                F.count("*").alias("records"),
+                F.max("closed_by_then").alias("closed_by_then"),
+            )
         )
         self.late.append(records.where(~on_time), f"batch-{batch}")
-        self.partial_sums.append(sums, f"batch-{batch}")
-        through = records.agg(F.max(closed_by_then)).first()[0]
+        stored = self.partial_sums.store(sums, f"batch-{batch}")
+        through = stored.agg(F.max("closed_by_then")).first()[0]
         if through:
             self._close(spark, through)
 

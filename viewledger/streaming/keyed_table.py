@@ -52,6 +52,10 @@ class KeyedTable:
         age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("batch")))
         return stored.withColumn("age", age).where("age = 1").drop("age", "batch")
 
+    def changes(self, spark: SparkSession, batch: int) -> DataFrame:
+        """The rows that one batch brought, hidden ones included."""
+        return spark.read.schema(self.schema).parquet(f"{self.path}/changes/{batch}")
+
     def upsert(self, rows: DataFrame, batch: int, visible: Column | None = None) -> None:
         """Apply one batch. Rows that are not ``visible`` remove their key from the table.
 

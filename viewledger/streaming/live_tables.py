@@ -4,6 +4,8 @@ They run the same operators as the batch jobs. Spark holds the running sums as s
 over only the keys that a batch changed.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,41 +14,56 @@ from viewledger import schema
 from viewledger.functions.categories import watched_anything
 from viewledger.functions.scores import DEFAULT_LIMITS, RfmLimits
 from viewledger.operators.activity import active_dates, silences
+from viewledger.operators.calendar import days_of, in_months, months_of
 from viewledger.operators.cleaning import usable_records
 from viewledger.operators.daily import blank_implausible, category_sums
 from viewledger.operators.log_quality import current_versions, hourly_load
-from viewledger.operators.monthly import MONTH_KEY, monthly_statistics, monthly_totals
+from viewledger.operators.monthly import (
+    MONTH_KEY,
+    contract_months,
+    monthly_statistics,
+    monthly_totals,
+)
 from viewledger.operators.rfm import with_segment
 from viewledger.streaming.keyed_table import KeyedTable
-from viewledger.streaming.month_sheet import month_sheets, sheet_measures
 from viewledger.streaming.runner import Runner
 from viewledger.workspace import cached, materialize
 
 
 def daily_table(path: str) -> KeyedTable:
+    """Seconds per contract, day and category; see ``keep_daily``."""
     return KeyedTable(path, schema.DAILY, ("log_date", "contract"))
 
 
 def record_table(path: str) -> KeyedTable:
+    """The current version of each log record; see ``keep_current_records``."""
     return KeyedTable(path, schema.CURRENT_RECORDS, ("record_id",), combine=current_versions)
 
 
 def hourly_table(path: str) -> KeyedTable:
+    """The feed's load per hour and category; see ``keep_hourly_load``."""
     return KeyedTable(path, schema.HOURLY_LOAD, ("hour_start", "category"))
 
 
 def statistics_table(path: str) -> KeyedTable:
+    """Month-to-date statistics per contract; see ``keep_statistics``."""
     return KeyedTable(path, schema.MONTHLY_STATISTICS, MONTH_KEY)
 
 
 def segment_table(path: str) -> KeyedTable:
+    """Each contract's segment per month; see ``keep_segments``."""
     return KeyedTable(path, schema.MONTHLY_SEGMENTS, MONTH_KEY)
 
 
 def alert_table(path: str) -> KeyedTable:
+    """Each contract's long silences; see ``keep_inactivity_alerts``."""
     return KeyedTable(path, schema.INACTIVITY_ALERTS, ("contract",))
 
 
+def _upsert_days(daily: KeyedTable, sums: DataFrame, batch: int) -> None:
+    daily.upsert(blank_implausible(sums), batch, visible=watched_anything())
+
+
 def keep_daily(
     log: DataFrame, apps: DataFrame, daily: KeyedTable, runner: Runner
 ) -> StreamingQuery:
@@ -54,11 +71,7 @@ def keep_daily(
 
     The state holds unchecked sums, so a sum that returns to the plausible range reappears.
     """
-
-    def write(sums: DataFrame, batch: int) -> None:
-        daily.upsert(blank_implausible(sums), batch, visible=watched_anything())
-
-    return runner.start(category_sums(usable_records(log, apps)), write)
+    return runner.start(category_sums(usable_records(log, apps)), partial(_upsert_days, daily))
 
 
 def keep_current_records(log: DataFrame, records: KeyedTable, runner: Runner) -> StreamingQuery:
@@ -89,21 +102,27 @@ def keep_statistics(daily: DataFrame, statistics: KeyedTable, runner: Runner) ->
 def keep_segments(
     log: DataFrame,
     apps: DataFrame,
+    daily: KeyedTable,
     segments: KeyedTable,
     runner: Runner,
     limits: RfmLimits = DEFAULT_LIMITS,
 ) -> StreamingQuery:
-    """Keep every contract's monthly segment. A month goes when it has no plausible sum left.
+    """Keep the daily table current and, from it, every contract's monthly segment.
 
     A withdrawn sum can take a whole day away, so scores cannot be updated in place. They are
-    recomputed from the month sheet, for just the contracts that a batch touched.
+    recomputed for just the contracts and months that a batch touched. A month goes when it
+    has no plausible sum left.
     """
 
-    def write(sheets: DataFrame, batch: int) -> None:
-        scored = with_segment(sheet_measures(sheets), limits)
-        segments.upsert(scored, batch, visible=F.col("frequency") > 0)
+    def write(sums: DataFrame, batch: int) -> None:
+        spark = sums.sparkSession
+        _upsert_days(daily, sums, batch)
+        changed = daily.changes(spark, batch)
+        days = in_months(daily.read_with_hidden(spark), months_of(days_of(changed)))
+        months = contract_months(days.join(changed, "contract", "left_semi"), is_active="visible")
+        segments.upsert(with_segment(months, limits), batch, visible=F.col("frequency") > 0)
 
-    return runner.start(month_sheets(usable_records(log, apps)), write)
+    return runner.start(category_sums(usable_records(log, apps)), write)
 
 
 def keep_inactivity_alerts(

@@ -1,56 +1,81 @@
-"""Feeding a stored table to a streaming job, to rebuild its tables from history.
+"""Feeding a stored table to a streaming job, to rebuild the job's tables from history.
 
-The rows are cut into deliveries in their order of arrival. The job is started once per
-delivery and resumes from its checkpoint each time, as it would under a scheduler.
+A table of many files is streamed where it lies. One that is a single file, or whose rows must
+come in order, is first cut into deliveries by time of arrival. The job is then started once
+per delivery and resumes from its checkpoint each time, as it would under a scheduler.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from viewledger.sources import log_folder
+from viewledger.sources.file_stream import file_stream
 from viewledger.sources.filesystem import FileSystem
+from viewledger.sources.tables import ParquetTable
 from viewledger.streaming.runner import Runner
 from viewledger.workspace import new_work_folder
 
 StreamJob = Callable[[DataFrame, Runner], StreamingQuery]
 
+# A delivery is written by a fraction of the tasks, yet all of them should share in reading it.
+_SHORT_ROW_GROUPS = {"parquet.block.row.count.limit": 200_000}
 
-def _delivery_number(rows: DataFrame, arrival: str, deliveries: int) -> Column:
-    """Number deliveries of about equal size. Rows without an arrival come with the first."""
-    if deliveries < 2:
-        return F.lit(0)
-    shares = [place / deliveries for place in range(1, deliveries)]
-    cuts = rows.agg(F.percentile_approx(arrival, shares, 100).cast("array<string>")).first()[0]
-    kind = rows.schema[arrival].dataType.simpleString()
-    passed = [f"if({arrival} > cast('{cut}' AS {kind}), 1, 0)" for cut in cuts or []]
-    return F.expr(" + ".join(passed) or "0")
 
+def _delivery_number(rows: DataFrame, arrival: Column, deliveries: int) -> Column:
+    """Number equal spans of an integer from 1. Rows without one come with the first."""
+    first, last = rows.agg(F.min(arrival), F.max(arrival)).first()
+    span = F.width_bucket(arrival, F.lit(first), F.lit(last), deliveries)
+    return F.least(F.coalesce(span, F.lit(1)), F.lit(deliveries)).alias("delivery")
 
-def replay_rows(rows: DataFrame, arrival: str, job: StreamJob, deliveries: int = 3) -> None:
-    """Run ``job`` over all ``rows``, delivered in the order of the column ``arrival``."""
+
+def replay_in_order(
+    rows: DataFrame, arrival: str, job: StreamJob, unused: Sequence[str] = (), deliveries: int = 3
+) -> None:
+    """Run ``job`` over all ``rows``, delivered in the order of the timestamp ``arrival``.
+
+    The ``unused`` columns are left out of the deliveries.
+    """
     spark = rows.sparkSession
     work = new_work_folder(spark, "replay")
-    numbered = rows.withColumn("delivery", _delivery_number(rows, arrival, deliveries))
-    numbered.write.partitionBy("delivery").parquet(f"{work}/waiting")
+    delivery = _delivery_number(rows, F.unix_date(F.to_date(arrival)), deliveries)
+    numbered = rows.select("*", delivery).drop(*unused)
+    numbered.write.options(**_SHORT_ROW_GROUPS).partitionBy("delivery").parquet(f"{work}/waiting")
     files = FileSystem(spark, work)
-    for number in range(deliveries):
+    for number in range(1, deliveries + 1):
         if files.exists(waiting := f"{work}/waiting/delivery={number}"):
             files.move(waiting, f"{work}/inbox/{number}")
-            stream = spark.readStream.schema(rows.schema).parquet(f"{work}/inbox/*")
+            stream = file_stream(spark).schema(rows.drop(*unused).schema).parquet(f"{work}/inbox/*")
             job(stream, Runner(f"{work}/checkpoint")).awaitTermination()
 
 
+def replay_table(
+    spark: SparkSession,
+    table: ParquetTable,
+    arrival: str,
+    job: StreamJob,
+    unused: Sequence[str] = (),
+    batches: int = 3,
+) -> None:
+    """Run a ``job`` that accepts rows in any order over a whole table, in several batches."""
+    rows = table.read(spark)
+    files_per_batch = len(rows.inputFiles()) // batches
+    if files_per_batch:
+        stream = table.stream(spark, files_per_batch).drop(*unused)
+        job(stream, Runner(new_work_folder(spark, "checkpoint"))).awaitTermination()
+    else:
+        replay_in_order(rows, arrival, job, unused, batches)
+
+
 def replay_lines(lines: DataFrame, job: StreamJob, deliveries: int = 3) -> None:
     """Run ``job`` over archived log lines, delivered to a log folder in landing order."""
     spark = lines.sparkSession
     work = new_work_folder(spark, "replay")
-    delivery = _delivery_number(lines, "line_id", deliveries).alias("delivery")
-    writer = lines.select(delivery, "file_name", "line_text").write
-    writer.partitionBy("delivery", "file_name").text(f"{work}/waiting")
-    for number in range(deliveries):
+    delivery = _delivery_number(lines, F.col("line_id"), deliveries)
+    log_folder.write_lines(lines.select("*", delivery), f"{work}/waiting", "delivery")
+    for number in range(1, deliveries + 1):
         log_folder.move_in(spark, f"{work}/waiting/delivery={number}", f"{work}/inbox")
         stream = log_folder.stream_daily_files(spark, f"{work}/inbox")
         job(stream, Runner(f"{work}/checkpoint")).awaitTermination()
