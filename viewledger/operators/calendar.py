@@ -33,6 +33,11 @@ def months_of(days: Iterable[str]) -> list[str]:
     return sorted({day.rpartition("-")[0] for day in days})
 
 
+def is_among(day: Column, days: Iterable[str]) -> Column:
+    """True if a date is one of some ``yyyy-MM-dd`` days."""
+    return day.isin([F.expr(f"DATE '{date.fromisoformat(text)}'") for text in days])
+
+
 def in_months(dated: DataFrame, months: Iterable[str]) -> DataFrame:
     """The rows of some months, by date ranges that Spark hands to Parquet or a database."""
     wanted = F.lit(False)

@@ -82,7 +82,8 @@ def heavy_contracts(log: DataFrame, share: float = 0.001) -> DataFrame:
             F.count("*").alias("records"),
         )
     )
-    merged = sketches.agg(
+    # Spark cannot merge zero sketches. With a constant key, a task without rows has no group.
+    merged = sketches.groupBy(F.lit(ALL)).agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"),
         F.sum("records").alias("all_records"),
     )
