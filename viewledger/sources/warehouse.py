@@ -1,8 +1,11 @@
 """The standard layout of the jobs' outputs under one folder."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+from typing import Any
 
 from viewledger import schema
+from viewledger.sources.jdbc import Database, JdbcTable
 from viewledger.sources.tables import CsvFolder, ParquetTable
 
 
@@ -55,3 +58,32 @@ class Warehouse:
     def reports(self) -> str:
         """The folder that holds one small table per report."""
         return f"{self.root}/reports"
+
+    @property
+    def live(self) -> str:
+        """The folder that holds the tables and the checkpoint of a stream."""
+        return f"{self.root}/live"
+
+
+@dataclass(frozen=True, kw_only=True)
+class DatabaseWarehouse(Warehouse):
+    """A warehouse whose daily and monthly tables, which then only grow, lie in a database.
+
+    ``settings`` has the arguments of ``Database`` under ``connection``. Under ``daily`` and
+    ``statistics`` it may have a table's ``name``, ``column_types`` and ``stored_names``.
+    """
+
+    settings: Mapping[str, Mapping[str, Any]] = field(repr=False)
+
+    @property
+    def daily(self) -> JdbcTable:
+        return self._table("daily", "daily_usage", schema.DAILY, "log_date")
+
+    @property
+    def statistics(self) -> JdbcTable:
+        return self._table("statistics", "monthly_statistics", schema.MONTHLY_STATISTICS, "month")
+
+    def _table(self, section: str, name: str, columns: str, partition_by: str) -> JdbcTable:
+        database = Database(**self.settings["connection"])
+        given = {"name": name, **self.settings.get(section, {})}
+        return JdbcTable(database, schema=columns, partition_by=partition_by, **given)
