@@ -1,15 +1,21 @@
 """Listing and moving files on any file system that the session's Hadoop client knows."""
 
+import re
 from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
 
+def literal(path: str) -> str:
+    """Keep Spark's readers from taking the characters of a path for a pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 class FileSystem:
     """The file system that holds ``location``. It offers no way to delete anything."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._hadoop = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:

@@ -7,7 +7,6 @@ Files are read as text and parsed by ``operators.json_lines``. Spark's JSON read
 forgiving for that: it accepts junk after an object and turns an array into several records.
 """
 
-import re
 from fnmatch import fnmatchcase
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 
 from viewledger import schema
 from viewledger.sources.file_stream import file_stream
-from viewledger.sources.filesystem import FileSystem
+from viewledger.sources.filesystem import FileSystem, literal
 from viewledger.sources.frames import small_frame
 from viewledger.workspace import new_id
 
@@ -30,11 +29,6 @@ def _named_lines(text: DataFrame, folder: str) -> DataFrame:
     return text.select(entry.alias("file_name"), F.col("value").alias("line_text"))
 
 
-def _literal(path: str) -> str:
-    """Keep Spark from reading the characters of a path as a pattern."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
-
-
 def entries(spark: SparkSession, folder: str) -> list[str]:
     """The names in a log folder, which may be empty but must exist."""
     files = FileSystem(spark, folder)
@@ -47,7 +41,7 @@ def read_files(spark: SparkSession, folder: str, names: list[str]) -> DataFrame:
     """Read ``file_name`` and ``line_text`` from the named entries, in one scan."""
     if not names:
         return small_frame(spark, [], _LINES)
-    return _named_lines(spark.read.text([_literal(f"{folder}/{name}") for name in names]), folder)
+    return _named_lines(spark.read.text([literal(f"{folder}/{name}") for name in names]), folder)
 
 
 def read_daily_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,7 +61,7 @@ def stream_daily_files(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read the lines of daily files as they arrive. Late lines come as further part files."""
-    text = file_stream(spark, files_per_batch).text(f"{_literal(folder)}/{_DAILY_NAMES}")
+    text = file_stream(spark, files_per_batch).text(f"{literal(folder)}/{_DAILY_NAMES}")
     return _named_lines(text, folder)
 
 

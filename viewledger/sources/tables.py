@@ -19,10 +19,11 @@ from typing import Protocol
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.types import StructType
 
 from viewledger.sources.file_stream import file_stream
-from viewledger.sources.filesystem import FileSystem
-from viewledger.sources.frames import conform, small_frame
+from viewledger.sources.filesystem import FileSystem, literal
+from viewledger.sources.frames import conform, parse_schema, small_frame
 from viewledger.workspace import new_id
 
 
@@ -65,7 +66,8 @@ class FolderTable(ABC):
         files = FileSystem(spark, self.path)
         if files.names(f"{self.path}/_pending"):
             raise RuntimeError(f"{self.path} has an unfinished load; run its job or recover().")
-        return conform(self._reader(spark).schema(self.schema).load(self.path), self.schema)
+        reader = self._reader(spark).schema(self.schema)
+        return conform(reader.load(literal(self.path)), self.schema)
 
     def loads(self, spark: SparkSession) -> list[str]:
         """The ids of the finished loads."""
@@ -137,7 +139,10 @@ class ParquetTable(FolderTable):
 
     def stream(self, spark: SparkSession, files_per_batch: int | None = None) -> DataFrame:
         """The rows as a stream: those stored so far, then whatever is appended."""
-        return file_stream(spark, files_per_batch).schema(self.schema).parquet(self.path)
+        # Spark delivers the partition column last, even if it saw no partition at the start.
+        fields = sorted(parse_schema(self.schema), key=lambda field: field.name == self.partition_by)
+        reader = file_stream(spark, files_per_batch).schema(StructType(fields))
+        return conform(reader.option("basePath", self.path).parquet(literal(self.path)), self.schema)
 
     def partitions(self, spark: SparkSession) -> list[str]:
         """The values of the partition column that have rows, from the folder listing alone."""
@@ -167,7 +172,7 @@ class ParquetTable(FolderTable):
         if not names:
             return small_frame(spark, [], self.schema)
         reader = self._reader(spark).schema(self.schema).option("basePath", self.path)
-        return conform(reader.load([f"{self.path}/{name}" for name in names]), self.schema)
+        return conform(reader.load([literal(f"{self.path}/{name}") for name in names]), self.schema)
 
     def replace(self, rows: DataFrame, partitions: Iterable[str] = ()) -> list[str]:
         """Replace the partitions in which ``rows`` fall, and return their values.

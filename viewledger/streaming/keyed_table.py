@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from viewledger.sources.filesystem import FileSystem
+from viewledger.sources.filesystem import FileSystem, literal
 from viewledger.sources.frames import conform, small_frame
 from viewledger.workspace import new_id
 
@@ -46,7 +46,7 @@ class KeyedTable:
         folders = [folder for folder in self._current_folders(spark) if folder]
         if not folders:
             return small_frame(spark, [], self._stored_schema).drop("batch")
-        stored = spark.read.schema(self._stored_schema).parquet(*folders)
+        stored = spark.read.schema(self._stored_schema).parquet(*map(literal, folders))
         if self.combine:
             return conform(self.combine(stored), self.schema).withColumn("visible", F.lit(True))
         age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("batch")))
@@ -54,7 +54,7 @@ class KeyedTable:
 
     def changes(self, spark: SparkSession, batch: int) -> DataFrame:
         """The rows that one batch brought, hidden ones included."""
-        return spark.read.schema(self.schema).parquet(f"{self.path}/changes/{batch}")
+        return spark.read.schema(self.schema).parquet(literal(f"{self.path}/changes/{batch}"))
 
     def upsert(self, rows: DataFrame, batch: int, visible: Column | None = None) -> None:
         """Apply one batch. Rows that are not ``visible`` remove their key from the table.
