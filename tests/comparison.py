@@ -30,10 +30,18 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
+def _tuples(table: pa.Table) -> list[tuple]:
+    return list(zip(*(column.to_pylist() for column in table.columns)))
+
+
+def sql_rows(sql: str, data_dir: str) -> list[tuple]:
+    """The result of ``run_sql`` as tuples."""
+    return _tuples(run_sql(sql, data_dir))
+
+
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     fractions_last = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
-    table = table.sort_by([(field.name, "ascending") for field in fractions_last])
-    return list(zip(*(column.to_pylist() for column in table.columns)))
+    return _tuples(table.sort_by([(field.name, "ascending") for field in fractions_last]))
 
 
 def _same(left: object, right: object) -> bool:

@@ -5,7 +5,16 @@ from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from tests import odd_data
+from viewledger.sources.dataset import default_app_categories
+from viewledger.sources.warehouse import Warehouse
+
+pytest.register_assert_rewrite("tests.comparison")
+
+# Thousands of tiny plans never repay the JVM's optimizing compiler.
+_QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
 
 @pytest.fixture(scope="session")
@@ -16,6 +25,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", _QUICK_COMPILER)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
@@ -34,5 +44,31 @@ def data_root() -> Path:
 
 
 @pytest.fixture(scope="session")
-def data_dir(data_root: Path) -> str:
-    return str(data_root / "sf0.01")
+def data_dirs(data_root: Path, tmp_path_factory: pytest.TempPathFactory, spark) -> dict[str, str]:
+    return {
+        "sample": str(data_root / "sf0.01"),
+        "odd": odd_data.write_odd_tables(tmp_path_factory.mktemp("odd")),
+        "empty": odd_data.write_tables(tmp_path_factory.mktemp("empty"), {}),
+    }
+
+
+@pytest.fixture(params=["sample", "odd", "empty"])
+def data_dir(request: pytest.FixtureRequest, data_dirs: dict[str, str]) -> str:
+    """Runs a test on the sample data, on hand-made odd rows and on tables without rows."""
+    return data_dirs[request.param]
+
+
+@pytest.fixture(scope="session")
+def large_data_dir(data_root: Path) -> str:
+    """Enough contracts to measure a model on held-out data."""
+    return str(data_root / "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def apps(spark: SparkSession) -> DataFrame:
+    return default_app_categories(spark)
+
+
+@pytest.fixture
+def warehouse(tmp_path: Path) -> Warehouse:
+    return Warehouse(str(tmp_path / "warehouse"))

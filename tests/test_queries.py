@@ -9,5 +9,5 @@ WITH_SQL = [pytest.param(query, id=name) for name, query in all_queries().items(
 
 
 @pytest.mark.parametrize("query", WITH_SQL)
-def test_matches_sql_on_sample_data(spark, data_dir, query):
+def test_matches_sql(spark, data_dir, query):
     assert_matches_sql(query(spark, data_dir), sql_of(query), data_dir)
