@@ -82,6 +82,13 @@ def test_one_day_with_own_app_categories(spark, logs, tmp_path, result_of):
     assert_rows(sums.drop("log_date"), [("B", "Relax", 5)])
 
 
+@pytest.mark.parametrize("rows", ["('VOD', 'News')", "('VOD', 'Movie'), ('VOD', 'Movie')"])
+def test_app_categories_that_would_distort_the_sums_are_refused(spark, logs, tmp_path, rows):
+    spark.sql(f"VALUES {rows} AS apps(app_name, category)").write.parquet(f"{tmp_path}/apps")
+    with pytest.raises(ValueError, match="VOD"):
+        main(["day", logs, "20220427.json", "--apps", f"{tmp_path}/apps"])
+
+
 def test_follow_takes_only_new_files(logs, warehouse, result_of):
     assert_rows(result_of("follow", logs, warehouse.root).select("monetary"), [(150,)])
     write_logs(Path(logs), {"20220429.json": [line("A", "SPORT", 1)]})

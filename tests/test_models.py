@@ -103,7 +103,8 @@ def assert_close_lookalikes(matches, data_dir):
         WHERE greatest({sql.DURATION_COLUMNS}) > 0"""
     totals = run_sql(with_mix, data_dir).to_pandas()
     mix = dict(zip(zip(totals.month, totals.contract, totals.segment), mixes_of(totals)))
-    high = {month: mixes_of(rows) for month, rows in totals.query("segment == 'High'").groupby("month")}
+    high_by_month = totals.query("segment == 'High'").groupby("month")
+    high = {month: mixes_of(rows) for month, rows in high_by_month}
     seekers = [key for key in mix if key[0] in high and key[2] != "High"]
     assert Counter(row[:3] for row in matches) == Counter(seekers)
     for row in matches:
@@ -117,7 +118,8 @@ def test_lookalikes_are_nearly_the_nearest(spark, data_dir):
 
 
 def test_lookalikes_in_many_shards(spark, data_dirs):
-    matches = lookalikes.lookalikes(inputs.segments(spark, data_dirs["sample"]), seekers_per_task=40)
+    scored = inputs.segments(spark, data_dirs["sample"])
+    matches = lookalikes.lookalikes(scored, seekers_per_task=40)
     assert_close_lookalikes(matches.collect(), data_dirs["sample"])
 
 
@@ -188,7 +190,8 @@ def test_recommendations_are_unwatched_categories(spark, data_dir):
         FROM {sql.long_form("daily_usage", "contract, log_date")} WHERE total_duration IS NOT NULL
         GROUP BY contract HAVING len(earlier) BETWEEN 1 AND 4"""
     offers = sorted(models.category_recommendation(spark, data_dir).collect())
-    for row, (contract, earlier, later) in zip(offers, sorted(sql_rows(tastes, data_dir)), strict=True):
+    expected = sorted(sql_rows(tastes, data_dir))
+    for row, (contract, earlier, later) in zip(offers, expected, strict=True):
         unwatched = set(CATEGORIES).difference(earlier)
         assert row.recommended in unwatched
         assert row[:3] == (contract, len(unwatched), len(unwatched.intersection(later)))

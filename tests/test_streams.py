@@ -45,6 +45,7 @@ class Feed:
 
 def test_a_daily_sum_vanishes_and_reappears_as_late_lines_land(spark, apps, tmp_path):
     table = live_tables.daily_table(f"{tmp_path}/daily")
+    runner = Runner(f"{tmp_path}/checkpoint")
     steps = [(86_000, 86_000), (401, None), (-1, 86_400)]
     for part, (seconds, total) in enumerate(steps):
         name = f"20220401.json/part-{part}"
@@ -52,7 +53,7 @@ def test_a_daily_sum_vanishes_and_reappears_as_late_lines_land(spark, apps, tmp_
         if part:
             os.utime(f"{folder}/{name}", (0, 0))
         log = ingest(log_folder.stream_daily_files(spark, folder))
-        live_tables.keep_daily(log, apps, table, Runner(f"{tmp_path}/checkpoint")).awaitTermination()
+        live_tables.keep_daily(log, apps, table, runner).awaitTermination()
         assert_rows(table.read(spark), [day("A", "2022-04-01", movie=total)] if total else [])
 
 
@@ -73,8 +74,9 @@ def test_a_running_stream_follows_a_partitioned_table(spark, warehouse, tmp_path
 
 
 def test_segments_lose_withdrawn_days_wherever_the_job_is_stopped(spark, apps, tmp_path):
-    first = [record("A", "VOD", 5), record("A", "VOD", 6, "20220430.json"), record("B", "VOD", 1)]
-    second = [record("A", "VOD", 2), record("A", "VOD", -7, "20220430.json"), record("B", "BHD", -2)]
+    last_day = "20220430.json"
+    first = [record("A", "VOD", 5), record("A", "VOD", 6, last_day), record("B", "VOD", 1)]
+    second = [record("A", "VOD", 2), record("A", "VOD", -7, last_day), record("B", "BHD", -2)]
 
     def was_stopped(step: int) -> bool:
         daily = live_tables.daily_table(f"{tmp_path}/{step}/daily")
@@ -127,8 +129,8 @@ def test_days_close_once_wherever_the_job_is_stopped(spark, apps, tmp_path):
         feed = Feed(tmp_path / str(step), lambda log, runner: closer.start(log, apps, runner))
         feed.add(records((1, 1, "2022-04-01 10:00"), (2, 1, None)))
         assert closer.published.read(spark).isEmpty()
-        closing = records((4, 1, "2022-04-02 23:59:59"), (8, 1, "2022-04-03"), (16, 2, "2022-04-03"))
-        stopped = feed.add(closing, stop_at=step)
+        closing = [(4, 1, "2022-04-02 23:59:59"), (8, 1, "2022-04-03"), (16, 2, "2022-04-03")]
+        stopped = feed.add(records(*closing), stop_at=step)
         assert_rows(closer.published.read(spark).select("total_duration", "records"), [(5, 2)])
         feed.add(records((32, 1, "2022-04-01 11:00")))
         closer.finish(spark)

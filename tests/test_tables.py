@@ -26,7 +26,8 @@ def by_day(folder: Path) -> ParquetTable:
 
 
 def test_every_value_survives_csv(spark, frame, tmp_path):
-    texts = [*AWKWARD_CONTRACTS, *MISSING_TEXTS, '"', '""', "\\N", "two\nlines", "\r", "a\r\nb", "\0"]
+    csv_syntax = ['"', '""', "\\N", "two\nlines", "\r", "a\r\nb", "\0"]
+    texts = [*AWKWARD_CONTRACTS, *MISSING_TEXTS, *csv_syntax]
     rows = [day(text, "2022-04-01", child=0, sport=-(2**63), tv=2**63 - 1) for text in texts]
     export = CsvFolder(str(tmp_path), schema.DAILY, rows_per_file=2)
     export.append(frame(rows))

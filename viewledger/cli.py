@@ -56,7 +56,7 @@ def _parser() -> argparse.ArgumentParser:
             flag = name if is_required else f"--{name.replace('_', '-')}"
             options.add_argument(flag, **_ARGUMENTS[name])
         if signature.return_annotation is not None:
-            options.add_argument("--output", help="write all result rows to this new Parquet folder")
+            options.add_argument("--output", help="write the result to this new Parquet folder")
     return parser
 
 
@@ -71,8 +71,9 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("viewledger").setLevel(logging.INFO)
-    session = SparkSession.builder.appName(f"viewledger {command}")
-    result = COMMANDS[command](session.config("spark.ui.enabled", "false").getOrCreate(), **arguments)
+    settings = {"spark.app.name": f"viewledger {command}", "spark.ui.enabled": "false"}
+    spark = SparkSession.builder.config(map=settings).getOrCreate()
+    result = COMMANDS[command](spark, **arguments)
     if output:
         result.write.parquet(output)
     elif result is not None:

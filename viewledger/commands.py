@@ -27,7 +27,9 @@ UPDATES = {
 
 
 def _apps(spark: SparkSession, path: str | None) -> DataFrame:
-    return spark.read.parquet(path) if path else dataset.default_app_categories(spark)
+    if path is None:
+        return dataset.default_app_categories(spark)
+    return dataset.checked_app_categories(spark, path)
 
 
 def _open(root: str, database: str | None, single_csv_file: bool = False) -> Warehouse:
@@ -138,7 +140,8 @@ def quarantine(
 ) -> None:
     """Store every raw line either as an accepted record or, with its reason, in quarantine."""
     tables, lines = Warehouse(warehouse), log_folder.read_all_files(spark, logs)
-    load.screen_lines(lines, _apps(spark, apps), tables.accepted_records, tables.quarantine, load_id)
+    outputs = tables.accepted_records, tables.quarantine
+    load.screen_lines(lines, _apps(spark, apps), *outputs, load_id)
 
 
 def validate(spark: SparkSession, warehouse: str) -> DataFrame:

@@ -74,7 +74,8 @@ def usage_forecast(daily: DataFrame, month: str | None = None) -> Outcome:
     end = _month_after(start)
 
     def seconds_in(first: date, until: date) -> Column:
-        return F.expr(f"sum(if(log_date >= DATE '{first}' AND log_date < DATE '{until}', seconds, 0))")
+        inside = f"log_date >= DATE '{first}' AND log_date < DATE '{until}'"
+        return F.expr(f"sum(if({inside}, seconds, 0))")
 
     contracts = materialize(
         daily.withColumn("seconds", total_seconds())

@@ -5,7 +5,7 @@ same favourite that watch everything it watches. Where peers are few, the estima
 all contracts with that favourite, and that in turn on everyone.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewledger.functions.categories import favourite, taste_bits
@@ -22,12 +22,14 @@ _FULL_TASTE = 2 ** len(CATEGORIES) - 1
 def _offers(contracts: DataFrame) -> DataFrame:
     """The best offer for each favourite and taste, learned from counts of these pairs."""
 
-    def share(peers: str, prior: str) -> str:
-        watching = f"sum(if({peers} AND getbit(peer_taste, offer) = 1, peers, 0))"
-        return f"({watching} + {_PRIOR_PEERS} * {prior}) / (sum(if({peers}, peers, 0)) + {_PRIOR_PEERS})"
+    def share(peers: str, prior: Column) -> Column:
+        watching = F.expr(f"sum(if({peers} AND getbit(peer_taste, offer) = 1, peers, 0))")
+        everyone = F.expr(f"sum(if({peers}, peers, 0))")
+        return (watching + _PRIOR_PEERS * prior) / (everyone + _PRIOR_PEERS)
 
-    alike = "peer_favourite = favourite"
-    score = share(f"{alike} AND peer_taste & taste = taste", share(alike, share("true", "0.5D")))
+    among_all = share("true", prior=F.lit(0.5))
+    among_fans = share("peer_favourite = favourite", prior=among_all)
+    score = share("peer_favourite = favourite AND peer_taste & taste = taste", prior=among_fans)
     return (
         contracts.groupBy(F.expr("favourite AS peer_favourite"), F.expr("taste AS peer_taste"))
         .agg(F.count("*").alias("peers"))
@@ -36,7 +38,7 @@ def _offers(contracts: DataFrame) -> DataFrame:
         .selectExpr("*", f"explode(sequence(0, {len(CATEGORIES) - 1})) AS offer")
         .where("getbit(taste, offer) = 0")
         .groupBy("favourite", "taste", "offer")
-        .agg(F.expr(f"{score} AS score"))
+        .agg(score.alias("score"))
         .groupBy("favourite", "taste")
         .agg(F.expr("min(struct(-score, offer)).offer AS offer"))
     )
@@ -52,7 +54,8 @@ def recommend_categories(daily: DataFrame) -> Outcome:
             *[F.expr(f"sum(if(in_history, {name}, NULL)) AS {name}") for name in DURATIONS],
             F.expr("bit_or(if(in_history, 0, watched)) AS later_taste"),
         )
-        .select("contract", favourite().alias("favourite"), taste_bits().alias("taste"), "later_taste")
+        .withColumns({"favourite": favourite(), "taste": taste_bits()})
+        .drop(*DURATIONS)
         .where("taste > 0")
     )
     # The broadcast holds one row for each of 5 favourites times 30 incomplete tastes.

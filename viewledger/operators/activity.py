@@ -8,7 +8,7 @@ bounded by the calendar and not by its number of rows.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewledger.functions.categories import total_seconds
+from viewledger.functions.categories import favourite, total_seconds
 from viewledger.functions.scores import DEFAULT_LIMITS, RfmLimits
 from viewledger.operators.calendar import every_date, first_date, latest_date
 from viewledger.operators.daily import DAY_KEY
@@ -143,6 +143,36 @@ def cohort_retention(daily: DataFrame) -> DataFrame:
     )
 
 
+def survival(daily: DataFrame, silent_days: int = 15) -> DataFrame:
+    """Per favourite category, the share of contracts still watching each week after their first.
+
+    This is the Kaplan-Meier estimate. A contract lapses in its last active week if it has
+    since been silent for ``silent_days``; otherwise it merely stops being observed there.
+    """
+    spans = (
+        daily.groupBy("contract")
+        .agg(
+            F.expr("int(datediff(max(log_date), min(log_date)) div 7) AS last_week"),
+            F.max("log_date").alias("last_date"),
+            *[F.sum(column).alias(column) for column in DURATIONS],
+        )
+        .withColumn("has_lapsed", F.date_add("last_date", silent_days) <= latest_date(daily))
+        .groupBy(favourite().alias("favourite"), "last_week")
+        .agg(F.count("*").alias("contracts"), F.count_if("has_lapsed").alias("lapses"))
+        .where("favourite IS NOT NULL")
+    )
+    so_far = Window.partitionBy("favourite").orderBy("week")
+    return (
+        spans.selectExpr("*", "explode(sequence(0, last_week)) AS week")
+        .groupBy("favourite", "week")
+        .agg(
+            F.sum("contracts").alias("at_risk"),
+            F.expr("sum(if(week = last_week, lapses, 0)) AS lapsed"),
+        )
+        .withColumn("survival", F.product(F.expr("1 - lapsed / at_risk")).over(so_far))
+    )
+
+
 def _segment_changes(daily: DataFrame, window_days: int, limits: RfmLimits) -> DataFrame:
     """The dates on which a contract's trailing segment changes; null means not counted.
 

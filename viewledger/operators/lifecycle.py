@@ -68,7 +68,8 @@ def projection(daily: DataFrame, steps: int = 12, limits: RfmLimits = DEFAULT_LI
 
     A contract is Inactive in every silent month after its first active one.
     """
-    later = F.lead("number").over(Window.partitionBy("contract").orderBy("month"))
+    history = Window.partitionBy("contract").orderBy("month")
+    later = F.lead("number").over(history)
     months = (
         with_segment(contract_months(daily), limits)
         .withColumns({"number": month_number("month"), "latest_date": latest_date(daily)})
@@ -78,7 +79,7 @@ def projection(daily: DataFrame, steps: int = 12, limits: RfmLimits = DEFAULT_LI
             F.expr("number = latest AS is_latest"),
             _adjacent_state(1).alias("following"),
             (F.coalesce(later, F.expr("latest + 1")) - F.expr("number + 1")).alias("silent_months"),
-            F.lead("segment").over(Window.partitionBy("contract").orderBy("month")).alias("resumes"),
+            F.lead("segment").over(history).alias("resumes"),
         )
     )
     # Each active month accounts for its own move and for the silent months that follow it.

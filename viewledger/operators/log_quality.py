@@ -1,23 +1,18 @@
-"""Audits of the logs: what the load drops, why, and what arrives late or twice."""
+"""Audits of the logs: what the load drops, why, and which accounts and boxes cause it."""
 
-from string import ascii_lowercase, ascii_uppercase
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewledger.functions.aggregates import safe_sum, wide_sum
-from viewledger.functions.dates import daily_file_name, file_date, hour_start
+from viewledger.functions.dates import daily_file_name, file_date
 from viewledger.functions.missing import is_incomplete, is_missing_text
+from viewledger.functions.text import tidied
 from viewledger.operators.calendar import every_date
 from viewledger.operators.cleaning import complete_records, with_category
 from viewledger.operators.daily import DAY_KEY, PLAUSIBLE_SECONDS, is_plausible
 from viewledger.operators.json_lines import parse_lines
-from viewledger.schema import UNKNOWN_CATEGORY
 from viewledger.workspace import materialize
 
-# Which version of a record is the current one: the greatest in these columns, in this order.
-_VERSION_ORDER = ("received_at", "total_duration", "contract", "app_name", "file_name")
-
 
 def judge_lines(lines: DataFrame, apps: DataFrame) -> DataFrame:
     """Parse raw lines and add the first ``reason`` to reject each; null if it is usable."""
@@ -55,7 +50,6 @@ def folder_audit(listing: DataFrame, lines: DataFrame) -> DataFrame:
 
 def unmapped_apps(log: DataFrame, apps: DataFrame) -> DataFrame:
     """Size the viewing that is lost per unknown app, and guess the category of misspellings."""
-    tidied = F.translate(F.trim("app_name"), ascii_lowercase, ascii_uppercase)
     guesses = apps.selectExpr("app_name AS tidied", "category AS likely_category")
     return (
         complete_records(log)
@@ -66,7 +60,7 @@ def unmapped_apps(log: DataFrame, apps: DataFrame) -> DataFrame:
             F.count_distinct("contract").alias("contracts"),
             safe_sum("total_duration").alias("total_seconds"),
         )
-        .withColumn("tidied", tidied)
+        .withColumn("tidied", tidied("app_name"))
         .join(guesses, "tidied", "left")
         .drop("tidied")
     )
@@ -121,64 +115,21 @@ def load_funnel(
         .agg(F.count("*").alias("records"), safe_sum("total_duration").alias("seconds"))
     )
     by_sum = F.when(is_plausible("seconds", limits), "kept").otherwise("outlier")
-    outcomes = ("bad_file", "missing", "unmapped", "outlier", "kept")
+    per_outcome = [
+        F.expr(f"sum(if(outcome = '{name}', records, 0)) AS {name}_rows")
+        for name in ("bad_file", "missing", "unmapped", "outlier", "kept")
+    ]
     return (
         sums.withColumn("outcome", F.coalesce("dropped_as", by_sum))
         .groupBy("file_name")
         .agg(
             F.sum("records").alias("records"),
-            *[F.expr(f"sum(if(outcome = '{name}', records, 0)) AS {name}_rows") for name in outcomes],
+            *per_outcome,
             F.expr("sum(if(outcome = 'kept', seconds, 0)) AS kept_seconds"),
         )
     )
 
 
-def hourly_load(log: DataFrame, apps: DataFrame) -> DataFrame:
-    """Records and seconds per hour of arrival and category, for batches and streams.
-
-    What cleaning would drop appears under ``Missing`` and ``Error``.
-    """
-    category = F.when(is_incomplete(), "Missing").otherwise(
-        F.coalesce("category", F.lit(UNKNOWN_CATEGORY))
-    )
-    return (
-        with_category(log.where("received_at IS NOT NULL"), apps)
-        .groupBy(hour_start("received_at").alias("hour_start"), category.alias("category"))
-        .agg(
-            F.count("*").alias("records"),
-            safe_sum("coalesce(total_duration, 0)").alias("total_seconds"),
-        )
-    )
-
-
-def current_versions(log: DataFrame) -> DataFrame:
-    """Keep the last received version of each record, whole, with its number of ``copies``.
-
-    Rows that already carry ``copies`` count that often, so results can be combined again.
-    """
-    copies = F.sum("copies") if "copies" in log.columns else F.count("*")
-    return (
-        log.groupBy("record_id")
-        .agg(F.max(F.struct(*_VERSION_ORDER)).alias("current"), copies.alias("copies"))
-        .select("record_id", "current.*", "copies")
-    )
-
-
-def arrival_delays(records: DataFrame) -> DataFrame:
-    """Count each day's records by the days they took to arrive, with the share in by then.
-
-    Records without ``received_at`` have a null delay and count last.
-    """
-    day = Window.partitionBy("log_date")
-    arrived = F.sum("records").over(day.orderBy(F.asc_nulls_last("delay_days")))
-    delay = F.datediff(F.to_date("received_at"), "log_date")
-    return (
-        records.groupBy("log_date", delay.alias("delay_days"))
-        .agg(F.count("*").alias("records"))
-        .withColumn("cumulative_share", arrived / F.sum("records").over(day))
-    )
-
-
 def shared_contracts(records: DataFrame, household_devices: int = 3) -> DataFrame:
     """Find the contracts used on more devices in one day than a household would have."""
     return (
@@ -193,3 +144,19 @@ def shared_contracts(records: DataFrame, household_devices: int = 3) -> DataFram
         )
         .where("shared_days > 0")
     )
+
+
+def faulty_devices(records: DataFrame, limits: tuple[int, int] = PLAUSIBLE_SECONDS) -> DataFrame:
+    """Find the set-top boxes that report single durations which no day can hold."""
+    is_fault = ~is_plausible("total_duration", limits)
+    return (
+        records.where("device IS NOT NULL")
+        .groupBy("device")
+        .agg(
+            F.count("*").alias("records"),
+            F.count_if(is_fault).alias("faults"),
+            F.max(F.when(is_fault, F.col("log_date"))).alias("last_fault"),
+        )
+        .where("faults > 0")
+        .withColumn("fault_share", F.expr("faults / records"))
+    )

@@ -13,22 +13,22 @@ from viewledger.schema import CATEGORIES, DURATION_OF, DURATIONS, SEGMENTS
 from viewledger.workspace import materialize
 
 _STRATUM = ("month", "segment")
+_SIZE_OF = {segment: f"{segment.lower()}_contracts" for segment in SEGMENTS}
 _LOT_BUCKET_BITS = 12
 
 
 def _segment_sizes() -> list[Column]:
-    return [F.expr(f"count_if(segment = '{name}') AS {name.lower()}_contracts") for name in SEGMENTS]
+    return [F.expr(f"count_if(segment = '{name}') AS {size}") for name, size in _SIZE_OF.items()]
 
 
 def segment_counts(segments: DataFrame) -> DataFrame:
     """Count each month's Low, Mid and High contracts, in that order, empty segments too."""
-    rows = ", ".join(
-        f"'{name}', {place}, {name.lower()}_contracts" for place, name in enumerate(SEGMENTS, 1)
-    )
+    rows = [f"'{name}', {place}, {_SIZE_OF[name]}" for place, name in enumerate(SEGMENTS, 1)]
+    stacked = f"stack({len(rows)}, {', '.join(rows)}) AS (segment, segment_order, contracts)"
     return (
         segments.groupBy("month")
         .agg(*_segment_sizes())
-        .selectExpr("month", f"stack({len(SEGMENTS)}, {rows}) AS (segment, segment_order, contracts)")
+        .selectExpr("month", stacked)
         .orderBy("month", "segment_order")
     )
 
@@ -54,7 +54,7 @@ def headlines(segments: DataFrame) -> DataFrame:
             "contracts",
             f"{' + '.join(CATEGORIES)} AS statistics_rows",
             f"CASE {most_leads} {top_category} END AS top_category",
-            *[f"{name.lower()}_contracts" for name in SEGMENTS],
+            *_SIZE_OF.values(),
         )
     )
 
@@ -73,7 +73,7 @@ def cell_summary(segments: DataFrame) -> DataFrame:
 
 def category_mix(segments: DataFrame) -> DataFrame:
     """What each segment watches: viewers, fans and share of time per category."""
-    share = F.try_divide("total_seconds", F.sum("total_seconds").over(Window.partitionBy(*_STRATUM)))
+    segment_seconds = F.sum("total_seconds").over(Window.partitionBy(*_STRATUM))
     return (
         to_long(segments.withColumn("largest", F.greatest(*DURATIONS)), [*_STRATUM, "largest"])
         .groupBy(*_STRATUM, "category")
@@ -82,7 +82,7 @@ def category_mix(segments: DataFrame) -> DataFrame:
             F.expr("count_if(total_duration = largest) AS favourites"),
             F.expr("coalesce(sum(total_duration), 0) AS total_seconds"),
         )
-        .withColumn("time_share", share)
+        .withColumn("time_share", F.try_divide("total_seconds", segment_seconds))
     )
 
 

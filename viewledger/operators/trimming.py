@@ -62,7 +62,8 @@ class _Histogram:
             return self.starts[index + 1]
         self.guessed.add(index)
         least, greatest, copies, _ = self.bins[index]
-        return self.starts[index] + ceil(Fraction((value - least + 1) * (copies - 1), greatest - least))
+        covered = Fraction(value - least + 1, greatest - least)
+        return self.starts[index] + ceil(covered * (copies - 1))
 
     def quantile(self, p: Fraction, start: int, end: int) -> Fraction:
         position = start + p * (end - start - 1)

@@ -103,3 +103,28 @@ SELECT grid.cohort_week, week_offset, cohort_size, count(contract) AS active_con
 FROM grid LEFT JOIN active
     ON active.cohort_week = grid.cohort_week AND monday = grid.cohort_week + 7 * week_offset
 GROUP BY grid.cohort_week, week_offset, cohort_size"""
+
+
+def contract_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many weeks contracts keep watching, by favourite category, as survival curves."""
+    return activity.survival(dataset.daily_usage(spark, data_dir))
+
+
+CONTRACT_SURVIVAL_SQL = f"""
+WITH watched AS (
+    SELECT contract, category, sum(total_duration) AS amount
+    FROM {sql.long_form("daily_usage", "contract")} WHERE total_duration IS NOT NULL GROUP BY ALL),
+favourites AS (
+    SELECT contract, first(category ORDER BY amount DESC, category) AS favourite
+    FROM watched GROUP BY ALL),
+lives AS (
+    SELECT contract, (max(log_date) - min(log_date)) // 7 AS last_week,
+        (SELECT max(log_date) FROM daily_usage) - max(log_date) >= 15 AS has_lapsed
+    FROM daily_usage GROUP BY contract),
+observed AS (SELECT *, unnest(generate_series(0, last_week))::INT AS week FROM lives),
+counted AS (
+    SELECT favourite, week, count(*) AS at_risk,
+        count(*) FILTER (has_lapsed AND week = last_week) AS lapsed
+    FROM observed JOIN favourites USING (contract) GROUP BY ALL)
+SELECT *, product(1 - lapsed / at_risk) OVER (PARTITION BY favourite ORDER BY week) AS survival
+FROM counted"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from viewledger.operators import cleaning, json_lines, log_quality
+from viewledger.operators import cleaning, feed, json_lines, log_quality
 from viewledger.plans import load
 from viewledger.queries import inputs
 from viewledger.queries import shared_sql as sql
@@ -98,8 +98,8 @@ WITH unknown AS (
     FROM viewing_log ANTI JOIN app_categories USING (app_name)
     WHERE NOT {sql.INCOMPLETE} GROUP BY ALL)
 SELECT unknown.*, category AS likely_category
-FROM unknown LEFT JOIN app_categories ON app_categories.app_name = translate(
-    trim(unknown.app_name, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')"""
+FROM unknown
+LEFT JOIN app_categories ON app_categories.app_name = {sql.tidied("unknown.app_name")}"""
 
 
 def daily_outlier_sums(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,7 +142,7 @@ FROM classed GROUP BY ALL"""
 
 def record_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days each day's records took to arrive, to choose when a day can be closed."""
-    return log_quality.arrival_delays(inputs.usable_records(spark, data_dir))
+    return feed.arrival_delays(inputs.usable_records(spark, data_dir))
 
 
 RECORD_ARRIVAL_DELAYS_SQL = f"""
@@ -168,3 +168,35 @@ per_day AS (
 SELECT contract, count(*) AS active_days, count(*) FILTER (devices > 3) AS shared_days,
     max(devices) AS peak_devices, sum(records)::BIGINT AS records
 FROM per_day GROUP BY ALL HAVING max(devices) > 3"""
+
+
+def faulty_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The set-top boxes that report impossible durations, as candidates for replacement."""
+    return log_quality.faulty_devices(inputs.usable_records(spark, data_dir))
+
+
+FAULTY_DEVICES_SQL = f"""
+WITH {sql.DAILY_FROM_LOG},
+judged AS (SELECT *, total_duration NOT BETWEEN 0 AND 86400 AS is_fault FROM usable)
+SELECT device, count(*) AS records, count(*) FILTER (is_fault) AS faults,
+    max(log_date) FILTER (is_fault) AS last_fault, avg(is_fault::INT) AS fault_share
+FROM judged WHERE device IS NOT NULL GROUP BY device HAVING bool_or(is_fault)"""
+
+
+def resend_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By how many seconds resent records inflate each day of the daily table."""
+    return feed.resend_inflation(*inputs.log_and_apps(spark, data_dir))
+
+
+RESEND_INFLATION_SQL = f"""
+WITH current_records AS ({sql.CURRENT_RECORDS}),
+per_day AS (
+    (WITH {sql.DAILY_FROM_LOG}
+     SELECT log_date, total_duration AS loaded, 0 AS counted_once FROM kept
+     UNION ALL SELECT DISTINCT log_date, 0, 0 FROM usable)
+    UNION ALL
+    (WITH {sql.daily_steps("current_records")} SELECT log_date, 0, total_duration FROM kept))
+SELECT log_date, sum(loaded)::BIGINT AS loaded_seconds,
+    sum(counted_once)::BIGINT AS current_seconds,
+    loaded_seconds - current_seconds AS surplus_seconds
+FROM per_day GROUP BY log_date"""

@@ -1,5 +1,7 @@
 """Expressions and common table expressions from which the queries' SQL is put together."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from viewledger.schema import DURATION_OF
 
 DURATION_COLUMNS = ", ".join(DURATION_OF.values())
@@ -21,6 +23,11 @@ def missing(column: str) -> str:
     )
 
 
+def tidied(column: str) -> str:
+    """A name without outer spaces and with a-z in upper case."""
+    return f"translate(trim({column}, ' '), '{ascii_lowercase}', '{ascii_uppercase}')"
+
+
 def long_form(table: str, keep: str) -> str:
     """A subquery with five rows of ``category`` and ``total_duration`` per row of a table."""
     parts = (
@@ -38,6 +45,12 @@ def calendar_of(table: str) -> str:
 
 INCOMPLETE = f"({missing('contract')} OR {missing('app_name')} OR total_duration IS NULL)"
 
+CURRENT_RECORDS = """
+SELECT * EXCLUDE (device), count(*) OVER (PARTITION BY record_id) AS copies FROM viewing_log
+QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY received_at DESC NULLS LAST,
+    total_duration DESC NULLS LAST, contract DESC NULLS LAST, app_name DESC NULLS LAST,
+    file_name DESC) = 1"""
+
 PARSED_LINES = """
 documents AS (
     SELECT *, if(json_valid(line_text), line_text, 'null')::JSON AS document FROM log_lines),
@@ -53,7 +66,8 @@ parsed_lines AS (
     FROM documents)"""
 
 
-def _daily_steps(log: str) -> str:
+def daily_steps(log: str) -> str:
+    """Define usable (records), kept (plausible sums) and wide (daily rows) over a log."""
     pivot = ", ".join(
         f"max(total_duration) FILTER (category = '{category}') AS {name}"
         for category, name in DURATION_OF.items()
@@ -68,9 +82,8 @@ kept AS (
 wide AS (SELECT contract, log_date, {pivot} FROM kept GROUP BY ALL)"""
 
 
-# Each defines usable (records), kept (plausible sums) and wide (rows of the daily table).
-DAILY_FROM_LOG = _daily_steps("viewing_log")
-DAILY_FROM_LINES = f"{PARSED_LINES}, {_daily_steps('parsed_lines')}"
+DAILY_FROM_LOG = daily_steps("viewing_log")
+DAILY_FROM_LINES = f"{PARSED_LINES}, {daily_steps('parsed_lines')}"
 
 
 def statistics_of(daily: str) -> str:
@@ -82,7 +95,8 @@ leaders AS (
     SELECT month, contract, category AS most_watch FROM long_totals
     QUALIFY rank() OVER (PARTITION BY month, contract ORDER BY total_duration DESC NULLS LAST) = 1),
 statistics AS (
-    SELECT totals.*, {TASTE} AS taste, most_watch FROM totals JOIN leaders USING (month, contract))"""
+    SELECT totals.*, {TASTE} AS taste, most_watch
+    FROM totals JOIN leaders USING (month, contract))"""
 
 
 def scored(measures: str) -> str:

@@ -46,11 +46,7 @@ def stream_record_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.read(spark)
 
 
-STREAM_RECORD_DEDUP_SQL = """
-SELECT * EXCLUDE (device), count(*) OVER (PARTITION BY record_id) AS copies FROM viewing_log
-QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY received_at DESC NULLS LAST,
-    total_duration DESC NULLS LAST, contract DESC NULLS LAST, app_name DESC NULLS LAST,
-    file_name DESC) = 1"""
+STREAM_RECORD_DEDUP_SQL = sql.CURRENT_RECORDS
 
 
 def stream_hourly_category_load(spark: SparkSession, data_dir: str) -> DataFrame:

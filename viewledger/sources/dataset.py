@@ -4,6 +4,7 @@ Their schemas are declared, so opening one starts no Spark job.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from viewledger import schema
 from viewledger.sources.frames import small_frame
@@ -53,3 +54,13 @@ def churn_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def default_app_categories(spark: SparkSession) -> DataFrame:
     """The built-in app categories, for callers without such a table."""
     return small_frame(spark, schema.KNOWN_APPS.items(), schema.APP_CATEGORIES)
+
+
+def checked_app_categories(spark: SparkSession, path: str) -> DataFrame:
+    """A caller's own app table, refused if it would double or silently lose viewing time."""
+    apps = spark.read.parquet(path)
+    is_known = F.count_if(F.col("category").isin(*schema.CATEGORIES)) == 1
+    checked = apps.groupBy("app_name").agg(((F.count("*") == 1) & is_known).alias("is_valid"))
+    if wrong := checked.where("NOT is_valid").first():
+        raise ValueError(f"{wrong.app_name!r} needs exactly one of {schema.CATEGORIES} in {path}.")
+    return apps

@@ -12,6 +12,7 @@ where they can be restored. A table takes one writer at a time and needs a file
 renames folders atomically.
 """
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Iterable
 from dataclasses import dataclass
@@ -26,6 +27,8 @@ from viewledger.sources.filesystem import FileSystem, literal
 from viewledger.sources.frames import conform, parse_schema, small_frame
 from viewledger.workspace import new_id
 
+_log = logging.getLogger(__name__)
+
 
 class Table(Protocol):
     """What the jobs need from a source or target, be it a folder or a database table."""
@@ -81,7 +84,9 @@ class FolderTable(ABC):
         """Add ``rows``, creating the table if need be, unless ``load_id`` was added before."""
         spark, load_id = rows.sparkSession, load_id or new_id()
         self.recover(spark)
-        if not self.has_load(spark, load_id):
+        if self.has_load(spark, load_id):
+            _log.info("%s already has the load %s.", self.path, load_id)
+        else:
             self._publish(spark, self._stage(rows), load_id)
 
     def recover(self, spark: SparkSession) -> None:
@@ -112,6 +117,7 @@ class FolderTable(ABC):
     def _publish(self, spark: SparkSession, staged: str, load_id: str) -> None:
         FileSystem(spark, self.path).move(staged, self._folder("_pending", load_id))
         self.recover(spark)
+        _log.info("Published the load %s to %s.", load_id, self.path)
 
 
 @dataclass(frozen=True)
@@ -140,9 +146,9 @@ class ParquetTable(FolderTable):
     def stream(self, spark: SparkSession, files_per_batch: int | None = None) -> DataFrame:
         """The rows as a stream: those stored so far, then whatever is appended."""
         # Spark delivers the partition column last, even if it saw no partition at the start.
-        fields = sorted(parse_schema(self.schema), key=lambda field: field.name == self.partition_by)
-        reader = file_stream(spark, files_per_batch).schema(StructType(fields))
-        return conform(reader.option("basePath", self.path).parquet(literal(self.path)), self.schema)
+        fields = sorted(parse_schema(self.schema), key=lambda one: one.name == self.partition_by)
+        reader = file_stream(spark, files_per_batch).option("basePath", self.path)
+        return conform(reader.schema(StructType(fields)).parquet(literal(self.path)), self.schema)
 
     def partitions(self, spark: SparkSession) -> list[str]:
         """The values of the partition column that have rows, from the folder listing alone."""

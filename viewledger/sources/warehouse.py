@@ -18,40 +18,49 @@ class Warehouse:
 
     @property
     def daily(self) -> ParquetTable:
+        """Seconds per contract, day and category."""
         return ParquetTable(f"{self.root}/daily", schema.DAILY_USAGE, "log_date", rebalance=True)
 
     @property
     def daily_csv(self) -> CsvFolder:
+        """The rows appended to ``daily``."""
         return CsvFolder(f"{self.root}/daily_csv", schema.DAILY, self.single_csv_file)
 
     @property
     def statistics(self) -> ParquetTable:
+        """Totals, taste and most-watched category per month and contract."""
         return ParquetTable(f"{self.root}/statistics", schema.MONTHLY_STATISTICS, "month")
 
     @property
     def statistics_csv(self) -> CsvFolder:
+        """The rows appended to ``statistics``."""
         path = f"{self.root}/statistics_csv"
         return CsvFolder(path, schema.MONTHLY_STATISTICS, self.single_csv_file)
 
     @property
     def segment_history(self) -> ParquetTable:
+        """Each contract's unbroken runs of months in one segment."""
         return ParquetTable(f"{self.root}/segment_history", schema.SEGMENT_HISTORY, "to_month")
 
     @property
     def profiles(self) -> ParquetTable:
+        """One row per contract over its whole history."""
         return ParquetTable(f"{self.root}/profiles", schema.CONTRACT_PROFILES, "current_segment")
 
     @property
     def reach_sketches(self) -> ParquetTable:
+        """A mergeable summary of the audience per day and category."""
         path = f"{self.root}/reach_sketches"
         return ParquetTable(path, schema.REACH_SKETCHES, "log_date", rebalance=True)
 
     @property
     def quarantine(self) -> ParquetTable:
+        """The raw lines that the load cannot use, with the reason."""
         return ParquetTable(f"{self.root}/quarantine", schema.QUARANTINE)
 
     @property
     def accepted_records(self) -> ParquetTable:
+        """The records of the lines that are not in ``quarantine``."""
         return ParquetTable(f"{self.root}/accepted_records", schema.USABLE_RECORDS)
 
     @property

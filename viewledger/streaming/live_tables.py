@@ -17,7 +17,7 @@ from viewledger.operators.activity import active_dates, silences
 from viewledger.operators.calendar import days_of, in_months, months_of
 from viewledger.operators.cleaning import usable_records
 from viewledger.operators.daily import blank_implausible, category_sums
-from viewledger.operators.log_quality import current_versions, hourly_load
+from viewledger.operators.feed import current_versions, hourly_load
 from viewledger.operators.monthly import (
     MONTH_KEY,
     contract_months,
