@@ -1 +1,5 @@
-"""Transformations from DataFrames to DataFrames. They open and change no tables."""
+"""Transformations from DataFrames to DataFrames. They open and change no tables.
+
+Most are lazy. Those that need an intermediate result twice compute it when they are called and
+checkpoint it, so that the input is still read only once.
+"""

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from viewledger.functions.categories import favourite, total_seconds
 from viewledger.functions.scores import DEFAULT_LIMITS, RfmLimits
-from viewledger.operators.calendar import every_date, first_date, latest_date
+from viewledger.operators.calendar import every_date, latest_date
 from viewledger.operators.daily import DAY_KEY
 from viewledger.operators.rfm import with_segment
 from viewledger.schema import DURATIONS
+from viewledger.workspace import materialize
 
 _ACTIVE_WINDOWS = (1, 7, 30)
 
@@ -96,7 +97,7 @@ def rolling_active_contracts(daily: DataFrame) -> DataFrame:
     counts over the calendar; contract rows are never multiplied by the window.
     """
     longest = max(_ACTIVE_WINDOWS)
-    counts = (
+    counts = materialize(
         _with_neighbours(active_dates(daily))
         .groupBy("log_date", F.expr(f"least(datediff(next_date, log_date), {longest}) AS lasts"))
         .agg(F.count("*").alias("contracts"))
@@ -110,7 +111,7 @@ def rolling_active_contracts(daily: DataFrame) -> DataFrame:
         )
     )
     return (
-        every_date(daily)
+        every_date(counts.where("active_1d > 0"))
         .join(counts, "log_date", "left")
         .na.fill(0)
         .withColumn("stickiness", F.try_divide("active_1d", f"active_{longest}d"))
@@ -119,25 +120,30 @@ def rolling_active_contracts(daily: DataFrame) -> DataFrame:
 
 def cohort_retention(daily: DataFrame) -> DataFrame:
     """Follow each weekly cohort of first-seen contracts through all later weeks."""
-    active = (
+    active = materialize(
         daily.groupBy("contract")
         .agg(F.collect_set(F.trunc("log_date", "week")).alias("weeks"))
         .withColumn("cohort_week", F.array_min("weeks"))
         .selectExpr("cohort_week", "explode(weeks) AS week")
-        .groupBy("cohort_week", F.expr("int(datediff(week, cohort_week) div 7) AS week_offset"))
+        .groupBy("cohort_week", "week")
         .agg(F.count("*").alias("contracts"))
     )
-    offsets = "sequence(0, int(datediff(latest_date, cohort_week) div 7))"
+    cohort_weeks = (
+        active.where("week = cohort_week")
+        .withColumn("latest_week", active.agg(F.max("week")).scalar())
+        .selectExpr(
+            "cohort_week",
+            "contracts AS cohort_size",
+            "explode(sequence(cohort_week, latest_week, INTERVAL 7 DAYS)) AS week",
+        )
+    )
     return (
-        active.groupBy("cohort_week")
-        .agg(F.expr("map_from_entries(collect_list(struct(week_offset, contracts))) AS active"))
-        .withColumn("latest_date", latest_date(daily))
-        .selectExpr("*", f"explode({offsets}) AS week_offset")
+        cohort_weeks.join(active, ["cohort_week", "week"], "left")
         .selectExpr(
             "cohort_week",
-            "week_offset",
-            "active[0] AS cohort_size",
-            "coalesce(active[week_offset], 0) AS active_contracts",
+            "int(datediff(week, cohort_week) div 7) AS week_offset",
+            "cohort_size",
+            "coalesce(contracts, 0) AS active_contracts",
         )
         .withColumn("retention", F.expr("active_contracts / cohort_size"))
     )
@@ -220,18 +226,21 @@ def rolling_segment_counts(
     Only changes of segment are counted and then added up along the calendar, which takes
     about two rows per active day rather than one per day of the window.
     """
-    calendar = Window.partitionBy("segment").orderBy("as_of")
-    return (
+    changes = materialize(
         _segment_changes(daily, window_days, limits)
         .selectExpr("as_of", "stack(2, entered, 1, exited, -1) AS (segment, change)")
         .where("segment IS NOT NULL")
         .groupBy("segment", "as_of")
         .agg(F.sum("change").alias("change"))
-        .withColumns(
-            {"contracts": F.sum("change").over(calendar), "until": F.lead("as_of").over(calendar)}
-        )
+    )
+    # The first change is the table's earliest day entering; the last is its latest day leaving.
+    first_full = changes.agg(F.date_add(F.min("as_of"), window_days - 1)).scalar()
+    latest = changes.agg(F.date_sub(F.max("as_of"), window_days)).scalar()
+    calendar = Window.partitionBy("segment").orderBy("as_of")
+    return (
+        changes.withColumn("contracts", F.sum("change").over(calendar))
+        .withColumn("until", F.lead("as_of").over(calendar))
         .where("contracts > 0")
         .selectExpr("explode(sequence(as_of, date_sub(until, 1))) AS as_of", "segment", "contracts")
-        .where(F.col("as_of") >= F.date_add(first_date(daily), window_days - 1))
-        .where(F.col("as_of") <= latest_date(daily))
+        .where(F.col("as_of").between(first_full, latest))
     )

@@ -6,10 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-
-def first_date(dated: DataFrame) -> Column:
-    """The earliest ``log_date``, as a scalar subquery that reads this column only."""
-    return dated.agg(F.min("log_date")).scalar()
+from viewledger.workspace import materialize
 
 
 def latest_date(dated: DataFrame) -> Column:
@@ -23,6 +20,12 @@ def every_date(dated: DataFrame) -> DataFrame:
     return span.select(F.explode("dates").alias("log_date"))
 
 
+def with_empty_days(per_day: DataFrame) -> DataFrame:
+    """Add a row of zeros for every day that a table of daily figures skips."""
+    per_day = materialize(per_day)
+    return every_date(per_day).join(per_day, "log_date", "left").na.fill(0)
+
+
 def days_of(dated: DataFrame) -> list[str]:
     """The dates that have rows, as sorted text. The calendar bounds their number."""
     return sorted(day.isoformat() for (day,) in dated.select("log_date").distinct().collect())

@@ -8,12 +8,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewledger.functions.categories import favourite, taste
-from viewledger.functions.dates import month_label, month_number, shift_month
+from viewledger.functions.dates import month_number, shift_month
 from viewledger.functions.scores import DEFAULT_LIMITS, RfmLimits
-from viewledger.operators.calendar import first_date, latest_date
+from viewledger.operators.calendar import latest_date
 from viewledger.operators.monthly import contract_months
 from viewledger.operators.rfm import with_segment
 from viewledger.schema import DURATIONS, INACTIVE, SEGMENTS
+from viewledger.workspace import materialize
 
 STATES = (*SEGMENTS, INACTIVE)
 
@@ -51,16 +52,11 @@ def _move_counts(daily: DataFrame, limits: RfmLimits) -> DataFrame:
 
 def migration(daily: DataFrame, limits: RfmLimits = DEFAULT_LIMITS) -> DataFrame:
     """Count the moves between segments, arrivals and silences from each month to the next."""
-    month = F.col("month")
-    observed = (month > month_label("first_date")) & (month <= month_label("latest_date"))
+    counts = materialize(_move_counts(daily, limits))
+    first, after_last = (counts.agg(edge("month")).scalar() for edge in (F.min, F.max))
+    observed = counts.where((F.col("month") > first) & (F.col("month") < after_last))
     origin = Window.partitionBy("month", "from_segment")
-    return (
-        _move_counts(daily, limits)
-        .withColumn("share", F.col("contracts") / F.sum("contracts").over(origin))
-        .withColumns({"first_date": first_date(daily), "latest_date": latest_date(daily)})
-        .where(observed)
-        .drop("first_date", "latest_date")
-    )
+    return observed.withColumn("share", F.col("contracts") / F.sum("contracts").over(origin))
 
 
 def projection(daily: DataFrame, steps: int = 12, limits: RfmLimits = DEFAULT_LIMITS) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Exact ranks and quantiles within groups that are too large for one task.
+"""Exact ranks and quantiles within a few groups, such as months, each too large for one task.
 
 A window or ``percentile`` over a month would send all its contracts to one task. Here rows
 are spread over ordered buckets instead. The bucket sizes, a few thousand per group, say
@@ -61,8 +61,9 @@ def with_ranks(
         .drop("copies")
     )
     within_bucket = F.coalesce(F.sum("copies").over(earlier_rows), F.lit(0))
+    # The broadcast holds at most a few thousand buckets for each of the few groups.
     return (
-        bucketed.join(starts, [*group, "bucket"])
+        bucketed.join(F.broadcast(starts), [*group, "bucket"])
         .withColumn("ahead", F.col("ahead") + within_bucket)
         .where(wanted)
         .drop("bucket")
