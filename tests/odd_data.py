@@ -158,4 +158,4 @@ def write_odd_tables(folder: Path, seed: int = 0) -> str:
         "app_categories": list(schema.KNOWN_APPS.items()),
         "churn_labels": [(contract, chance.choice([True, False, None])) for contract in labelled],
     }
-    return write_tables(folder, tables, files=3)
+    return write_tables(folder, tables, files=6)

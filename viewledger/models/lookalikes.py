@@ -21,6 +21,9 @@ cloudpickle.register_pickle_by_value(nearest)
 
 _MATCHES = "month string, contract string, segment string, lookalike string, distance double"
 
+# Even small months are divided, so that a few of them keep many cores busy.
+_FEWEST_SHARDS = 8
+
 
 def _examples(mixes: DataFrame, tolerance: float) -> DataFrame:
     # Shares sum to 1, so two mixes in one cell are less than two cell widths apart.
@@ -39,10 +42,9 @@ def lookalikes(
     """For each Low or Mid contract, a High one at most ``tolerance`` beyond the nearest."""
     mixes = materialize(with_mix(segments).select(*MONTH_KEY, "segment", *SHARES))
     seekers = mixes.where("segment != 'High'")
+    shard_count = F.expr(f"greatest(ceil(count(*) / {seekers_per_task}), {_FEWEST_SHARDS})")
     # The broadcast holds one row per calendar month.
-    shard_counts = F.broadcast(
-        seekers.groupBy("month").agg(F.expr(f"ceil(count(*) / {seekers_per_task}) AS shards"))
-    )
+    shard_counts = F.broadcast(seekers.groupBy("month").agg(shard_count.alias("shards")))
     sharded = seekers.join(shard_counts, "month").selectExpr(
         *MONTH_KEY, "segment", *SHARES, "pmod(xxhash64(contract), shards) AS shard"
     )

@@ -1,11 +1,12 @@
 """Feeding a stored table to a streaming job, to rebuild the job's tables from history.
 
-A table of many files is streamed where it lies. One that is a single file, or whose rows must
+A table of many files is streamed where it lies. One that has too few, or whose rows must
 come in order, is first cut into deliveries by time of arrival. The job is then started once
 per delivery and resumes from its checkpoint each time, as it would under a scheduler.
 """
 
 from collections.abc import Callable, Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,9 +62,9 @@ def replay_table(
 ) -> None:
     """Run a ``job`` that accepts rows in any order over a whole table, in several batches."""
     rows = table.read(spark)
-    files_per_batch = len(rows.inputFiles()) // batches
-    if files_per_batch:
-        stream = table.stream(spark, files_per_batch).drop(*unused)
+    files = len(rows.inputFiles())
+    if files >= 2 * batches:
+        stream = table.stream(spark, files_per_batch=ceil(files / batches)).drop(*unused)
         job(stream, Runner(new_work_folder(spark, "checkpoint"))).awaitTermination()
     else:
         replay_in_order(rows, arrival, job, unused, batches)
