@@ -54,6 +54,16 @@ def line(contract: object, app_name: object, seconds: object) -> str:
     return json.dumps({"_id": "1", "_source": payload})
 
 
+def one_edit_from(text: str, characters: str) -> set[str]:
+    """Every text that differs by one character left out, put in or exchanged."""
+    return {
+        text[:place] + character + text[place + removed :]
+        for place in range(len(text) + 1)
+        for character in ["", *characters]
+        for removed in (0, 1)
+    }
+
+
 def write_logs(folder: Path, files: dict[str, list[str]]) -> str:
     """Add files of lines to a log folder."""
     folder.mkdir(exist_ok=True)

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tests.builders import session_setting
+from tests.builders import one_edit_from, session_setting
 from viewledger.functions.aggregates import count_distinct_small, safe_sum, wide_sum
 from viewledger.functions.categories import display_name
 from viewledger.functions.dates import file_date, hour_start, shift_month
@@ -46,15 +46,9 @@ def test_file_date_accepts_only_real_dates_in_the_exact_form(spark):
         except ValueError:
             return None
 
-    def one_edit_from(name: str) -> set[str]:
-        return {
-            name[:place] + text + name[place + removed :]
-            for place in range(len(name) + 1)
-            for text in ["", *"0139 +-T.\n\t٣"]
-            for removed in (0, 1)
-        }
-
-    names = {twice for once in one_edit_from("20240229.json") for twice in one_edit_from(once)}
+    characters = "0139 +-T.\n\t\u0663"
+    nearby = one_edit_from("20240229.json", characters)
+    names = {twice for once in nearby for twice in one_edit_from(once, characters)}
     names |= {"", "00000101.json", "99991231.json"}
     found = evaluate(spark, "file_name string", names, file_date())
     assert {name: day for name, day in found.items() if day != expected(name)} == {}

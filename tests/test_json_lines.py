@@ -1,8 +1,10 @@
 """Parsing raw lines. The lines, and the damage done to them, are made up for these tests."""
 
-from tests.builders import line
+import json
+
+from tests.builders import line, one_edit_from
 from tests.comparison import assert_rows
-from viewledger.operators.json_lines import ingest, schema_drift
+from viewledger.operators.json_lines import DECLARED_KINDS, ingest, schema_drift
 from viewledger.operators.log_quality import judge_lines
 from viewledger.sources.frames import small_frame
 
@@ -34,6 +36,29 @@ def test_each_line_gets_the_first_reason_that_applies(spark, apps):
     assert_rows(judged.select("line_text", "reason"), expected)
 
 
+def test_damaged_lines_are_read_as_a_strict_parser_reads_them(spark):
+    def strictly(text: str) -> dict | None:
+        try:
+            document = json.loads(text)
+        except ValueError:
+            return None
+        payload = document.get("_source") if isinstance(document, dict) else None
+        return payload if isinstance(payload, dict) else None
+
+    nested = '{"_source":{"TotalDuration":-120,"X":{"y":[1,"}"]},"Contract":"\\u00e9"},"z":null}'
+    characters = '{}[]",:\\ \t\f\x00\xa0\ufeff0.e-x/'
+    texts = sorted(one_edit_from(GOOD, characters) | one_edit_from(nested, characters))
+    payloads = [payload for payload in map(strictly, texts) if payload is not None]
+    expected = [
+        (contract, app_name, seconds if type(seconds) is int else None)
+        for contract, app_name, seconds in (map(found.get, DECLARED_KINDS) for found in payloads)
+    ]
+    lines = lines_frame(spark, texts)
+    assert_rows(ingest(lines).drop("file_name", "log_date"), expected)
+    counted = sum(row.line_count for row in schema_drift(lines).collect())
+    assert counted == sum(map(len, payloads))
+
+
 def test_a_stray_file_outranks_other_reasons_and_gives_no_record(spark, apps):
     lines = lines_frame(spark, [GOOD, ""], "20220431.json")
     assert_rows(judge_lines(lines, apps).select("reason"), [("bad_file_name",)] * 2)

@@ -63,6 +63,11 @@ def test_choosing_months_prunes_partitions(spark, data_dirs, warehouse):
     assert "2024-02-01" in pruning and "2024-02-29" in pruning
 
 
+def test_reconciliation_reads_only_the_shared_days(run):
+    shared_days = "PushedFilters: [In(log_date, [2022-04-28,2022-04-29,2022-04-30])]"
+    assert shared_days in plan_of(run("daily_reconciliation"))
+
+
 def test_apps_are_only_broadcast_while_they_are_small(spark, data_dirs, run):
     assert "BroadcastHashJoin" in operators_of(run("daily_wide"))
     with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "1"):

@@ -36,9 +36,14 @@ def months_of(days: Iterable[str]) -> list[str]:
     return sorted({day.rpartition("-")[0] for day in days})
 
 
-def is_among(day: Column, days: Iterable[str]) -> Column:
-    """True if a date is one of some ``yyyy-MM-dd`` days."""
-    return day.isin([F.expr(f"DATE '{date.fromisoformat(text)}'") for text in days])
+def is_on(days: Iterable[str]) -> Column:
+    """True if ``log_date`` is one of some ``yyyy-MM-dd`` days. The scan can skip the others."""
+    return F.col("log_date").isin([F.expr(f"DATE '{date.fromisoformat(day)}'") for day in days])
+
+
+def is_file_of(days: Iterable[str]) -> Column:
+    """Like ``is_on``, but for log records, whose date is their ``file_name``."""
+    return F.col("file_name").isin([f"{day.replace('-', '')}.json" for day in days])
 
 
 def in_months(dated: DataFrame, months: Iterable[str]) -> DataFrame:

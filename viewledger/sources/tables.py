@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from typing import Protocol
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
 from viewledger.sources.file_stream import file_stream
@@ -89,6 +89,12 @@ class FolderTable(ABC):
         else:
             self._publish(spark, self._stage(rows), load_id)
 
+    def adopt(self, spark: SparkSession, written: str, load_id: str) -> None:
+        """Like ``append``, for a folder of finished files on the table's own file system."""
+        self.recover(spark)
+        if not self.has_load(spark, load_id):
+            self._publish(spark, written, load_id)
+
     def recover(self, spark: SparkSession) -> None:
         """Get ready to write: create the folder and move in any complete, pending load."""
         files = FileSystem(spark, self.path)
@@ -207,6 +213,29 @@ class ParquetTable(FolderTable):
         return [unquote(name.removeprefix(prefix)) for name in names]
 
 
+def split_append(
+    rows: DataFrame,
+    condition: Column,
+    matching: ParquetTable,
+    others: ParquetTable,
+    load_id: str | None = None,
+) -> None:
+    """Append each row to one of two unpartitioned tables, in a single pass over ``rows``.
+
+    The files of both hold all columns of ``rows``. Each table reads those of its schema.
+    """
+    spark, load_id = rows.sparkSession, load_id or new_id()
+    if matching.has_load(spark, load_id) and others.has_load(spark, load_id):
+        return
+    written = f"{others.path}/_staging/{new_id()}"
+    rows.withColumn("matches", condition.eqNullSafe(True)).write.parquet(
+        written, partitionBy="matches"
+    )
+    for table, side in ((matching, "matches=true"), (others, "matches=false")):
+        FileSystem(spark, written).make_folder(f"{written}/{side}")
+        table.adopt(spark, f"{written}/{side}", load_id)
+
+
 # Quoting as in RFC 4180, with outer spaces kept as part of a value.
 _CSV_DIALECT = {
     "header": True,
