@@ -65,8 +65,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(_parser().parse_args(argv))
     command, output = arguments.pop("command"), arguments.pop("output", None)
     if command == "list":
-        for name, query in all_queries().items():
-            print(f"{name:33} {_summary(query)}")
+        print("\n".join(f"{name:33} {_summary(query)}" for name, query in all_queries().items()))
         return
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")

@@ -1,9 +1,11 @@
 """Starting a stream whose batches go to a function."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 # State grows with the number of contracts, so it belongs on disk rather than on the heap.
@@ -15,6 +17,21 @@ _STATE_ON_DISK = {
     # Counting the state's rows for the progress report costs a lookup before every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_starting = Lock()
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Apply those settings that the caller left open, just while a starting stream copies them."""
+    with _starting:
+        unset = [name for name in _STATE_ON_DISK if spark.conf.get(name, None) is None]
+        try:
+            for name in unset:
+                spark.conf.set(name, _STATE_ON_DISK[name])
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
 
 
 @dataclass(frozen=True)
@@ -39,13 +56,5 @@ class Runner:
             .option("checkpointLocation", self.checkpoint)
             .trigger(**trigger)
         )
-        # A stream copies the settings as it starts, so the session gets its own back.
-        settings = changes.sparkSession.conf
-        unset = [name for name in _STATE_ON_DISK if settings.get(name, None) is None]
-        try:
-            for name in unset:
-                settings.set(name, _STATE_ON_DISK[name])
+        with _state_on_disk(changes.sparkSession):
             return writer.start()
-        finally:
-            for name in unset:
-                settings.unset(name)
