@@ -28,9 +28,8 @@ _RESULT = (
     "category string, rounds int, kept bigint, removed bigint, q1 double, q3 double, "
     "min_kept bigint, max_kept bigint"
 )
-_FIRST_RESOLUTION = 256
-_PIECES_PER_SPLIT = 256
-_NEIGHBOURS = 1
+_FIRST_RESOLUTION = 16
+_PIECES_PER_SPLIT = 32
 
 
 class _Bin(NamedTuple):
@@ -46,21 +45,23 @@ class _Histogram:
     def __init__(self, bins: set[_Bin]):
         self.bins = sorted(bins)
         self.starts = [0, *accumulate(entry.copies for entry in self.bins)]
-        self.guessed: set[int] = set()
+        self.guessed: set[_Bin] = set()
 
     def value_at(self, position: int) -> int:
+        """The value at a zero-based position, assuming an even spread within a bin."""
         index = bisect_right(self.starts, position) - 1
         least, greatest, copies, _ = self.bins[index]
         if least == greatest:
             return least
-        self.guessed.add(index)
+        self.guessed.add(self.bins[index])
         return least + (greatest - least) * (position - self.starts[index]) // (copies - 1)
 
     def count_up_to(self, value: int) -> int:
+        """How many values are at most ``value``, under the same assumption."""
         index = bisect_right(self.bins, value, key=lambda entry: entry.least) - 1
         if index < 0 or self.bins[index].greatest <= value:
             return self.starts[index + 1]
-        self.guessed.add(index)
+        self.guessed.add(self.bins[index])
         least, greatest, copies, _ = self.bins[index]
         covered = Fraction(value - least + 1, greatest - least)
         return self.starts[index] + ceil(covered * (copies - 1))
@@ -70,15 +71,6 @@ class _Histogram:
         below, above = self.value_at(floor(position)), self.value_at(ceil(position))
         return below + (position - floor(position)) * (above - below)
 
-    def bins_to_split(self) -> set[_Bin]:
-        """The guessed bins, and their neighbours, where the next trial is likely to look."""
-        return {
-            entry
-            for index in self.guessed
-            for entry in self.bins[max(0, index - _NEIGHBOURS) : index + _NEIGHBOURS + 1]
-            if entry.least < entry.greatest
-        }
-
 
 def _trim(histogram: _Histogram, factor: Fraction) -> tuple:
     """Trim to the end. What is left is always one stretch of positions."""
@@ -98,6 +90,7 @@ def _trim(histogram: _Histogram, factor: Fraction) -> tuple:
 
 
 def _summarize(counts: DataFrame, *piece: Column | str) -> list[tuple[str, _Bin]]:
+    """Fetch one bin per category, bucket and piece of a bucket."""
     summary = counts.groupBy("category", "bucket", *piece).agg(
         F.min("value").alias("least"),
         F.max("value").alias("greatest"),
@@ -107,7 +100,8 @@ def _summarize(counts: DataFrame, *piece: Column | str) -> list[tuple[str, _Bin]
 
 
 def _split(counts: DataFrame, coarse: list[tuple[str, _Bin]]) -> list[tuple[str, _Bin]]:
-    # The broadcast holds a few bins per category and repetition.
+    """Fetch the finer bins that take the place of the ``coarse`` ones."""
+    # The broadcast holds at most eight bins per category and repetition.
     wanted = small_frame(
         counts.sparkSession,
         [(category, entry.bucket, entry.least, entry.greatest) for category, entry in coarse],
@@ -140,9 +134,8 @@ def trimmed_ranges(totals: DataFrame, factor: float = FENCE_FACTOR) -> DataFrame
         for category in {category for category, _ in new_bins}:
             histogram = _Histogram(bins[category])
             results[category] = _trim(histogram, Fraction(factor))
-            unsure = histogram.bins_to_split()
-            bins[category] -= unsure
-            coarse += [(category, entry) for entry in unsure]
+            bins[category] -= histogram.guessed
+            coarse += [(category, entry) for entry in histogram.guessed]
         new_bins = _split(counts, coarse) if coarse else []
     rows = [(category, *result) for category, result in sorted(results.items())]
     return small_frame(totals.sparkSession, rows, _RESULT)
