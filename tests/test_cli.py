@@ -108,6 +108,9 @@ def test_tables_in_a_database(spark, logs, warehouse, tmp_path, result_of):
             column_types = "month CHAR(7)"
         """)
         segments = result_of("run", logs, warehouse.root, "--database", str(settings))
+        main(["update", "upsert", logs, warehouse.root, "--database", str(settings)])
+        main(["refresh", warehouse.root, "2022-04", "--database", str(settings)])
+        assert database.values(spark, "SELECT COUNT(*) FROM viewing") == ["2"]
         assert database.values(spark, 'SELECT MAX("Date") FROM viewing') == ["2022-04-30"]
         assert database.values(spark, 'SELECT "taste" FROM monthly_statistics') == ["Movie-TV"]
     assert_rows(segments.select("contract", "monetary"), [("A", 150)])

@@ -68,8 +68,9 @@ def test_replacing_leaves_other_partitions_unwritten_and_keeps_what_it_replaced(
     [
         (lambda table, rows: table.append(rows, "nightly"), OLD + NEW),
         (lambda table, rows: table.replace(rows, ["2022-04-03"]), OLD[:1] + NEW),
+        (lambda table, rows: table.overwrite(rows), NEW),
     ],
-    ids=["append", "replace"],
+    ids=["append", "replace", "overwrite"],
 )
 def test_a_write_stopped_at_any_step_is_completed_by_repeating_it(
     spark, frame, tmp_path, write, expected

@@ -74,10 +74,16 @@ def sum_day(spark: SparkSession, logs: str, file_name: str, apps: str | None = N
 
 
 def update_days(
-    spark: SparkSession, mode: str, logs: str, warehouse: str, apps: str | None = None
+    spark: SparkSession,
+    mode: str,
+    logs: str,
+    warehouse: str,
+    apps: str | None = None,
+    database: str | None = None,
 ) -> None:
-    """Bring new or corrected days into the daily table; safe to repeat."""
-    days = UPDATES[mode](load.read_log(spark, logs), _apps(spark, apps), Warehouse(warehouse).daily)
+    """Bring new or corrected days into the daily table."""
+    daily = _open(warehouse, database).daily
+    days = UPDATES[mode](load.read_log(spark, logs), _apps(spark, apps), daily)
     _log.info("Days changed: %d. Months to refresh: %s", len(days), months_of(days))
 
 
@@ -85,19 +91,20 @@ def analyse(
     spark: SparkSession,
     warehouse: str,
     months: Sequence[str] | None = None,
-    load_id: str | None = None,
     database: str | None = None,
     single_csv_file: bool = False,
 ) -> DataFrame:
-    """Append the monthly statistics, write every report and give each month's headlines."""
+    """Write the monthly statistics and every report, and give each month's headlines."""
     tables = _open(warehouse, database, single_csv_file)
     outputs = tables.statistics, tables.statistics_csv, tables.reports
-    return headlines(analysis.analyse(spark, tables.daily, *outputs, months, load_id))
+    return headlines(analysis.analyse(spark, tables.daily, *outputs, months))
 
 
-def refresh(spark: SparkSession, warehouse: str, months: Sequence[str]) -> None:
-    """Replace some months of the statistics table after their days have changed."""
-    tables = Warehouse(warehouse)
+def refresh(
+    spark: SparkSession, warehouse: str, months: Sequence[str], database: str | None = None
+) -> None:
+    """Recompute some months of the statistics table alone, after their days have changed."""
+    tables = _open(warehouse, database)
     maintenance.refresh_statistics(tables.daily.read(spark), tables.statistics, months)
 
 

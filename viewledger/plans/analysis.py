@@ -57,19 +57,19 @@ def analyse(
     export: CsvFolder,
     report_folder: str | None = None,
     months: Sequence[str] | None = None,
-    load_id: str | None = None,
     limits: RfmLimits = DEFAULT_LIMITS,
 ) -> DataFrame:
-    """Run the whole analysis from a single scan of the daily table.
+    """Run the whole analysis from a single scan of the daily table. It is safe to repeat.
 
-    The monthly statistics are appended to ``target`` and ``export``. If there is a
-    ``report_folder``, each report replaces its months in a table there. Returns one row per
-    month and contract with totals, scores and segment.
+    The statistics replace their months in ``target`` and become the content of ``export``. If
+    there is a ``report_folder``, each report replaces its months in a table there. Returns one
+    row per month and contract with totals, scores and segment.
     """
     daily = _read(spark, source, months)
     scored = materialize(rfm.with_segment(monthly.contract_months(daily), limits))
     statistics = monthly.monthly_statistics(scored)
-    store_and_export(statistics, target, export, load_id)
+    target.replace(statistics, months or ())
+    export.overwrite(statistics)
     if report_folder:
         reports = {
             "top_tastes": lambda: monthly.top_tastes(statistics),
@@ -110,7 +110,7 @@ def load_and_analyse(
 ) -> DataFrame:
     """Load a log folder, analyse the daily table as written, and return the RFM table.
 
-    Started again with the same ``load_id``, it skips the writes that are already done.
+    Started again with the same ``load_id``, it repeats the analysis but not the load.
     """
     load_folder(spark, folder, apps, warehouse.daily, warehouse.daily_csv, load_id)
     scored = analyse(
@@ -119,7 +119,6 @@ def load_and_analyse(
         warehouse.statistics,
         warehouse.statistics_csv,
         warehouse.reports if with_reports else None,
-        load_id=load_id,
     )
     return rfm.rfm_table(scored)
 
@@ -128,8 +127,7 @@ def publish_profiles(
     spark: SparkSession, source: Table, target: ParquetTable, limits: RfmLimits = DEFAULT_LIMITS
 ) -> None:
     """Replace all rows of the profile table by current ones."""
-    target.recover(spark)
-    target.replace(lifecycle.profiles(source.read(spark), limits), target.partitions(spark))
+    target.overwrite(lifecycle.profiles(source.read(spark), limits))
 
 
 def report_quality(outcome: Outcome, report_folder: str, model: str) -> DataFrame:

@@ -7,8 +7,8 @@ moved into place::
     _pending/<load id>   complete; the next write finishes moving it in
     _loads/<load id>     done; a load with this id is skipped from now on
 
-Nothing is deleted. Replaced partitions are kept under ``_loads/<load id>/_replaced``, from
-where they can be restored. A table takes one writer at a time and needs a file system that
+Nothing is deleted. Whatever is replaced is kept under ``_loads/<load id>/_replaced``, from
+where it can be restored. A table takes one writer at a time and needs a file system that
 renames folders atomically.
 """
 
@@ -45,6 +45,9 @@ class Table(Protocol):
     def store(self, rows: DataFrame, load_id: str) -> DataFrame:
         """Append, and return the load's rows in a form that is cheap to read again."""
 
+    def replace(self, rows: DataFrame, partitions: Iterable[str] = ()) -> list[str]:
+        """Replace the partitions in which ``rows`` fall, and empty the other ``partitions``."""
+
     def recover(self, spark: SparkSession) -> None:
         """Finish any load that a stopped job left half done."""
 
@@ -89,6 +92,12 @@ class FolderTable(ABC):
         else:
             self._publish(spark, self._stage(rows), load_id)
 
+    def overwrite(self, rows: DataFrame) -> None:
+        """Replace all rows. ``rows`` may be derived from the table itself."""
+        spark = rows.sparkSession
+        self.recover(spark)
+        self._swap_in(spark, self._stage(rows), FileSystem(spark, self.path).names(self.path))
+
     def adopt(self, spark: SparkSession, written: str, load_id: str) -> None:
         """Like ``append``, for a folder of finished files on the table's own file system."""
         self.recover(spark)
@@ -120,6 +129,14 @@ class FolderTable(ABC):
         self._write(conform(rows, self.schema), staged)
         return staged
 
+    def _swap_in(self, spark: SparkSession, staged: str, leaving: Iterable[str]) -> None:
+        """Publish entries in place of those with the same names and of those ``leaving``."""
+        files = FileSystem(spark, self.path)
+        files.make_folder(f"{staged}/_replaced")
+        for name in set(leaving).difference(files.names(staged)):
+            files.make_folder(f"{staged}/_emptied/{name}")
+        self._publish(spark, staged, f"replace-{new_id()}")
+
     def _publish(self, spark: SparkSession, staged: str, load_id: str) -> None:
         FileSystem(spark, self.path).move(staged, self._folder("_pending", load_id))
         self.recover(spark)
@@ -193,14 +210,10 @@ class ParquetTable(FolderTable):
         neither read nor written. ``rows`` may be derived from the table itself.
         """
         spark = rows.sparkSession
-        files = FileSystem(spark, self.path)
         self.recover(spark)
         staged = self._stage(rows)
         written = self._partitions_in(spark, staged)
-        files.make_folder(f"{staged}/_replaced")
-        for value in set(partitions).difference(written):
-            files.make_folder(f"{staged}/_emptied/{self.partition_by}={value}")
-        self._publish(spark, staged, f"replace-{new_id()}")
+        self._swap_in(spark, staged, [f"{self.partition_by}={value}" for value in partitions])
         return written
 
     def _partitions_in(self, spark: SparkSession, folder: str) -> list[str]:

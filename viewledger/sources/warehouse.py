@@ -76,7 +76,7 @@ class Warehouse:
 
 @dataclass(frozen=True, kw_only=True)
 class DatabaseWarehouse(Warehouse):
-    """A warehouse whose daily and monthly tables, which then only grow, lie in a database.
+    """A warehouse whose daily and monthly tables lie in a database.
 
     ``settings`` has the arguments of ``Database`` under ``connection``. Under ``daily`` and
     ``statistics`` it may have a table's ``name``, ``column_types`` and ``stored_names``.
