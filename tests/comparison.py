@@ -39,9 +39,9 @@ def sql_rows(sql: str, data_dir: str) -> list[tuple]:
     return _tuples(run_sql(sql, data_dir))
 
 
-def _sorted_rows(table: pa.Table) -> list[tuple]:
+def _sorted(table: pa.Table) -> pa.Table:
     fractions_last = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
-    return _tuples(table.sort_by([(field.name, "ascending") for field in fractions_last]))
+    return table.sort_by([(field.name, "ascending") for field in fractions_last])
 
 
 def _same(left: object, right: object) -> bool:
@@ -55,7 +55,10 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows
-    for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
+    actual, expected = _sorted(actual), _sorted(expected)
+    if actual.columns == expected.columns:
+        return
+    for got, wanted in zip(_tuples(actual), _tuples(expected)):
         assert got == wanted or all(map(_same, got, wanted)), f"{got} != {wanted}"
 
 

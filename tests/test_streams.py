@@ -73,6 +73,15 @@ def test_a_running_stream_follows_a_partitioned_table(spark, warehouse, tmp_path
         query.stop()
 
 
+def test_a_stream_gets_its_settings_and_the_session_keeps_its_own(spark, warehouse, tmp_path):
+    warehouse.daily.append(daily_frame(spark, [day("A", "2022-04-01", tv=1)]))
+    table = live_tables.statistics_table(f"{tmp_path}/statistics")
+    before, runner = spark.conf.getAll, Runner(f"{tmp_path}/checkpoint", max_partitions=2)
+    live_tables.keep_statistics(warehouse.daily.stream(spark), table, runner).awaitTermination()
+    assert len(list(tmp_path.glob("checkpoint/state/0/*/1.changelog"))) == 2
+    assert spark.conf.getAll == before
+
+
 def test_segments_lose_withdrawn_days_wherever_the_job_is_stopped(spark, apps, tmp_path):
     last_day = "20220430.json"
     first = [record("A", "VOD", 5), record("A", "VOD", 6, last_day), record("B", "VOD", 1)]

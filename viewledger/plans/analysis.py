@@ -1,8 +1,9 @@
 """The monthly analysis of the stored daily table."""
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -68,36 +69,37 @@ def analyse(
     daily = _read(spark, source, months)
     scored = materialize(rfm.with_segment(monthly.contract_months(daily), limits))
     statistics = monthly.monthly_statistics(scored)
-    target.replace(statistics, months or ())
-    export.overwrite(statistics)
+    writes = [
+        partial(target.replace, statistics, months or ()),
+        partial(export.overwrite, statistics),
+    ]
     if report_folder:
         reports = {
-            "top_tastes": lambda: monthly.top_tastes(statistics),
-            "most_watched": lambda: monthly.most_watch_counts(statistics),
-            "quartiles": lambda: distribution.approximate_quartiles(statistics),
-            "box_plots": lambda: distribution.boxplot_statistics(statistics),
-            "segment_sizes": lambda: segments.segment_counts(scored),
-            "segment_scores": lambda: segments.score_means(scored),
+            "top_tastes": (monthly.top_tastes, statistics),
+            "most_watched": (monthly.most_watch_counts, statistics),
+            "quartiles": (distribution.approximate_quartiles, statistics),
+            "box_plots": (distribution.boxplot_statistics, statistics),
+            "segment_sizes": (segments.segment_counts, scored),
+            "segment_scores": (segments.score_means, scored),
         }
-        _write_reports(spark, reports, report_folder)
+        for name, (report, rows) in reports.items():
+            writes.append(partial(_write_report, report, rows, f"{report_folder}/{name}"))
+    _side_by_side(spark, writes)
     return scored
 
 
-def _write_reports(
-    spark: SparkSession, reports: Mapping[str, Callable[[], DataFrame]], folder: str
-) -> None:
-    """Write reports side by side, since the last stages of each leave most executors idle."""
-
-    def write(name: str) -> None:
-        rows = reports[name]()
-        order = tuple(key for key in ("place", "segment_order", "category") if key in rows.columns)
-        path = f"{folder}/{name}"
-        ParquetTable(path, schema_of(rows), "month", rebalance=True, sort_by=order).replace(rows)
-
-    with ThreadPoolExecutor(len(reports)) as pool:
-        writes = [pool.submit(inheritable_thread_target(spark)(write), name) for name in reports]
-        for finished in writes:
-            finished.result()
+def _write_report(report: Callable[[DataFrame], DataFrame], source: DataFrame, path: str) -> None:
+    rows = report(source)
+    order = tuple(key for key in ("place", "segment_order", "category") if key in rows.columns)
+    ParquetTable(path, schema_of(rows), "month", rebalance=True, sort_by=order).replace(rows)
+
+
+def _side_by_side(spark: SparkSession, writes: Sequence[Callable[[], object]]) -> None:
+    """Run writes at the same time, since the last stages of each leave most executors idle."""
+    with ThreadPoolExecutor(len(writes)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]
+        for write in running:
+            write.result()
 
 
 def load_and_analyse(

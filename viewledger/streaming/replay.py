@@ -23,6 +23,14 @@ StreamJob = Callable[[DataFrame, Runner], StreamingQuery]
 
 # A delivery is written by a fraction of the tasks, yet all of them should share in reading it.
 _SHORT_ROW_GROUPS = {"parquet.block.row.count.limit": 200_000}
+_BYTES_PER_PARTITION = 16 * 2**20
+
+
+def _runner_for(spark: SparkSession, source: str) -> Runner:
+    """A runner with a new checkpoint and no more partitions than the folder's size calls for."""
+    needed = ceil(FileSystem(spark, source).size(source) / _BYTES_PER_PARTITION)
+    partitions = max(needed, spark.sparkContext.defaultParallelism)
+    return Runner(new_work_folder(spark, "checkpoint"), max_partitions=partitions)
 
 
 def _delivery_number(rows: DataFrame, arrival: Column, deliveries: int) -> Column:
@@ -44,12 +52,12 @@ def replay_in_order(
     delivery = _delivery_number(rows, F.unix_date(F.to_date(arrival)), deliveries)
     numbered = rows.select("*", delivery).drop(*unused)
     numbered.write.options(**_SHORT_ROW_GROUPS).partitionBy("delivery").parquet(f"{work}/waiting")
-    files = FileSystem(spark, work)
+    files, runner = FileSystem(spark, work), _runner_for(spark, work)
     for number in range(1, deliveries + 1):
         if files.exists(waiting := f"{work}/waiting/delivery={number}"):
             files.move(waiting, f"{work}/inbox/{number}")
             stream = file_stream(spark).schema(rows.drop(*unused).schema).parquet(f"{work}/inbox/*")
-            job(stream, Runner(f"{work}/checkpoint")).awaitTermination()
+            job(stream, runner).awaitTermination()
 
 
 def replay_table(
@@ -65,7 +73,7 @@ def replay_table(
     files = len(rows.inputFiles())
     if files >= 2 * batches:
         stream = table.stream(spark, files_per_batch=ceil(files / batches)).drop(*unused)
-        job(stream, Runner(new_work_folder(spark, "checkpoint"))).awaitTermination()
+        job(stream, _runner_for(spark, table.path)).awaitTermination()
     else:
         replay_in_order(rows, arrival, job, unused, batches)
 
@@ -76,7 +84,8 @@ def replay_lines(lines: DataFrame, job: StreamJob, deliveries: int = 3) -> None:
     work = new_work_folder(spark, "replay")
     delivery = _delivery_number(lines, F.col("line_id"), deliveries)
     log_folder.write_lines(lines.select("*", delivery), f"{work}/waiting", "delivery")
+    runner = _runner_for(spark, work)
     for number in range(1, deliveries + 1):
         log_folder.move_in(spark, f"{work}/waiting/delivery={number}", f"{work}/inbox")
         stream = log_folder.stream_daily_files(spark, f"{work}/inbox")
-        job(stream, Runner(f"{work}/checkpoint")).awaitTermination()
+        job(stream, runner).awaitTermination()

@@ -8,7 +8,8 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-# State grows with the number of contracts, so it belongs on disk rather than on the heap.
+# State grows with the number of contracts, so it belongs on disk rather than on the heap. What
+# the session sets itself goes first.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -17,21 +18,29 @@ _STATE_ON_DISK = {
     # Counting the state's rows for the progress report costs a lookup before every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _starting = Lock()
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Apply those settings that the caller left open, just while a starting stream copies them."""
+def _stream_settings(spark: SparkSession, max_partitions: int | None) -> Iterator[None]:
+    """Change the session's settings just while a starting stream copies them."""
+    conf = spark.conf
     with _starting:
-        unset = [name for name in _STATE_ON_DISK if spark.conf.get(name, None) is None]
+        wanted = {name: conf.get(name, value) for name, value in _STATE_ON_DISK.items()}
+        if max_partitions:
+            wanted[_PARTITIONS] = min(max_partitions, int(conf.get(_PARTITIONS)))
+        before = {name: conf.get(name, None) for name in wanted}
         try:
-            for name in unset:
-                spark.conf.set(name, _STATE_ON_DISK[name])
+            for name, value in wanted.items():
+                conf.set(name, value)
             yield
         finally:
-            for name in unset:
-                spark.conf.unset(name)
+            for name, value in before.items():
+                if value is None:
+                    conf.unset(name)
+                else:
+                    conf.set(name, value)
 
 
 @dataclass(frozen=True)
@@ -40,10 +49,14 @@ class Runner:
 
     With an interval such as ``5 minutes`` the stream runs until it is stopped. Without one
     it processes what has arrived and ends, which suits a scheduler.
+
+    Adaptive execution cannot merge the partitions of a stream's state, and each has a fixed
+    cost per batch. ``max_partitions`` therefore limits them for a feed known to be small.
     """
 
     checkpoint: str
     every: str | None = None
+    max_partitions: int | None = None
 
     def start(
         self, changes: DataFrame, write_batch: Callable[[DataFrame, int], None]
@@ -56,5 +69,5 @@ class Runner:
             .option("checkpointLocation", self.checkpoint)
             .trigger(**trigger)
         )
-        with _state_on_disk(changes.sparkSession):
+        with _stream_settings(changes.sparkSession, self.max_partitions):
             return writer.start()
