@@ -7,23 +7,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewledger import schema
+from viewledger.sources.filesystem import literal
 from viewledger.sources.frames import small_frame
 from viewledger.sources.tables import ParquetTable
 
 
+def _read(spark: SparkSession, data_dir: str, name: str, columns: str) -> DataFrame:
+    return spark.read.schema(columns).parquet(literal(f"{data_dir}/{name}.parquet"))
+
+
 def log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw lines of the daily JSON files."""
-    return spark.read.schema(schema.LOG_LINES).parquet(f"{data_dir}/log_lines.parquet")
+    return _read(spark, data_dir, "log_lines", schema.LOG_LINES)
 
 
 def log_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listing of the log folder."""
-    return spark.read.schema(schema.LOG_FILES).parquet(f"{data_dir}/log_files.parquet")
+    return _read(spark, data_dir, "log_files", schema.LOG_FILES)
 
 
 def viewing_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log records that are unpacked but not cleaned."""
-    return spark.read.schema(schema.VIEWING_LOG).parquet(viewing_log_table(data_dir).path)
+    return _read(spark, data_dir, "viewing_log", schema.VIEWING_LOG)
 
 
 def viewing_log_table(data_dir: str) -> ParquetTable:
@@ -33,7 +38,7 @@ def viewing_log_table(data_dir: str) -> ParquetTable:
 
 def daily_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the stored daily table. Loads only append, so keys can repeat."""
-    return spark.read.schema(schema.DAILY_USAGE).parquet(daily_usage_table(data_dir).path)
+    return _read(spark, data_dir, "daily_usage", schema.DAILY_USAGE)
 
 
 def daily_usage_table(data_dir: str) -> ParquetTable:
@@ -43,12 +48,12 @@ def daily_usage_table(data_dir: str) -> ParquetTable:
 
 def app_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The content category of each known app."""
-    return spark.read.schema(schema.APP_CATEGORIES).parquet(f"{data_dir}/app_categories.parquet")
+    return _read(spark, data_dir, "app_categories", schema.APP_CATEGORIES)
 
 
 def churn_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which contracts were cancelled, according to billing."""
-    return spark.read.schema(schema.CHURN_LABELS).parquet(f"{data_dir}/churn_labels.parquet")
+    return _read(spark, data_dir, "churn_labels", schema.CHURN_LABELS)
 
 
 def default_app_categories(spark: SparkSession) -> DataFrame:
