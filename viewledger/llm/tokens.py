@@ -1,14 +1,14 @@
 """Token counts and token ids of whole texts, by batch encoding in Arrow functions.
 
 A task walks through its texts in batches of equal bytes, whatever their number of rows. Texts are
-split at safe boundaries, where a space follows a character that is not white space. No token
-spans such a place, so the parts give exactly the ids of the whole. A long text therefore never
-reaches the tokenizer at once, and a part that recurs is encoded only once.
+split at safe boundaries, where a space or line break follows a character that is not white space.
+No token spans such a place, so the parts give exactly the ids of the whole. A long text therefore
+never reaches the tokenizer at once, and a part that recurs is encoded only once.
 """
 
 import os
-from array import array
 from collections.abc import Callable, Iterator
+from itertools import pairwise, product
 from pathlib import Path
 
 import numpy as np
@@ -17,19 +17,19 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-BATCH_BYTES = 2 << 20
-ID_BYTES = 4
+BATCH_BYTES = 4 << 20
 
-_ENCODE_CHARS = 1 << 16
-_CACHE_BYTES = 64 << 20
-_CACHE_ENTRY_BYTES = 160
+_IDS = pa.list_(pa.uint32())
+_CALL_BYTES = 2 << 10
+_MEMORY_BYTES = 48 << 20
 _MAX_VOCABULARY_BYTES = 128 << 20
 
 # The last byte but one in the UTF-8 form of every white space character beyond ASCII.
 _WIDE_SPACE_BYTES = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xA0, 0xC2])
-# Stands before a later part of a text, so that the tokenizer does not take it for a beginning.
-_LEAD = "a"
-_PROBE = "It's one of the  best, \n in the end: 1 000 cafés . . ."
+# Ways to split, best first: the characters to cut at, and a word to put before a later part for
+# tokenizers that mark the beginning of a text. The first that reproduces the probe's ids is used.
+_SPLITS = (*product((b" \n", b" "), ("", "a")), (b"", ""))
+_PROBE = "It's one of the  best, \n in the end:\n\n1 000 cafés . . .\nf(x);\n}\nand so\non"
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -82,63 +82,60 @@ class Encoder:
     def __init__(self, suffix: str, content: bytes, batch_bytes: int = BATCH_BYTES):
         if batch_bytes < 1:
             raise ValueError("A batch holds at least one byte.")
-        self._encode = _load(suffix, content)
+        self._encode_batch = _load(suffix, content)
         self._batch_bytes = batch_bytes
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
-        first, *later = _parts_of(_PROBE)
-        joined = b"".join(self._ids([first]) + self._ids(later, _LEAD))
-        # A vocabulary with tokens of several words has no safe boundary and gets whole texts.
-        self._may_split = [joined] == self._ids([_PROBE])
+        for separators, lead in _SPLITS:
+            self._is_separator, self._lead = np.isin(np.arange(256), list(separators)), lead
+            self._known, self._known_ids = pa.array([], pa.large_string()), pa.array([], _IDS)
+            if next(self.ids(pa.array([_PROBE]))).tolist() == self._encode_batch([_PROBE])[0]:
+                break
 
     def lengths(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens of each text."""
         lengths = np.zeros(len(texts), np.int64)
-        for rows, counts, _ in self._batches(texts):
+        for rows, counts, _, _ in self._batches(texts):
             lengths[rows] += counts
         return lengths
 
-    def ids(self, texts: pa.Array) -> Iterator[bytes]:
-        """The ids of each text, as little-endian unsigned 32-bit integers."""
-        current, found = 0, []
-        for rows, counts, ids in self._batches(texts):
-            for row, part in zip(rows, np.split(ids, np.cumsum(counts[:-1]) * ID_BYTES)):
+    def ids(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The ids of each text, as unsigned 32-bit integers."""
+        nothing = np.empty(0, np.uint32)
+        current, found = 0, [nothing]
+        for rows, counts, entries, index in self._batches(texts):
+            ids = entries.take(index).flatten().to_numpy()
+            for row, share in zip(rows, np.split(ids, np.cumsum(counts[:-1]))):
                 while current < row:
-                    yield b"".join(found)
-                    current, found = current + 1, []
-                found.append(part)
+                    yield np.concatenate(found)
+                    current, found = current + 1, [nothing]
+                found.append(share)
         for _ in range(current, len(texts)):
-            yield b"".join(found)
-            found = []
+            yield np.concatenate(found)
+            found = [nothing]
 
-    def _batches(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """For each batch of bytes: the rows that it touches, their token counts and their ids."""
+    def _batches(self, texts: pa.Array) -> Iterator[tuple]:
+        """For each batch: its rows, their token counts, lists of ids, and each part's list."""
         data, bounds = _buffers(texts)
         for cuts in self._cuts(data, bounds):
-            parts = _strings(data, cuts)
-            row = np.searchsorted(bounds, cuts[:-1], side="right") - 1
-            firsts = np.flatnonzero(np.diff(row, prepend=-1))
-            openers = firsts[bounds[row[firsts]] == cuts[firsts]]
-
-            coded = parts.dictionary_encode()
-            entries = self._recall(coded.dictionary.to_pylist())
-            index = coded.indices.to_numpy().copy()
-            index[openers] = len(entries) + np.arange(len(openers))
-            entries += self._ids(parts.take(openers).to_pylist())
-
-            ids, ends = _buffers(pa.array(entries, pa.large_binary()).take(index))
-            yield row[firsts], np.diff(ends[firsts], append=ends[-1]) // ID_BYTES, ids
+            buffers = pa.py_buffer(cuts), pa.py_buffer(data)
+            parts = pa.LargeStringArray.from_buffers(len(cuts) - 1, *buffers)
+            edges = np.searchsorted(cuts, np.minimum(bounds, cuts[-1]))
+            rows = np.flatnonzero(np.diff(edges))
+            openers = edges[rows][bounds[rows] >= cuts[0]]
+
+            index = self._look_up(parts)
+            index[openers] = len(self._known) + np.arange(len(openers))
+            entries = pa.concat_arrays([self._known_ids, self._encode(parts.take(openers), "")])
+            lengths = entries.value_lengths().to_numpy()[index]
+            yield rows, np.add.reduceat(lengths, edges[rows], dtype=np.int64), entries, index
 
     def _cuts(self, data: np.ndarray, bounds: np.ndarray) -> Iterator[np.ndarray]:
         """The part boundaries of each batch. A batch grows only to reach its first boundary."""
         start, reach = bounds[0], self._batch_bytes
         while start < bounds[-1]:
-            window = data[start : min(start + reach, bounds[-1])]
-            is_cut = np.zeros(len(window) + 1, bool)
-            if self._may_split:
-                is_cut[:-1] = _safe_boundaries(window)
-            is_cut[0] = True
-            is_cut[bounds[(bounds >= start) & (bounds <= start + len(window))] - start] = True
+            end = min(start + reach, bounds[-1])
+            is_cut = np.zeros(end - start + 1, bool)
+            is_cut[0] = is_cut[self._safe_boundaries(data[start:end])] = True
+            is_cut[bounds[(bounds >= start) & (bounds <= end)] - start] = True
             cuts = start + np.flatnonzero(is_cut)
             if len(cuts) == 1:
                 reach *= 2
@@ -146,25 +143,36 @@ class Encoder:
                 yield cuts
                 start, reach = cuts[-1], self._batch_bytes
 
-    def _recall(self, parts: list[str]) -> list[bytes]:
-        if self._known_bytes > _CACHE_BYTES:
-            self._known, self._known_bytes = {}, 0
-        known = self._known
-        new = [part for part in parts if part not in known]
-        ids = self._ids(new, _LEAD)
-        known.update(zip(new, ids))
-        self._known_bytes += _CACHE_ENTRY_BYTES * len(new) + 2 * sum(map(len, ids))
-        return [known[part] for part in parts]
-
-    def _ids(self, parts: list[str], lead: str = "") -> list[bytes]:
-        skip = len(self._encode([lead])[0])
-        calls = np.cumsum([len(part) for part in parts], dtype=np.int64) // _ENCODE_CHARS
-        edges = [*np.flatnonzero(np.diff(calls, prepend=-1)), len(parts)]
-        return [
-            array("I", ids[skip:]).tobytes()
-            for low, high in zip(edges, edges[1:])
-            for ids in self._encode([lead + part for part in parts[low:high]])
-        ]
+    def _safe_boundaries(self, data: np.ndarray) -> np.ndarray:
+        """Where a separator follows a character other than white space."""
+        at = np.flatnonzero(data[2:] <= 0x20) + 2
+        last = data[at - 1]
+        printable = (last > 0x20) & (last < 0x7F)
+        wide = (last > 0x7F) & ~_WIDE_SPACE_BYTES[data[at - 2]]
+        return at[self._is_separator[data[at]] & (printable | wide)]
+
+    def _look_up(self, parts: pa.Array) -> np.ndarray:
+        """Each part's place in the memory, which first learns the parts that it lacks."""
+        while self._known.nbytes + self._known_ids.nbytes > _MEMORY_BYTES:
+            # Frequent parts tend to have been met first, so the older half stays.
+            half = len(self._known) // 2
+            self._known, self._known_ids = self._known[:half], self._known_ids[:half]
+        old = len(self._known)
+        coded = pa.concat_arrays([self._known, parts]).dictionary_encode()
+        self._known = coded.dictionary
+        new_ids = self._encode(self._known[old:], self._lead)
+        self._known_ids = pa.concat_arrays([self._known_ids, new_ids])
+        return coded.indices[old:].to_numpy().copy()
+
+    def _encode(self, parts: pa.Array, lead: str) -> pa.Array:
+        """The ids of each part, from calls of about equal bytes."""
+        skip = len(self._encode_batch([lead])[0])
+        call = _buffers(parts)[1][:-1] // _CALL_BYTES
+        encoded = [pa.array([], _IDS)]
+        for low, high in pairwise([*np.flatnonzero(np.diff(call, prepend=-1)), len(parts)]):
+            texts = [lead + part for part in parts[low:high].to_numpy(zero_copy_only=False)]
+            encoded.append(pa.array([ids[skip:] for ids in self._encode_batch(texts)], _IDS))
+        return pa.concat_arrays(encoded)
 
 
 def _load(suffix: str, content: bytes) -> Callable[[list[str]], list[list[int]]]:
@@ -186,28 +194,9 @@ def _load(suffix: str, content: bytes) -> Callable[[list[str]], list[list[int]]]
     ]
 
 
-def _safe_boundaries(data: np.ndarray) -> np.ndarray:
-    """Whether each byte is a space that follows a character other than white space."""
-    safe = np.zeros(len(data), bool)
-    spaces = np.flatnonzero(data[2:] == 0x20) + 2
-    last = data[spaces - 1]
-    printable = (last > 0x20) & (last < 0x7F)
-    safe[spaces] = printable | ((last > 0x7F) & ~_WIDE_SPACE_BYTES[data[spaces - 2]])
-    return safe
-
-
-def _parts_of(text: str) -> list[str]:
-    data = np.frombuffer(text.encode(), np.uint8)
-    return _strings(data, np.r_[0, np.flatnonzero(_safe_boundaries(data)), len(data)]).to_pylist()
-
-
 def _buffers(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a string or binary array, and where each value starts and the last one ends."""
     values = values.cast(pa.large_binary())
     _, offsets, data = values.buffers()
     bounds = np.frombuffer(offsets, np.int64)[values.offset : values.offset + len(values) + 1]
     return np.frombuffer(data or b"", np.uint8), bounds
-
-
-def _strings(data: np.ndarray, cuts: np.ndarray) -> pa.Array:
-    return pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
