@@ -4,13 +4,33 @@ Each takes ``(spark, data_dir)``. The folder holds ``documents``, ``embeddings``
 ``<name>.parquet``.
 """
 
+from collections.abc import Sequence
+from itertools import cycle
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewledger.llm import language, simhash, tokens
+from viewledger.llm import (
+    language,
+    mixing,
+    multi_index,
+    neighbours,
+    packing,
+    simhash,
+    style_tree,
+    surrogates,
+    tokens,
+)
 
 VOCABULARY = "byte_bpe_50k.json"
 TOKEN_LIMIT = 1024
+SEQUENCE_TOKENS = 2048
+END_OF_DOCUMENT_ID = 0
+SOURCE_WEIGHTS = (5, 2, 1)
+SURROGATE_KEY_SETTING = "spark.viewledger.surrogates.secret"
+
+# Anyone can test a guess against surrogates made with this key. Set your own for real data.
+_PUBLIC_SURROGATE_KEY = "viewledger-example"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -50,3 +70,55 @@ def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint of 3-word shingles, and its group at up to 3 differing bits."""
     groups = simhash.near_duplicates(read_table(spark, data_dir, "documents"))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def standard_mix(docs: DataFrame) -> mixing.Mix:
+    """A mix of 150% of all words, with sources weighing 5, 2 and 1 in turn, in up to two epochs."""
+
+    def weigh(sources: Sequence[mixing.Source]) -> mixing.Weights:
+        return dict(zip(sources, cycle(SOURCE_WEIGHTS)))
+
+    return mixing.plan_mix(docs, weigh, volume=1.5, max_epochs=2)
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words the standard mix takes from each document, beside its source's target."""
+    return standard_mix(read_table(spark, data_dir, "documents")).usage()
+
+
+def packed_pieces(docs: DataFrame) -> DataFrame:
+    """Each piece's place in sequences of 2,048 tokens, with a checksum standing for its ids."""
+    vocabulary = tokens.vocabulary_path(VOCABULARY)
+    pieces = packing.cut_pieces(docs, vocabulary, SEQUENCE_TOKENS, END_OF_DOCUMENT_ID)
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
+def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in as few training sequences as possible."""
+    return packed_pieces(read_table(spark, data_dir, "documents"))
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest vectors, among all, of each vector whose id is divisible by 100."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return neighbours.nearest_neighbours(vectors, F.col("vec_id") % 100 == 0, k=10)
+
+
+def embedding_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links at a cosine of 0.9 or more, its group, and whether it is kept."""
+    return multi_index.embedding_duplicates(read_table(spark, data_dir, "embeddings"), 0.9)
+
+
+def surrogate_key(spark: SparkSession) -> str:
+    return spark.conf.get(SURROGATE_KEY_SETTING, _PUBLIC_SURROGATE_KEY)
+
+
+def pii_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text with its personal data replaced, and the number of replacements."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return surrogates.pseudonymise(docs, surrogate_key(spark))
+
+
+def html_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's article, without what its site's template puts around it."""
+    return style_tree.main_text(read_table(spark, data_dir, "pages"))
