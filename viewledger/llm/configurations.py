@@ -9,6 +9,7 @@ the prices of what it covers fall. The work depends on the capacity, not on the
 from bisect import bisect_left, insort
 from collections import Counter
 from collections.abc import Mapping
+from math import ceil
 
 import numpy as np
 
@@ -38,8 +39,8 @@ def solve(histogram: Mapping[int, int], capacity: int) -> dict[Configuration, fl
     demand = np.zeros(capacity + 1)
     demand[list(histogram)] = list(histogram.values())
     rounds = min(_MAX_ROUNDS, max(1, _STEPS // max(1, len(histogram))))
-    # A step covers at most this much of any length, so that no price moves far at once.
-    portion = np.maximum(np.ceil(demand / rounds), 1.0)
+    # A step covers about this much of any length at most, so that no price moves far at once.
+    portion = np.maximum(demand / rounds, 1.0)
     price = np.where(demand > 0, (np.arange(capacity + 1) / capacity) ** _FIRST_PRICE_POWER, 0.0)
 
     solution: Counter[Configuration] = Counter()
@@ -51,7 +52,7 @@ def solve(histogram: Mapping[int, int], capacity: int) -> dict[Configuration, fl
             best = knapsack(price)
             chosen = _trace(price, best)
         copies = Counter(chosen)
-        step = min(min(portion[length], demand[length]) / n for length, n in copies.items())
+        step = min(min(ceil(portion[length]), demand[length]) / n for length, n in copies.items())
         solution[chosen] += step
         for length, n in copies.items():
             demand[length] -= n * step
