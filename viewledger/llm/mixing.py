@@ -28,6 +28,7 @@ MAX_SOURCES = 100_000
 _WORD = r"[^\x20\x09-\x0D]+"
 _WORD_AND_GAP = rf"{_WORD}[\x20\x09-\x0D]*"
 _FEISTEL_ROUNDS = 6
+_INSTALMENTS = 32
 
 
 @dataclass(frozen=True)
@@ -194,8 +195,8 @@ class Schedule:
     def source_counts(self, shard: int) -> tuple[np.ndarray, np.ndarray]:
         """Each source's draws before ``shard``, and in it.
 
-        The range of shards is halved until this one is left. Each left half draws its counts from
-        a multinomial over what the range holds, again for any excess, so the totals are exact.
+        The range of shards is halved until this one is left. Each left half draws its counts, in
+        instalments, from a multinomial over what the range has left, so the totals are exact.
         """
         counts, low, high = self.draws, 0, self.shards
         before = np.zeros_like(counts)
@@ -205,7 +206,8 @@ class Schedule:
             left = np.zeros_like(counts)
             while missing := (middle - low) * self.shard_blocks - left.sum():
                 rest = counts - left
-                left += np.minimum(random.multinomial(missing, rest / rest.sum()), rest)
+                instalment = min(missing, _ceil_div(rest.sum(), _INSTALMENTS))
+                left += np.minimum(random.multinomial(instalment, rest / rest.sum()), rest)
             if shard < middle:
                 counts, high = left, middle
             else:
