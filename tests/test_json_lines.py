@@ -6,6 +6,8 @@ from tests.builders import line, one_edit_from
 from tests.comparison import assert_rows
 from viewledger.operators.json_lines import DECLARED_KINDS, ingest, schema_drift
 from viewledger.operators.log_quality import judge_lines
+from viewledger.plans.load import read_log
+from viewledger.sources import log_folder
 from viewledger.sources.frames import small_frame
 
 GOOD = line("A", "VOD", 5)
@@ -94,3 +96,32 @@ def test_drift_tells_kinds_of_value_apart_as_they_are_written(spark):
         drift.drop("file_name"),
         [("TotalDuration", kind, len(values), kind == "integer") for kind, values in kinds.items()],
     )
+
+
+def test_a_value_that_is_no_string_keeps_its_numbers_as_written(spark, apps):
+    values = ["1.50", "1e3", "-0", "1E+999", "9" * 1100, '{"a":[1.0,-0,"2.50"]}', "[]"]
+    expected = {**dict(zip(values, values)), '"1.50"': "1.50", '"7\\":1.0"': '7":1.0'}
+    form = '{"_id":"\\"1.5","_source":{"AppName":"VOD","Contract": %s,"TotalDuration":5},"x":0.10}'
+    lines = lines_frame(spark, [form % value for value in expected])
+    records = [(text, 5) for text in expected.values()]
+    assert_rows(ingest(lines).select("contract", "total_duration"), records)
+    accepted = judge_lines(lines, apps).where("reason IS NULL")
+    assert_rows(accepted.select("contract", "total_duration"), records)
+
+
+def test_a_very_long_duration_costs_only_the_duration(spark, apps):
+    digits = "9" * 1100
+    numbers = [digits, f"0.{digits}", f"0{digits}"]
+    lines = lines_frame(spark, [line(digits, "VOD", 5).replace("5", n) for n in numbers])
+    assert_rows(ingest(lines).select("contract", "total_duration"), [(digits, None)] * 2)
+    reasons = judge_lines(lines, apps).select("reason")
+    assert_rows(reasons, [("bad_duration",), ("bad_duration",), ("not_json_object",)])
+    kinds = schema_drift(lines).where("field = 'TotalDuration'").select("kind", "line_count")
+    assert_rows(kinds, [("integer", 1), ("fraction", 1)])
+
+
+def test_a_byte_order_mark_spoils_a_line_in_any_position(spark, apps, tmp_path):
+    lines = lines_frame(spark, [f"\ufeff{GOOD}", GOOD, f"\ufeff{GOOD}"]).coalesce(1)
+    log_folder.restore(lines, str(tmp_path))
+    assert read_log(spark, str(tmp_path)).count() == 1
+    assert judge_lines(lines, apps).where("reason IS NULL").count() == 1

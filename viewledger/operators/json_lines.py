@@ -1,6 +1,6 @@
 """Parsing raw log lines, strictly and with a declared schema."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewledger.functions.evaluation import evaluated_once
@@ -20,8 +20,8 @@ _STANDARD_JSON = {
 # is parsed inside an array that ends with the line's hash: only if the hash turns up as the
 # second element was the line one complete value.
 _IS_ONE_VALUE = """try_variant_get(
-    try_parse_json(concat('[', line_text, ',', xxhash64(line_text), ']')), '$[1]', 'bigint'
-) <=> xxhash64(line_text)"""
+    try_parse_json(concat('[', json_text, ',', xxhash64(json_text), ']')), '$[1]', 'bigint'
+) <=> xxhash64(json_text)"""
 
 # An object that holds another needs two closing braces. If the second ends the line, nothing
 # can follow the object, which spares nearly all lines the check above.
@@ -29,6 +29,40 @@ _ENDS_AT_SECOND_BRACE = (
     "octet_length(substring_index(line_text, '}', 2)) = octet_length(line_text) - 1"
 )
 
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+# Each matches everything from the previous match on, so that it never begins inside a string.
+_UP_TO_A_NUMBER = rf'\G((?:[^"\d-]++|{_STRING})*+)([-\d][-+.\deE]*+)'
+_UP_TO_MANY_DIGITS = rf'\G((?:[^"\d]++|{_STRING}|\d{{1,300}}+(?!\d))*+\d{{30}})\d++'
+_LONGEST_PARSED_NUMBER = 1000
+# A code point that Unicode reserves for a program's internal use.
+_NUMBER_MARK = "\ufdd0"
+
+
+def _with_json_text(lines: DataFrame) -> DataFrame:
+    """Add each line as the parsers get it.
+
+    They refuse a whole line for one very long number, so such a number loses digits. It stays as
+    well formed as it was, and far beyond 64 bits.
+    """
+    is_long = F.octet_length("line_text") > _LONGEST_PARSED_NUMBER
+    shortened = F.when(is_long, F.regexp_replace("line_text", _UP_TO_MANY_DIGITS, "$1"))
+    return lines.withColumn("json_text", evaluated_once(F.coalesce(shortened, "line_text")))
+
+
+def _as_written(field: str) -> Column:
+    """A payload field as text, with any number in it exactly as the line has it.
+
+    The parser prints 1.50 as 1.5 and -0 as 0. The rare line that may be affected is parsed again
+    with its numbers turned into marked strings.
+    """
+    parsed = F.col(f"document._source.{field}")
+    may_be_no_string = F.ascii(parsed).isin(*b'-0123456789[{"')
+    has_odd_number = F.col("line_text").rlike(r"[:,\[]\s*(?:-0|-?\d++[.eE]|-?\d{301})")
+    marked = F.regexp_replace("line_text", _UP_TO_A_NUMBER, f'$1"{_NUMBER_MARK}$2"')
+    again = F.get_json_object(marked, f"$._source.{field}")
+    unmarked = F.regexp_replace(again, f'"?{_NUMBER_MARK}([^"]*)"?', "$1")
+    return F.when(may_be_no_string & has_odd_number & (again != parsed), unmarked).otherwise(parsed)
+
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add the date and the typed payload to lines with ``file_name`` and ``line_text``.
@@ -37,24 +71,25 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     ``no_source``. A duration that is not an unquoted 64-bit integer becomes null and leaves
     the other fields intact. No line is dropped.
     """
-    document = F.from_json("line_text", f"{LOG_DOCUMENT}, _damaged string", _STANDARD_JSON)
+    document = F.from_json("json_text", f"{LOG_DOCUMENT}, _damaged string", _STANDARD_JSON)
     defect = rf"""CASE
         WHEN document._source IS NOT NULL AND document._damaged IS NULL
             AND {_ENDS_AT_SECOND_BRACE} THEN NULL
         WHEN trim(line_text) = '' THEN 'blank'
         WHEN NOT (line_text RLIKE r'^\s*\{{' AND {_IS_ONE_VALUE}) THEN 'not_json_object'
         WHEN document._source IS NULL THEN 'no_source' END"""
-    fields = {"contract": "Contract", "app_name": "AppName", "total_duration": "TotalDuration"}
-    payload = {
-        column: F.expr(f"if(defect IS NULL, document._source.{field}, NULL)")
-        for column, field in fields.items()
+    fields = {
+        "contract": _as_written("Contract"),
+        "app_name": _as_written("AppName"),
+        "total_duration": F.col("document._source.TotalDuration"),
     }
+    payload = {column: F.when(F.isnull("defect"), value) for column, value in fields.items()}
     return (
-        with_log_date(lines)
+        _with_json_text(with_log_date(lines))
         .withColumn("document", evaluated_once(document))
         .withColumn("defect", evaluated_once(F.expr(defect)))
         .withColumns(payload)
-        .drop("document")
+        .drop("document", "json_text")
     )
 
 
@@ -71,11 +106,11 @@ def schema_drift(lines: DataFrame) -> DataFrame:
     """Count per file how often each payload field holds each kind of value."""
     payload = F.when(
         F.expr(f"{_ENDS_AT_SECOND_BRACE} OR {_IS_ONE_VALUE}"),
-        F.try_variant_get(F.try_parse_json("line_text"), "$._source", "map<string, variant>"),
+        F.try_variant_get(F.try_parse_json("json_text"), "$._source", "map<string, variant>"),
     )
     # The parsed type cannot tell 5.0 from an integer beyond 64 bits, so these rare numbers
     # are looked up again as text.
-    as_written = "from_json(line_text, '_source map<string, string>')._source[field]"
+    as_written = "from_json(json_text, '_source map<string, string>')._source[field]"
     kind = f"""CASE
         WHEN value_type = 'STRING' THEN 'string'
         WHEN value_type = 'BIGINT' THEN 'integer'
@@ -89,7 +124,8 @@ def schema_drift(lines: DataFrame) -> DataFrame:
         f"(field = '{field}' AND kind = '{expected}')" for field, expected in DECLARED_KINDS.items()
     )
     return (
-        lines.select("file_name", "line_text", F.explode(payload).alias("field", "value"))
+        _with_json_text(lines)
+        .select("file_name", "json_text", F.explode(payload).alias("field", "value"))
         .withColumn("value_type", F.schema_of_variant("value"))
         .groupBy("file_name", "field", F.expr(kind).alias("kind"))
         .agg(F.count("*").alias("line_count"))

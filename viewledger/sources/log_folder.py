@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewledger import schema
+from viewledger.functions.dates import file_date
 from viewledger.sources.file_stream import file_stream
 from viewledger.sources.filesystem import FileSystem, literal
 from viewledger.sources.frames import small_frame
@@ -75,11 +76,14 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
 def write_lines(lines: DataFrame, written: str, *outer_partitions: str) -> None:
     """Write lines as text with a folder per ``file_name``, ready for ``move_in``.
 
-    A stray name that a file system might refuse, being long or not ASCII, becomes its hash.
+    A stray name could be anything, so every one is stored under its hash. Readers take a
+    byte-order mark at the start of a file for the file's own. A line that begins with one
+    therefore gets a space in front, and is judged alike wherever it comes to lie.
     """
-    is_plain = "octet_length(file_name) = least(length(file_name), 64)"
-    name = f"if({is_plain}, file_name, md5(file_name)) AS file_name"
-    writer = lines.selectExpr(*outer_partitions, name, "line_text").write
+    name, text = F.col("file_name"), F.col("line_text")
+    name = F.when(F.isnull(file_date()), F.concat(F.lit("stray-"), F.md5(name))).otherwise(name)
+    text = F.when(text.startswith("\ufeff"), F.concat(F.lit(" "), text)).otherwise(text)
+    writer = lines.select(*outer_partitions, name.alias("file_name"), text.alias("line_text")).write
     writer.partitionBy(*outer_partitions, "file_name").text(written)
 
 
@@ -88,9 +92,7 @@ def move_in(spark: SparkSession, written: str, folder: str) -> None:
     files = FileSystem(spark, folder)
     files.make_folder(folder)
     for partition in files.names(written):
-        name = partition.removeprefix("file_name=")
-        # A name such as ".." keeps its prefix, so that it cannot point out of the folder.
-        entry = partition if name.startswith((".", "_")) else name
+        entry = partition.removeprefix("file_name=")
         files.merge(f"{written}/{partition}", f"{folder}/{entry}", prefix=f"{new_id()}-")
 
 
