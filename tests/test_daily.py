@@ -4,7 +4,7 @@ from tests.builders import day, log_frame, record
 from tests.comparison import assert_rows, bag
 from viewledger.operators import cleaning
 from viewledger.operators.daily import DAY_KEY, daily_long, daily_wide
-from viewledger.operators.reshape import to_long, to_wide
+from viewledger.operators.reshape import to_long
 from viewledger.queries import inputs
 from viewledger.schema import CATEGORIES
 from viewledger.sources import dataset
@@ -51,7 +51,7 @@ def test_wide_and_long_forms_agree_with_a_pivot(spark, data_dirs):
     records = inputs.usable_records(spark, data_dirs["odd"])
     long, wide = daily_long(records), daily_wide(records)
     pivoted = long.groupBy(*DAY_KEY).pivot("category", list(CATEGORIES)).sum("total_duration")
-    assert bag(wide) == bag(pivoted) == bag(to_wide(long, DAY_KEY))
+    assert bag(wide) == bag(pivoted)
     assert bag(to_long(wide, DAY_KEY).na.drop()) == bag(long)
 
 

@@ -1,8 +1,6 @@
 """Statistics, scores and their history on rows whose results are worked out by hand."""
 
-import pytest
-
-from tests.builders import daily_frame, day, durations
+from tests.builders import daily_frame, day, durations, session_setting
 from tests.comparison import assert_rows
 from viewledger.functions.scores import RfmLimits
 from viewledger.operators import lifecycle, monthly, rfm, segments
@@ -73,6 +71,9 @@ def test_a_month_without_rows_is_a_state_of_its_own(spark):
     )
 
 
-def test_a_ranking_too_long_to_cut_early_is_refused(spark):
-    with pytest.raises(ValueError, match="windowGroupLimitThreshold"):
-        monthly.top_contracts(monthly.monthly_totals(daily_frame(spark, [])), places=10**6)
+def test_a_ranking_of_any_length_needs_no_optimizer_setting(spark):
+    days = [day(f"C{number:04}", "2022-04-01", tv=number // 2) for number in range(1500)]
+    with session_setting(spark, "spark.sql.optimizer.windowGroupLimitThreshold", "-1"):
+        top = monthly.top_contracts(monthly.monthly_totals(daily_frame(spark, days)), places=1201)
+        ranked = sorted(days, key=lambda row: (-row[-1], row[0]))[:1201]
+        assert_rows(top.select("place", "contract"), list(enumerate((r[0] for r in ranked), 1)))

@@ -25,7 +25,6 @@ SHUFFLES = {
     "active_day_ordinal": 1,
     "category_quartiles": 2,
     "segment_score_means": 2,
-    "top_contracts_per_category": 2,
     "load_funnel_audit": 2,
 }
 SLOW_OPERATORS = {"CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"}
@@ -53,7 +52,10 @@ def test_each_line_is_parsed_once(run):
 
 
 def test_rankings_are_cut_before_their_shuffle(run):
-    assert operators_of(run("top_contracts_per_category")).count("WindowGroupLimit") == 2
+    operators = operators_of(run("top_contracts_per_category"))
+    after_the_cut = operators[operators.index("BroadcastHashJoin") :]
+    assert after_the_cut.count("Exchange") == after_the_cut.count("Window") == 1
+    assert SLOW_OPERATORS.isdisjoint(operators)
 
 
 def test_choosing_months_prunes_partitions(spark, data_dirs, warehouse):

@@ -9,6 +9,7 @@ from tests.builders import session_setting
 from tests.plan_shapes import operators_of, plan_of
 from viewledger.operators import activity, distribution, monthly, table_quality
 from viewledger.schema import DURATIONS
+from viewledger.workspace import materialize
 
 ROWS = 60_000
 
@@ -56,6 +57,13 @@ def test_the_join_for_latest_rows_is_split(daily):
     assert "SortMergeJoin(skew=true)" in plan_of(latest)
 
 
+def test_the_join_of_an_upsert_is_split(daily):
+    new = materialize(daily.where("contract LIKE '%7'").dropDuplicates(["contract", "log_date"]))
+    merged = table_quality.merge_rows(daily, new)
+    assert sum(row.contract == "hot" for row in merged.collect()) == ROWS // 3
+    assert "SortMergeJoin(skew=true) LeftAnti" in plan_of(merged)
+
+
 def test_a_hot_day_is_written_by_many_tasks(spark, daily, warehouse):
     warehouse.daily.append(daily)
     files = spark.read.parquet(warehouse.daily.path).groupBy("_metadata.file_path").count()

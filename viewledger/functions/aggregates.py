@@ -11,23 +11,30 @@ _WORD = 2**32
 _FIXED_POINT = 2**40
 
 
-def _word_sums(value: str) -> tuple[str, str]:
-    return f"sum(({value}) div {_WORD})", f"sum(({value}) % {_WORD})"
+def _word_sums(*values: str) -> tuple[str, str]:
+    def total(operator: str) -> str:
+        words = [f"({value}) {operator} {_WORD}" for value in values]
+        if len(words) == 1:
+            return f"sum({words[0]})"
+        row = " + ".join(f"coalesce({word}, 0)" for word in words)
+        return f"sum(if(coalesce({', '.join(values)}) IS NULL, NULL, {row}))"
 
+    return total("div"), total("%")
 
-def _joined_words(value: str) -> str:
-    high, low = _word_sums(value)
+
+def _joined_words(*values: str) -> str:
+    high, low = _word_sums(*values)
     return f"cast(cast({high} AS decimal(20, 0)) * {_WORD} + {low} AS decimal(38, 0))"
 
 
-def wide_sum(value: str) -> Column:
-    """The exact sum of 64-bit integers, as a decimal.
+def wide_sum(*values: str) -> Column:
+    """The exact sum of one or more columns of 64-bit integers, as a decimal; null without any.
 
     A plain sum stops the job when two absurd values overflow it, and a decimal sum is
     several times slower. High and low words are therefore summed apart as integers and
     joined once per group.
     """
-    return F.expr(_joined_words(value))
+    return F.expr(_joined_words(*values))
 
 
 def safe_sum(value: str) -> Column:

@@ -47,6 +47,11 @@ def taste_bits() -> Column:
     return F.expr(" + ".join(bits))
 
 
+def taste_of_bits(bits: str) -> Column:
+    """The taste that an integer from ``taste_bits`` stands for, as text."""
+    return category_list(lambda column: f"getbit({bits}, {DURATIONS.index(column)}) = 1")
+
+
 def leading_categories() -> Column:
     """An array of the categories tied for the largest value; all five if none has one."""
     names = _names_where(lambda column: f"{column} <=> {_LARGEST}")

@@ -36,13 +36,14 @@ class RfmLimits:
         """Score the ``frequency`` column."""
         return _score("frequency", ">=", self.active_days)
 
-    def m_score(self) -> Column:
-        """Score the ``monetary`` column; null scores 1."""
-        return _score("monetary", ">=", self.viewing_seconds)
+    def m_score(self, seconds: str = "monetary") -> Column:
+        """Score a column of viewing time; null scores 1."""
+        return _score(seconds, ">=", self.viewing_seconds)
 
-    def scores(self) -> dict[str, Column]:
+    def scores(self, seconds: str = "monetary") -> dict[str, Column]:
         """The three scores under their column names."""
-        return {"r_score": self.r_score(), "f_score": self.f_score(), "m_score": self.m_score()}
+        m_score = self.m_score(seconds)
+        return {"r_score": self.r_score(), "f_score": self.f_score(), "m_score": m_score}
 
     def segment(self) -> Column:
         """Low, Mid or High, by the mean of the three score columns."""

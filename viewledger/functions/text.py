@@ -1,7 +1,9 @@
 """Comparing names that were typed carelessly."""
 
+import unicodedata
 from string import ascii_lowercase, ascii_uppercase
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,3 +11,20 @@ from pyspark.sql import functions as F
 def tidied(name: str) -> Column:
     """A name without outer spaces and with a-z in upper case. Other letters stay as they are."""
     return F.translate(F.trim(name), ascii_lowercase, ascii_uppercase)
+
+
+def folded(name: str) -> Column:
+    """A name without outer spaces, with every letter in upper case and in composed Unicode form.
+
+    Spark has no function for Unicode forms, so apply this to distinct names only.
+    """
+
+    @F.arrow_udf("string")
+    def fold(names: pa.Array) -> pa.Array:
+        def one(text: str) -> str:
+            capitals = unicodedata.normalize("NFD", text).casefold().upper()
+            return unicodedata.normalize("NFC", capitals)
+
+        return pa.array([text and one(text) for text in names.to_pylist()], pa.string())
+
+    return fold(F.trim(name))

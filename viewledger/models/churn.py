@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewledger.functions.aggregates import count_distinct_small
-from viewledger.functions.categories import taste_bits, total_seconds
+from viewledger.functions.categories import taste_bits
 from viewledger.models.linear import linear_sql, with_feature_vector
 from viewledger.models.outcome import Outcome
 from viewledger.operators.calendar import latest_date
+from viewledger.schema import DURATIONS
 from viewledger.sources.frames import small_frame
 from viewledger.workspace import materialize
 
@@ -27,6 +28,7 @@ def viewing_features(daily: DataFrame) -> DataFrame:
     All are logarithms, so a linear model can express the ratio between two periods, which
     is how fading use shows.
     """
+    seconds = " + ".join(f"double(coalesce({name}, 0))" for name in DURATIONS)
     per_period = []
     for start, end in _PERIODS:
         inside = f"age >= {start} AND age < {end}"
@@ -39,7 +41,7 @@ def viewing_features(daily: DataFrame) -> DataFrame:
         daily.select(
             "contract",
             F.datediff(latest_date(daily), "log_date").alias("age"),
-            F.greatest(total_seconds(), F.lit(0)).alias("seconds"),
+            F.expr(f"greatest({seconds}, 0) AS seconds"),
             taste_bits().alias("taste"),
         )
         .groupBy("contract")

@@ -8,6 +8,7 @@ all contracts with that favourite, and that in turn on everyone.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from viewledger.functions.aggregates import wide_sum
 from viewledger.functions.categories import favourite, taste_bits
 from viewledger.models.outcome import Outcome
 from viewledger.operators.calendar import latest_date
@@ -51,7 +52,7 @@ def recommend_categories(daily: DataFrame) -> Outcome:
         daily.withColumns({"in_history": in_history, "watched": taste_bits()})
         .groupBy("contract")
         .agg(
-            *[F.expr(f"sum(if(in_history, {name}, NULL)) AS {name}") for name in DURATIONS],
+            *[wide_sum(f"if(in_history, {name}, NULL)").alias(name) for name in DURATIONS],
             F.expr("bit_or(if(in_history, 0, watched)) AS later_taste"),
         )
         .withColumns({"favourite": favourite(), "taste": taste_bits()})

@@ -8,7 +8,8 @@ bounded by the calendar and not by its number of rows.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewledger.functions.categories import favourite, total_seconds
+from viewledger.functions.aggregates import wide_sum
+from viewledger.functions.categories import favourite
 from viewledger.functions.scores import DEFAULT_LIMITS, RfmLimits
 from viewledger.operators.calendar import every_date, latest_date
 from viewledger.operators.daily import DAY_KEY
@@ -152,17 +153,22 @@ def cohort_retention(daily: DataFrame) -> DataFrame:
 def survival(daily: DataFrame, silent_days: int = 15) -> DataFrame:
     """Per favourite category, the share of contracts still watching each week after their first.
 
-    This is the Kaplan-Meier estimate. A contract lapses in its last active week if it has
-    since been silent for ``silent_days``; otherwise it merely stops being observed there.
+    This is the Kaplan-Meier estimate. A contract lapses in its last active week, which shows only
+    after ``silent_days``. So it is observed just in the weeks that ended at least that long before
+    the latest date; in later ones no lapse could have been seen yet.
     """
+    observed_days = F.datediff(latest_date(daily), "first_date") - silent_days + 1
     spans = (
         daily.groupBy("contract")
         .agg(
             F.expr("int(datediff(max(log_date), min(log_date)) div 7) AS last_week"),
-            F.max("log_date").alias("last_date"),
-            *[F.sum(column).alias(column) for column in DURATIONS],
+            F.min("log_date").alias("first_date"),
+            *[wide_sum(column).alias(column) for column in DURATIONS],
         )
-        .withColumn("has_lapsed", F.date_add("last_date", silent_days) <= latest_date(daily))
+        .withColumn("observed_weeks", F.floor(observed_days / 7).cast("int"))
+        .where("observed_weeks > 0")
+        .withColumn("has_lapsed", F.expr("last_week < observed_weeks"))
+        .withColumn("last_week", F.expr("least(last_week, observed_weeks - 1)"))
         .groupBy(favourite().alias("favourite"), "last_week")
         .agg(F.count("*").alias("contracts"), F.count_if("has_lapsed").alias("lapses"))
         .where("favourite IS NOT NULL")
@@ -187,7 +193,7 @@ def _segment_changes(daily: DataFrame, window_days: int, limits: RfmLimits) -> D
     """
     ageing = "".join(
         f""", if(next_date <= date_add(log_date, {limit + 1}), NULL,
-                 date_add(log_date, {limit + 1})), 0, 0L"""
+                 date_add(log_date, {limit + 1})), 0, NULL"""
         for limit in limits.recency_days
     )
     events = f"""stack({2 + len(limits.recency_days)},
@@ -198,7 +204,7 @@ def _segment_changes(daily: DataFrame, window_days: int, limits: RfmLimits) -> D
     so_far = contract.orderBy("as_of")
     measures = (
         daily.groupBy(*DAY_KEY)
-        .agg(F.sum(total_seconds()).alias("seconds"))
+        .agg(wide_sum(*DURATIONS).alias("seconds"))
         .withColumn("next_date", F.lead("log_date").over(contract.orderBy("log_date")))
         .selectExpr(*DAY_KEY, events)
         .where("as_of IS NOT NULL")

@@ -2,10 +2,10 @@
 
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewledger.functions.categories import category_list, taste_bits
+from viewledger.functions.categories import taste_bits, taste_of_bits
 from viewledger.functions.dates import WEEKDAYS, month_label
 from viewledger.operators.lifecycle import in_adjacent_month
 from viewledger.operators.monthly import MONTH_KEY
@@ -15,7 +15,7 @@ from viewledger.schema import ALL, CATEGORIES, DURATIONS
 _BIT_OF = {category: 1 << place for place, category in enumerate(CATEGORIES)}
 
 
-def taste_changes(totals: DataFrame) -> DataFrame:
+def taste_changes(baskets: DataFrame) -> DataFrame:
     """The contracts whose taste differs from the month before, with what came and went."""
     lists = {
         "previous_taste": "earlier",
@@ -23,20 +23,16 @@ def taste_changes(totals: DataFrame) -> DataFrame:
         "gained": "now & ~earlier",
         "lost": "earlier & ~now",
     }
-
-    def spelled_out(bits: str) -> Column:
-        return category_list(lambda column: f"getbit({bits}, {DURATIONS.index(column)}) = 1")
-
     return (
-        totals.select(*MONTH_KEY, taste_bits().alias("now"))
+        baskets.withColumnRenamed("watched", "now")
         .withColumn("earlier", in_adjacent_month("now", -1))
         .where("now != earlier")
-        .select(*MONTH_KEY, *[spelled_out(bits).alias(name) for name, bits in lists.items()])
+        .select(*MONTH_KEY, *[taste_of_bits(bits).alias(name) for name, bits in lists.items()])
     )
 
 
-def association_rules(totals: DataFrame) -> DataFrame:
-    """Rules "who watches these also watches that", each row of ``totals`` being one basket.
+def association_rules(baskets: DataFrame) -> DataFrame:
+    """Rules "who watches these also watches that", from ``monthly.monthly_baskets``.
 
     Five categories allow 32 tastes and 75 rules. Baskets are counted per taste, and every
     rule is evaluated exactly on those counts.
@@ -55,7 +51,7 @@ def association_rules(totals: DataFrame) -> DataFrame:
     both = holding("given_bits | then_bit")
     confidence = f"try_divide({both}, {holding('given_bits')})"
     return (
-        totals.groupBy(taste_bits().alias("taste"))
+        baskets.groupBy(F.col("watched").alias("taste"))
         .agg(F.count("*").alias("size"))
         .selectExpr(
             "*",

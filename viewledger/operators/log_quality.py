@@ -11,6 +11,7 @@ from viewledger.operators.calendar import every_date
 from viewledger.operators.cleaning import complete_records, with_category
 from viewledger.operators.daily import DAY_KEY, PLAUSIBLE_SECONDS, is_plausible
 from viewledger.operators.json_lines import parse_lines
+from viewledger.schema import DURATION_OF, DURATIONS
 from viewledger.workspace import materialize
 
 
@@ -130,19 +131,34 @@ def load_funnel(
     )
 
 
-def shared_contracts(records: DataFrame, household_devices: int = 3) -> DataFrame:
-    """Find the contracts used on more devices in one day than a household would have."""
+def shared_contracts(
+    records: DataFrame, household_devices: int = 3, limits: tuple[int, int] = PLAUSIBLE_SECONDS
+) -> DataFrame:
+    """Find the contracts that lose daily sums to being used on more devices than a household has.
+
+    ``dropped_sums`` and ``dropped_seconds`` are what the load drops on those shared days. Seconds
+    beyond 64 bits are null.
+    """
+    is_shared = F.col("devices") > household_devices
+    sums = [
+        wide_sum(f"if(category = '{category}', total_duration, NULL)").alias(column)
+        for category, column in DURATION_OF.items()
+    ]
+    dropped = [F.when(is_shared & ~is_plausible(name, limits), F.col(name)) for name in DURATIONS]
+    seconds = sum(F.coalesce(F.sum(value), F.lit(0)) for value in dropped)
     return (
         records.groupBy(*DAY_KEY)
-        .agg(F.count_distinct("device").alias("devices"), F.count("*").alias("records"))
+        .agg(F.count_distinct("device").alias("devices"), F.count("*").alias("records"), *sums)
         .groupBy("contract")
         .agg(
             F.count("*").alias("active_days"),
-            F.count_if(F.col("devices") > household_devices).alias("shared_days"),
+            F.count_if(is_shared).alias("shared_days"),
             F.max("devices").alias("peak_devices"),
             F.sum("records").alias("records"),
+            sum(map(F.count, dropped)).alias("dropped_sums"),
+            seconds.try_cast("bigint").alias("dropped_seconds"),
         )
-        .where("shared_days > 0")
+        .where("dropped_sums > 0")
     )
 
 

@@ -3,23 +3,19 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewledger.functions.aggregates import count_distinct_small
-from viewledger.functions.categories import (
-    leading_categories,
-    taste,
-    taste_bits,
-    total_seconds,
-    watched_anything,
-)
+from viewledger.functions.aggregates import count_distinct_small, wide_sum
+from viewledger.functions.categories import leading_categories, taste, taste_bits, taste_of_bits
 from viewledger.functions.dates import month_label
+from viewledger.operators.ranking import magnitude_bucket, with_ranks
 from viewledger.operators.reshape import to_long
 from viewledger.schema import DURATIONS
+from viewledger.workspace import materialize
 
 MONTH_KEY = ("month", "contract")
 
 
-def _category_totals() -> list[Column]:
-    return [F.expr(f"sum({column}) AS {column}") for column in DURATIONS]
+def _category_totals(wide: bool = False) -> list[Column]:
+    return [(wide_sum(column) if wide else F.sum(column)).alias(column) for column in DURATIONS]
 
 
 def _per_month(daily: DataFrame, *aggregates: Column) -> DataFrame:
@@ -28,34 +24,41 @@ def _per_month(daily: DataFrame, *aggregates: Column) -> DataFrame:
     return groups.agg(*aggregates).withColumn("month", month_label("month"))
 
 
-def monthly_totals(daily: DataFrame) -> DataFrame:
-    """Total each category per month and contract, for batches and streams."""
-    return _per_month(daily, *_category_totals())
+def monthly_totals(daily: DataFrame, wide: bool = False) -> DataFrame:
+    """Total each category per month and contract, for batches and streams.
+
+    ``wide`` totals are decimals that cannot overflow, for callers that only compare them.
+    """
+    return _per_month(daily, *_category_totals(wide))
 
 
-def lifetime_totals(daily: DataFrame) -> DataFrame:
+def lifetime_totals(daily: DataFrame, wide: bool = False) -> DataFrame:
     """Total each category per contract over all dates."""
-    return daily.groupBy("contract").agg(*_category_totals())
+    return daily.groupBy("contract").agg(*_category_totals(wide))
+
 
+def monthly_baskets(daily: DataFrame) -> DataFrame:
+    """The categories ``watched`` per month and contract, as ``taste_bits``."""
+    return _per_month(daily, F.bit_or(taste_bits()).alias("watched"))
 
-def contract_months(daily: DataFrame, is_active: str = "true") -> DataFrame:
+
+def contract_months(daily: DataFrame) -> DataFrame:
     """Everything the monthly analyses need per month and contract, from one shuffle.
 
     Besides the category totals and the first and last active date, these are ``recency``
     (days from that last date to the month's end), ``frequency`` (distinct active dates) and
-    ``monetary`` (all seconds, null without any). Spark skips what a caller does not select.
-    ``is_active`` is a SQL condition for the rows that make their date an active one.
+    ``monetary`` (all seconds, null without any). Scores use ``wide_monetary``, which cannot
+    overflow. Spark skips what a caller does not select.
     """
-    active_date = f"if({is_active}, log_date, NULL)"
     return _per_month(
         daily,
         *_category_totals(),
-        F.expr(f"min({active_date}) AS first_date"),
-        F.expr(f"max({active_date}) AS last_date"),
-        F.expr(f"datediff(last_day(max({active_date})), max({active_date})) AS recency"),
-        count_distinct_small(F.expr(f"day({active_date})")).alias("frequency"),
-        F.sum(F.when(watched_anything(), total_seconds())).alias("monetary"),
-    )
+        F.min("log_date").alias("first_date"),
+        F.max("log_date").alias("last_date"),
+        F.expr("datediff(last_day(max(log_date)), max(log_date)) AS recency"),
+        count_distinct_small(F.day("log_date")).alias("frequency"),
+        wide_sum(*DURATIONS).alias("wide_monetary"),
+    ).withColumn("monetary", F.col("wide_monetary").cast("bigint"))
 
 
 def monthly_statistics(totals: DataFrame) -> DataFrame:
@@ -72,11 +75,11 @@ def monthly_statistics(totals: DataFrame) -> DataFrame:
     )
 
 
-def tastes(totals: DataFrame) -> DataFrame:
-    """Replace the five totals by the ``taste`` and the number of ``categories`` in it."""
-    return totals.withColumns({"taste": taste(), "categories": F.bit_count(taste_bits())}).drop(
-        *DURATIONS
-    )
+def tastes(daily: DataFrame) -> DataFrame:
+    """Each contract's ``taste`` over all dates, and the number of ``categories`` in it."""
+    baskets = daily.groupBy("contract").agg(F.bit_or(taste_bits()).alias("watched"))
+    categories = F.bit_count("watched").alias("categories")
+    return baskets.select("contract", taste_of_bits("watched").alias("taste"), categories)
 
 
 def most_watched(totals: DataFrame) -> DataFrame:
@@ -111,17 +114,13 @@ def most_watch_counts(statistics: DataFrame) -> DataFrame:
 def top_contracts(totals: DataFrame, places: int = 100) -> DataFrame:
     """The heaviest viewers per month and category; ties in order of the contract.
 
-    Up to ``spark.sql.optimizer.windowGroupLimitThreshold`` places, each task passes on only
-    its own leaders, so a month is never gathered in one place. More places are refused.
+    Only the buckets of totals that reach into the first ``places`` are sorted, each on its own.
     """
-    setting = "spark.sql.optimizer.windowGroupLimitThreshold"
-    if places > int(totals.sparkSession.conf.get(setting)):
-        raise ValueError(f"Raise {setting} to rank {places} contracts per category.")
-    order = Window.partitionBy("month", "category").orderBy(F.desc("total_duration"), "contract")
-    return (
-        to_long(totals, MONTH_KEY)
+    entries = (
+        to_long(materialize(totals), MONTH_KEY)
         .where("total_duration IS NOT NULL")
-        .withColumn("place", F.row_number().over(order))
-        .where(F.col("place") <= places)
-        .select("month", "category", "place", "contract", "total_duration")
+        .selectExpr("*", "~total_duration AS inverted", "1 AS copies")
     )
+    group, order = ("month", "category"), ("inverted", "contract")
+    ranked = with_ranks(entries, group, magnitude_bucket("inverted"), order, f"ahead < {places}")
+    return ranked.selectExpr(*group, "int(ahead + 1) AS place", "contract", "total_duration")

@@ -17,15 +17,6 @@ def to_long(wide: DataFrame, keep: Sequence[str], suffix: str = "") -> DataFrame
     return wide.unpivot(list(keep), values, "category", "total_duration")
 
 
-def to_wide(long: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Sum ``total_duration`` per key into five columns; null where a category has no value."""
-    sums = [
-        F.expr(f"sum(if(category = '{category}', total_duration, NULL)) AS {column}")
-        for category, column in DURATION_OF.items()
-    ]
-    return long.groupBy(*key).agg(*sums)
-
-
 def zero_filled(wide: DataFrame) -> DataFrame:
     """Count unwatched categories as zero seconds. Other columns keep their nulls."""
     return wide.na.fill(0, list(DURATIONS))

@@ -33,7 +33,8 @@ def monetary_scores(months: DataFrame, limits: RfmLimits = DEFAULT_LIMITS) -> Da
 
 def with_segment(measures: DataFrame, limits: RfmLimits = DEFAULT_LIMITS) -> DataFrame:
     """Add the three scores and the ``segment`` to rows that hold the three measures."""
-    return measures.withColumns(limits.scores()).withColumn("segment", limits.segment())
+    seconds = "wide_monetary" if "wide_monetary" in measures.columns else "monetary"
+    return measures.withColumns(limits.scores(seconds)).withColumn("segment", limits.segment())
 
 
 def rfm_table(segments: DataFrame) -> DataFrame:

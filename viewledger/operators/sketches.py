@@ -11,6 +11,7 @@ from viewledger.schema import ALL
 
 _RECORD_QUANTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75, "p95": 0.95}
 _MERGE_GROUPS = 256
+_KLL_ERROR_TIMES_SIZE = 3
 
 
 def approximate_quantiles(
@@ -22,10 +23,11 @@ def approximate_quantiles(
 ) -> DataFrame:
     """Per group, the exact count ``n`` and one column per named quantile.
 
-    Each estimate is a value that occurs, at a rank at most ``rank_error * n`` from the true
-    one. The summary holds doubles, so values beyond 2**53 are rounded.
+    Each estimate is a value that occurs, from a KLL sketch of 64-bit integers. In 99 of 100 cases
+    its rank is at most ``rank_error * n`` from the true one, and larger errors fall off sharply.
     """
-    estimates = F.percentile_approx(value, list(quantiles.values()), ceil(1 / rank_error))
+    sketch = F.kll_sketch_agg_bigint(value, ceil(_KLL_ERROR_TIMES_SIZE / rank_error))
+    estimates = F.kll_sketch_get_quantile_bigint(sketch, F.lit(list(quantiles.values())))
     columns = [f"estimates[{index}] AS {name}" for index, name in enumerate(quantiles)]
     return (
         rows.groupBy(*group)

@@ -119,12 +119,13 @@ favourites AS (
     FROM watched GROUP BY ALL),
 lives AS (
     SELECT contract, (max(log_date) - min(log_date)) // 7 AS last_week,
-        (SELECT max(log_date) FROM daily_usage) - max(log_date) >= 15 AS has_lapsed
+        min(log_date) AS first_date
     FROM daily_usage GROUP BY contract),
-observed AS (SELECT *, unnest(generate_series(0, last_week))::INT AS week FROM lives),
+observed AS (
+    SELECT * FROM (SELECT *, unnest(generate_series(0, last_week))::INT AS week FROM lives)
+    WHERE first_date + 7 * week + 6 + 15 <= (SELECT max(log_date) FROM daily_usage)),
 counted AS (
-    SELECT favourite, week, count(*) AS at_risk,
-        count(*) FILTER (has_lapsed AND week = last_week) AS lapsed
+    SELECT favourite, week, count(*) AS at_risk, count(*) FILTER (week = last_week) AS lapsed
     FROM observed JOIN favourites USING (contract) GROUP BY ALL)
 SELECT *, product(1 - lapsed / at_risk) OVER (PARTITION BY favourite ORDER BY week) AS survival
 FROM counted"""

@@ -16,7 +16,7 @@ all_baskets AS (
 
 def taste_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The contracts whose taste changed since the month before, with what came and went."""
-    return audience.taste_changes(inputs.monthly_totals(spark, data_dir))
+    return audience.taste_changes(inputs.baskets(spark, data_dir))
 
 
 TASTE_CHANGES_SQL = f"""
@@ -32,7 +32,7 @@ WHERE later.items != earlier.items"""
 
 def taste_association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which categories go together, as rules with support, confidence and lift."""
-    return audience.association_rules(inputs.monthly_totals(spark, data_dir))
+    return audience.association_rules(inputs.baskets(spark, data_dir))
 
 
 TASTE_ASSOCIATION_RULES_SQL = f"""

@@ -28,16 +28,20 @@ def usable_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.usable_records(*log_and_apps(spark, data_dir))
 
 
-def lifetime_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return monthly.lifetime_totals(dataset.daily_usage(spark, data_dir))
+def lifetime_totals(spark: SparkSession, data_dir: str, wide: bool = False) -> DataFrame:
+    return monthly.lifetime_totals(dataset.daily_usage(spark, data_dir), wide)
 
 
-def monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return monthly.monthly_totals(dataset.daily_usage(spark, data_dir))
+def monthly_totals(spark: SparkSession, data_dir: str, wide: bool = False) -> DataFrame:
+    return monthly.monthly_totals(dataset.daily_usage(spark, data_dir), wide)
 
 
-def statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return monthly.monthly_statistics(monthly_totals(spark, data_dir))
+def baskets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monthly.monthly_baskets(dataset.daily_usage(spark, data_dir))
+
+
+def statistics(spark: SparkSession, data_dir: str, wide: bool = False) -> DataFrame:
+    return monthly.monthly_statistics(monthly_totals(spark, data_dir, wide))
 
 
 def contract_months(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -156,7 +156,7 @@ FROM delays"""
 
 
 def shared_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The contracts used on more than three devices in a day, which distort every average."""
+    """The contracts whose sums the load drops on days when more than three devices use them."""
     return log_quality.shared_contracts(inputs.usable_records(spark, data_dir))
 
 
@@ -164,10 +164,15 @@ SHARED_CONTRACTS_SQL = f"""
 WITH {sql.DAILY_FROM_LOG},
 per_day AS (
     SELECT contract, log_date, count(DISTINCT device) AS devices, count(*) AS records
-    FROM usable GROUP BY ALL)
+    FROM usable GROUP BY ALL),
+sums AS (SELECT contract, log_date, category, sum(total_duration) AS amount FROM usable GROUP BY ALL),
+dropped AS (
+    SELECT contract, count(*) AS dropped_sums, try_cast(sum(amount) AS BIGINT) AS dropped_seconds
+    FROM sums JOIN per_day USING (contract, log_date)
+    WHERE devices > 3 AND amount NOT BETWEEN 0 AND 86400 GROUP BY ALL)
 SELECT contract, count(*) AS active_days, count(*) FILTER (devices > 3) AS shared_days,
-    max(devices) AS peak_devices, sum(records)::BIGINT AS records
-FROM per_day GROUP BY ALL HAVING max(devices) > 3"""
+    max(devices) AS peak_devices, sum(records)::BIGINT AS records, dropped_sums, dropped_seconds
+FROM per_day JOIN dropped USING (contract) GROUP BY ALL"""
 
 
 def faulty_devices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ def lookalike_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def viewing_mix_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five audiences of contracts that divide their time over the categories alike."""
-    return clusters.mix_clusters(inputs.lifetime_totals(spark, data_dir))
+    return clusters.mix_clusters(inputs.lifetime_totals(spark, data_dir, wide=True))
 
 
 def rfm_learned_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
