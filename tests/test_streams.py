@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from tests.builders import daily_frame, day, line, log_frame, record, stop_at_move, write_logs
 from tests.comparison import assert_rows
+from tests.plan_shapes import operators_of
 from viewledger.operators.json_lines import ingest
 from viewledger.sources import log_folder
 from viewledger.sources.frames import schema_of, small_frame
@@ -18,7 +19,7 @@ from viewledger.sources.tables import ParquetTable
 from viewledger.streaming import live_tables
 from viewledger.streaming.day_close import DayCloser
 from viewledger.streaming.keyed_table import KeyedTable
-from viewledger.streaming.replay import StreamJob
+from viewledger.streaming.replay import StreamJob, replay
 from viewledger.streaming.runner import Runner
 
 
@@ -113,7 +114,7 @@ def test_a_correction_wins_even_if_it_overtakes_the_original(spark, tmp_path):
 
 
 def test_alerts_fall_due_in_silence_and_late_rows_correct_them(spark, tmp_path):
-    table = live_tables.alert_table(f"{tmp_path}/alerts")
+    table = live_tables.AlertTable(f"{tmp_path}/alerts")
     feed = Feed(tmp_path, lambda rows, run: live_tables.keep_inactivity_alerts(rows, table, run))
 
     def alerts_after(*days: tuple[str, int]) -> DataFrame:
@@ -147,7 +148,8 @@ def test_days_close_once_wherever_the_job_is_stopped(spark, apps, tmp_path):
         assert_rows(closer.late.read(spark).select("total_duration"), [(2,), (8,), (32,)])
         return stopped
 
-    assert next(step for step in count(2, 2) if not was_stopped(step)) > 8
+    # Three moves store the late rows, one the partial sums, and three publish the day.
+    assert next(step for step in count(2, 2) if not was_stopped(step)) == 8
 
 
 def test_snapshots_change_nothing_that_a_keyed_table_shows(spark, tmp_path):
@@ -162,3 +164,81 @@ def test_snapshots_change_nothing_that_a_keyed_table_shows(spark, tmp_path):
     assert (tmp_path / "snapshots").exists()
     with pytest.raises(ValueError, match="another checkpoint"):
         table.upsert(rows, 0)
+
+
+@pytest.mark.parametrize(
+    ("files", "times"),
+    [
+        (1, ["2022-04-01", "2022-04-02", "2022-04-03"]),
+        (6, ["2022-04-01", "2022-04-02", "2022-04-03"]),
+        (1, ["2022-04-01 12:00"]),
+        (1, [None]),
+        (1, [*(f"2022-04-01 12:{minute}" for minute in range(10, 59)), "9999-01-01"]),
+    ],
+    ids=["one file", "six files", "one moment", "no time", "one wild time"],
+)
+def test_any_table_is_replayed_in_order_in_three_resumed_runs(spark, tmp_path, files, times):
+    rows = [record("A", "VOD", n, received_at=times[n % len(times)]) for n in range(150)]
+    log_frame(spark, rows).repartition(files).write.parquet(f"{tmp_path}/log")
+    starts, batches = [], {}
+
+    def job(log: DataFrame, runner: Runner):
+        starts.append(runner.checkpoint)
+        return runner.start(log, lambda batch, number: batches.update({number: batch.collect()}))
+
+    replay(spark.read.parquet(f"{tmp_path}/log"), "received_at", job)
+    assert list(batches) == [0, 1, 2] and starts == starts[:1] * 3
+    assert sorted(sum(batches.values(), [])) == rows
+    assert min(map(len, batches.values())) >= 15
+    arrivals = [sorted(filter(None, (row.received_at for row in b))) for b in batches.values()]
+    assert sum(arrivals, []) == sorted(sum(arrivals, []))
+
+
+@pytest.fixture
+def opened(monkeypatch) -> list[str]:
+    """The folders of keyed tables that are read from now on, each after its table's name."""
+    scan, seen = KeyedTable._scan, []
+
+    def watched_scan(table: KeyedTable, spark, folders):
+        folders = list(folders)
+        seen.extend(f"{Path(table.path).name}/{folder}" for folder in folders)
+        return scan(table, spark, folders)
+
+    monkeypatch.setattr(KeyedTable, "_scan", watched_scan)
+    return seen
+
+
+def test_one_record_rescores_from_one_bucket_of_its_month(spark, apps, tmp_path, opened):
+    daily = live_tables.daily_table(f"{tmp_path}/daily")
+    table = live_tables.segment_table(f"{tmp_path}/segments")
+    feed = Feed(tmp_path, lambda log, run: live_tables.keep_segments(log, apps, daily, table, run))
+    history = [record(f"C{n}", "VOD", 5, f"20220{m}01.json") for n in range(40) for m in (3, 4)]
+    feed.add(log_frame(spark, history))
+    opened.clear()
+    feed.add(log_frame(spark, [record("C7", "VOD", 1, "20220430.json")]))
+    own_changes, earlier = opened
+    assert own_changes == "daily/changes/1/part=2022-04-01"
+    assert earlier.startswith("segments/changes/0/part=2022-04_")
+    assert_rows(table.read(spark).where("monetary != 5"), [("2022-04", "C7", 0, 2, 6, "Mid")])
+
+
+def test_raising_alerts_reads_no_earlier_batch(spark, tmp_path, opened):
+    table = live_tables.AlertTable(f"{tmp_path}/alerts")
+    feed = Feed(tmp_path, lambda rows, run: live_tables.keep_inactivity_alerts(rows, table, run))
+    feed.add(daily_frame(spark, [day(f"C{number}", "2022-04-01") for number in range(40)]))
+    opened.clear()
+    feed.add(daily_frame(spark, [day("new", "2022-04-30")]))
+    assert opened == ["alerts/changes/1/part=all"]
+    assert table.read(spark).count() == 40
+
+
+def test_only_touched_buckets_are_merged_and_settled_ones_need_no_shuffle(spark, tmp_path, opened):
+    table = live_tables.record_table(f"{tmp_path}/records")
+    feed = Feed(tmp_path, lambda log, runner: live_tables.keep_current_records(log, table, runner))
+    feed.add(log_frame(spark, [record("A", "VOD", 1, record_id=number) for number in range(40)]))
+    feed.add(log_frame(spark, [record("A", "VOD", 2, record_id=7)]))
+    table.settle(spark)
+    assert len(opened) == 2 and len({Path(folder).name for folder in opened}) == 1
+    rows = table.read(spark).select("total_duration", "copies")
+    assert "Exchange" not in operators_of(rows)
+    assert_rows(rows, [(1, 1)] * 39 + [(2, 2)])

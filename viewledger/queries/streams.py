@@ -8,16 +8,16 @@ from viewledger.queries import shared_sql as sql
 from viewledger.sources import dataset
 from viewledger.streaming import live_tables
 from viewledger.streaming.day_close import DayCloser
-from viewledger.streaming.replay import StreamJob, replay_in_order, replay_lines, replay_table
+from viewledger.streaming.replay import StreamJob, replay, replay_lines
 from viewledger.workspace import new_work_folder
 
 
 def _replay_log(spark: SparkSession, data_dir: str, job: StreamJob, unused: list[str]) -> None:
-    replay_table(spark, dataset.viewing_log_table(data_dir), "received_at", job, unused)
+    replay(dataset.viewing_log(spark, data_dir), "received_at", job, unused)
 
 
 def _replay_daily_table(spark: SparkSession, data_dir: str, job: StreamJob) -> None:
-    replay_table(spark, dataset.daily_usage_table(data_dir), "loaded_at", job)
+    replay(dataset.daily_usage(spark, data_dir), "loaded_at", job)
 
 
 def stream_daily_etl(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +43,7 @@ def stream_record_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda log, runner: live_tables.keep_current_records(log, records, runner),
         unused=["device"],
     )
+    records.settle(spark)
     return records.read(spark)
 
 
@@ -74,7 +75,7 @@ def stream_day_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each day's sums once, 48 hours after it starts, setting later records aside."""
     history, apps = inputs.log_and_apps(spark, data_dir)
     closer = DayCloser(new_work_folder(spark, "days"))
-    replay_in_order(history, "received_at", lambda log, runner: closer.start(log, apps, runner))
+    replay(history, "received_at", lambda log, runner: closer.start(log, apps, runner))
     closer.finish(spark)
     return closer.published.read(spark)
 
@@ -120,7 +121,7 @@ SELECT month, contract, recency, frequency, monetary, segment FROM segments"""
 
 def stream_inactivity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert whenever a contract has been silent for 15 days."""
-    alerts = live_tables.alert_table(new_work_folder(spark, "alerts"))
+    alerts = live_tables.AlertTable(new_work_folder(spark, "alerts"))
     _replay_daily_table(
         spark,
         data_dir,

@@ -2,8 +2,8 @@
 
 A Spark watermark would drop late rows silently, and which ones would depend on where batches
 end. Here a row's own timestamps decide, and late rows are kept in a table of their own. The
-others are summed per batch into a table partitioned by day, of which closing a day reads just
-one partition.
+others are summed per batch into a table divided by day, of which closing a day reads just one
+part.
 """
 
 from dataclasses import dataclass
@@ -18,14 +18,25 @@ from viewledger.functions.aggregates import wide_sum
 from viewledger.operators.cleaning import usable_records
 from viewledger.operators.daily import DAY_KEY, is_plausible
 from viewledger.sources.tables import ParquetTable
+from viewledger.streaming.keyed_table import KeyedTable
 from viewledger.streaming.runner import Runner
+from viewledger.workspace import cached
 
+_SUM_KEY = (*DAY_KEY, "category")
 _PARTIAL_SUMS = (
     "contract string, log_date date, category string, seconds decimal(38, 0), records bigint, "
     "closed_by_then date"
 )
 
 
+def _added_up(partial_sums: DataFrame) -> DataFrame:
+    return partial_sums.groupBy(*_SUM_KEY).agg(
+        F.sum("seconds").alias("seconds"),
+        F.sum("records").alias("records"),
+        F.max("closed_by_then").alias("closed_by_then"),
+    )
+
+
 @dataclass(frozen=True)
 class DayCloser:
     """Closes a day ``open_hours`` after it starts. Its tables lie under ``root``."""
@@ -36,7 +47,8 @@ class DayCloser:
     @property
     def published(self) -> ParquetTable:
         """The sums of closed days. Its load ids are the dates through which it was closed."""
-        return ParquetTable(f"{self.root}/published", schema.CLOSED_DAYS, "log_date")
+        path = f"{self.root}/published"
+        return ParquetTable(path, schema.CLOSED_DAYS, "log_date", rebalance=True)
 
     @property
     def late(self) -> ParquetTable:
@@ -44,9 +56,10 @@ class DayCloser:
         return ParquetTable(f"{self.root}/late", f"{schema.VIEWING_LOG}, log_date date")
 
     @property
-    def partial_sums(self) -> ParquetTable:
+    def partial_sums(self) -> KeyedTable:
         """What each batch contributed to a day while it was open."""
-        return ParquetTable(f"{self.root}/partial_sums", _PARTIAL_SUMS, "log_date")
+        path = f"{self.root}/partial_sums"
+        return KeyedTable(path, _PARTIAL_SUMS, _SUM_KEY, "log_date", _added_up)
 
     def start(self, log: DataFrame, apps: DataFrame, runner: Runner) -> StreamingQuery:
         """Follow a stream of records that arrive in the order of ``received_at``.
@@ -66,25 +79,23 @@ class DayCloser:
         closed_by_then = F.expr(f"to_date(received_at - INTERVAL {self.open_hours} HOURS)")
         closed = F.greatest("closed_by_then", F.lit(self._closed_through(spark)).cast("date"))
         on_time = F.isnotnull("received_at") & (F.col("log_date") > closed)
-        records = records.withColumn("closed_by_then", closed_by_then)
-        sums = (
-            records.where(on_time)
-            .groupBy(*DAY_KEY, "category")
-            .agg(
+        timed = records.withColumn("closed_by_then", closed_by_then)
+        with cached(timed.withColumn("on_time", on_time)) as judged:
+            sums = judged.where("on_time").groupBy(*_SUM_KEY)
+            sums = sums.agg(
                 wide_sum("total_duration").alias("seconds"),
                 F.count("*").alias("records"),
                 F.max("closed_by_then").alias("closed_by_then"),
             )
-        )
-        self.late.append(records.where(~on_time), f"batch-{batch}")
-        stored = self.partial_sums.store(sums, f"batch-{batch}")
-        through = stored.agg(F.max("closed_by_then")).first()[0]
+            self.late.append(judged.where("NOT on_time").hint("rebalance"), f"batch-{batch}")
+            self.partial_sums.upsert(sums.hint("rebalance", "log_date"), batch)
+        through = self.partial_sums.changes(spark, batch).agg(F.max("closed_by_then")).first()[0]
         if through:
             self._close(spark, through)
 
     def finish(self, spark: SparkSession) -> None:
         """Publish all days that are still open, once the stream has ended for good."""
-        days = self.partial_sums.partitions(spark)
+        days = self.partial_sums.parts(spark)
         if days:
             self._close(spark, date.fromisoformat(days[-1]))
         self.published.recover(spark)
@@ -97,10 +108,7 @@ class DayCloser:
         closed = self._closed_through(spark)
         if closed and through <= closed:
             return
-        closing = self.partial_sums.read(spark).where(F.col("log_date") <= through)
-        if closed:
-            closing = closing.where(F.col("log_date") > closed)
-        sums = closing.groupBy(*DAY_KEY, "category").agg(
-            F.sum("seconds").alias("total_duration"), F.sum("records").alias("records")
-        )
-        self.published.append(sums.where(is_plausible("total_duration")), through.isoformat())
+        days = map(date.fromisoformat, self.partial_sums.parts(spark))
+        closing = [str(day) for day in days if day <= through and (not closed or day > closed)]
+        sums = self.partial_sums.read(spark, closing).where(is_plausible("seconds"))
+        self.published.append(sums.withColumnRenamed("seconds", "total_duration"), str(through))

@@ -1,23 +1,27 @@
 """A Parquet table that takes upserts at the cost of the changes alone.
 
 Rewriting the stored rows for every micro-batch would cost as much as the table is large. Each
-batch therefore adds a folder with its changed keys, and reading keeps the newest rows of each
-key. Now and then the folders are folded into a snapshot::
+batch therefore adds a folder with its changed keys, divided into parts such as months or buckets.
+Now and then the parts that have changed are merged into a snapshot, and the others stay put::
 
-    changes/<batch>      what one batch changed
-    snapshots/<batch>    everything up to that batch
+    changes/<batch>/part=<name>      what one batch changed
+    snapshots/<batch>/part=<name>    a part's rows up to that batch
+    snapshots/<batch>/_parts         the newest snapshot of every part
 
-Folders older than the newest snapshot are no longer read and may be expired.
+A part that lies in one folder is *settled* and is read without a shuffle. Changes up to the newest
+snapshot, and snapshots that its ``_parts`` does not name, are no longer read and may be expired.
 """
 
-from collections.abc import Callable
+import json
+from collections import defaultdict
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewledger.sources.filesystem import FileSystem, literal
-from viewledger.sources.frames import conform, small_frame
+from viewledger.sources.frames import conform, parse_schema, small_frame
 from viewledger.workspace import new_id
 
 _MOST_CHANGE_FOLDERS = 256
@@ -27,34 +31,36 @@ _MOST_CHANGE_FOLDERS = 256
 class KeyedTable:
     """A table in which a batch's rows replace all earlier rows with the same ``key``.
 
-    With ``combine``, a key's rows from all batches are reduced by that function instead.
-    ``compact_after`` is the least number of batches between two snapshots.
+    ``part`` is SQL over the key that names a row's part. With ``combine``, a key's rows from all
+    batches are reduced by that function instead. ``internal`` declares columns that only the
+    writing job sees. ``compact_after`` is the least number of batches between two snapshots.
     """
 
     path: str
     schema: str
     key: tuple[str, ...]
+    part: str = "'all'"
     combine: Callable[[DataFrame], DataFrame] | None = None
+    internal: str | None = None
     compact_after: int = 8
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The current rows. Filters on key columns reach the Parquet scan."""
-        return self.read_with_hidden(spark).where("visible").drop("visible")
+    def read(self, spark: SparkSession, parts: Iterable[str] | None = None) -> DataFrame:
+        """The current rows of some ``parts``, by default all. No other part is opened."""
+        rows = self._current(spark, parts).where("visible")
+        return rows.select(parse_schema(self.schema).names)
 
-    def read_with_hidden(self, spark: SparkSession) -> DataFrame:
-        """The newest rows of every key, with the flag ``visible``."""
-        folders = [folder for folder in self._current_folders(spark) if folder]
-        if not folders:
-            return small_frame(spark, [], self._stored_schema).drop("batch")
-        stored = spark.read.schema(self._stored_schema).parquet(*map(literal, folders))
-        if self.combine:
-            return conform(self.combine(stored), self.schema).withColumn("visible", F.lit(True))
-        age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("batch")))
-        return stored.withColumn("age", age).where("age = 1").drop("age", "batch")
+    def look_up(self, keys: DataFrame) -> DataFrame:
+        """The newest rows of some keys, hidden ones included. Only their parts are opened."""
+        parts = keys.selectExpr(f"string({self.part})").distinct().collect()
+        return self._current(keys.sparkSession, [part for (part,) in parts], keys)
 
     def changes(self, spark: SparkSession, batch: int) -> DataFrame:
         """The rows that one batch brought, hidden ones included."""
-        return spark.read.schema(self.schema).parquet(literal(f"{self.path}/changes/{batch}"))
+        return self._scan(spark, self._parts_in(spark, f"changes/{batch}").values())
+
+    def parts(self, spark: SparkSession) -> list[str]:
+        """The sorted names of the parts that have rows."""
+        return sorted(self._folders(spark))
 
     def upsert(self, rows: DataFrame, batch: int, visible: Column | None = None) -> None:
         """Apply one batch. Rows that are not ``visible`` remove their key from the table.
@@ -62,44 +68,97 @@ class KeyedTable:
         Repeating the latest batch, as a restarted stream does, changes nothing.
         """
         spark = rows.sparkSession
-        latest = max(self._batches(spark, "changes"), default=batch)
+        latest = max(self._batches(spark, "changes"), default=-1)
         if batch < latest:
             raise ValueError(f"{self.path} is at batch {latest}; it belongs to another checkpoint.")
-        flag = F.lit(True) if visible is None else visible
-        self._write(rows.withColumn("visible", flag), "changes", batch)
+        if batch == latest:
+            # Spark saves a batch's state only if its rows are consumed.
+            rows.write.format("noop").mode("append").save()
+        else:
+            flagged = rows.withColumn("visible", F.lit(True) if visible is None else visible)
+            staged = self._stage(flagged, batch)
+            FileSystem(spark, self.path).move(staged, f"{self.path}/changes/{batch}")
         if self._is_compaction_due(spark):
-            self._write(self.read_with_hidden(spark), "snapshots", batch)
+            self.settle(spark)
+
+    def settle(self, spark: SparkSession) -> None:
+        """Merge the parts that lie in several folders, so that no reader has to."""
+        folders = self._folders(spark)
+        unsettled = [part for part, found in folders.items() if len(found) > 1]
+        if not (batches := self._recent_batches(spark)):
+            return
+        files, snapshot = FileSystem(spark, self.path), f"snapshots/{batches[-1]}"
+        staged = self._stage(self._current(spark, unsettled), batches[-1])
+        newest = {part: found[0] for part, found in folders.items()}
+        newest |= {part: f"{snapshot}/part={part}" for part in unsettled}
+        files.write_text(f"{staged}/_parts", json.dumps(newest))
+        files.move(staged, f"{self.path}/{snapshot}")
 
     @property
     def _stored_schema(self) -> str:
-        return f"{self.schema}, visible boolean, batch bigint"
+        return ", ".join(filter(None, [self.schema, self.internal, "visible boolean, batch bigint"]))
 
     def _batches(self, spark: SparkSession, kind: str) -> list[int]:
         return sorted(map(int, FileSystem(spark, self.path).names(f"{self.path}/{kind}")))
 
-    def _current_folders(self, spark: SparkSession) -> list[str | None]:
-        """The newest snapshot or None, followed by the changes since."""
+    def _recent_batches(self, spark: SparkSession) -> list[int]:
         snapshot = max(self._batches(spark, "snapshots"), default=-1)
-        later = [batch for batch in self._batches(spark, "changes") if batch > snapshot]
-        base = f"{self.path}/snapshots/{snapshot}" if snapshot >= 0 else None
-        return [base, *[f"{self.path}/changes/{batch}" for batch in later]]
+        return [batch for batch in self._batches(spark, "changes") if batch > snapshot]
+
+    def _parts_in(self, spark: SparkSession, folder: str) -> dict[str, str]:
+        names = FileSystem(spark, self.path).names(f"{self.path}/{folder}")
+        return {name.removeprefix("part="): f"{folder}/{name}" for name in names}
+
+    def _folders(self, spark: SparkSession) -> dict[str, list[str]]:
+        """The folders that hold each part, oldest first."""
+        layers = [self._parts_in(spark, f"changes/{n}") for n in self._recent_batches(spark)]
+        for newest in self._batches(spark, "snapshots")[-1:]:
+            listing = f"{self.path}/snapshots/{newest}/_parts"
+            layers.insert(0, json.loads(FileSystem(spark, self.path).read_text(listing)))
+        folders = defaultdict(list)
+        for layer in layers:
+            for part, folder in layer.items():
+                folders[part].append(folder)
+        return folders
+
+    def _scan(self, spark: SparkSession, folders: Iterable[str]) -> DataFrame:
+        if not (paths := [literal(f"{self.path}/{folder}") for folder in folders]):
+            return small_frame(spark, [], self._stored_schema)
+        return spark.read.schema(self._stored_schema).parquet(*paths)
+
+    def _current(
+        self, spark: SparkSession, parts: Iterable[str] | None, keys: DataFrame | None = None
+    ) -> DataFrame:
+        def scan(folders: Iterable[str]) -> DataFrame:
+            rows = self._scan(spark, folders)
+            return rows if keys is None else rows.join(keys, list(self.key), "left_semi")
+
+        folders = self._folders(spark)
+        wanted = [folders[part] for part in (list(folders) if parts is None else parts)]
+        settled = scan(found[0] for found in wanted if len(found) == 1).drop("batch")
+        if not (layered := [folder for found in wanted if len(found) > 1 for folder in found]):
+            return settled
+        if self.combine:
+            merged = conform(self.combine(scan(layered)), self.schema)
+            return settled.unionByName(merged.withColumn("visible", F.lit(True)))
+        age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("batch")))
+        newest = scan(layered).withColumn("age", age).where("age = 1")
+        return settled.unionByName(newest.drop("age", "batch"))
 
     def _is_compaction_due(self, spark: SparkSession) -> bool:
-        """Wait until the changes outweigh the snapshot, so a row is rarely rewritten."""
-        snapshot, *changes = self._current_folders(spark)
-        if len(changes) < self.compact_after:
-            return False
-        if snapshot is None or len(changes) >= _MOST_CHANGE_FOLDERS:
-            return True
-        files = FileSystem(spark, self.path)
-        return sum(map(files.size, changes)) >= files.size(snapshot)
-
-    def _write(self, rows: DataFrame, kind: str, batch: int) -> None:
-        files = FileSystem(rows.sparkSession, self.path)
-        target, staged = f"{self.path}/{kind}/{batch}", f"{self.path}/_staging/{new_id()}"
-        if files.exists(target):
-            # Spark saves a batch's state only if its rows are consumed.
-            rows.write.format("noop").mode("append").save()
-            return
-        conform(rows.withColumn("batch", F.lit(batch)), self._stored_schema).write.parquet(staged)
-        files.move(staged, target)
+        """Wait until the changes outweigh what they lie on, so a row is rarely rewritten."""
+        batches = len(self._recent_batches(spark))
+        if not self.compact_after <= batches < _MOST_CHANGE_FOLDERS:
+            return batches >= self.compact_after
+        files, surplus = FileSystem(spark, self.path), 0
+        for base, *changes in self._folders(spark).values():
+            if changes:
+                surplus += sum(files.size(f"{self.path}/{folder}") for folder in changes)
+                surplus -= files.size(f"{self.path}/{base}")
+        return surplus >= 0
+
+    def _stage(self, rows: DataFrame, batch: int) -> str:
+        staged = f"{self.path}/_staging/{new_id()}"
+        stored = conform(rows.withColumn("batch", F.lit(batch)), self._stored_schema)
+        stored.withColumn("part", F.expr(self.part)).write.parquet(staged, partitionBy="part")
+        return staged

@@ -4,40 +4,43 @@ They run the same operators as the batch jobs. Spark holds the running sums as s
 over only the keys that a batch changed.
 """
 
+from dataclasses import dataclass
+from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from viewledger import schema
-from viewledger.functions.categories import watched_anything
+from viewledger.functions.categories import total_seconds, watched_anything
+from viewledger.functions.dates import month_label
 from viewledger.functions.scores import DEFAULT_LIMITS, RfmLimits
 from viewledger.operators.activity import active_dates, silences
-from viewledger.operators.calendar import days_of, in_months, months_of
 from viewledger.operators.cleaning import usable_records
 from viewledger.operators.daily import blank_implausible, category_sums
 from viewledger.operators.feed import current_versions, hourly_load
-from viewledger.operators.monthly import (
-    MONTH_KEY,
-    contract_months,
-    monthly_statistics,
-    monthly_totals,
-)
+from viewledger.operators.monthly import MONTH_KEY, monthly_statistics, monthly_totals
 from viewledger.operators.rfm import with_segment
+from viewledger.sources.filesystem import FileSystem
 from viewledger.streaming.keyed_table import KeyedTable
 from viewledger.streaming.runner import Runner
-from viewledger.workspace import cached, materialize
+from viewledger.workspace import cached
+
+# Buckets use the hash by which Spark shuffles the same key, so a task writes to few of them.
+_BUCKETS = 8
+_WITHDRAWN = -1
 
 
 def daily_table(path: str) -> KeyedTable:
     """Seconds per contract, day and category; see ``keep_daily``."""
-    return KeyedTable(path, schema.DAILY, ("log_date", "contract"))
+    return KeyedTable(path, schema.DAILY, ("log_date", "contract"), "trunc(log_date, 'month')")
 
 
-def record_table(path: str) -> KeyedTable:
+def record_table(path: str, buckets: int = _BUCKETS) -> KeyedTable:
     """The current version of each log record; see ``keep_current_records``."""
-    return KeyedTable(path, schema.CURRENT_RECORDS, ("record_id",), combine=current_versions)
+    bucket = f"pmod(hash(record_id), {buckets})"
+    return KeyedTable(path, schema.CURRENT_RECORDS, ("record_id",), bucket, current_versions)
 
 
 def hourly_table(path: str) -> KeyedTable:
@@ -47,17 +50,45 @@ def hourly_table(path: str) -> KeyedTable:
 
 def statistics_table(path: str) -> KeyedTable:
     """Month-to-date statistics per contract; see ``keep_statistics``."""
-    return KeyedTable(path, schema.MONTHLY_STATISTICS, MONTH_KEY)
+    return KeyedTable(path, schema.MONTHLY_STATISTICS, MONTH_KEY, "month")
 
 
-def segment_table(path: str) -> KeyedTable:
+def segment_table(path: str, buckets: int = _BUCKETS) -> KeyedTable:
     """Each contract's segment per month; see ``keep_segments``."""
-    return KeyedTable(path, schema.MONTHLY_SEGMENTS, MONTH_KEY)
+    part = f"concat(month, '_', pmod(hash(month, contract), {buckets}))"
+    days = "day_seconds map<int, bigint>"
+    return KeyedTable(path, schema.MONTHLY_SEGMENTS, MONTH_KEY, part, internal=days)
+
+
+@dataclass(frozen=True)
+class AlertTable:
+    """Each contract's long silences; see ``keep_inactivity_alerts``.
+
+    A contract's coming alert is stored beside its past ones and shows once the table's clock has
+    reached it. Raising an alert therefore reads and rewrites nothing.
+    """
+
+    path: str
 
+    @property
+    def silences(self) -> KeyedTable:
+        return KeyedTable(self.path, schema.INACTIVITY_ALERTS, ("contract",))
 
-def alert_table(path: str) -> KeyedTable:
-    """Each contract's long silences; see ``keep_inactivity_alerts``."""
-    return KeyedTable(path, schema.INACTIVITY_ALERTS, ("contract",))
+    def clock(self, spark: SparkSession) -> date | None:
+        """The latest date seen for any contract."""
+        ticks = FileSystem(spark, self.path).names(f"{self.path}/clock")
+        return max(map(date.fromisoformat, ticks), default=None)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The alerts that are due."""
+        return self.silences.read(spark).where(F.col("alert_date") <= self.clock(spark))
+
+    def upsert(self, rows: DataFrame, batch: int) -> None:
+        """Replace some contracts' silences, and move the clock on to their latest date."""
+        spark = rows.sparkSession
+        self.silences.upsert(rows, batch)
+        if latest := self.silences.changes(spark, batch).agg(F.max("last_active")).first()[0]:
+            FileSystem(spark, self.path).make_folder(f"{self.path}/clock/{latest}")
 
 
 def _upsert_days(daily: KeyedTable, sums: DataFrame, batch: int) -> None:
@@ -109,39 +140,50 @@ def keep_segments(
 ) -> StreamingQuery:
     """Keep the daily table current and, from it, every contract's monthly segment.
 
-    A withdrawn sum can take a whole day away, so scores cannot be updated in place. They are
-    recomputed for just the contracts and months that a batch touched. A month goes when it
-    has no plausible sum left.
+    A withdrawn sum can take a whole day away, so scores cannot be updated in place. A month's
+    row therefore carries the seconds of its days, into which a batch merges the days that it
+    changed. Earlier daily rows are never read. A month goes when it has no plausible sum left.
     """
 
     def write(sums: DataFrame, batch: int) -> None:
-        spark = sums.sparkSession
         _upsert_days(daily, sums, batch)
-        changed = daily.changes(spark, batch)
-        days = in_months(daily.read_with_hidden(spark), months_of(days_of(changed)))
-        months = contract_months(days.join(changed, "contract", "left_semi"), is_active="visible")
-        segments.upsert(with_segment(months, limits), batch, visible=F.col("frequency") > 0)
+        with cached(_days_by_month(daily.changes(sums.sparkSession, batch))) as changed:
+            earlier = segments.look_up(changed).select(*MONTH_KEY, "day_seconds")
+            months = _remeasured(changed.join(earlier, list(MONTH_KEY), "left"))
+            segments.upsert(with_segment(months, limits), batch, visible=F.col("frequency") > 0)
 
     return runner.start(category_sums(usable_records(log, apps)), write)
 
 
+def _days_by_month(days: DataFrame) -> DataFrame:
+    seconds = F.when(F.col("visible"), total_seconds()).otherwise(_WITHDRAWN)
+    day = F.struct(F.day("log_date"), seconds)
+    months = days.groupBy(month_label("log_date").alias("month"), "contract")
+    return months.agg(F.map_from_entries(F.collect_list(day)).alias("changed_days"))
+
+
+def _remeasured(months: DataFrame) -> DataFrame:
+    earlier = F.coalesce("day_seconds", "changed_days")
+    merged = F.map_zip_with(earlier, "changed_days", lambda _, old, new: F.coalesce(new, old))
+    active = F.map_filter(merged, lambda _, seconds: seconds != _WITHDRAWN)
+    return months.withColumn("day_seconds", active).selectExpr(
+        "*",
+        "day(last_day(to_date(month))) - array_max(map_keys(day_seconds)) AS recency",
+        "size(day_seconds) AS frequency",
+        "reduce(map_values(day_seconds), 0L, (total, seconds) -> total + seconds) AS monetary",
+    )
+
+
 def keep_inactivity_alerts(
-    daily: DataFrame, alerts: KeyedTable, runner: Runner, silent_days: int = 15
+    daily: DataFrame, alerts: AlertTable, runner: Runner, silent_days: int = 15
 ) -> StreamingQuery:
     """Keep one alert for every silence that has lasted ``silent_days``.
 
-    Time is the latest date seen for any contract. A contract's coming alert is stored hidden
-    and is raised once that time reaches it, even if the contract never sends another row.
+    Time is the latest date seen for any contract, so an alert is raised even if its contract
+    never sends another row.
     """
 
     def write(contract_dates: DataFrame, batch: int) -> None:
-        changed = materialize(silences(contract_dates, silent_days))
-        stored = alerts.read_with_hidden(changed.sparkSession)
-        with cached(stored.join(changed, "contract", "left_anti")) as quiet:
-            seen = changed.select("last_active").union(quiet.select("last_active"))
-            is_due = F.col("alert_date") <= seen.agg(F.max("last_active")).first()[0]
-            fallen_due = quiet.where(~F.col("visible") & is_due).select("contract")
-            raised = quiet.join(fallen_due, "contract", "left_semi").drop("visible")
-            alerts.upsert(changed.unionByName(raised), batch, visible=is_due)
+        alerts.upsert(silences(contract_dates, silent_days), batch)
 
     return runner.start(active_dates(daily), write)

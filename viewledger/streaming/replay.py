@@ -1,8 +1,7 @@
 """Feeding a stored table to a streaming job, to rebuild the job's tables from history.
 
-A table of many files is streamed where it lies. One that has too few, or whose rows must
-come in order, is first cut into deliveries by time of arrival. The job is then started once
-per delivery and resumes from its checkpoint each time, as it would under a scheduler.
+The table is cut into deliveries of about equal size, in the order of arrival. The job is started
+once per delivery and resumes from its checkpoint each time, as it would under a scheduler.
 """
 
 from collections.abc import Callable, Sequence
@@ -15,7 +14,6 @@ from pyspark.sql.streaming import StreamingQuery
 from viewledger.sources import log_folder
 from viewledger.sources.file_stream import file_stream
 from viewledger.sources.filesystem import FileSystem
-from viewledger.sources.tables import ParquetTable
 from viewledger.streaming.runner import Runner
 from viewledger.workspace import new_work_folder
 
@@ -24,6 +22,7 @@ StreamJob = Callable[[DataFrame, Runner], StreamingQuery]
 # A delivery is written by a fraction of the tasks, yet all of them should share in reading it.
 _SHORT_ROW_GROUPS = {"parquet.block.row.count.limit": 200_000}
 _BYTES_PER_PARTITION = 16 * 2**20
+_CUT_ACCURACY = 100
 
 
 def _runner_for(spark: SparkSession, source: str) -> Runner:
@@ -33,14 +32,21 @@ def _runner_for(spark: SparkSession, source: str) -> Runner:
     return Runner(new_work_folder(spark, "checkpoint"), max_partitions=partitions)
 
 
-def _delivery_number(rows: DataFrame, arrival: Column, deliveries: int) -> Column:
-    """Number equal spans of an integer from 1. Rows without one come with the first."""
-    first, last = rows.agg(F.min(arrival), F.max(arrival)).first()
-    span = F.width_bucket(arrival, F.lit(first), F.lit(last), deliveries)
-    return F.least(F.coalesce(span, F.lit(1)), F.lit(deliveries)).alias("delivery")
+def _delivery_number(rows: DataFrame, arrival: str, deliveries: int) -> Column:
+    """Number the quantiles of ``arrival`` from 0.
+
+    A row that may come in several deliveries, because it ties with a cut or has no arrival, is
+    dealt to one of them by its hash. So even a table that was loaded at once comes in parts.
+    """
+    shares = [number / deliveries for number in range(1, deliveries)]
+    cuts = rows.agg(F.percentile_approx(arrival, shares, _CUT_ACCURACY)).scalar()
+    places = range(len(shares))
+    earliest = sum(F.when(F.col(arrival) > cuts[n], 1).otherwise(0) for n in places)
+    latest = sum(F.when(F.col(arrival) < cuts[n], 0).otherwise(1) for n in places)
+    return (earliest + F.pmod(F.xxhash64("*"), F.lit(latest - earliest + 1))).alias("delivery")
 
 
-def replay_in_order(
+def replay(
     rows: DataFrame, arrival: str, job: StreamJob, unused: Sequence[str] = (), deliveries: int = 3
 ) -> None:
     """Run ``job`` over all ``rows``, delivered in the order of the timestamp ``arrival``.
@@ -49,43 +55,25 @@ def replay_in_order(
     """
     spark = rows.sparkSession
     work = new_work_folder(spark, "replay")
-    delivery = _delivery_number(rows, F.unix_date(F.to_date(arrival)), deliveries)
-    numbered = rows.select("*", delivery).drop(*unused)
+    needed = rows.drop(*(name for name in unused if name != arrival))
+    numbered = needed.select("*", _delivery_number(needed, arrival, deliveries)).drop(*unused)
     numbered.write.options(**_SHORT_ROW_GROUPS).partitionBy("delivery").parquet(f"{work}/waiting")
     files, runner = FileSystem(spark, work), _runner_for(spark, work)
-    for number in range(1, deliveries + 1):
+    for number in range(deliveries):
         if files.exists(waiting := f"{work}/waiting/delivery={number}"):
             files.move(waiting, f"{work}/inbox/{number}")
             stream = file_stream(spark).schema(rows.drop(*unused).schema).parquet(f"{work}/inbox/*")
             job(stream, runner).awaitTermination()
 
 
-def replay_table(
-    spark: SparkSession,
-    table: ParquetTable,
-    arrival: str,
-    job: StreamJob,
-    unused: Sequence[str] = (),
-    batches: int = 3,
-) -> None:
-    """Run a ``job`` that accepts rows in any order over a whole table, in several batches."""
-    rows = table.read(spark)
-    files = len(rows.inputFiles())
-    if files >= 2 * batches:
-        stream = table.stream(spark, files_per_batch=ceil(files / batches)).drop(*unused)
-        job(stream, _runner_for(spark, table.path)).awaitTermination()
-    else:
-        replay_in_order(rows, arrival, job, unused, batches)
-
-
 def replay_lines(lines: DataFrame, job: StreamJob, deliveries: int = 3) -> None:
     """Run ``job`` over archived log lines, delivered to a log folder in landing order."""
     spark = lines.sparkSession
     work = new_work_folder(spark, "replay")
-    delivery = _delivery_number(lines, F.col("line_id"), deliveries)
+    delivery = _delivery_number(lines, "line_id", deliveries)
     log_folder.write_lines(lines.select("*", delivery), f"{work}/waiting", "delivery")
     runner = _runner_for(spark, work)
-    for number in range(1, deliveries + 1):
+    for number in range(deliveries):
         log_folder.move_in(spark, f"{work}/waiting/delivery={number}", f"{work}/inbox")
         stream = log_folder.stream_daily_files(spark, f"{work}/inbox")
         job(stream, runner).awaitTermination()
