@@ -116,6 +116,27 @@ def test_tables_in_a_database(spark, logs, warehouse, tmp_path, result_of):
     assert_rows(segments.select("contract", "monetary"), [("A", 150)])
 
 
+def test_a_doubled_load_is_found_and_repaired_in_a_database(spark, logs, tmp_path, result_of):
+    settings = tmp_path / "database.toml"
+    with embedded_database(spark) as database:
+        settings.write_text(f'connection.url = "{database.url}"')
+        arguments = f"{tmp_path}/warehouse", "--database", str(settings)
+        for _ in range(2):
+            main(["load", logs, *arguments])
+        assert result_of("validate", *arguments).where("surplus_rows = 1").count() == 2
+        main(["compact", *arguments])
+        assert database.values(spark, "SELECT COUNT(*) FROM daily_usage") == ["2"]
+
+
+def test_export_in_own_wording(logs, warehouse, tmp_path, result_of):
+    wording = tmp_path / "wording.toml"
+    wording.write_text('labels.Movie = "Film"')
+    main(["load", logs, warehouse.root])
+    totals = result_of("export", warehouse.root, f"{tmp_path}/out", "--wording", str(wording))
+    long = totals.where("export_name = 'long'").select("heading", "total_seconds")
+    assert_rows(long, [("Film", 60), ("TV", 90)])
+
+
 def test_a_named_query(data_dirs, result_of):
     assert result_of("query", "segment_counts", data_dirs["sample"]).count() == 12
 

@@ -35,6 +35,8 @@ _ARGUMENTS = {
     "months": {"nargs": "+", "type": month, "metavar": "yyyy-MM", "help": "the months to cover"},
     "load_id": {"help": "names the run; repeating it only completes what is missing"},
     "database": {"help": "a TOML file that puts the daily and monthly tables in a database"},
+    "target": {"help": "the folder that gets one CSV folder per export"},
+    "wording": {"help": "a TOML file with the tables [headers] and [labels]"},
     "single_csv_file": {"action": "store_true", "help": "export as one file, for small data"},
     "every": {"help": "keep running and look for files at this interval, such as '5 minutes'"},
 }

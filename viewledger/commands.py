@@ -8,9 +8,9 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from viewledger.operators import json_lines, log_quality, monthly, rfm, table_quality
-from viewledger.operators.calendar import months_of
+from viewledger.operators.calendar import days_of, months_of
 from viewledger.operators.segments import headlines
-from viewledger.plans import analysis, load, maintenance
+from viewledger.plans import analysis, export, load, maintenance
 from viewledger.queries.catalog import all_queries
 from viewledger.sources import dataset, log_folder
 from viewledger.sources.warehouse import DatabaseWarehouse, Warehouse
@@ -32,11 +32,14 @@ def _apps(spark: SparkSession, path: str | None) -> DataFrame:
     return dataset.checked_app_categories(spark, path)
 
 
+def _settings(path: str) -> dict:
+    return tomllib.loads(Path(path).read_text(encoding="utf-8"))
+
+
 def _open(root: str, database: str | None, single_csv_file: bool = False) -> Warehouse:
     if database is None:
         return Warehouse(root, single_csv_file)
-    settings = tomllib.loads(Path(database).read_text(encoding="utf-8"))
-    return DatabaseWarehouse(root, single_csv_file, settings=settings)
+    return DatabaseWarehouse(root, single_csv_file, settings=_settings(database))
 
 
 def run_all(
@@ -151,18 +154,36 @@ def quarantine(
     load.screen_lines(lines, _apps(spark, apps), *outputs, load_id)
 
 
-def validate(spark: SparkSession, warehouse: str) -> DataFrame:
+def validate(spark: SparkSession, warehouse: str, database: str | None = None) -> DataFrame:
     """Check every day of the daily table against the rules of the load, failures first."""
-    days = table_quality.validate_days(Warehouse(warehouse).daily.read(spark))
+    days = table_quality.validate_days(_open(warehouse, database).daily.read(spark))
     return days.orderBy("passed", "log_date")
 
 
-def compact(spark: SparkSession, warehouse: str) -> None:
+def compact(spark: SparkSession, warehouse: str, database: str | None = None) -> None:
     """Undo repeated appends to the daily table, rewriting only the days that have any."""
-    days = maintenance.compact_doubled_days(spark, Warehouse(warehouse).daily)
+    daily = _open(warehouse, database).daily
+    if database is None:
+        days = maintenance.compact_doubled_days(spark, daily)
+    else:
+        days = days_of(maintenance.repair_database(spark, daily).where("copies > 1"))
     _log.info("Days compacted: %d. Months to refresh: %s", len(days), months_of(days))
 
 
+def deliver(
+    spark: SparkSession,
+    warehouse: str,
+    target: str,
+    wording: str | None = None,
+    database: str | None = None,
+    single_csv_file: bool = False,
+) -> DataFrame:
+    """Export daily, long and monthly CSV in a recipient's wording, and give control totals."""
+    words = export.Wording(**_settings(wording)) if wording else export.REPORT_WORDING
+    folders = {name: f"{target}/{name}" for name in export.EXPORTS}
+    return export.deliver(spark, _open(warehouse, database).daily, folders, words, single_csv_file)
+
+
 def follow(
     spark: SparkSession,
     logs: str,
@@ -202,6 +223,7 @@ COMMANDS = {
     "quarantine": quarantine,
     "validate": validate,
     "compact": compact,
+    "export": deliver,
     "follow": follow,
     "query": query,
 }

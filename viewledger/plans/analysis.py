@@ -62,16 +62,16 @@ def analyse(
 ) -> DataFrame:
     """Run the whole analysis from a single scan of the daily table. It is safe to repeat.
 
-    The statistics replace their months in ``target`` and become the content of ``export``. If
-    there is a ``report_folder``, each report replaces its months in a table there. Returns one
-    row per month and contract with totals, scores and segment.
+    The same ``months``, by default all, are replaced in ``target``, in ``export`` and, if there is
+    a ``report_folder``, in each report's table there. A month without rows is emptied in all of
+    them. Returns one row per month and contract with totals, scores and segment.
     """
     daily = _read(spark, source, months)
     scored = materialize(rfm.with_segment(monthly.contract_months(daily), limits))
     statistics = monthly.monthly_statistics(scored)
     writes = [
-        partial(target.replace, statistics, months or ()),
-        partial(export.overwrite, statistics),
+        partial(_replace_months, target, statistics, months),
+        partial(_replace_exported_months, export, statistics, months),
     ]
     if report_folder:
         reports = {
@@ -83,15 +83,36 @@ def analyse(
             "segment_scores": (segments.score_means, scored),
         }
         for name, (report, rows) in reports.items():
-            writes.append(partial(_write_report, report, rows, f"{report_folder}/{name}"))
+            writes.append(partial(_write_report, report, rows, f"{report_folder}/{name}", months))
     _side_by_side(spark, writes)
     return scored
 
 
-def _write_report(report: Callable[[DataFrame], DataFrame], source: DataFrame, path: str) -> None:
+def _replace_months(table: Table, rows: DataFrame, months: Sequence[str] | None) -> None:
+    table.recover(rows.sparkSession)
+    table.replace(rows, table.partitions(rows.sparkSession) if months is None else months)
+
+
+def _replace_exported_months(
+    export: CsvFolder, rows: DataFrame, months: Sequence[str] | None
+) -> None:
+    if months is not None:
+        export.recover(rows.sparkSession)
+        others = export.read(rows.sparkSession).where(~F.col("month").isin(list(months)))
+        rows = rows.unionByName(others)
+    export.overwrite(rows)
+
+
+def _write_report(
+    report: Callable[[DataFrame], DataFrame],
+    source: DataFrame,
+    path: str,
+    months: Sequence[str] | None,
+) -> None:
     rows = report(source)
     order = tuple(key for key in ("place", "segment_order", "category") if key in rows.columns)
-    ParquetTable(path, schema_of(rows), "month", rebalance=True, sort_by=order).replace(rows)
+    table = ParquetTable(path, schema_of(rows), "month", rebalance=True, sort_by=order)
+    _replace_months(table, rows, months)
 
 
 def _side_by_side(spark: SparkSession, writes: Sequence[Callable[[], object]]) -> None:

@@ -6,6 +6,7 @@ from viewledger import schema
 from viewledger.operators import monthly, reshape, segments
 from viewledger.operators.daily import DAY_KEY
 from viewledger.plans import analysis
+from viewledger.plans.export import EXPORTS, REPORT_WORDING, deliver
 from viewledger.queries import inputs
 from viewledger.queries import shared_sql as sql
 from viewledger.sources import dataset
@@ -58,6 +59,29 @@ def csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 CSV_ROUND_TRIP_SQL = f"WITH {sql.STATISTICS} SELECT * FROM totals"
 
 
+def labelled_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliver daily, long and monthly CSV in the recipient's wording; return control totals."""
+    folders = {name: new_work_folder(spark, name) for name in EXPORTS}
+    return deliver(spark, dataset.daily_usage_table(data_dir), folders, REPORT_WORDING)
+
+
+LABELLED_EXPORT_JOB_SQL = f"""
+WITH {sql.STATISTICS},
+long_days AS {sql.long_form("daily_usage", "log_date, contract")},
+exported(export_name, period, heading, contract, amount) AS (
+    SELECT 'daily', log_date::TEXT, category || '_Duration', contract, total_duration FROM long_days
+    UNION ALL
+    SELECT 'long', log_date::TEXT, (MAP {schema.VIETNAMESE_NAMES})[category],
+        contract, total_duration
+    FROM long_days
+    UNION ALL
+    SELECT 'monthly', month, category || '_Duration', contract, total_duration
+    FROM {sql.long_form("statistics", "month, contract")})
+SELECT export_name, period, heading, count(*) AS entries, count(DISTINCT contract) AS contracts,
+    try_cast(sum(amount) AS BIGINT) AS total_seconds
+FROM exported WHERE amount IS NOT NULL GROUP BY ALL"""
+
+
 def zero_filled_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly statistics with unwatched categories as zero seconds, ready for charts."""
     return reshape.zero_filled(inputs.statistics(spark, data_dir))
@@ -96,7 +120,7 @@ FROM {sql.long_form("daily_usage", "contract")} GROUP BY ALL"""
 
 def contract_taste(spark: SparkSession, data_dir: str) -> DataFrame:
     """The set of categories that each contract has ever watched."""
-    return monthly.tastes(inputs.lifetime_totals(spark, data_dir))
+    return monthly.tastes(dataset.daily_usage(spark, data_dir))
 
 
 CONTRACT_TASTE_SQL = f"""
@@ -121,7 +145,7 @@ SELECT *, (count(*) OVER (PARTITION BY contract))::INT AS tied FROM leaders"""
 
 def taste_top5(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five commonest tastes of each month."""
-    return monthly.top_tastes(inputs.statistics(spark, data_dir))
+    return monthly.top_tastes(inputs.statistics(spark, data_dir, wide=True))
 
 
 TASTE_TOP5_SQL = f"""
@@ -133,7 +157,7 @@ FROM statistics GROUP BY month, taste QUALIFY place <= 5"""
 
 def most_watch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's categories, ranked by how many contracts watch them most."""
-    return monthly.most_watch_counts(inputs.statistics(spark, data_dir))
+    return monthly.most_watch_counts(inputs.statistics(spark, data_dir, wide=True))
 
 
 MOST_WATCH_COUNTS_SQL = f"""

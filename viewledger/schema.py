@@ -43,6 +43,7 @@ VIEWING_LOG = (
 )
 APP_CATEGORIES = "app_name string, category string"
 CHURN_LABELS = "contract string, cancelled boolean"
+CAMPAIGNS = "contract string, campaign string, sent_on date, in_control_group boolean"
 
 # The part of a log line that is read. Further fields are skipped by the parser.
 LOG_DOCUMENT = "_source struct<Contract: string, AppName: string, TotalDuration: bigint>"
@@ -53,6 +54,7 @@ USABLE_RECORDS = (
 QUARANTINE = f"{LOG_LINES}, reason string"
 DAILY = f"contract string, log_date date, {_DURATION_FIELDS}"
 DAILY_USAGE = f"{DAILY}, loaded_at timestamp_ntz"
+DAILY_LONG = "contract string, log_date date, category string, total_duration bigint"
 MONTHLY_TOTALS = f"month string, contract string, {_DURATION_FIELDS}"
 MONTHLY_STATISTICS = f"{MONTHLY_TOTALS}, taste string, most_watch string"
 MONTHLY_SEGMENTS = (

@@ -14,8 +14,8 @@ renames folders atomically.
 
 import logging
 from abc import ABC, abstractmethod
-from collections.abc import Iterable
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, field
 from typing import Protocol
 from urllib.parse import quote, unquote
 
@@ -198,10 +198,20 @@ class ParquetTable(FolderTable):
             files.write_text(f"{staged}/_files", "\n".join(names))
             self._publish(spark, staged, load_id)
         names = files.read_text(f"{self._folder('_loads', load_id)}/_files").splitlines()
-        if not names:
-            return small_frame(spark, [], self.schema)
-        reader = self._reader(spark).schema(self.schema).option("basePath", self.path)
-        return conform(reader.load([literal(f"{self.path}/{name}") for name in names]), self.schema)
+        return self._read_files(spark, names)
+
+    def _read_files(self, spark: SparkSession, names: list[str]) -> DataFrame:
+        """The rows of some files, even of those that a later write has replaced."""
+        files, rows = FileSystem(spark, self.path), small_frame(spark, [], self.schema)
+        archives = (f"{self._folder('_loads', load)}/_replaced" for load in self.loads(spark))
+        for root in (self.path, *archives):
+            if found := {name for name in names if files.exists(f"{root}/{name}")}:
+                reader = self._reader(spark).schema(self.schema).option("basePath", root)
+                rows = rows.unionByName(reader.load([literal(f"{root}/{name}") for name in found]))
+                names = [name for name in names if name not in found]
+        if names:
+            raise FileNotFoundError(f"{self.path} no longer has {names[0]}.")
+        return rows
 
     def replace(self, rows: DataFrame, partitions: Iterable[str] = ()) -> list[str]:
         """Replace the partitions in which ``rows`` fall, and return their values.
@@ -267,10 +277,12 @@ class CsvFolder(FolderTable):
     Null is written as an empty field and empty text as ``""``. Values may span lines, so a
     file cannot be split among readers; ``rows_per_file`` keeps files small instead.
     ``single_file`` sends a whole load through one task and is meant for small exports.
+    ``headers`` maps columns to the names that the files have for them.
     """
 
     single_file: bool = False
     rows_per_file: int = 2_000_000
+    headers: Mapping[str, str] = field(default_factory=dict)
 
     def _reader(self, spark: SparkSession) -> DataFrameReader:
         # Empty fields are always null. Naming a null marker that occurs nowhere keeps
@@ -278,6 +290,7 @@ class CsvFolder(FolderTable):
         return spark.read.format("csv").options(**_CSV_DIALECT, multiLine=True, nullValue=new_id())
 
     def _write(self, rows: DataFrame, folder: str) -> None:
+        rows = rows.toDF(*(self.headers.get(name, name) for name in rows.columns))
         if self.single_file:
             writer = rows.repartition(1).write.option("maxRecordsPerFile", 0)
         else:
