@@ -8,7 +8,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-TABLES = ("log_lines", "log_files", "viewing_log", "daily_usage", "app_categories", "churn_labels")
+from tests.odd_data import SCHEMAS
 
 
 def bag(rows: DataFrame) -> Counter:
@@ -23,7 +23,7 @@ def assert_rows(rows: DataFrame, expected: list[tuple]) -> None:
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run SQL in DuckDB with the tables of a data folder as views."""
     with duckdb.connect() as database:
-        for name in TABLES:
+        for name in SCHEMAS:
             path = Path(data_dir, f"{name}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
             database.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")

@@ -22,6 +22,7 @@ SCHEMAS = {
     "daily_usage": schema.DAILY_USAGE,
     "app_categories": schema.APP_CATEGORIES,
     "churn_labels": schema.CHURN_LABELS,
+    "campaigns": schema.CAMPAIGNS,
 }
 LARGEST = 2**63 - 1
 HOT_CONTRACT = "SHARED"
@@ -134,6 +135,14 @@ def _daily_usage(chance: random.Random) -> list[tuple]:
     return [*rows, *rows[::15]]
 
 
+def _campaigns(chance: random.Random) -> list[tuple]:
+    listed = [*_contracts(), HOT_CONTRACT, "never seen"]
+    days = [None, *STORED_DAYS[::20], STORED_DAYS[-31], STORED_DAYS[-30]]
+    columns = listed, ["spring", "spring ", "SPRING"], days, [False, False, False, True, None]
+    rows = [tuple(map(chance.choice, columns)) for _ in range(150)]
+    return [*rows, *rows[::10], ("C001", "no control", STORED_DAYS[50], False)]
+
+
 def write_tables(folder: Path, tables: dict[str, list[tuple]], files: int = 1) -> str:
     """Write a data folder, spreading each table over ``files``. Tables not given are empty."""
     for name, columns in SCHEMAS.items():
@@ -157,5 +166,6 @@ def write_odd_tables(folder: Path, seed: int = 0) -> str:
         "daily_usage": _daily_usage(chance),
         "app_categories": list(schema.KNOWN_APPS.items()),
         "churn_labels": [(contract, chance.choice([True, False, None])) for contract in labelled],
+        "campaigns": _campaigns(chance),
     }
     return write_tables(folder, tables, files=6)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from viewledger.operators import lifecycle
+from viewledger.operators import campaigns, lifecycle, restatement
 from viewledger.plans import analysis, maintenance
 from viewledger.queries import inputs
 from viewledger.queries import shared_sql as sql
@@ -131,3 +131,64 @@ SELECT state AS segment, count(*) AS contracts, count(*) FILTER (cancelled) AS c
 FROM states JOIN churn_labels USING (contract)
 WHERE month = (SELECT max(month) FROM states) AND churn_labels.cancelled IS NOT NULL
 GROUP BY state"""
+
+
+def month_close_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The contracts that late or repeated loads have moved since their month was closed."""
+    return restatement.moved_since_close(dataset.daily_usage(spark, data_dir))
+
+
+MONTH_CLOSE_RESTATEMENT_SQL = f"""
+WITH judged AS (
+    SELECT *, loaded_at >= last_day(log_date) + INTERVAL 48 HOUR AS is_late FROM daily_usage),
+on_time AS (SELECT * FROM judged WHERE NOT is_late),
+at_close AS (WITH {sql.segments_of("on_time")} SELECT * FROM segments),
+today AS (WITH {sql.SEGMENTS} SELECT * FROM segments),
+late AS (
+    SELECT {sql.MONTH} AS month, contract, count(*) FILTER (is_late) AS late_rows,
+        (count(DISTINCT log_date) - count(DISTINCT log_date) FILTER (NOT is_late))::INT
+            AS late_days,
+        coalesce(sum({sql.ROW_SECONDS}) FILTER (is_late), 0)::BIGINT AS late_seconds
+    FROM judged GROUP BY ALL)
+SELECT month, contract, coalesce(at_close.segment, 'Inactive') AS closing_segment, today.segment,
+    late_rows, late_days, late_seconds
+FROM today JOIN late USING (month, contract) LEFT JOIN at_close USING (month, contract)
+WHERE closing_segment != today.segment"""
+
+
+def campaign_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each campaign did to later viewing and churn, measured against its control group."""
+    tables = dataset.campaigns, dataset.daily_usage, dataset.churn_labels
+    return campaigns.uplift(*(table(spark, data_dir) for table in tables))
+
+
+_COMPARISONS = ", ".join(
+    f"""avg(m_{name}) FILTER (arm = 'contacted') AS contacted_{name},
+    avg(m_{name}) FILTER (arm = 'control') AS control_{name},
+    contacted_{name} - control_{name} AS {name}_uplift,
+    sqrt(var_samp(m_{name}) FILTER (arm = 'contacted') / count(m_{name}) FILTER (arm = 'contacted')
+        + var_samp(m_{name}) FILTER (arm = 'control') / count(m_{name}) FILTER (arm = 'control'))
+        AS {name}_error"""
+    for name in campaigns.MEASURES
+)
+
+CAMPAIGN_UPLIFT_SQL = f"""
+WITH members AS (
+    SELECT campaign, contract, min(sent_on) AS start,
+        CASE WHEN bool_and(in_control_group) THEN 'control'
+             WHEN bool_or(in_control_group) THEN 'mixed' ELSE 'contacted' END AS arm
+    FROM campaigns WHERE COLUMNS(*) IS NOT NULL GROUP BY ALL),
+measured AS (
+    SELECT campaign, contract, start, arm, cancelled::INT AS m_churn,
+        coalesce(sum({sql.ROW_SECONDS}) FILTER (log_date - start BETWEEN 1 AND 30), 0) AS m_seconds,
+        m_seconds - coalesce(sum({sql.ROW_SECONDS}) FILTER (start - log_date BETWEEN 1 AND 30), 0)
+            AS m_change
+    FROM members LEFT JOIN daily_usage USING (contract) LEFT JOIN churn_labels USING (contract)
+    GROUP BY 1, 2, 3, 4, 5)
+SELECT campaign, count(*) FILTER (arm = 'contacted') AS contacted_contracts,
+    count(*) FILTER (arm = 'control') AS control_contracts,
+    count(*) FILTER (arm = 'mixed') AS mixed_contracts,
+    count(*) FILTER (arm != 'mixed' AND (start BETWEEN (SELECT min(log_date) + 30 FROM daily_usage)
+        AND (SELECT max(log_date) - 30 FROM daily_usage)) IS NOT TRUE) AS cut_short,
+    {_COMPARISONS}
+FROM measured GROUP BY campaign"""

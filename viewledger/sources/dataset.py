@@ -1,4 +1,4 @@
-"""The six input tables, kept as ``<name>.parquet`` in one folder.
+"""The input tables, kept as ``<name>.parquet`` in one folder.
 
 Their schemas are declared, so opening one starts no Spark job.
 """
@@ -31,11 +31,6 @@ def viewing_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "viewing_log", schema.VIEWING_LOG)
 
 
-def viewing_log_table(data_dir: str) -> ParquetTable:
-    """The table of log records, for jobs that take a source table."""
-    return ParquetTable(f"{data_dir}/viewing_log.parquet", schema.VIEWING_LOG)
-
-
 def daily_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the stored daily table. Loads only append, so keys can repeat."""
     return _read(spark, data_dir, "daily_usage", schema.DAILY_USAGE)
@@ -56,6 +51,11 @@ def churn_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "churn_labels", schema.CHURN_LABELS)
 
 
+def campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who was listed for each marketing campaign, contacted or held back."""
+    return _read(spark, data_dir, "campaigns", schema.CAMPAIGNS)
+
+
 def default_app_categories(spark: SparkSession) -> DataFrame:
     """The built-in app categories, for callers without such a table."""
     return small_frame(spark, schema.KNOWN_APPS.items(), schema.APP_CATEGORIES)
