@@ -125,7 +125,7 @@ def _value(mention: Column) -> Column:
     """What all mentions of one entity have in common."""
     kind = F.col("kind")
     return (
-        F.when(kind.isin(*_NUMBERS), F.regexp_replace(mention, r"^\+1|[^A-Z\d]", ""))
+        F.when(kind.isin(*_NUMBERS), F.regexp_replace(mention, r"^\+1|[^+A-Z\d]", ""))
         .when(_ignores_case(mention), F.lower(mention))
         .otherwise(mention)
     )
@@ -184,7 +184,7 @@ def _proposals(entities: DataFrame, key: str, attempt: int) -> DataFrame:
     # What tells an entity's type stays: the network, the country, the issuer, the gender.
     head = (
         F.when(kind == "card", matched(r"^\d"))
-        .when(kind == "phone", matched(r"^\d\d(?=\d{9})"))
+        .when(kind == "phone", matched(r"^\+\d\d"))
         .when(kind == "iban", matched("^.{4}"))
         .when(kind == "secret", matched(f"^(?:{patterns.SECRET_PREFIXES})"))
         .otherwise("")
