@@ -23,8 +23,8 @@ _SYLLABLES = {
 
 def prose(seed: int, words: int, lang: str = "aa") -> str:
     chance = random.Random(seed)
-    syllables = _SYLLABLES[lang]
-    return " ".join("".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(words))
+    drawn = (chance.choices(_SYLLABLES[lang], k=chance.randint(1, 4)) for _ in range(words))
+    return " ".join(map("".join, drawn))
 
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:

@@ -45,7 +45,8 @@ def profiles(spark):
 def test_verdicts_equal_those_of_the_plain_method(spark, profiles):
     texts = [prose(20 + words, words, lang) for lang in LANGUAGES for words in (1, 4, 300)]
     texts += [None, "", " 12 ?!", "KaRi-MO,ta", "ωωω", "twice", "twice"]
-    judged = language.with_language(documents(spark, [(None, t) for t in texts]), profiles, TEXT_SIZE)
+    docs = documents(spark, [(None, text) for text in texts])
+    judged = language.with_language(docs, profiles, TEXT_SIZE)
     expected = [(text, *plain_verdict(text or "")) for text in texts]
     assert profiles.languages == LANGUAGES
     assert_rows(judged.select("text", "lang_pred", "score"), expected)

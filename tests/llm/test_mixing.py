@@ -1,7 +1,6 @@
 """Mixing: targets, permutations, shard counts, and blocks that hold exactly the planned words."""
 
 from collections import Counter
-from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -49,8 +48,9 @@ def usage(mix):
 def test_an_excess_is_shared_again_until_no_source_is_above_its_limit():
     sizes = {"a": 10, "b": 100, "c": 890, "empty": 0}
     weights = {"a": 5, "b": 1, "c": 2, "empty": 9}
-    assert mixing.source_targets(sizes, weights, 1.5, 2) == {"a": 20, "b": 200, "c": 1280, "empty": 0}
-    assert mixing.source_targets(sizes, weights, 0.125, 2)["b"] == Fraction(105, 3)
+    targets = mixing.source_targets(sizes, weights, 1.5, 2)
+    assert targets == {"a": 20, "b": 200, "c": 1280, "empty": 0}
+    assert mixing.source_targets(sizes, weights, 0.125, 2)["b"] == 35
 
 
 @pytest.mark.parametrize("count", [1, 2, 3, 4, 5, 16, 17, 1000])

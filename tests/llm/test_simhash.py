@@ -29,8 +29,8 @@ def plain_components(prints: list[int], distance: int = 3) -> list[int]:
 @pytest.mark.parametrize("size", [1, 3, 5])
 def test_fingerprints_do_not_depend_on_chunks(size, monkeypatch):
     monkeypatch.setattr(simhash, "_CHUNK_BYTES", 9)
-    texts = ["", " \t\n", "One", "a B", "É é\xa0x\x1cy\vz\fw", "a a a a a b", prose(1, 400), "x" * 99]
-    for text in texts:
+    texts = ["", " \t\n", "One", "a B", "É é\xa0x\x1cy\vz\fw", "a a a a a b"]
+    for text in [*texts, prose(1, 400), "x" * 99]:
         assert simhash.text_fingerprint(text.encode(), size) == plain_fingerprint(text, size)
 
 

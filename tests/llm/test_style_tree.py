@@ -44,6 +44,22 @@ def test_markup_weighs_each_block():
     assert weights == {"outside": 0.25, "title": 1.0, "body with a link": 1.0}
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        '<div class="post comments-open"><h1>title</h1><p>the body<div id="comments"><p>hi</div>',
+        "<article><h1>title</h1><p>the body<article><p>a long comment on it</article></article>",
+        '<div id="header"><h1>site</h1><p>motto</div><div><h1>title</h1><p>the body</div>',
+    ],
+)
+def test_an_article_is_told_from_what_only_resembles_one(page):
+    blocks = read_page(page)[1]
+    assert [b.text for b, weight in zip(blocks, content_weights(blocks)) if weight] == [
+        "title",
+        "the body",
+    ]
+
+
 def templated(number: int) -> tuple[str, str]:
     """A page whose markup says nothing about its parts, and its article."""
     title, body = prose(number, 4), [prose(100 * number + n, 30) for n in range(1, 2 + number % 5)]

@@ -18,8 +18,8 @@ from viewledger.llm.tokens import Encoder, vocabulary_path, with_token_counts
 
 VOCABULARIES = ("byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model")
 FRAGMENTS = [
-    *[" ", "  ", "\n", "\n\n", "\t", "\r\n", "\xa0", " ", "　", "\x85", "\x1c", "\0"],
-    *["a", "The", "it", "'s", "'", "é", "à", "é", "漢字", "🙂", "12", ".", ",", "<|endoftext|>"],
+    *[" ", "  ", "\n", "\n\n", "\t", "\r\n", "\xa0", "\u2003", "\u3000", "\x85", "\x1c", "\0"],
+    *["a", "The", "it", "'s", "'", "é", "à", "e\u0301", "漢字", "🙂", "12", ".", ",", "<|endoftext|>"],
 ]
 
 

@@ -38,7 +38,8 @@ def answered(turn, call_id):
 
 def tangle() -> list[dict]:
     chance = random.Random(0)
-    calls = [call(f"c{n}", *(f"c{m}" for m in chance.sample(range(n), min(n, 2)))) for n in range(30)]
+    ids = [f"c{number}" for number in range(30)]
+    calls = [call(ids[n], *chance.sample(ids[:n], min(n, 2))) for n in range(len(ids))]
     return chance.sample(calls, len(calls))
 
 
@@ -118,7 +119,8 @@ def test_faults_are_named_and_nothing_is_dropped(messages):
         "stray: result without a call",
         "unreadable calls",
     ]
-    assert all(text in "".join(row.message for row in messages[2]) for text in ("{broken", "cut off"))
+    written = "".join(row.message for row in messages[2])
+    assert "{broken" in written and "cut off" in written
 
 
 def test_long_conversations_go_on_in_parts(linked, messages):

@@ -105,7 +105,7 @@ def test_links_reach_their_recall_and_none_is_invented(spark, near_threshold):
 
 def test_duplicates_among_odd_rows(spark):
     chain = [(4, [1.0, 0.0]), (2, [3e30, 1e30]), (7, [4e-30, 3e-30]), (8, [-1.0, 0.0])]
-    rows = [*chain, (9, [0.0, -2.0]), (9, [0.0, -2.0]), (None, [0.0, -1.0]), *enumerate(UNUSABLE, 10)]
+    rows = [*chain, *[(9, [0.0, -2.0])] * 2, (None, [0.0, -1.0]), *enumerate(UNUSABLE, 10)]
     expected = [(4, 1, 2, False), (2, 2, 2, True), (7, 1, 2, False), (8, 0, 8, True)]
     expected += [(9, 2, 9, True)] * 2 + [(None, 2, 9, False)]
     expected += [(number, 0, number, True) for number in range(10, 10 + len(UNUSABLE))]

@@ -1,6 +1,7 @@
 """Reading one HTML page, however broken, into its block elements and blocks of text."""
 
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -35,6 +36,9 @@ _FURNITURE_WORDS = frozenset(
     navbar navigation newsletter notice pagination popup promo related replies reply share sidebar
     social sponsor sponsored subscribe toolbar""".split()
 )
+# How deep inside declared content an element lies, by the element or role that declares it.
+_IN_ARTICLE = 2
+_CONTENT_DEPTH = {"main": 1, "article": _IN_ARTICLE}
 
 _TAG = re.compile(
     r"""<(?:(/?)([A-Za-z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?"""
@@ -92,6 +96,7 @@ def read_page(html: str) -> tuple[list[Element], list[Block]]:
                 reader.unclosed.add(name)
     reader.text(html[at:])
     reader.end_block()
+    _unmark_body(reader.elements, reader.blocks)
     for element in reader.elements[1:]:
         element.is_furniture = element.is_marked or element.parent.is_furniture
     return reader.elements, reader.blocks
@@ -114,6 +119,24 @@ def content_weights(blocks: list[Block]) -> list[float]:
     return [0.0 if depth < 0 else 1.0 if depth == deepest else 0.25 for depth in depths]
 
 
+def _unmark_body(elements: list[Element], blocks: list[Block]) -> None:
+    """What holds a title and most of the page's paragraphs is content, whatever it is called."""
+    prose, titled = Counter(), set()
+    for block in blocks:
+        if block.element.tag == "p":
+            prose[block.element.parent] += len(block.text)
+        elif block.element.tag == "h1":
+            titled.add(block.element.parent)
+    total = prose.total()
+    for element in reversed(elements):
+        if element in prose:
+            prose[element.parent] += prose[element]
+        if element in titled:
+            titled.add(element.parent)
+            if 2 * prose[element] > total and element.tag in ("article", "div", "section", "td"):
+                element.is_marked = False
+
+
 class _Reader:
     def __init__(self):
         self.elements = [Element("body", "body", None)]
@@ -175,7 +198,7 @@ class _Reader:
     def _unmark_wrappers(self) -> None:
         """What wraps the main element or an article's title is layout, whatever it is called."""
         *wrappers, element = self._stack[-_MAX_LOOK_BACK:]
-        is_content = element.tag == "main" or element.depth_of_content == 2
+        is_content = element.tag == "main" or element.depth_of_content == _IN_ARTICLE
         for wrapper in wrappers:
             if wrapper.tag == "form" or (is_content and wrapper.tag not in _FURNITURE_TAGS):
                 wrapper.is_marked = False
@@ -194,14 +217,15 @@ def _element(tag: str, attributes: str, parent: Element) -> Element:
 
     step = f"{tag}.{label}"
     parent.children[step] = earlier = parent.children.get(step, -1) + 1
-    depth = max(parent.depth_of_content, 2 * ("article" in (tag, role)), "main" in (tag, role))
+    depth = max(parent.depth_of_content, _CONTENT_DEPTH.get(tag, 0), _CONTENT_DEPTH.get(role, 0))
     is_page_header = not depth and (tag == "header" or label in ("header", "site.header"))
+    is_comment = tag == "article" and parent.depth_of_content == _IN_ARTICLE
     is_marked = tag in _FURNITURE_TAGS or not _FURNITURE_WORDS.isdisjoint(words)
     return Element(
         tag,
         step if tag in _FLOWING else f"{step}[{earlier}]",
         parent,
         is_plain=tag in _FLOWING and not label,
-        is_marked=is_marked or is_hidden or is_page_header,
+        is_marked=is_marked or is_hidden or is_page_header or is_comment,
         depth_of_content=depth,
     )
