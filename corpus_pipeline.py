@@ -1,9 +1,12 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on everything that the one before it kept. All
-but the last return the columns that they were given.
+but the last return the columns that they were given, whatever their names, and no rows give no
+rows. As a script, it takes the data folder and the folder for the result.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,12 +24,15 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of copies and near copies."""
+    """Keep the document with the smallest id of each group of copies and near copies.
+
+    Null ids come last, of repeated rows one stays, and all wordless texts are one group.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every document, with surrogates in place of its personal data."""
+    """Keep every row, with surrogates in place of its personal data. Other texts are unchanged."""
     return _recounted(surrogates.pseudonymise(docs, queries.surrogate_key(spark), count=None))
 
 
@@ -39,7 +45,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every row, repeats included, in a sequence of 2,048 tokens."""
+    """Place every piece of every row, repeats included, in a sequence of 2,048 tokens.
+
+    A null or empty text is the end-of-document token alone.
+    """
     return queries.packed_pieces(docs)
 
 
@@ -65,3 +74,17 @@ def _recounted(docs: DataFrame) -> DataFrame:
     if "n_chars" not in docs.columns:
         return docs
     return docs.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    arguments = parser.parse_args()
+    settings = {"spark.app.name": "viewledger corpus", "spark.ui.enabled": "false"}
+    spark = SparkSession.builder.config(map=settings).getOrCreate()
+    run(spark, arguments.data_dir).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
