@@ -27,7 +27,7 @@ SCHEMAS = {
 LARGEST = 2**63 - 1
 HOT_CONTRACT = "SHARED"
 AWKWARD_CONTRACTS = [
-    *["a1", "A1", " a1", "a1 ", "café", "café", "～", "\U0001f4fa", "null", " "],
+    *["a1", "A1", " a1", "a1 ", "café", "cafe\u0301", "～", "\U0001f4fa", "null", " "],
     *["x,y", 'say "hi"', "back\\slash\\", "it's", "#1", "tab\there", "contract", "L" * 300],
 ]
 MISSING_TEXTS = [None, "", "NULL", "None", "NaN", " nan ", "xNULLx"]

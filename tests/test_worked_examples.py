@@ -18,7 +18,7 @@ def april(number: int) -> date:
     return date(2022, 3, 31) + timedelta(number)
 
 
-def on(contract: str, *numbers: int, loaded_at: datetime = LOADED_AT, **seconds: int) -> list[tuple]:
+def on(contract: str, *numbers: int, loaded_at: datetime = LOADED_AT, **seconds: int) -> list:
     return [(*day(contract, str(april(number)), **seconds), loaded_at) for number in numbers]
 
 
@@ -130,7 +130,7 @@ def test_stored_days_against_logs_and_earlier_weeks(given):
 
 
 def test_ids_vary_in_case_spaces_and_unicode_form(given):
-    ids = ["hđ1", "HĐ1 ", "HĐ1 ", "hd1", "café", "CAFÉ", "cafe"]
+    ids = ["hđ1", "HĐ1 ", "HĐ1 ", "hd1", "café", "CAFE\u0301", "cafe"]
     expect = given(daily_usage=[row for contract in ids for row in on(contract, 1)])
     variants = [("HĐ1", "hđ1", 1), ("HĐ1", "HĐ1 ", 2), ("CAFÉ", ids[4], 1), ("CAFÉ", ids[5], 1)]
     expect("contract_id_variants", [(*variant, april(1), 2) for variant in variants])
@@ -200,7 +200,7 @@ def test_segments_at_their_limits(given):
         + on("221", *range(19, 25), tv=129_599)
         + on("111", *range(11, 16))
         + on("gone", -5),
-        churn_labels=[("333", False), ("222", True), ("221", None), ("gone", True), ("other", True)],
+        churn_labels=[("333", False), ("222", True), ("221", None), ("gone", True), ("new", True)],
     )
     in_april = f"month = '{APRIL}'"
     means = [("High", 2.5, 2.5, 2.5), ("Mid", 2.0, 2.0, 1.0), ("Low", 1.0, 1.0, 1.0)]

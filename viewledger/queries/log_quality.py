@@ -165,7 +165,8 @@ WITH {sql.DAILY_FROM_LOG},
 per_day AS (
     SELECT contract, log_date, count(DISTINCT device) AS devices, count(*) AS records
     FROM usable GROUP BY ALL),
-sums AS (SELECT contract, log_date, category, sum(total_duration) AS amount FROM usable GROUP BY ALL),
+sums AS (
+    SELECT contract, log_date, category, sum(total_duration) AS amount FROM usable GROUP BY ALL),
 dropped AS (
     SELECT contract, count(*) AS dropped_sums, try_cast(sum(amount) AS BIGINT) AS dropped_seconds
     FROM sums JOIN per_day USING (contract, log_date)

@@ -96,7 +96,8 @@ class KeyedTable:
 
     @property
     def _stored_schema(self) -> str:
-        return ", ".join(filter(None, [self.schema, self.internal, "visible boolean, batch bigint"]))
+        columns = self.schema, self.internal, "visible boolean, batch bigint"
+        return ", ".join(filter(None, columns))
 
     def _batches(self, spark: SparkSession, kind: str) -> list[int]:
         return sorted(map(int, FileSystem(spark, self.path).names(f"{self.path}/{kind}")))
@@ -148,14 +149,14 @@ class KeyedTable:
     def _is_compaction_due(self, spark: SparkSession) -> bool:
         """Wait until the changes outweigh what they lie on, so a row is rarely rewritten."""
         batches = len(self._recent_batches(spark))
-        if not self.compact_after <= batches < _MOST_CHANGE_FOLDERS:
-            return batches >= self.compact_after
+        if batches < self.compact_after:
+            return False
         files, surplus = FileSystem(spark, self.path), 0
         for base, *changes in self._folders(spark).values():
             if changes:
                 surplus += sum(files.size(f"{self.path}/{folder}") for folder in changes)
                 surplus -= files.size(f"{self.path}/{base}")
-        return surplus >= 0
+        return surplus >= 0 or batches >= _MOST_CHANGE_FOLDERS
 
     def _stage(self, rows: DataFrame, batch: int) -> str:
         staged = f"{self.path}/_staging/{new_id()}"
