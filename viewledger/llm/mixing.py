@@ -156,7 +156,8 @@ def plan_mix(
     rows = rows.join(F.broadcast(spark.createDataFrame(sources)), is_own).drop("name")
     shuffled = F.xxhash64(F.lit(seed), "identity")
     bucket = hash_bucket(shuffled, max((count for _, _, count in totals), default=0))
-    placed = with_offset(rows, "position", F.col("size"), "stream", bucket, [shuffled, "identity"])
+    order = shuffled, "identity"
+    placed = with_offset(rows, "position", F.col("size"), F.col("stream"), [bucket], order)
     documents = stored(placed, "positions")
 
     schedule = Schedule(

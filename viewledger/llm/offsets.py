@@ -22,28 +22,25 @@ def with_offset(
     rows: DataFrame,
     name: str,
     amount: Column,
-    group: str,
-    bucket: Column,
+    group: Column,
+    buckets: Sequence[Column],
     order: Sequence[Column | str],
 ) -> DataFrame:
     """Add ``name``: the sum of ``amount`` over the earlier rows of the same ``group``.
 
-    Rows are ordered by ``bucket`` and then by ``order``. A task sorts either one bucket's rows or
-    one group's bucket totals, never a whole group. Null is a group like any other, and rows that
-    tie still get offsets of their own.
+    Rows are ordered by ``buckets``, coarsest first, and then by ``order``. A task sorts either one
+    finest bucket's rows or the totals one level down from a bucket, never a whole group. Null is a
+    group like any other, and rows that tie still get offsets of their own.
     """
-    cells = rows.withColumn("_cell", F.struct(F.col(group).alias("group"), bucket.alias("bucket")))
-
-    def before(value: Column, window) -> Column:
-        return F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, 0)) - value
-
-    by_group = Window.partitionBy("_cell.group").orderBy("_cell.bucket")
-    bases = (
-        cells.groupBy("_cell")
-        .agg(F.sum(amount).alias("_total"))
-        .select("_cell", before(F.col("_total"), by_group).alias("_base"))
-    )
-    within = before(amount, Window.partitionBy("_cell").orderBy(*order))
-    return (
-        cells.join(bases, "_cell").withColumn(name, F.col("_base") + within).drop("_cell", "_base")
-    )
+    levels = [f"level{number}" for number in range(len(buckets))]
+    path = (bucket.alias(level) for bucket, level in zip(buckets, levels))
+    cells = rows.withColumn("_cell", F.struct(group.alias("group"), *path))
+    so_far = Window.partitionBy("_cell").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    offset = F.sum(amount).over(so_far) - amount
+    if buckets:
+        totals = cells.groupBy(F.col("_cell").alias("key")).agg(F.sum(amount).alias("total"))
+        *outer, finest = (F.col(f"key.{level}") for level in levels)
+        bases = with_offset(totals, "base", F.col("total"), F.col("key.group"), outer, [finest])
+        cells = cells.join(bases.selectExpr("key AS _cell", "base AS _base"), "_cell")
+        offset += F.col("_base")
+    return cells.withColumn(name, offset).drop("_cell", "_base")

@@ -80,7 +80,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     slots = rows.sparkSession.createDataFrame(_slots(plan_sequences(histogram, capacity)))
 
     bucket = hash_bucket(F.col("hash"), max(histogram.values(), default=0))
-    ranked = with_offset(rows, "rank", F.lit(1), "length", bucket, ["hash"])
+    ranked = with_offset(rows, "rank", F.lit(1), F.col("length"), [bucket], ["hash"])
     place = F.col("rank") - F.col("first_rank")
     is_own = (ranked.length == slots.length) & (place >= 0) & (F.col("rank") < F.col("end_rank"))
     # The solver's steps and the capacity bound the slots, whatever the number of pieces.

@@ -17,7 +17,8 @@ from viewledger.llm.offsets import with_offset
 from viewledger.llm.storage import stored
 
 _CALLS = "array<struct<id: string, name: string, arguments: string, depends_on: array<string>>>"
-_BUCKET_BITS = 10
+_TURN_BITS = 10
+_CONTENT_BITS = 8
 
 
 def link_messages(turns: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
@@ -54,10 +55,10 @@ def link_messages(turns: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
         place=F.struct(F.coalesce("asked_at", "origin").alias("origin"), "step"),
         tool_call_id=F.col("id"),
     )
-    messages = plain.union(results).union(_call_messages(callers, links, tools))
+    messages = stored(plain.union(results).union(_call_messages(callers, links, tools)), "messages")
 
-    bucket = F.shiftright("place.origin.turn", _BUCKET_BITS)
-    placed = with_offset(messages, "position", F.lit(1), "conv_id", bucket, ["place", "message"])
+    buckets, order = _buckets(F.col("place.origin")), ("place", "message")
+    placed = with_offset(messages, "position", F.lit(1), F.col("conv_id"), buckets, order)
     return placed.select("conv_id", "position", "turn", "role", "message", "problems")
 
 
@@ -127,25 +128,29 @@ def _turns(turns: DataFrame) -> DataFrame:
     return rows.withColumns({"calls": F.from_json("tool_calls", _CALLS), "origin": origin})
 
 
-def _links(callers: DataFrame, results: DataFrame) -> DataFrame:
-    """The full outer hash join of calls and results by conversation, id and repetition."""
+def _buckets(origin: Column) -> list[Column]:
+    """Split a conversation by runs of turns, and then the many rows that may share one turn."""
+    content = F.shiftright(origin["content"], 64 - _CONTENT_BITS)
+    return [F.shiftright(origin["turn"], _TURN_BITS), F.array(origin["turn"], content)]
 
-    def keyed(rows: DataFrame, *order: str) -> DataFrame:
-        repetition = F.row_number().over(Window.partitionBy("conv_id", "id").orderBy(*order))
-        return rows.withColumn("key", F.struct("conv_id", "id", repetition.alias("repetition")))
 
-    calls = callers.select("conv_id", "caller", "origin", F.inline("calls")).dropna(subset="id")
-    calls = keyed(calls, "origin", "caller", "step")
+def _links(callers: DataFrame, results: DataFrame) -> DataFrame:
+    """The full outer hash join of calls and results by conversation, id and repetition."""
+    calls = callers.select("conv_id", "origin", "caller", F.inline("calls")).dropna(subset="id")
     result = F.struct("conv_id", "turn", "role", "text", "id", "origin").alias("result")
-    return (
-        calls.select("key", "caller", "step", F.col("origin").alias("asked_at"))
-        .hint("shuffle_hash")
-        .join(keyed(results, "origin").select("key", result), "key", "full")
+    ends = calls.select("conv_id", "id", "origin", "caller", "step").unionByName(
+        results.select("conv_id", "id", "origin", result), allowMissingColumns=True
     )
+    is_call, order = F.isnotnull("step"), ("origin", "caller", "step")
+    same_id = F.struct("conv_id", "id", is_call.alias("is_call"))
+    ends = with_offset(ends, "repetition", F.lit(1), same_id, _buckets(F.col("origin")), order)
+    ends = stored(ends.withColumn("key", F.struct("conv_id", "id", "repetition")), "tool-ends")
+    asked = ends.where(is_call).select("key", "caller", "step", F.col("origin").alias("asked_at"))
+    return asked.hint("shuffle_hash").join(ends.where(~is_call)["key", "result"], "key", "full")
 
 
 def _call_messages(callers: DataFrame, links: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
-    first_calls = links.where((F.col("key.repetition") == 1) & F.col("step").isNotNull())
+    first_calls = links.where((F.col("key.repetition") == 0) & F.col("step").isNotNull())
     first_calls = first_calls.select(F.struct("key.conv_id", "key.id").alias("needed"), "asked_at")
     outside = F.array_except(F.flatten(F.array_compact("calls.depends_on")), "calls.id")
     met = (
