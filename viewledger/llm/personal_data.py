@@ -44,11 +44,9 @@ _CREDENTIAL = r"(?=[\w+/-]{0,63}\d)[\w+/-]{8,}+"
 
 # The shapes of entities by kind. Where several fit, the first wins.
 SHAPES = {
-    "email": (
-        r"[\p{LC}\d_][\p{LC}\d._%+'-]{0,127}+@(?:[\p{LC}\d-]{1,63}+\.){1,8}\p{LC}{2,24}+"
-    ),
+    "email": r"[\p{LC}\d_][\p{LC}\d._%+'-]{0,127}+@(?:[\p{LC}\d-]{1,63}+\.){1,8}\p{LC}{2,24}+",
     "ipv4": rf"(?=\d)(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)",
-    "card": r"\d{15,16}|\d{4}(?: \d{4}){3}|\d{4}(?:-\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}",
+    "card": r"(?<!\d\.)\d{15,16}|\d{4}(?: \d{4}){3}|\d{4}(?:-\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}",
     "ssn": r"\d{3}-\d\d-\d{4}",
     "phone": (
         r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}"
