@@ -25,7 +25,7 @@ class Wording:
     labels: Mapping[str, str] = field(default_factory=dict)
 
 
-# The headers and labels that the reporting team's spreadsheets expect.
+# The default wording: capitalised English headers and Vietnamese category labels.
 REPORT_WORDING = Wording(
     {
         "month": "Month",
