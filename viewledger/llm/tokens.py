@@ -7,7 +7,9 @@ never reaches the tokenizer at once, and a part that recurs is encoded only once
 """
 
 import os
+from array import array
 from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import pairwise, product
 from pathlib import Path
 
@@ -17,10 +19,12 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+BatchEncoder = Callable[[list[str]], list[list[int]]]
+
 BATCH_BYTES = 4 << 20
 
 _IDS = pa.list_(pa.uint32())
-_CALL_BYTES = 2 << 10
+_CALL_BYTES = 1 << 10
 _MEMORY_BYTES = 48 << 20
 _MAX_VOCABULARY_BYTES = 128 << 20
 
@@ -82,7 +86,7 @@ class Encoder:
     def __init__(self, suffix: str, content: bytes, batch_bytes: int = BATCH_BYTES):
         if batch_bytes < 1:
             raise ValueError("A batch holds at least one byte.")
-        self._encode_batch = _load(suffix, content)
+        self._encode_batch, self._widths = _load(suffix, content)
         self._batch_bytes = batch_bytes
         for separators, lead in _SPLITS:
             self._is_separator, self._lead = np.isin(np.arange(256), list(separators)), lead
@@ -102,7 +106,7 @@ class Encoder:
         nothing = np.empty(0, np.uint32)
         current, found = 0, [nothing]
         for rows, counts, entries, index in self._batches(texts):
-            ids = entries.take(index).flatten().to_numpy()
+            ids = entries.take(index).values.to_numpy()
             for row, share in zip(rows, np.split(ids, np.cumsum(counts[:-1]))):
                 while current < row:
                     yield np.concatenate(found)
@@ -116,8 +120,7 @@ class Encoder:
         """For each batch: its rows, their token counts, lists of ids, and each part's list."""
         data, bounds = _buffers(texts)
         for cuts in self._cuts(data, bounds):
-            buffers = pa.py_buffer(cuts), pa.py_buffer(data)
-            parts = pa.LargeStringArray.from_buffers(len(cuts) - 1, *buffers)
+            parts = _strings(data, cuts)
             edges = np.searchsorted(cuts, np.minimum(bounds, cuts[-1]))
             rows = np.flatnonzero(np.diff(edges))
             openers = edges[rows][bounds[rows] >= cuts[0]]
@@ -126,7 +129,7 @@ class Encoder:
             index[openers] = len(self._known) + np.arange(len(openers))
             entries = pa.concat_arrays([self._known_ids, self._encode(parts.take(openers), "")])
             lengths = entries.value_lengths().to_numpy()[index]
-            yield rows, np.add.reduceat(lengths, edges[rows], dtype=np.int64), entries, index
+            yield rows, np.add.reduceat(lengths, edges[rows]), entries, index
 
     def _cuts(self, data: np.ndarray, bounds: np.ndarray) -> Iterator[np.ndarray]:
         """The part boundaries of each batch. A batch grows only to reach its first boundary."""
@@ -160,38 +163,71 @@ class Encoder:
         old = len(self._known)
         coded = pa.concat_arrays([self._known, parts]).dictionary_encode()
         self._known = coded.dictionary
-        new_ids = self._encode(self._known[old:], self._lead)
-        self._known_ids = pa.concat_arrays([self._known_ids, new_ids])
+        self._known_ids = pa.concat_arrays([self._known_ids, self._learn(self._known[old:])])
         return coded.indices[old:].to_numpy().copy()
 
+    def _learn(self, parts: pa.Array) -> pa.Array:
+        """The ids of parts from the middle of a text.
+
+        A call costs more than a word. Where tokens spell out exactly the bytes of a text, the
+        parts are therefore encoded in runs, and the ids are told apart again by their widths.
+        """
+        if self._widths is None or self._lead or not len(parts):
+            return self._encode(parts, self._lead)
+        data, bounds = _buffers(parts)
+        data, bounds = data[bounds[0] : bounds[-1]], bounds - bounds[0]
+        is_joined = np.isin(bounds, self._safe_boundaries(data), kind="table")
+        is_joined[1:] &= np.diff(bounds // _CALL_BYTES) == 0
+        ids = self._encode(_strings(data, bounds[~is_joined]), "").flatten()
+        ends = np.cumsum(self._widths[ids.to_numpy()])
+        return pa.ListArray.from_arrays(np.searchsorted(ends, bounds, side="right"), ids)
+
     def _encode(self, parts: pa.Array, lead: str) -> pa.Array:
         """The ids of each part, from calls of about equal bytes."""
         skip = len(self._encode_batch([lead])[0])
         call = _buffers(parts)[1][:-1] // _CALL_BYTES
-        encoded = [pa.array([], _IDS)]
+        lengths, ids = [0], array("I")
         for low, high in pairwise([*np.flatnonzero(np.diff(call, prepend=-1)), len(parts)]):
-            texts = [lead + part for part in parts[low:high].to_numpy(zero_copy_only=False)]
-            encoded.append(pa.array([ids[skip:] for ids in self._encode_batch(texts)], _IDS))
-        return pa.concat_arrays(encoded)
+            for found in self._encode_batch([lead + part for part in parts[low:high].to_pylist()]):
+                lengths.append(len(found) - skip)
+                ids.fromlist(found[skip:])
+        return pa.ListArray.from_arrays(np.cumsum(lengths), np.array(ids, np.uint32))
 
 
-def _load(suffix: str, content: bytes) -> Callable[[list[str]], list[list[int]]]:
-    """A batch encoder on one thread, since a task has one core."""
+def _load(suffix: str, content: bytes) -> tuple[BatchEncoder, np.ndarray | None]:
+    """A batch encoder on one thread, and each id's bytes if the ids spell a text out exactly."""
     if suffix == ".model":
         from sentencepiece import SentencePieceProcessor
 
-        pieces = SentencePieceProcessor(model_proto=content)
-        return lambda texts: pieces.encode(texts, num_threads=1)
+        return partial(SentencePieceProcessor(model_proto=content).encode, num_threads=1), None
 
     from tokenizers import Tokenizer
+    from tokenizers.pre_tokenizers import ByteLevel
 
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_buffer(content)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return lambda texts: [
-        encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-    ]
+
+    def encode_batch(texts: list[str]) -> list[list[int]]:
+        return [one.ids for one in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    added = tokenizer.get_added_tokens_decoder().values()
+    is_lossless = (
+        isinstance(tokenizer.pre_tokenizer, ByteLevel)
+        and tokenizer.normalizer is None
+        and None not in map(tokenizer.token_to_id, ByteLevel.alphabet())
+        and all(token.content.isascii() and not (token.lstrip or token.rstrip) for token in added)
+    )
+    spellings = map(tokenizer.id_to_token, range(tokenizer.get_vocab_size()))
+    widths = np.array([len(spelling or "") for spelling in spellings])
+    if is_lossless and widths[encode_batch([_PROBE])[0]].sum() == len(_PROBE.encode()):
+        return encode_batch, widths
+    return encode_batch, None
+
+
+def _strings(data: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    return pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
 
 
 def _buffers(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
