@@ -15,9 +15,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from viewledger.llm.storage import stored
+from viewledger.operators.ranking import magnitude_bucket, with_ranks
+
 UNDETERMINED = "und"
 
 _BLANK = 0x20
@@ -66,11 +69,11 @@ def learn_profiles(labelled: DataFrame, size: int = 1000, max_languages: int = 5
     counts = (
         texts.mapInArrow(_count_by_language, "lang string, ngram long, n long")
         .groupBy("lang", "ngram")
-        .agg(F.sum("n").alias("n"))
+        .agg((-F.sum("n")).alias("rarity"), F.lit(1).alias("copies"))
     )
-    unsigned = (F.col("ngram") < 0, "ngram")
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), *unsigned))
-    top = counts.withColumn("place", place).where(F.col("place") <= size)
+    # Read as unsigned numbers, n-grams are in alphabetical order.
+    order, bucket = ("rarity", F.col("ngram") < 0, "ngram"), magnitude_bucket("rarity", 8)
+    top = with_ranks(stored(counts, "ngrams"), ["lang"], bucket, order, f"ahead < {size}")
     found = top.limit(max_languages * size + 1).toArrow()
 
     languages, column = np.unique(np.array(found["lang"].to_pylist(), object), return_inverse=True)
@@ -78,7 +81,7 @@ def learn_profiles(labelled: DataFrame, size: int = 1000, max_languages: int = 5
         raise ValueError(f"The labels name more than {max_languages} languages.")
     ngrams, row = np.unique(found["ngram"].to_numpy().view(np.uint64), return_inverse=True)
     ranks = np.full((len(ngrams), len(languages)), -1, np.min_scalar_type(-size))
-    ranks[row, column] = found["place"].to_numpy() - 1
+    ranks[row, column] = found["ahead"].to_numpy()
     return Profiles(tuple(languages), ngrams, ranks, size)
 
 
