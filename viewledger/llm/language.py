@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewledger.llm.storage import stored
+from viewledger.llm.storage import bound_arrow_batches, stored
 from viewledger.operators.ranking import magnitude_bucket, with_ranks
 
 UNDETERMINED = "und"
@@ -65,6 +65,7 @@ def learn_profiles(labelled: DataFrame, size: int = 1000, max_languages: int = 5
     count before the shuffle, which is keyed by n-gram, so a dominant language makes no hot task.
     Only the profiles are fetched. More than ``max_languages`` of them are refused.
     """
+    bound_arrow_batches(labelled.sparkSession)
     texts = labelled.select(F.col("lang").cast("string"), F.make_valid_utf8("text")).dropna()
     counts = (
         texts.mapInArrow(_count_by_language, "lang string, ngram long, n long")
@@ -92,6 +93,7 @@ def with_language(docs: DataFrame, profiles: Profiles, text_profile_size: int =
     was learned. Languages that tie go to the first by code point. Every row keeps its place and
     its columns, but for earlier ones of these two names, which are replaced. Nothing is shuffled.
     """
+    bound_arrow_batches(docs.sparkSession)
 
     @F.arrow_udf("lang_pred string, score double")
     def identify(texts: pa.Array) -> pa.Array:

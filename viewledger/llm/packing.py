@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from viewledger.llm.configurations import Configuration, plan_sequences
 from viewledger.llm.offsets import hash_bucket, with_offset
-from viewledger.llm.storage import stored
+from viewledger.llm.storage import bound_arrow_batches, stored
 from viewledger.llm.tokens import Encoder, share_vocabulary, whole_text
 
 _PIECES = pa.schema(
@@ -42,6 +42,7 @@ def cut_pieces(docs: DataFrame, vocabulary: str, capacity: int, end_id: int) ->
     """
     if capacity < 1:
         raise ValueError("A sequence holds at least one token.")
+    bound_arrow_batches(docs.sparkSession)
     shared = share_vocabulary(docs.sparkSession, vocabulary)
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:

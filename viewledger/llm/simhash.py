@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewledger.llm.components import label_components, spanning_stars
-from viewledger.llm.storage import broadcast_if_small, stored
+from viewledger.llm.storage import bound_arrow_batches, broadcast_if_small, stored
 
 HASH_SEED = 42
 
@@ -171,6 +171,7 @@ def fingerprint_links(nodes: DataFrame, ring: Ring, block_size: int) -> DataFram
 
 
 def _groups(docs: DataFrame, shingle_words: int, ring: Ring, block_size: int) -> DataFrame:
+    bound_arrow_batches(docs.sparkSession)
     node = fingerprint(F.col("text"), shingle_words).alias("node")
     prints = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), node)
     prints = stored(prints, "fingerprints")

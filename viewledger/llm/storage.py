@@ -1,11 +1,12 @@
-"""Intermediate tables that survive lost executors, and broadcasts of a checked size."""
+"""Intermediate tables that survive lost executors, and transfers of a bounded size."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewledger.workspace import new_work_folder
 
 BROADCAST_BYTES = 16 << 20
+ARROW_BATCH_BYTES = 4 << 20
 
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
@@ -26,3 +27,13 @@ def broadcast_if_small(rows: DataFrame, row_bytes: Column) -> DataFrame:
     """
     total = rows.agg(F.sum(row_bytes)).first()[0] or 0
     return F.broadcast(rows) if total <= BROADCAST_BYTES else rows
+
+
+def bound_arrow_batches(spark: SparkSession) -> None:
+    """Have texts reach Python a few megabytes at a time, unless the session names its own limit.
+
+    A batch is held several times over outside the heap, and by default it may reach 64 MB.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, ARROW_BATCH_BYTES)

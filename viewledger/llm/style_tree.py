@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from viewledger.llm.markup import content_weights, read_page
-from viewledger.llm.storage import broadcast_if_small, stored
+from viewledger.llm.storage import bound_arrow_batches, broadcast_if_small, stored
 
 _OUTLINE = """host string, layout long, content long,
     nodes array<struct<node: long, parent: long, is_plain: boolean, style: long>>,
@@ -198,6 +198,7 @@ def _hash(text: str, seed: int = 0) -> int:
 
 
 def _map_pages(pages: DataFrame, describe: Callable[[_Page], tuple], schema: str) -> DataFrame:
+    bound_arrow_batches(pages.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -19,9 +19,12 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewledger.llm.storage import ARROW_BATCH_BYTES, bound_arrow_batches
+
 BatchEncoder = Callable[[list[str]], list[list[int]]]
 
-BATCH_BYTES = 4 << 20
+# Enough for an Arrow batch with the row that filled it, unless that is a very long text.
+BATCH_BYTES = ARROW_BATCH_BYTES * 5 // 4
 
 _IDS = pa.list_(pa.uint32())
 _CALL_BYTES = 1 << 10
@@ -69,6 +72,7 @@ def with_token_counts(
     Every row keeps its place and its columns, but for an earlier ``n_tokens``, which is replaced.
     Nothing is shuffled, and only lengths leave Python.
     """
+    bound_arrow_batches(docs.sparkSession)
     shared = share_vocabulary(docs.sparkSession, vocabulary)
 
     @F.arrow_udf("long")
