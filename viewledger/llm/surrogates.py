@@ -14,6 +14,7 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from viewledger.functions.evaluation import evaluated_once
 from viewledger.llm import personal_data as patterns
 from viewledger.llm.storage import stored
 from viewledger.workspace import materialize
@@ -205,8 +206,7 @@ def _proposals(entities: DataFrame, key: str, attempt: int) -> DataFrame:
         .when(kind == "iban", _with_iban_check(draft))
         .otherwise(draft)
     )
-    # A generator is evaluated once, whereas a projection could be copied into every use.
-    drafts = drafts.withColumn("draft", F.explode(F.array(F.concat(head, scrambled, tail))))
+    drafts = drafts.withColumn("draft", evaluated_once(F.concat(head, scrambled, tail)))
     return drafts.select("kind", "value", surrogate.alias("surrogate"))
 
 
