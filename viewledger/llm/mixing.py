@@ -168,7 +168,8 @@ def plan_mix(
         seed,
     )
     slots = spark.range(schedule.shards).mapInArrow(schedule.slot_batches, Schedule.SLOTS)
-    return Mix(documents, _spans(documents, slots, block_words))
+    # Spark would judge the slots by the small range that they come from, and broadcast them.
+    return Mix(documents, _spans(documents, slots.hint("merge"), block_words))
 
 
 @dataclass(frozen=True)
