@@ -1,11 +1,13 @@
 """Small tables for the corpus tests. All texts in them are made up."""
 
 import random
+import re
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tests.plan_shapes import plan_of
 from viewledger.sources.frames import small_frame
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string"
@@ -42,6 +44,10 @@ def vectors(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
     return with_clashing_columns(table.coalesce(2))
 
 
+def shuffles_of_whole_rows(rows: DataFrame) -> int:
+    return len(re.findall(r"\) Exchange\nInput .*\brow#", plan_of(rows)))
+
+
 def smallest_reachable(count: int, links: Iterable[tuple[int, int]]) -> list[int]:
     """For each of ``count`` items, the smallest item that the links reach from it."""
     parent = list(range(count))

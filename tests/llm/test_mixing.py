@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 
 from tests.comparison import assert_rows, bag
-from tests.llm.samples import documents
+from tests.llm.samples import documents, shuffles_of_whole_rows
+from tests.plan_shapes import operators_of
 from viewledger.llm import mixing, queries
 
 WEIGHTS = {"hot": 1, "small": 5, None: 2, "wordless": 3}
@@ -98,6 +99,11 @@ def test_blocks_and_taken_documents_hold_the_same_planned_words(docs, mix, usage
     assert [texts.count(text) for _, text, _, source in ROWS if source == "small"] == [4, 4, 2]
 
 
+def test_slots_are_never_broadcast_and_texts_are_shuffled_once(docs, mix):
+    assert "BroadcastExchange" not in operators_of(mix.spans)
+    assert shuffles_of_whole_rows(mix.taken_documents(docs)) == 1
+
+
 def test_reruns_agree_however_the_rows_lie(spark, mix):
     assert bag(planned(documents(spark, ROWS[::-1]).repartition(5)).spans) == bag(mix.spans)
 

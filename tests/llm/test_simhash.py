@@ -6,8 +6,9 @@ from itertools import combinations
 import pytest
 import xxhash
 
+from tests.builders import session_setting
 from tests.comparison import assert_rows
-from tests.llm.samples import documents, prose, smallest_reachable
+from tests.llm.samples import documents, prose, shuffles_of_whole_rows, smallest_reachable
 from viewledger.llm import queries, simhash
 from viewledger.llm.components import connected_components
 from viewledger.sources.frames import small_frame
@@ -86,9 +87,15 @@ def test_odd_rows_get_a_component_each(spark):
 def test_exactly_one_row_of_each_group_stays(spark):
     kept = [ODD_ROWS[number] for number in (1, 3, 6, 8, 9)]
     left = simhash.drop_near_duplicates(documents(spark, ODD_ROWS))
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        assert shuffles_of_whole_rows(left) == 1
     assert_rows(left, documents(spark, kept).collect())
 
 
+def test_no_rows_give_no_groups(spark):
+    assert_rows(simhash.near_duplicates(documents(spark, [])), [])
+
+
 def test_the_query_equals_brute_force_on_the_sample(spark, data_dirs):
     docs = sorted(queries.read_table(spark, data_dirs["sample"], "documents").collect())
     prints = [plain_fingerprint(doc.text) for doc in docs]

@@ -299,8 +299,7 @@ def _spans(documents: DataFrame, slots: DataFrame, block_words: int) -> DataFram
 
 def _identity() -> Column:
     """Equal for rows that can stand in for each other, without carrying the text."""
-    content = F.xxhash64(F.isnull("source"), "source", "text")
-    return F.struct("doc_id", content.alias("content"))
+    return F.concat_ws(":", "doc_id", F.xxhash64(F.isnull("source"), "source", "text"))
 
 
 def _with_rows(plan: DataFrame, docs: DataFrame) -> DataFrame:

@@ -129,11 +129,11 @@ def drop_near_duplicates(
     It is the row with the smallest ``doc_id``, null last. Of repeated rows one stays.
     """
     groups = _groups(docs, shingle_words, Ring(max_distance), block_size)
-    first = F.min(_identity(F.col("text_hash"))).alias("identity")
-    keepers = groups.groupBy("root").agg(first).select("identity")
+    first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "text_hash")).alias("first")
+    keepers = groups.groupBy("root").agg(first).select("first.*")
+    keepers = keepers.select(_identity(F.col("text_hash")).alias("identity"))
     rows = docs.select(_identity(F.xxhash64("text")).alias("identity"), F.struct("*").alias("row"))
-    kept = rows.repartition("identity").join(keepers, "identity", "left_semi")
-    return kept.dropDuplicates(["identity"]).select("row.*")
+    return rows.join(keepers, "identity", "left_semi").dropDuplicates(["identity"]).select("row.*")
 
 
 def fingerprint_links(nodes: DataFrame, ring: Ring, block_size: int) -> DataFrame:
@@ -180,7 +180,8 @@ def _groups(docs: DataFrame, shingle_words: int, ring: Ring, block_size: int) ->
 
 
 def _identity(text_hash: Column) -> Column:
-    return F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", text_hash.alias("text_hash"))
+    """A row's key. As a struct it would be cast for the join, and the rows shuffled again."""
+    return F.concat_ws(":", "doc_id", text_hash)
 
 
 def _signed(bits: int) -> int:
