@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from viewledger.llm.components import label_components, spanning_stars
 from viewledger.llm.storage import stored
-from viewledger.llm.vectors import Space, cell_lists, join_by_cell, matrix, sample
+from viewledger.llm.vectors import Space, cell_lists, chunks, join_by_cell, matrix, sample, tiles
 
 _VERIFIED = "node long, root long, links long"
 _CELL_ROWS = 32
@@ -26,7 +26,7 @@ _MAX_CODEWORDS = 1024
 _POINTS_PER_CODEWORD = 16
 _KMEANS_STEPS = 8
 _PILOT_PAIRS = 2048
-_TILE_VALUES = 1 << 19
+_CHUNK_VALUES = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -65,7 +65,7 @@ class MultiIndex:
             frontier[each, row] = row_cost[each, row] + column_cost[each, step + 1]
 
     def nearest_cells(self, points: np.ndarray, count: int) -> np.ndarray:
-        parts = _chunks(points, _TILE_VALUES // self.size)
+        parts = chunks(points, _CHUNK_VALUES // self.size)
         return np.vstack([np.column_stack(list(islice(self.traverse(p), count))) for p in parts])
 
     def cells_needed(self, points: np.ndarray, threshold: float, recall: float, seed: int) -> int:
@@ -179,14 +179,14 @@ class _Side:
         self.node, self.copies = rows["node"].to_numpy(), rows["copies"].to_numpy()
         self.points = _rescaled(matrix(rows["embedding"]))
         self.norms = np.linalg.norm(self.points, axis=1)
-        self.cells = rows["cells"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
+        self.cells = matrix(rows["cells"], np.int32)
         self.home = self.cells[:, 0]
         self.links = np.zeros(len(rows), np.int64)
 
 
 def _verify(members: _Side, visitors: _Side, threshold: float) -> pa.Table:
     stars = [(members.node[:0], members.node[:0])]
-    for v, m in _tiles(members, visitors):
+    for v, m in tiles(members.home, visitors.cells):
         products = visitors.points[v] @ members.points[m].T
         linked = products / np.outer(visitors.norms[v], members.norms[m]) >= threshold
         linked &= visitors.node[v, None] != members.node[m]
@@ -211,23 +211,6 @@ def _verify(members: _Side, visitors: _Side, threshold: float) -> pa.Table:
     return pa.table({"node": node, "root": root, "links": links})
 
 
-def _tiles(members: _Side, visitors: _Side) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The rows of each cell's visitors, a bounded number at a time, and the rows of its members."""
-    cells, starts, sizes = np.unique(members.home, return_index=True, return_counts=True)
-    visitor, turn = np.nonzero(np.isin(visitors.cells, cells))
-    visited = visitors.cells[visitor, turn]
-    order = np.argsort(visited, kind="stable")
-    callers = np.split(visitor[order], np.searchsorted(visited[order], cells[1:]))
-    for rows, start, size in zip(callers, starts, sizes):
-        for some in _chunks(rows, _TILE_VALUES // size):
-            yield some, np.arange(start, start + size)
-
-
-def _chunks(values: np.ndarray, size: int) -> Iterator[np.ndarray]:
-    size = max(size, 1)
-    return (values[start : start + size] for start in range(0, len(values), size))
-
-
 def _rescaled(points: np.ndarray) -> np.ndarray:
     """Each point times a power of two, which changes no cosine but keeps its squares finite."""
     return np.ldexp(points, -np.frexp(np.abs(points).max(axis=1, keepdims=True))[1])
@@ -252,7 +235,7 @@ def _kmeans(points: np.ndarray, size: int) -> np.ndarray:
     """Lloyd's algorithm from the first points, which come in the order of their hashes."""
     codebook = points[:size].copy()
     for _ in range(_KMEANS_STEPS):
-        parts = _chunks(points, _TILE_VALUES // size)
+        parts = chunks(points, _CHUNK_VALUES // size)
         codes = np.concatenate([_costs(part, codebook).argmin(axis=1) for part in parts])
         for code in np.unique(codes):
             codebook[code] = points[codes == code].mean(axis=0)

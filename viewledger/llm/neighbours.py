@@ -16,13 +16,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewledger.llm.storage import stored
-from viewledger.llm.vectors import Space, cell_lists, join_by_cell, matrix, ranges, sample
+from viewledger.llm.vectors import Space, cell_lists, chunks, join_by_cell, matrix, sample, tiles
 
 _RESULT = "query_id long, rank int, vec_id long, score double"
 _PILOT_QUERIES = 128
 _SPLIT_TRIES = 3
 _SPLIT_POINTS = 256
 _SPLIT_STEPS = 3
+_EXACT_PAIRS = 2048
+# Far more than the relative rounding error of a distance that is taken from a matrix product.
+_PRODUCT_ERROR = 1e-9
 
 
 @dataclass(frozen=True)
@@ -194,20 +197,37 @@ def _distances(points: np.ndarray, query: np.ndarray) -> np.ndarray:
 
 
 def _rerank(block: pa.Table, lane: pa.Table, k: int) -> pa.Table:
-    """Each query's ``k`` nearest ids among the rows of its leaves in one block."""
-    points, found = matrix(block["embedding"]), []
-    ids, leaf = block["vec_id"].to_numpy(), block["cell"].to_numpy()
-    # Several trees can put one id into the block, so this many rows surely hold the k best ids.
-    enough = k * np.unique(ids, return_counts=True)[1].max()
-    queries = zip(lane["vec_id"].to_numpy(), matrix(lane["embedding"]), lane["cells"].to_numpy())
-    for query_id, query, leaves in queries:
-        rows = ranges(np.searchsorted(leaf, leaves), np.searchsorted(leaf, leaves, side="right"))
-        rows = rows[ids[rows] != query_id]
-        scores = _distances(points[rows], query)
-        if len(rows) > enough:
-            close = scores <= np.partition(scores, enough)[enough]
-            rows, scores = rows[close], scores[close]
-        order = np.lexsort((ids[rows], scores))
-        best = order[np.sort(np.unique(ids[rows[order]], return_index=True)[1])[:k]]
-        found.append((np.full(len(best), query_id), ids[rows[best]], scores[best]))
-    return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
+    """Each query's ``k`` nearest ids among the rows of its leaves in one block.
+
+    A matrix product bounds a leaf's distances from below. Only the pairs that may beat a query's
+    k-th best so far are measured exactly.
+    """
+    points, queries = matrix(block["embedding"]), matrix(lane["embedding"])
+    ids, query_ids = block["vec_id"].to_numpy(), lane["vec_id"].to_numpy()
+    squares, query_squares = (np.square(rows).sum(axis=1) for rows in (points, queries))
+    best, best_ids = np.full((len(queries), k), np.inf), np.zeros((len(queries), k), np.int64)
+    for q, m in tiles(block["cell"].to_numpy(), matrix(lane["cells"], np.int32)):
+        lengths = (query_squares[q, None] + squares[m]) * (1 - _PRODUCT_ERROR)
+        may_beat = lengths - 2 * queries[q] @ points[m].T <= np.square(best[q, -1:])
+        may_beat &= query_ids[q, None] != ids[m]
+        rows, columns = may_beat.any(axis=1), may_beat.any(axis=0)
+        q, m, may_beat = q[rows], m[columns], may_beat[np.ix_(rows, columns)]
+        scores = np.full(may_beat.shape, np.inf)
+        for row, column in (pairs.T for pairs in chunks(np.argwhere(may_beat), _EXACT_PAIRS)):
+            scores[row, column] = _distances(points[m[column]], queries[q[row]])
+        found = np.hstack([best_ids[q], np.broadcast_to(ids[m], scores.shape)])
+        best[q], best_ids[q] = _smallest(np.hstack([best[q], scores]), found, k)
+    row, place = np.nonzero(np.isfinite(best))
+    return pa.table(
+        {"query_id": query_ids[row], "vec_id": best_ids[row, place], "score": best[row, place]}
+    )
+
+
+def _smallest(scores: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's ``k`` best scores and ids. An id that several trees found counts once."""
+    each = np.arange(len(scores))[:, None]
+    by_id = np.lexsort((scores, ids))
+    scores, ids = scores[each, by_id], ids[each, by_id]
+    scores[:, 1:][ids[:, 1:] == ids[:, :-1]] = np.inf
+    first = np.argsort(scores, kind="stable")[:, :k]
+    return scores[each, first], ids[each, first]

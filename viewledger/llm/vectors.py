@@ -6,8 +6,9 @@ crowded one spans many. A visitor goes once to each block that holds one of its
 with many visitors is copied into several lanes. No task holds more than one block and one lane.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,8 @@ from viewledger.llm.storage import broadcast_if_small, stored
 
 BLOCK_VALUES = 1 << 20
 
+_TILE_ROWS = 512
+
 
 @dataclass(frozen=True)
 class Space:
@@ -42,11 +45,11 @@ class Space:
         return max(1, BLOCK_VALUES // self.dimension)
 
 
-def matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """A list column of equal lengths as a matrix of doubles."""
+def matrix(vectors: pa.Array | pa.ChunkedArray, kind: type = np.float64) -> np.ndarray:
+    """A list column of equal lengths as a matrix."""
     if isinstance(vectors, pa.ChunkedArray):
         vectors = vectors.combine_chunks()
-    return vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
+    return vectors.flatten().to_numpy().astype(kind).reshape(len(vectors), -1)
 
 
 def cell_lists(cells: np.ndarray) -> pa.Array:
@@ -55,10 +58,23 @@ def cell_lists(cells: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, cells.astype(np.int32).ravel())
 
 
-def ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """All integers from each start up to its end, range after range."""
-    lengths = ends - starts
-    return np.arange(lengths.sum()) + np.repeat(ends - np.cumsum(lengths), lengths)
+def chunks(values: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    size = max(size, 1)
+    return (values[start : start + size] for start in range(0, len(values), size))
+
+
+def tiles(homes: np.ndarray, visits: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The rows of each cell's visitors and of its members, a bounded number of both at a time.
+
+    ``homes`` has the sorted cell of each member, and ``visits`` a row of cells for each visitor.
+    """
+    cells, starts, sizes = np.unique(homes, return_index=True, return_counts=True)
+    visitor, turn = np.nonzero(np.isin(visits, cells))
+    visited = visits[visitor, turn]
+    order = np.argsort(visited, kind="stable")
+    callers = np.split(visitor[order], np.searchsorted(visited[order], cells[1:]))
+    for rows, start, size in zip(callers, starts, sizes):
+        yield from product(chunks(rows, _TILE_ROWS), chunks(start + np.arange(size), _TILE_ROWS))
 
 
 def sample(rows: DataFrame, total: int, size: int) -> pa.Table:
@@ -98,7 +114,7 @@ def join_by_cell(
         for cells in cell_sets.to_numpy(zero_copy_only=False):
             cells = cells[counts[cells] > 0]
             last = (starts[cells] + counts[cells] - 1) // block_rows
-            blocks.append(np.unique(ranges(starts[cells] // block_rows, last + 1)))
+            blocks.append(np.unique(_ranges(starts[cells] // block_rows, last + 1)))
         return pa.array(blocks, pa.list_(pa.int64()))
 
     routed = stored(visitors.withColumn("block", visited_blocks("cells")), "visits")
@@ -124,6 +140,12 @@ def join_by_cell(
     return pairs.applyInArrow(meet, schema)
 
 
+def _ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """All integers from each start up to its end, range after range."""
+    lengths = ends - starts
+    return np.arange(lengths.sum()) + np.repeat(ends - np.cumsum(lengths), lengths)
+
+
 def _is_usable() -> Column:
     """Whether ``embedding`` has no null or non-finite component and is not zero."""
     # Spark orders NaN above infinity, so the largest magnitude reveals both.
