@@ -60,14 +60,20 @@ CONVERSATIONS = {
         (3, "assistant", "x", "[{cut off", None),
     ],
     3: [asked(0, *tangle())],
+    4: [*[asked(0, call("x"))] * 5, said(1, "user", "Again?"), *[answered(2, "x")] * 3],
     None: [said(2, "user", "x" * 300_000), *[said(1, None, "same")] * 2, said(None, "user", None)],
 }
 
 
 @pytest.fixture(scope="module")
-def linked(spark):
+def log(spark):
     rows = [(key, *turn) for key, turns in CONVERSATIONS.items() for turn in turns]
-    return link_messages(with_clashing_columns(small_frame(spark, rows[::-1], TURNS)), TOOLS)
+    return with_clashing_columns(small_frame(spark, rows[::-1], TURNS))
+
+
+@pytest.fixture(scope="module")
+def linked(log):
+    return link_messages(log, TOOLS)
 
 
 @pytest.fixture(scope="module")
@@ -123,11 +129,25 @@ def test_faults_are_named_and_nothing_is_dropped(messages):
     assert "{broken" in written and "cut off" in written
 
 
-def test_long_conversations_go_on_in_parts(linked, messages):
-    parts = transcripts(linked.where("conv_id = 1"), max_messages=3).orderBy("part").collect()
-    assert [part.n_messages for part in parts] == [3, 3, 1]
-    joined = [message for part in parts for message in json.loads(part.json)["messages"]]
-    assert joined == [json.loads(row.message) for row in messages[1]]
+def test_copies_of_a_call_are_answered_one_by_one(messages):
+    assert [row.turn for row in messages[4]] == [0] * 5 + [2] * 3 + [1]
+    assert [row.problems for row in messages[4]] == [[]] * 3 + [["x: no result"]] * 2 + [[]] * 4
+
+
+def test_long_conversations_go_on_in_parts(log, messages):
+    written = transcripts(link_messages(log, TOOLS, max_messages=3)).orderBy("part").collect()
+    assert [part.n_messages for part in written if part.conv_id == 1] == [3, 3, 1]
+    for key, rows in messages.items():
+        parts = [part for part in written if part.conv_id == key]
+        joined = [message for part in parts for message in json.loads(part.json)["messages"]]
+        assert joined == [json.loads(row.message) for row in rows]
+        problems = [problem for part in parts for problem in part.problems]
+        assert problems == [problem for row in rows for problem in row.problems]
+
+
+def test_texts_are_shuffled_once(linked):
+    plan = plan_of(transcripts(linked))
+    assert len(re.findall(r"\) Exchange\nInput .*\b(message|buf)#", plan)) == 1
 
 
 def test_an_empty_table_without_tool_columns(spark):

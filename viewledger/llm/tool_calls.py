@@ -5,6 +5,9 @@ A turn has ``conv_id``, ``turn``, ``role`` and ``text``. It may hold ``tool_call
 results this one needs. A turn with the role ``tool`` is the result of the call ``tool_call_id``.
 Logs hold results in the order in which they arrived. For training, calls must follow what they
 depend on, and results must follow the message that asked for them, in the order of its calls.
+
+Each turn is validated and serialised where it is read. Calls and results are then joined by their
+ids alone, and a message moves only once: to its transcript, where it meets what the join found.
 """
 
 from collections.abc import Mapping
@@ -14,63 +17,63 @@ from pyspark.sql import functions as F
 
 from viewledger.llm.json_schema import Schema, violations
 from viewledger.llm.offsets import with_offset
-from viewledger.llm.storage import stored
+from viewledger.llm.storage import broadcast_if_small, stored
 
 _CALLS = "array<struct<id: string, name: string, arguments: string, depends_on: array<string>>>"
-_TURN_BITS = 10
+_ARRIVAL = ("origin", "number")
+_RUN_BITS = 10
 _CONTENT_BITS = 8
 
 
-def link_messages(turns: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
-    """One row per turn: ``conv_id``, ``position``, ``turn``, ``role``, ``message``, ``problems``.
+def link_messages(
+    turns: DataFrame, tools: Mapping[str, Schema], max_messages: int = 1024
+) -> DataFrame:
+    """One row per turn, with its ``message`` and ``problems``, its ``position`` and its ``part``.
 
-    ``tools`` gives the JSON Schema of each tool's arguments. ``position`` counts from 0 in the
-    linked order. ``message`` is canonical JSON: keys sorted, no white space, null fields left out.
+    ``tools`` gives the JSON Schema of each tool's arguments. ``message`` is canonical JSON: keys
+    sorted, no white space, null fields left out. ``position`` counts from 0 in the linked order. A
+    conversation of more than ``max_messages`` goes on in further parts, so no task gathers it.
 
     Nothing is dropped. ``problems`` lists, as ``id: what``, calls that are unanswered, name an
     unknown tool, break its schema, depend on no earlier call or are caught in a cycle, and results
     that answer no call, which stay where they were. Where an id repeats, its n-th result answers
     its n-th call. A null text is empty, null turns come first, turns that tie are ordered by their
-    content, and null is a conversation like any other. Other columns are ignored, and a table
-    without the two tool columns is plain chat.
+    content, and null is a conversation like any other. ``conv_id``, ``turn`` and ``role`` are kept
+    and other columns are ignored. A table without the two tool columns is plain chat.
     """
-    rows = _turns(turns)
-    is_result = F.col("role").eqNullSafe("tool")
-    has_calls = ~is_result & (F.coalesce(F.array_size("calls"), F.lit(0)) > 0)
-    callers = rows.where(has_calls).withColumn("caller", F.monotonically_increasing_id())
-    callers = stored(callers.withColumn("calls", in_dependency_order(F.col("calls"))), "callers")
-    is_linkable = is_result & F.col("id").isNotNull()
-    links = stored(_links(callers, rows.where(is_linkable)), "tool-links")
-
-    plain = rows.where(~has_calls & ~is_linkable)
-    is_unread = F.col("tool_calls").isNotNull() & ~F.array_size("calls").eqNullSafe(0)
-    plain = _messages(
-        plain,
-        _listed((is_result, F.lit("result without an id")), (is_unread, F.lit("unreadable calls"))),
-        unreadable_tool_calls=F.when(is_unread, F.col("tool_calls")),
-    )
-    results = _messages(
-        links.where(F.col("result").isNotNull()).select("result.*", "asked_at", "step"),
-        _listed((F.isnull("step"), F.concat("id", F.lit(": result without a call")))),
-        place=F.struct(F.coalesce("asked_at", "origin").alias("origin"), "step"),
-        tool_call_id=F.col("id"),
+    if max_messages < 1:
+        raise ValueError("A part holds at least one message.")
+    messages = stored(_messages(turns, tools), "messages")
+    heads = _heads(messages, max_messages)
+    links = stored(_links(heads), "tool-links")
+    later = stored(_later_parts(heads, links, max_messages), "later-parts")
+
+    rows = messages.drop("calls", "answers")
+    for notes in (_result_notes(links), _unanswered_calls(links), _unmet_dependencies(links)):
+        rows = rows.unionByName(notes, allowMissingColumns=True)
+    rows = rows.join(broadcast_if_small(later, F.lit(32)), "number", "left").fillna({"part": 0})
+
+    own = Window.partitionBy("conv_id", "part", "number")
+    problems = F.concat("problems", F.sort_array(F.collect_list("problem").over(own)))
+    rank = F.row_number().over(Window.partitionBy("conv_id", "part").orderBy(*_linked_order()))
+    return (
+        rows.repartition("conv_id", "part")
+        .withColumns({"call": F.max("call").over(own), "problems": problems})
+        .dropna(subset="message")
+        .withColumn("position", F.col("part") * max_messages + rank - 1)
+        .select("conv_id", "part", "position", "turn", "role", "message", "problems")
     )
-    messages = stored(plain.union(results).union(_call_messages(callers, links, tools)), "messages")
-
-    buckets, order = _buckets(F.col("place.origin")), ("place", "message")
-    placed = with_offset(messages, "position", F.lit(1), F.col("conv_id"), buckets, order)
-    return placed.select("conv_id", "position", "turn", "role", "message", "problems")
 
 
-def transcripts(messages: DataFrame, max_messages: int = 1024) -> DataFrame:
+def transcripts(messages: DataFrame) -> DataFrame:
     """Linked messages as JSON lines: ``conv_id``, ``part``, ``n_messages``, ``problems``, ``json``.
 
-    A conversation of more than ``max_messages`` goes on in further parts, so no row is unbounded.
+    The messages of a part already lie together, so nothing is shuffled. No rows give no rows.
     """
-    entries = F.array_sort(F.collect_list(F.struct("position", "message", "problems")))
+    entries = F.sort_array(F.collect_list(F.struct("position", "message", "problems")))
     listing = F.array_join("entries.message", ",")
     return (
-        messages.groupBy("conv_id", F.expr(f"position div {max_messages}").alias("part"))
+        messages.groupBy("conv_id", "part")
         .agg(entries.alias("entries"))
         .select(
             "conv_id",
@@ -125,99 +128,162 @@ def _turns(turns: DataFrame) -> DataFrame:
         optional("tool_call_id").alias("id"),
     )
     origin = F.struct("turn", F.xxhash64("role", "text", "tool_calls", "id").alias("content"))
-    return rows.withColumns({"calls": F.from_json("tool_calls", _CALLS), "origin": origin})
+    return rows.withColumns({"given": F.from_json("tool_calls", _CALLS), "origin": origin})
 
 
-def _buckets(origin: Column) -> list[Column]:
-    """Split a conversation by runs of turns, and then the many rows that may share one turn."""
-    content = F.shiftright(origin["content"], 64 - _CONTENT_BITS)
-    return [F.shiftright(origin["turn"], _TURN_BITS), F.array(origin["turn"], content)]
+def _messages(turns: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
+    """Each turn with a ``number``, and all that follows from the turn alone.
 
+    A result names the id that it ``answers``. ``calls`` has the ``id`` and ``step`` of each call,
+    and the ids that it ``needs`` from other messages.
+    """
 
-def _links(callers: DataFrame, results: DataFrame) -> DataFrame:
-    """The full outer hash join of calls and results by conversation, id and repetition."""
-    calls = callers.select("conv_id", "origin", "caller", F.inline("calls")).dropna(subset="id")
-    result = F.struct("conv_id", "turn", "role", "text", "id", "origin").alias("result")
-    ends = calls.select("conv_id", "id", "origin", "caller", "step").unionByName(
-        results.select("conv_id", "id", "origin", result), allowMissingColumns=True
+    def parse(call: Column) -> Column:
+        # A variant keeps its keys sorted, which is what makes its JSON canonical.
+        arguments = F.coalesce(call["arguments"], F.lit("{}"))
+        return call.withField("parsed", F.try_parse_json(arguments))
+
+    def outline(call: Column) -> Column:
+        needs = F.array_except(call["depends_on"], "calls.id").alias("needs")
+        return F.struct(call["id"].alias("id"), call["step"].alias("step"), needs)
+
+    is_result = F.col("role").eqNullSafe("tool")
+    has_calls = ~is_result & (F.array_size("given") > 0)
+    calls = F.when(has_calls, F.transform(in_dependency_order(F.col("given")), parse))
+    is_unread = F.isnull("calls") & F.isnotnull("tool_calls") & ~F.array_size("given").eqNullSafe(0)
+    answers = F.when(is_result, F.col("id"))
+    message = F.struct(
+        F.col("text").alias("content"),
+        "role",
+        answers.alias("tool_call_id"),
+        F.transform("calls", _canonical).alias("tool_calls"),
+        F.when(is_unread, F.col("tool_calls")).alias("unreadable_tool_calls"),
     )
-    is_call, order = F.isnotnull("step"), ("origin", "caller", "step")
-    same_id = F.struct("conv_id", "id", is_call.alias("is_call"))
-    ends = with_offset(ends, "repetition", F.lit(1), same_id, _buckets(F.col("origin")), order)
-    ends = stored(ends.withColumn("key", F.struct("conv_id", "id", "repetition")), "tool-ends")
-    asked = ends.where(is_call).select("key", "caller", "step", F.col("origin").alias("asked_at"))
-    return asked.hint("shuffle_hash").join(ends.where(~is_call)["key", "result"], "key", "full")
-
-
-def _call_messages(callers: DataFrame, links: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
-    first_calls = links.where((F.col("key.repetition") == 0) & F.col("step").isNotNull())
-    first_calls = first_calls.select(F.struct("key.conv_id", "key.id").alias("needed"), "asked_at")
-    outside = F.array_except(F.flatten(F.array_compact("calls.depends_on")), "calls.id")
-    met = (
-        callers.select("caller", "conv_id", "origin", F.explode(outside).alias("id"))
-        .withColumn("needed", F.struct("conv_id", "id"))
-        .join(first_calls, "needed")
-        .where(F.col("asked_at") < F.col("origin"))
-        .select("caller", "id")
+    faults = {"result without an id": is_result & F.isnull("id"), "unreadable calls": is_unread}
+    of_calls = F.flatten(F.transform("calls", lambda call: _call_problems(call, tools)))
+    problems = F.coalesce(of_calls, _listed(faults))
+    return (
+        _turns(turns)
+        .withColumn("calls", calls)
+        .select(
+            F.monotonically_increasing_id().alias("number"),
+            "conv_id",
+            "turn",
+            "role",
+            "origin",
+            answers.alias("answers"),
+            F.transform("calls", outline).alias("calls"),
+            F.to_json(message, {"ignoreNullFields": "true"}).alias("message"),
+            problems.alias("problems"),
+        )
     )
-    answered = links.dropna(subset=["caller", "result"]).select("caller", "step")
-    findings = (
-        answered.unionByName(met, allowMissingColumns=True)
-        .groupBy("caller")
-        .agg(F.collect_set("step").alias("answered"), F.collect_set("id").alias("met"))
+
+
+def _canonical(call: Column) -> Column:
+    needs = F.array_sort(F.array_distinct(call["depends_on"]))
+    return F.struct(
+        F.coalesce(call["parsed"], call["arguments"].cast("variant")).alias("arguments"),
+        F.when(F.array_size(needs) > 0, needs).alias("depends_on"),
+        call["id"].alias("id"),
+        call["name"].alias("name"),
     )
 
-    def problems(call: Column) -> Column:
-        arguments = call["parsed"]
-        known = F.concat("calls.id", F.coalesce("met", F.array()))
-        unmet = F.array_except(call["depends_on"], known)
-        broken = F.array(F.lit("unknown tool"))
-        for name, schema in tools.items():
-            broken = F.when(call["name"] == name, violations(arguments, schema)).otherwise(broken)
-        own = _listed(
-            (~F.array_contains("answered", call["step"]).eqNullSafe(True), F.lit("no result")),
-            (call["is_cyclic"], F.lit("dependency cycle")),
-            (F.array_size(unmet) > 0, F.lit("unmet dependency")),
-            (arguments.isNull(), F.lit("unreadable arguments")),
-        )
-        return F.transform(F.concat(own, broken), lambda what: F.concat_ws(": ", call["id"], what))
 
-    def canonical(call: Column) -> Column:
-        needs = F.array_sort(F.array_distinct(call["depends_on"]))
-        return F.struct(
-            F.coalesce(call["parsed"], call["arguments"].cast("variant")).alias("arguments"),
-            F.when(F.array_size(needs) > 0, needs).alias("depends_on"),
-            call["id"].alias("id"),
-            call["name"].alias("name"),
-        )
+def _call_problems(call: Column, tools: Mapping[str, Schema]) -> Column:
+    arguments = call["parsed"]
+    broken = F.array(F.lit("unknown tool"))
+    for name, schema in tools.items():
+        broken = F.when(call["name"] == name, violations(arguments, schema)).otherwise(broken)
+    own = {"dependency cycle": call["is_cyclic"], "unreadable arguments": arguments.isNull()}
+    found = F.concat(_listed(own), broken)
+    return F.transform(found, lambda what: F.concat_ws(": ", call["id"], what))
+
+
+def _listed(findings: Mapping[str, Column]) -> Column:
+    return F.array_compact(F.array(*(F.when(holds, what) for what, holds in findings.items())))
 
-    def parse(call: Column) -> Column:
-        # A variant keeps its keys sorted, which is what makes its JSON canonical.
-        arguments = F.coalesce(call["arguments"], F.lit("{}"))
-        return call.withField("parsed", F.try_parse_json(arguments))
 
-    parsed = callers.withColumn("calls", F.transform("calls", parse))
-    return _messages(
-        parsed.join(findings, "caller", "left"),
-        F.flatten(F.transform("calls", problems)),
-        tool_calls=F.transform("calls", canonical),
+def _heads(messages: DataFrame, max_messages: int) -> DataFrame:
+    """The messages without their texts, and whether each one's conversation ``is_long``."""
+    sizes = messages.groupBy(F.col("conv_id").alias("long_id")).count()
+    long = stored(sizes.where(F.col("count") > max_messages), "long-conversations")
+    long = broadcast_if_small(long, 32 + F.octet_length(F.col("long_id").cast("string")))
+    return messages.join(long, F.col("conv_id").eqNullSafe(F.col("long_id")), "left").select(
+        "conv_id", "number", "origin", "calls", "answers", F.isnotnull("count").alias("is_long")
     )
 
 
-def _messages(
-    rows: DataFrame, problems: Column, place: Column | None = None, **more: Column
-) -> DataFrame:
-    fields = {"content": F.col("text"), "role": F.col("role"), **more}
-    message = F.struct(*(fields[name].alias(name) for name in sorted(fields)))
-    return rows.select(
-        "conv_id",
-        "turn",
-        "role",
-        (F.struct("origin", F.lit(0).alias("step")) if place is None else place).alias("place"),
-        F.to_json(message, {"ignoreNullFields": "true"}).alias("message"),
-        problems.alias("problems"),
+def _links(heads: DataFrame) -> DataFrame:
+    """The full outer hash join of calls and results by conversation, id and repetition."""
+    calls = _keyed(heads.select("*", F.inline("calls")), "step").selectExpr(
+        "key", "number AS caller", "struct(origin, step) AS call", "needs"
     )
+    results = _keyed(heads.withColumnRenamed("answers", "id").dropna(subset="id"))
+    results = results.selectExpr("key", "number AS result")
+    return calls.join(results.hint("shuffle_hash"), "key", "full").select("key.*", "*").drop("key")
+
+
+def _keyed(ends: DataFrame, *order: str) -> DataFrame:
+    """Add the ``key`` that a call and its result share: their id, and how often it came before."""
+
+    def counted(some: DataFrame, buckets: list[Column]) -> DataFrame:
+        same_id = F.struct("conv_id", "id")
+        return with_offset(some, "repetition", F.lit(1), same_id, buckets, (*_ARRIVAL, *order))
+
+    short = counted(ends.where("NOT is_long"), [])
+    long = counted(ends.where("is_long"), _buckets(F.col("origin")))
+    return short.union(long).withColumn("key", F.struct("conv_id", "is_long", "id", "repetition"))
+
+
+def _result_notes(links: DataFrame) -> DataFrame:
+    """The ``call`` that each result follows, or the ``problem`` that there is none."""
+    problem = F.when(F.isnull("call"), _problem("result without a call")).alias("problem")
+    results = links.dropna(subset="result")
+    return results.select("conv_id", F.col("result").alias("number"), "call", problem)
 
 
-def _listed(*findings: tuple[Column, Column]) -> Column:
-    return F.array_compact(F.array(*(F.when(holds, what) for holds, what in findings)))
+def _unanswered_calls(links: DataFrame) -> DataFrame:
+    calls = links.where(F.isnull("result"))
+    return calls.select("conv_id", F.col("caller").alias("number"), _problem("no result"))
+
+
+def _unmet_dependencies(links: DataFrame) -> DataFrame:
+    """The calls that need an id which no earlier message has called."""
+    firsts = links.where("repetition = 0").dropna(subset=["id", "call"])
+    firsts = firsts.select(F.struct("conv_id", "id").alias("needed"), "call.origin")
+    return (
+        links.withColumn("need", F.explode("needs"))
+        .withColumn("needed", F.struct("conv_id", F.col("need").alias("id")))
+        .join(firsts, "needed", "left")
+        .where("origin IS NULL OR origin >= call.origin")
+        .dropDuplicates(["caller", "call"])
+        .select("conv_id", F.col("caller").alias("number"), _problem("unmet dependency"))
+    )
+
+
+def _problem(what: str) -> Column:
+    return F.concat_ws(": ", "id", F.lit(what)).alias("problem")
+
+
+def _later_parts(heads: DataFrame, links: DataFrame, max_messages: int) -> DataFrame:
+    """The ``number`` and ``part`` of every message beyond the first part of its conversation."""
+    moved = _result_notes(links.where("is_long")).select("number", "call")
+    rows = heads.where("is_long").join(moved, "number", "left")
+    order = _linked_order()
+    placed = with_offset(rows, "position", F.lit(1), F.col("conv_id"), _buckets(*order[:3]), order)
+    return placed.selectExpr("number", f"position div {max_messages} AS part").where("part > 0")
+
+
+def _linked_order() -> list[Column]:
+    """A result goes behind its ``call``; every other message stays where it arrived."""
+    return [F.coalesce("call.origin", "origin"), F.col("call.step"), *map(F.col, _ARRIVAL)]
+
+
+def _buckets(origin: Column, *rest: Column) -> list[Column]:
+    """Split a conversation by runs of turns, one turn's rows by content, and copies by number."""
+    content = F.shiftright(origin["content"], 64 - _CONTENT_BITS)
+    return [
+        F.shiftright(origin["turn"], _RUN_BITS),
+        F.array(origin["turn"], content),
+        F.struct(origin, *rest, F.shiftright("number", _RUN_BITS)),
+    ]
