@@ -27,8 +27,9 @@ def pages(spark, rows):
         ("<ul><li>a<li>b<ol><li>c</ol></ul><table><tr><td>d<td>e<tr><td>f", list("abcdef")),
         ("<svg/>a<button>b</button><video>c<script>d", ["ac"]),
         ("<div>" * 20_000 + "deep" + "</p>" * 20_000 + "<a x='" * 20_000, ["deep"]),
+        ("<p>a<i hidden>b<i>c</i>d</i><img hidden>e<b style='display: none'>f<p>g", ["ae", "g"]),
     ],
-    ids=["inline", "unshown", "stray", "implied", "unclosed", "deep"],
+    ids=["inline", "unshown", "stray", "implied", "unclosed", "deep", "hidden"],
 )
 def test_blocks_of_broken_markup(page, expected):
     assert [block.text for block in read_page(page)[1]] == expected
@@ -60,6 +61,33 @@ def test_an_article_is_told_from_what_only_resembles_one(page):
     ]
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<section><h1>title</h1><p>the longest part</section><section><h2>more</h2><p>rest",
+        '<div class="part"><h1>title</h1><p>the longest part</div><div class="part"><p>rest</div>',
+        '<div class="top"><h1>title</h1><p>by</div><div class="body"><p>the longest part</div>',
+        "<div><h1>title</h1><p>lead</div><pre>a listing that is far longer than the lead</pre>",
+        "<div><p>the longest part, without a title</div><div><p>rest</div>",
+    ],
+)
+def test_an_undeclared_article_in_several_parts_stays_whole(page):
+    assert set(content_weights(read_page(page)[1])) == {1.0}
+
+
+def test_changing_text_around_an_undeclared_article_goes(spark):
+    rows, expected = [], []
+    for n in range(12):
+        title, *body = (prose(10 * n + part, words) for part, words in enumerate((4, 60, 40)))
+        advert, teaser, comment = (prose(10 * n + part, 15) for part in (3, 4, 5))
+        page = f"""<div class="k1">{advert}</div><table><tr><td><p>{teaser}<td>
+            <div class="k2"><h1>{title}</h1><div><p>{"<p>".join(body)}</div></div>
+            <div class="k3"><div><p>{comment}</div></div></table>"""
+        rows.append((n, f"http://site{min(n, 2)}.example/{n}", page))
+        expected.append((n, "\n".join([title, *body])))
+    assert_rows(main_text(pages(spark, rows)).select("page_id", "text"), expected)
+
+
 def templated(number: int) -> tuple[str, str]:
     """A page whose markup says nothing about its parts, and its article."""
     title, body = prose(number, 4), [prose(100 * number + n, 30) for n in range(1, 2 + number % 5)]

@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -14,6 +15,8 @@ _BLOCKS = frozenset(
 # Elements whose content is never shown as text.
 _UNSHOWN = """audio button canvas iframe noscript script select style svg template textarea title
     video""".split()
+# Elements that have no content and no end tag.
+_VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements of running text, which repeat freely. Siblings of one name and class are one node.
 _FLOWING = _HEADINGS | frozenset(
@@ -39,6 +42,8 @@ _FURNITURE_WORDS = frozenset(
 # How deep inside declared content an element lies, by the element or role that declares it.
 _IN_ARTICLE = 2
 _CONTENT_DEPTH = {"main": 1, "article": _IN_ARTICLE}
+# The least share of a page's text that an undeclared article holds.
+_ARTICLE_SHARE = 1 / 3
 
 _TAG = re.compile(
     r"""<(?:(/?)([A-Za-z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?"""
@@ -48,6 +53,7 @@ _TAG = re.compile(
 _UNSHOWN_ENDS = {name: re.compile(rf"</{name}\s*>", re.IGNORECASE) for name in _UNSHOWN}
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+_MAY_HIDE = re.compile("hidden|none", re.IGNORECASE)
 # Classes such as "has-sidebar" or "tag-social" say something about an element, not what it is.
 _QUALIFIER = re.compile(r"(?<!\S)(?:category|tag|(?:\S{1,40}[-_])?(?:has|no|with))[-_]\S*")
 _MAX_LOOK_BACK = 32
@@ -105,8 +111,8 @@ def read_page(html: str) -> tuple[list[Element], list[Block]]:
 def content_weights(blocks: list[Block]) -> list[float]:
     """How far the markup lets each block be content.
 
-    That is 0 for furniture and for lists of links, a quarter outside the article or main element
-    of a page that has one, and otherwise 1.
+    That is 0 for furniture and for lists of links, a quarter outside the page's article, and
+    otherwise 1. Where no element declares the article, its title and paragraphs outline it.
     """
 
     def is_candidate(block: Block) -> bool:
@@ -116,9 +122,58 @@ def content_weights(blocks: list[Block]) -> list[float]:
 
     depths = [block.element.depth_of_content if is_candidate(block) else -1 for block in blocks]
     deepest = max(depths, default=0)
+    if 0 <= deepest < _IN_ARTICLE:
+        article = _implied_article([b for b, depth in zip(blocks, depths) if depth == deepest])
+        depths = [d + (d == deepest and b.element in article) for b, d in zip(blocks, depths)]
+        deepest += bool(article)
     return [0.0 if depth < 0 else 1.0 if depth == deepest else 0.25 for depth in depths]
 
 
+def _implied_article(blocks: list[Block]) -> set[Element]:
+    """The elements in the smallest branch with all titles and the largest run of paragraphs.
+
+    There is none without a title, or if that branch holds only a small part of the text.
+    """
+    titles = {block.element for block in blocks if block.element.tag == "h1"}
+    prose = Counter()
+    for block in blocks:
+        if block.element.tag == "p":
+            prose[block.element.parent] += len(block.text)
+    if not titles or not prose:
+        return set()
+    anchors = Counter([*titles, max(prose, key=prose.get)])
+    needed, elements = anchors.total(), _with_ancestors(block.element for block in blocks)
+    for root in reversed(elements):
+        if anchors[root] == needed:
+            break
+        anchors[root.parent] += anchors[root]
+    branch = {root.parent if _is_one_of_a_series(root) else root}
+    for element in elements:
+        if element.parent in branch:
+            branch.add(element)
+    inside = sum(len(block.text) for block in blocks if block.element in branch)
+    return branch if inside >= _ARTICLE_SHARE * sum(len(block.text) for block in blocks) else set()
+
+
+def _is_one_of_a_series(element: Element) -> bool:
+    """Whether an element is a section, or shares its class with siblings that may continue it."""
+    kind = element.step.partition("[")[0]
+    is_named = element.tag == "section" or not kind.endswith(".")
+    return element.parent is not None and is_named and element.parent.children[kind] > 0
+
+
+def _with_ancestors(elements: Iterable[Element]) -> list[Element]:
+    """Some elements and all that hold them, each once, parents first."""
+    found = {}
+    for element in elements:
+        path = []
+        while element and element not in found:
+            path.append(element)
+            element = element.parent
+        found.update(dict.fromkeys(reversed(path)))
+    return list(found)
+
+
 def _unmark_body(elements: list[Element], blocks: list[Block]) -> None:
     """What holds a title and most of the page's paragraphs is content, whatever it is called."""
     prose, titled = Counter(), set()
@@ -147,13 +202,21 @@ class _Reader:
         self._pieces: list[str] = []
         self._link_chars = 0
         self._in_link = False
+        # The open inline element that is hidden, and those of its name inside it.
+        self._hidden: list[str] = []
 
     def text(self, raw: str) -> None:
+        if self._hidden:
+            return
         self._pieces.append(unescape(raw))
         if self._in_link:
             self._link_chars += len(self._pieces[-1].strip()) + 1
 
     def open(self, tag: str, attributes: str) -> None:
+        if tag in _BLOCKS:
+            self._hidden.clear()
+        elif tag in self._hidden[:1] or (not self._hidden and _is_hidden(tag, attributes)):
+            self._hidden.append(tag)
         if tag == "a":
             self._in_link = "href" in attributes.lower()
         elif tag in ("br", "hr"):
@@ -168,6 +231,10 @@ class _Reader:
                 self._unmark_wrappers()
 
     def close(self, tag: str) -> None:
+        if tag in _BLOCKS:
+            self._hidden.clear()
+        elif tag in self._hidden[:1]:
+            self._hidden.pop()
         if tag == "a":
             self._in_link = False
         elif tag in _BLOCKS:
@@ -204,16 +271,28 @@ class _Reader:
                 wrapper.is_marked = False
 
 
+def _values(attributes: str) -> dict[str, str]:
+    return {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
+
+
+def _is_hidden(tag: str, attributes: str) -> bool:
+    """Whether an element hides its content. A hidden page is one that a script will show."""
+    if not _MAY_HIDE.search(attributes) or tag in _VOID or tag in ("body", "html"):
+        return False
+    values = _values(attributes)
+    return "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
+
+
 def _element(tag: str, attributes: str, parent: Element) -> Element:
     label, words, is_hidden, role = "", (), False, ""
     if attributes:
-        values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
+        values = _values(attributes)
         role = values.get("role", "")
         label = _QUALIFIER.sub("", f"{values.get('class', '')} {values.get('id', '')} {role}")
         words = [word.lower() for word in re.findall(r"[A-Z]+(?![a-z])|[A-Z]?[a-z\d]+", label)]
         # Numbers such as the 17 of "post-17" differ from page to page.
         label = ".".join(word for word in words if not word.isdigit())
-        is_hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
+        is_hidden = _is_hidden(tag, attributes)
 
     step = f"{tag}.{label}"
     parent.children[step] = earlier = parent.children.get(step, -1) + 1
