@@ -30,6 +30,12 @@ TITLES = """Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Mlle Señor Se
 GENDERED_ENDINGS = """ова ева ина ская ов ев ин ский ος ου ης ας ova eva ov ev ová ska ski dóttir
     son""".split()
 
+# Words for a street: those after its name, those that end it, and those before it.
+STREETS_AFTER = "Street|Avenue|Boulevard|Road|Lane|Drive|Court|Place|Square|Terrace|Ave|Blvd|Rd|St"
+STREETS_ENDING = "straße|strasse|gasse|allee|platz|weg"
+STREETS_BEFORE_FRENCH = "rue|avenue|boulevard|chemin|impasse|quai"
+STREETS_BEFORE_SPANISH = "Calle|Avenida|Paseo|Plaza"
+
 # Words that announce a credential, and prefixes that mark one by themselves.
 SECRET_LABELS = r"token|secret|password|passwd|api[_-]?key|access[_-]?key|secret[_-]?key"
 SECRET_PREFIXES = r"AKIA|gh[pousr]_|sk[-_](?:live_|test_)?|xox[bp]-"
@@ -41,6 +47,15 @@ WORD_END = r"(?![\p{LC}\d_])"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEXTET = r"[0-9A-Fa-f]{1,4}"
 _CREDENTIAL = r"(?=[\w+/-]{0,63}\d)[\w+/-]{8,}+"
+_HOUSE = r"\d{1,5}+[A-Za-z]?"
+_PARTICLE = r"(?:de la |del |des |de |du )?"
+
+NAME = r"\p{Lu}\p{Ll}{1,40}+"
+# The part of an address that only says what kind of street it is.
+STREET_TYPE = (
+    rf" (?:{STREETS_AFTER})$|(?:{STREETS_ENDING}) (?=\d)"
+    rf"|(?: (?:{STREETS_BEFORE_FRENCH})|^(?:{STREETS_BEFORE_SPANISH})) {_PARTICLE}"
+)
 
 # The shapes of entities by kind. Where several fit, the first wins.
 SHAPES = {
@@ -57,6 +72,13 @@ SHAPES = {
         rf"(?=[0-9A-Fa-f]{{4}}:)(?=[A-Fa-f:]{{0,38}}\d){_HEXTET}"
         rf"(?:(?::{_HEXTET}){{7}}|(?::{_HEXTET}){{0,5}}:(?::{_HEXTET}){{1,6}})"
     ),
+    "mac": r"[0-9A-Fa-f]{2}(?::[0-9A-Fa-f]{2}){5}",
+    "address": (
+        rf"(?=\d)(?<!\d[.,]){_HOUSE} (?:(?:{NAME} ){{1,3}}(?:{STREETS_AFTER})"
+        rf"|(?:{STREETS_BEFORE_FRENCH}) {_PARTICLE}{NAME}(?:[ -]{NAME}){{0,2}})"
+        rf"|{NAME}(?= \d)(?<={STREETS_ENDING}) {_HOUSE}"
+        rf"|(?=\p{{Lu}})(?:{STREETS_BEFORE_SPANISH}) {_PARTICLE}(?:{NAME},? ){{1,3}}{_HOUSE}"
+    ),
 }
 
 _SECRET = (
@@ -64,7 +86,6 @@ _SECRET = (
     rf"|(?:{SECRET_PREFIXES})(?=[\w-]{{16}}){_CREDENTIAL}"
 )
 
-NAME = r"\p{Lu}\p{Ll}{1,40}+"
 IDENTIFIERS = "|".join([*SHAPES.values(), _SECRET])
 
 _GIVEN = "|".join(name for names in GIVEN_NAMES.values() for name in names)

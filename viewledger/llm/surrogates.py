@@ -40,11 +40,11 @@ _MAX_ATTEMPTS = 64
 def pseudonymise(docs: DataFrame, key: str, count: str | None = "n_entities") -> DataFrame:
     """Replace the personal data in each whole ``text``. A column ``count`` counts the mentions.
 
-    It finds e-mail and IP addresses, phone, card, bank and social security numbers, credentials
-    and persons' names. Once a document has named a person, each name also counts on its own there.
-    Everything between the mentions is kept exactly. Texts without any, null and empty ones among
-    them, pass unchanged and are never shuffled. Every row, repeated or not, gives one row with its
-    other columns, but for an earlier one named ``count``, which is replaced.
+    It finds e-mail, IP, MAC and street addresses, phone, card, bank and social security numbers,
+    credentials and persons' names. Once a document has named a person, each name also counts on its
+    own there. Everything between the mentions is kept exactly. Texts without any, null and empty
+    ones among them, pass unchanged and are never shuffled. Every row, repeated or not, gives one
+    row with its other columns, but for an earlier one named ``count``, which is replaced.
     """
     anything = _words(f"{patterns.IDENTIFIERS}|{patterns.PERSON}")
     has_entities = F.coalesce(F.regexp_like("text", anything), F.lit(False))
@@ -137,7 +137,7 @@ def _ignores_case(text: Column) -> Column:
 
 
 def _is_hexadecimal(text: Column) -> Column:
-    return F.col("kind").isin("ipv6", "secret") & text.rlike("^[0-9A-Fa-f:-]+$")
+    return F.col("kind").isin("ipv6", "mac", "secret") & text.rlike("^[0-9A-Fa-f:-]+$")
 
 
 def _laid_out() -> Column:
@@ -204,6 +204,7 @@ def _proposals(entities: DataFrame, key: str, attempt: int) -> DataFrame:
         F.when(kind == "ipv4", _ipv4(value, F.col("digest"), keeps_widths=not growth))
         .when(kind == "card", _with_luhn_digit(draft))
         .when(kind == "iban", _with_iban_check(draft))
+        .when(kind == "address", _as_address(draft, value))
         .otherwise(draft)
     )
     drafts = drafts.withColumn("draft", evaluated_once(F.concat(head, scrambled, tail)))
@@ -240,6 +241,13 @@ def _ipv4(address: Column, digest: Column, keeps_widths: bool) -> Column:
     return F.array_join(F.transform(F.split(address, r"\."), redraw), ".")
 
 
+def _as_address(scrambled: Column, address: Column) -> Column:
+    """Put the type of street back, and let no house number start with a zero."""
+    pattern = F.lit(patterns.STREET_TYPE)
+    street, place = F.regexp_substr(address, pattern), F.regexp_instr(address, pattern)
+    return F.regexp_replace(F.overlay(scrambled, street, place), r"(?<!\S)0", "1")
+
+
 def _with_luhn_digit(number: Column) -> Column:
     def weighed(digit: Column, at: Column) -> Column:
         doubled = F.translate(digit, "0123456789", "0246813579")
