@@ -288,6 +288,11 @@ def test_sums_beyond_64_bits_stop_no_query_that_does_not_show_them(given):
     expect("churn_risk_model", [("A",)], columns="contract")
 
 
+def test_a_lookalike_may_have_watched_beyond_64_bits(given):
+    expect = given(daily_usage=on("A", 29, 29, 29, tv=2**62) + on("B", 1, tv=1))
+    expect("lookalike_contracts", [("B", "A", 0.0)], columns="contract lookalike distance")
+
+
 def test_estimated_quantiles_keep_values_that_no_double_holds(given):
     odd = 2**53 + 1
     expect = given(daily_usage=on("A", 1, tv=odd), viewing_log=[record("A", "VOD", odd)])

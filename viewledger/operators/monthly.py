@@ -42,17 +42,17 @@ def monthly_baskets(daily: DataFrame) -> DataFrame:
     return _per_month(daily, F.bit_or(taste_bits()).alias("watched"))
 
 
-def contract_months(daily: DataFrame) -> DataFrame:
+def contract_months(daily: DataFrame, wide: bool = False) -> DataFrame:
     """Everything the monthly analyses need per month and contract, from one shuffle.
 
     Besides the category totals and the first and last active date, these are ``recency``
     (days from that last date to the month's end), ``frequency`` (distinct active dates) and
     ``monetary`` (all seconds, null without any). Scores use ``wide_monetary``, which cannot
-    overflow. Spark skips what a caller does not select.
+    overflow, nor can ``wide`` totals. Spark skips what a caller does not select.
     """
     return _per_month(
         daily,
-        *_category_totals(),
+        *_category_totals(wide),
         F.min("log_date").alias("first_date"),
         F.max("log_date").alias("last_date"),
         F.expr("datediff(last_day(max(log_date)), max(log_date)) AS recency"),

@@ -44,9 +44,9 @@ def statistics(spark: SparkSession, data_dir: str, wide: bool = False) -> DataFr
     return monthly.monthly_statistics(monthly_totals(spark, data_dir, wide))
 
 
-def contract_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    return monthly.contract_months(dataset.daily_usage(spark, data_dir))
+def contract_months(spark: SparkSession, data_dir: str, wide: bool = False) -> DataFrame:
+    return monthly.contract_months(dataset.daily_usage(spark, data_dir), wide)
 
 
-def segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rfm.with_segment(contract_months(spark, data_dir))
+def segments(spark: SparkSession, data_dir: str, wide: bool = False) -> DataFrame:
+    return rfm.with_segment(contract_months(spark, data_dir, wide))

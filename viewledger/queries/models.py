@@ -10,7 +10,7 @@ from viewledger.sources import dataset
 
 def lookalike_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match each Low or Mid contract to a High one with nearly the same category mix."""
-    return lookalikes.lookalikes(inputs.segments(spark, data_dir))
+    return lookalikes.lookalikes(inputs.segments(spark, data_dir, wide=True))
 
 
 def viewing_mix_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
