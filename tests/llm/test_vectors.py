@@ -46,7 +46,11 @@ def test_the_queue_begins_with_own_leaves_and_prunes_clustered_data():
     order = list(forest.search(points[5]))
     assert sorted(order) == list(range(forest.n_leaves))
     assert set(order[:4]) == set(forest.leaves_of(points)[5])
-    assert forest.leaves_needed(points, 10, 0.95) < forest.n_leaves / 10
+    leaves, met_at = forest.leaves_of(points), []
+    for query, turns in zip(points, forest.turns(points[:128])):
+        nearest = np.argsort(np.linalg.norm(points - query, axis=1))[1:11]
+        met_at.extend(turns[leaves[nearest]].min(axis=1) + 1)
+    assert np.quantile(met_at, 0.95, method="higher") < forest.n_leaves / 10
 
 
 def test_neighbours_are_found_across_blocks_and_among_copies(spark):
@@ -56,6 +60,14 @@ def test_neighbours_are_found_across_blocks_and_among_copies(spark):
     assert recall_of(found, points, range(0, 1500, 5)) >= 0.95
 
 
+def test_recall_holds_for_queries_unlike_the_rest_of_the_table(spark):
+    points = clustered(3000, 40, 0.1)
+    points[::50] = 3 * np.random.default_rng(0).standard_normal((60, 16), np.float32)
+    table, is_query = vectors(spark, enumerate(points.tolist())), F.col("vec_id") % 50 == 0
+    found = nearest_neighbours(table, is_query, recall=0.95).collect()
+    assert recall_of(found, points, range(0, 3000, 50)) >= 0.95
+
+
 def test_neighbours_of_odd_rows(spark):
     usable = [(0, [1.0, 0.0])] * 2 + [(5, [1.0, 0.0]), (3, [1.0, 4.0]), (2, [1.0, -4.0])]
     rows = [*usable, (3, [9.0, 9.0]), (None, [1.0, 0.0]), *enumerate(UNUSABLE, 10)]

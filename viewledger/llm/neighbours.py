@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewledger.llm.storage import stored
+from viewledger.llm.storage import broadcast_if_small, stored
 from viewledger.llm.vectors import Space, cell_lists, chunks, join_by_cell, matrix, sample, tiles
 
 _RESULT = "query_id long, rank int, vec_id long, score double"
@@ -85,15 +85,9 @@ class Forest:
                 node = sides[margin > 0]
             yield ~node
 
-    def leaves_needed(self, points: np.ndarray, k: int, recall: float) -> int:
-        """The leaves after which pilot queries have met that share of their true ``k`` nearest."""
-        homes, found_at = self.leaves_of(points), []
-        for query in points[:_PILOT_QUERIES]:
-            nearest = np.argsort(_distances(points, query), kind="stable")[1 : k + 1]
-            turn = np.argsort(list(self.search(query)))
-            found_at.extend(turn[homes[nearest]].min(axis=1))
-        enough = np.quantile(found_at, recall, method="higher") + 1 if found_at else 0
-        return max(int(enough), len(self.roots))
+    def turns(self, queries: np.ndarray) -> np.ndarray:
+        """For each query and leaf, how many leaves the query opens before that one."""
+        return np.argsort([list(self.search(query)) for query in queries]).astype(np.int32)
 
 
 def nearest_neighbours(
@@ -111,9 +105,8 @@ def nearest_neighbours(
     Gives ``query_id``, ``rank`` (from 1, ties to the smaller id), ``vec_id`` and ``score``, the
     exact distance in double precision. A query gets all other rows if there are fewer than ``k``.
 
-    The forest is grown on at most ``sample_rows`` rows. There, brute force also measures how many
-    leaves reach ``recall``. True neighbours lie closer in the whole table, so that errs on the
-    safe side.
+    The forest is grown on at most ``sample_rows`` rows. Up to 128 of the queries are also answered
+    by brute force over all rows, which measures how many leaves a query opens to reach ``recall``.
 
     Rows take no part if their id is null, or if their vector is null, zero, holds a null or
     non-finite component or is not of the commonest length. Rows that share an id are one item, at
@@ -121,36 +114,35 @@ def nearest_neighbours(
     """
     vectors = vectors.where(F.col("vec_id").isNotNull())
     space = Space.of(vectors)
-    if not space.rows:
-        return vectors.sparkSession.createDataFrame([], _RESULT)
     usable = vectors.where(space.takes_part())
     columns = F.col("vec_id").cast("long").alias("vec_id"), "embedding"
-    spread = F.xxhash64("vec_id", "embedding")
+    queries = stored(usable.where(is_query).select(*columns).distinct(), "queries")
+    pilots = sample(queries, queries.count(), _PILOT_QUERIES)
+    if not pilots.num_rows:
+        return vectors.sparkSession.createDataFrame([], _RESULT)
 
     # Among copies of one vector, only the k + 1 smallest ids can be anyone's nearest.
-    copy = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
-    ranked = usable.select(*columns).distinct().withColumn("copy", copy)
-    candidates = stored(ranked.where(F.col("copy") <= k + 1).drop("copy"), "vectors")
-
+    candidates = _first_copies(usable.select(*columns), k + 1)
     drawn = sample(candidates, candidates.count(), sample_rows)
     firsts = np.sort(np.unique(drawn["vec_id"].to_numpy(), return_index=True)[1])
-    points = matrix(drawn["embedding"])[firsts]
-    forest = Forest.grow(points, trees, k + 1, seed)
-    budget = forest.leaves_needed(points, k, recall)
+    forest = Forest.grow(matrix(drawn["embedding"])[firsts], trees, k + 1, seed)
 
     @F.arrow_udf("array<int>")
     def own_leaves(embeddings: pa.Array) -> pa.Array:
         return cell_lists(forest.leaves_of(matrix(embeddings)))
 
+    spread = F.xxhash64("vec_id", "embedding")
+    indexed = candidates.withColumns({"spread": spread, "cell": own_leaves("embedding")})
+    indexed = stored(indexed, "forest")
+    budget = _leaves_needed(forest, indexed, pilots, k, recall)
+
     @F.arrow_udf("array<int>")
     def searched_leaves(embeddings: pa.Array) -> pa.Array:
         walks = (islice(forest.search(query), budget) for query in matrix(embeddings))
         return cell_lists(np.stack([np.fromiter(walk, np.int32) for walk in walks]))
 
-    indexed = candidates.withColumns({"spread": spread, "cell": own_leaves("embedding")})
-    queries = usable.where(is_query).select(*columns).distinct()
     found = join_by_cell(
-        stored(indexed, "forest").withColumn("cell", F.explode("cell")),
+        indexed.withColumn("cell", F.explode("cell")),
         queries.withColumns({"spread": spread, "cells": searched_leaves("embedding")}),
         forest.n_leaves,
         block_rows or space.block_rows(),
@@ -166,6 +158,43 @@ def nearest_neighbours(
     )
 
 
+def _first_copies(rows: DataFrame, copies: int) -> DataFrame:
+    """Of each vector, at most the ``copies`` smallest ids. Only vectors with more are shuffled."""
+    rows = rows.withColumn("digest", F.xxhash64("embedding"))
+    crowded = stored(rows.groupBy("digest").count().where(F.col("count") > copies), "copied")
+    crowded = broadcast_if_small(crowded, F.lit(32))
+    copy = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
+    ranked = rows.join(crowded, "digest", "left_semi").distinct().withColumn("copy", copy)
+    thinned = stored(ranked.where(F.col("copy") <= copies).drop("copy"), "first-copies")
+    return rows.join(crowded, "digest", "left_anti").unionByName(thinned).drop("digest")
+
+
+def _leaves_needed(
+    forest: Forest, indexed: DataFrame, pilots: pa.Table, k: int, recall: float
+) -> int:
+    """The leaves after which the pilots have met that share of their true ``k`` nearest rows."""
+    queries, query_ids = matrix(pilots["embedding"]), pilots["vec_id"].to_numpy()
+    turns = forest.turns(queries)
+
+    def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            points, leaves = matrix(batch["embedding"]), matrix(batch["cell"], np.int32)
+            # A squared distance less the query's own squared length, which changes no order.
+            costs = np.square(points).sum(axis=1) - 2 * queries @ points.T
+            costs[query_ids[:, None] == batch["vec_id"].to_numpy()] = np.inf
+            best = np.argpartition(costs, min(k, len(points)) - 1)[:, :k]
+            pilot, row = np.repeat(np.arange(len(queries)), best.shape[1]), best.ravel()
+            turn = turns[pilot[:, None], leaves[row]].min(axis=1)
+            yield pa.record_batch({"pilot": pilot, "cost": costs[pilot, row], "turn": turn})
+
+    rank = F.row_number().over(Window.partitionBy("pilot").orderBy("cost", "turn"))
+    found = indexed.mapInArrow(nearest, "pilot long, cost double, turn int")
+    found = found.where(F.col("cost") < np.inf).withColumn("rank", rank).where(F.col("rank") <= k)
+    met_at = found.toArrow()["turn"].to_numpy()
+    enough = np.quantile(met_at, recall, method="higher") + 1 if len(met_at) else 0
+    return max(int(enough), len(forest.roots))
+
+
 def _split(
     points: np.ndarray, min_leaf: int, random: np.random.Generator
 ) -> tuple[np.ndarray, float] | None:
