@@ -91,6 +91,15 @@ def test_cells_are_visited_nearest_first():
         assert cells.tolist() == np.argsort(distances).tolist()
 
 
+@pytest.mark.parametrize("count", [1, 7, 36])
+def test_the_last_cell_tells_which_were_visited_even_where_costs_tie(count):
+    points = np.vstack([np.eye(16)[::3], np.sign(clustered(300, 20, 0.5)), clustered(99, 9, 0.5)])
+    for index in (MultiIndex.fit(points, 6), MultiIndex.fit(points[:6], 6)):
+        cells = index.nearest_cells(points, count)
+        visited = index.visits(points, cells[:, -1], np.arange(36))
+        assert np.nonzero(visited)[1].tolist() == np.sort(cells).ravel().tolist()
+
+
 @pytest.fixture(scope="module")
 def near_threshold():
     """Points with many cosines on both sides of 0.9, and their true links."""

@@ -27,6 +27,8 @@ _POINTS_PER_CODEWORD = 16
 _KMEANS_STEPS = 8
 _PILOT_PAIRS = 2048
 _CHUNK_VALUES = 1 << 19
+# With components on this grid, costs are exact in double precision, so all tasks agree on them.
+_GRID = 2.0**-24
 
 
 @dataclass(frozen=True)
@@ -38,7 +40,7 @@ class MultiIndex:
 
     @classmethod
     def fit(cls, points: np.ndarray, size: int) -> "MultiIndex":
-        return cls(*(_kmeans(half, size) for half in _halves(points)))
+        return cls(*(_on_grid(_kmeans(half, size)) for half in _halves(points)))
 
     @property
     def size(self) -> int:
@@ -48,7 +50,8 @@ class MultiIndex:
         """Every point's own cell, then its second nearest, and so on through the grid.
 
         With both halves' codewords sorted by distance, the next cell is always the cheapest among
-        the first unvisited cells of each row. That frontier is kept for all points at once.
+        the first unvisited cells of each row. That frontier is kept for all points at once. Of
+        cells that tie, the smaller comes first.
         """
         books = zip(_halves(points), (self.first, self.second))
         row_cost, column_cost = (_costs(half, book) for half, book in books)
@@ -68,6 +71,16 @@ class MultiIndex:
         parts = chunks(points, _CHUNK_VALUES // self.size)
         return np.vstack([np.column_stack(list(islice(self.traverse(p), count))) for p in parts])
 
+    def visits(self, points: np.ndarray, last: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        """Whether each point, traversing up to its ``last`` cell, comes to each of ``cells``."""
+        points, ends = np.hstack(_halves(points)), self._centres(last)
+        reach = (ends * (ends - 2 * points)).sum(axis=1, keepdims=True)
+        costs = _costs(points, self._centres(cells))
+        return (costs < reach) | ((costs == reach) & (cells <= last[:, None]))
+
+    def _centres(self, cells: np.ndarray) -> np.ndarray:
+        return np.hstack([self.first[cells // self.size], self.second[cells % self.size]])
+
     def cells_needed(self, points: np.ndarray, threshold: float, recall: float, seed: int) -> int:
         """The cells to visit until that share of the hardest pairs is found from either side.
 
@@ -160,13 +173,15 @@ def _verified(
         return cell_lists(index.nearest_cells(matrix(embeddings), count))
 
     spread, cells = F.col("digest")[0].alias("spread"), nearest_cells("embedding").alias("cells")
-    indexed = stored(nodes.select("node", "copies", "embedding", spread, cells), "multi-index")
+    ends = {"cell": F.col("cells")[0], "last": F.col("cells")[count - 1]}
+    indexed = nodes.select("node", "copies", "embedding", spread, cells).withColumns(ends)
+    indexed = stored(indexed, "multi-index")
     found = join_by_cell(
-        indexed.withColumn("cell", F.col("cells")[0]),
-        indexed,
+        indexed.drop("cells"),
+        indexed.drop("last"),
         index.size**2,
         block_rows,
-        lambda block, lane: _verify(_Side(block), _Side(lane), threshold),
+        lambda block, lane: _verify(index, block, lane, threshold),
         _VERIFIED,
     )
     return stored(found, "verified")
@@ -179,14 +194,14 @@ class _Side:
         self.node, self.copies = rows["node"].to_numpy(), rows["copies"].to_numpy()
         self.points = _rescaled(matrix(rows["embedding"]))
         self.norms = np.linalg.norm(self.points, axis=1)
-        self.cells = matrix(rows["cells"], np.int32)
-        self.home = self.cells[:, 0]
+        self.home = rows["cell"].to_numpy()
         self.links = np.zeros(len(rows), np.int64)
 
 
-def _verify(members: _Side, visitors: _Side, threshold: float) -> pa.Table:
+def _verify(index: MultiIndex, block: pa.Table, lane: pa.Table, threshold: float) -> pa.Table:
+    members, visitors, last = _Side(block), _Side(lane), block["last"].to_numpy()
     stars = [(members.node[:0], members.node[:0])]
-    for v, m in tiles(members.home, visitors.cells):
+    for v, m in tiles(members.home, lane["cells"]):
         products = visitors.points[v] @ members.points[m].T
         linked = products / np.outer(visitors.norms[v], members.norms[m]) >= threshold
         linked &= visitors.node[v, None] != members.node[m]
@@ -196,7 +211,7 @@ def _verify(members: _Side, visitors: _Side, threshold: float) -> pa.Table:
         v, m, linked = v[rows], m[columns], linked[np.ix_(rows, columns)]
         # A pair that both sides find counts only when its smaller node is the visitor.
         homes, home = np.unique(visitors.home[v], return_inverse=True)
-        visits_back = np.array([(members.cells[m] == cell).any(axis=1) for cell in homes])
+        visits_back = index.visits(members.points[m], last[m], homes).T
         linked &= ~visits_back[home] | (visitors.node[v, None] < members.node[m])
         visitors.links[v] += linked @ members.copies[m]
         members.links[m] += visitors.copies[v] @ linked
@@ -222,8 +237,12 @@ def _unit(points: np.ndarray) -> np.ndarray:
     return points / np.where(norms > 0, norms, 1.0)
 
 
+def _on_grid(values: np.ndarray) -> np.ndarray:
+    return np.round(values / _GRID) * _GRID
+
+
 def _halves(points: np.ndarray) -> list[np.ndarray]:
-    return np.array_split(_unit(points), 2, axis=1)
+    return np.array_split(_on_grid(_unit(points)), 2, axis=1)
 
 
 def _costs(points: np.ndarray, codebook: np.ndarray) -> np.ndarray:

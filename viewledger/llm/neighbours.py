@@ -20,6 +20,7 @@ from viewledger.llm.vectors import Space, cell_lists, chunks, join_by_cell, matr
 
 _RESULT = "query_id long, rank int, vec_id long, score double"
 _PILOT_QUERIES = 128
+_WALKS_PER_TASK = 8192
 _SPLIT_TRIES = 3
 _SPLIT_POINTS = 256
 _SPLIT_STEPS = 3
@@ -117,8 +118,7 @@ def nearest_neighbours(
     usable = vectors.where(space.takes_part())
     columns = F.col("vec_id").cast("long").alias("vec_id"), "embedding"
     queries = stored(usable.where(is_query).select(*columns).distinct(), "queries")
-    pilots = sample(queries, queries.count(), _PILOT_QUERIES)
-    if not pilots.num_rows:
+    if not (n_queries := queries.count()):
         return vectors.sparkSession.createDataFrame([], _RESULT)
 
     # Among copies of one vector, only the k + 1 smallest ids can be anyone's nearest.
@@ -134,16 +134,20 @@ def nearest_neighbours(
     spread = F.xxhash64("vec_id", "embedding")
     indexed = candidates.withColumns({"spread": spread, "cell": own_leaves("embedding")})
     indexed = stored(indexed, "forest")
-    budget = _leaves_needed(forest, indexed, pilots, k, recall)
+    budget = _leaves_needed(forest, indexed, sample(queries, n_queries, _PILOT_QUERIES), k, recall)
 
     @F.arrow_udf("array<int>")
     def searched_leaves(embeddings: pa.Array) -> pa.Array:
         walks = (islice(forest.search(query), budget) for query in matrix(embeddings))
         return cell_lists(np.stack([np.fromiter(walk, np.int32) for walk in walks]))
 
+    # A walk costs far more than its few bytes suggest, so tasks are sized by their number.
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    walkers = queries.repartition(max(cores, n_queries // _WALKS_PER_TASK))
+    walked = walkers.withColumns({"spread": spread, "cells": searched_leaves("embedding")})
     found = join_by_cell(
         indexed.withColumn("cell", F.explode("cell")),
-        queries.withColumns({"spread": spread, "cells": searched_leaves("embedding")}),
+        stored(walked, "walks"),
         forest.n_leaves,
         block_rows or space.block_rows(),
         lambda block, lane: _rerank(block, lane, k),
@@ -235,7 +239,7 @@ def _rerank(block: pa.Table, lane: pa.Table, k: int) -> pa.Table:
     ids, query_ids = block["vec_id"].to_numpy(), lane["vec_id"].to_numpy()
     squares, query_squares = (np.square(rows).sum(axis=1) for rows in (points, queries))
     best, best_ids = np.full((len(queries), k), np.inf), np.zeros((len(queries), k), np.int64)
-    for q, m in tiles(block["cell"].to_numpy(), matrix(lane["cells"], np.int32)):
+    for q, m in tiles(block["cell"].to_numpy(), lane["cells"]):
         lengths = (query_squares[q, None] + squares[m]) * (1 - _PRODUCT_ERROR)
         may_beat = lengths - 2 * queries[q] @ points[m].T <= np.square(best[q, -1:])
         may_beat &= query_ids[q, None] != ids[m]

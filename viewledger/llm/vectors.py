@@ -2,8 +2,9 @@
 
 An index puts each *member* into a cell and gives each *visitor* the cells that it must search.
 Members are laid out by cell and cut into blocks of equal size, so small cells share a block and a
-crowded one spans many. A visitor goes once to each block that holds one of its cells, and a block
-with many visitors is copied into several lanes. No task holds more than one block and one lane.
+crowded one spans many. A visitor goes once to each block that holds some of its cells, and takes
+just those along. A block with many visitors is copied into several lanes. No task holds more than
+one block and one lane.
 """
 
 from collections.abc import Callable, Iterator
@@ -22,6 +23,7 @@ from viewledger.llm.storage import broadcast_if_small, stored
 BLOCK_VALUES = 1 << 20
 
 _TILE_ROWS = 512
+_VISITS_AT_ONCE = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -63,14 +65,16 @@ def chunks(values: np.ndarray, size: int) -> Iterator[np.ndarray]:
     return (values[start : start + size] for start in range(0, len(values), size))
 
 
-def tiles(homes: np.ndarray, visits: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def tiles(homes: np.ndarray, visits: pa.ChunkedArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The rows of each cell's visitors and of its members, a bounded number of both at a time.
 
-    ``homes`` has the sorted cell of each member, and ``visits`` a row of cells for each visitor.
+    ``homes`` has the sorted cell of each member, and ``visits`` a list of cells for each visitor.
     """
     cells, starts, sizes = np.unique(homes, return_index=True, return_counts=True)
-    visitor, turn = np.nonzero(np.isin(visits, cells))
-    visited = visits[visitor, turn]
+    lists = visits.combine_chunks()
+    visitor, visited = lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy()
+    has_members = np.isin(visited, cells)
+    visitor, visited = visitor[has_members], visited[has_members]
     order = np.argsort(visited, kind="stable")
     callers = np.split(visitor[order], np.searchsorted(visited[order], cells[1:]))
     for rows, start, size in zip(callers, starts, sizes):
@@ -96,7 +100,8 @@ def join_by_cell(
 
     Both stored tables have a ``spread``, a hash of the row; members have a ``cell`` and visitors a
     list of ``cells``. Each visitor meets each member of its cells in exactly one call, in which
-    the members are sorted by cell. Only one count per cell is fetched.
+    the members are sorted by cell and ``cells`` is cut down to that block's. Only one count per
+    cell is fetched.
     """
     found = members.groupBy("cell").count().toArrow()
     counts = np.zeros(n_cells, np.int64)
@@ -108,18 +113,11 @@ def join_by_cell(
         cell = cells.to_numpy()
         return pa.array((starts[cell] + spreads.to_numpy() % counts[cell]) // block_rows)
 
-    @F.arrow_udf("array<long>")
-    def visited_blocks(cell_sets: pa.Array) -> pa.Array:
-        blocks = []
-        for cells in cell_sets.to_numpy(zero_copy_only=False):
-            cells = cells[counts[cells] > 0]
-            last = (starts[cells] + counts[cells] - 1) // block_rows
-            blocks.append(np.unique(_ranges(starts[cells] // block_rows, last + 1)))
-        return pa.array(blocks, pa.list_(pa.int64()))
-
-    routed = stored(visitors.withColumn("block", visited_blocks("cells")), "visits")
-    visits = routed.withColumn("block", F.explode("block"))
-    lanes = visits.groupBy("block").agg(F.ceil(F.count("*") / block_rows).alias("lanes"))
+    first_block = starts // block_rows
+    n_blocks = np.where(counts > 0, (starts + counts - 1) // block_rows - first_block + 1, 0)
+    visits = _visits(visitors, first_block, n_blocks)
+    by_block = _visits(visitors.select("spread", "cells"), first_block, n_blocks).groupBy("block")
+    lanes = by_block.agg(F.ceil(F.count("*") / block_rows).alias("lanes"))
     lanes = broadcast_if_small(stored(lanes, "lanes"), F.lit(32))
     hosts = (
         members.withColumn("block", home_block("cell", "spread"))
@@ -140,6 +138,31 @@ def join_by_cell(
     return pairs.applyInArrow(meet, schema)
 
 
+def _visits(visitors: DataFrame, first_block: np.ndarray, n_blocks: np.ndarray) -> DataFrame:
+    """One row per visitor and ``block``, with the ``cells`` that it visits there."""
+    carried = visitors.drop("cells").schema
+
+    def route(rows: pa.RecordBatch, cells: np.ndarray) -> pa.RecordBatch:
+        cell = cells.ravel()
+        row = np.repeat(np.arange(len(cells)), n_blocks[cells].sum(axis=1))
+        block = _ranges(first_block[cell], first_block[cell] + n_blocks[cell])
+        heads = np.flatnonzero(np.diff(row, prepend=-1) | np.diff(block, prepend=-1))
+        lists = pa.ListArray.from_arrays(np.append(heads, len(row)), cell.repeat(n_blocks[cell]))
+        routed = rows.select(carried.names).take(row[heads])
+        return routed.append_column("block", pa.array(block[heads])).append_column("cells", lists)
+
+    def route_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            # Blocks follow the order of the cells, so sorted cells give one run for each block.
+            cells = np.sort(matrix(batch["cells"], np.int32))
+            most = n_blocks[cells].sum(axis=1).max(initial=1)
+            for some in chunks(np.arange(len(cells)), _VISITS_AT_ONCE // most):
+                yield route(batch.slice(some[0], len(some)), cells[some])
+
+    added = StructType.fromDDL("block long, cells array<int>")
+    return visitors.mapInArrow(route_all, StructType([*carried, *added]))
+
+
 def _ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """All integers from each start up to its end, range after range."""
     lengths = ends - starts
