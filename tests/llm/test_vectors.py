@@ -9,6 +9,7 @@ from tests.llm.samples import smallest_reachable, vectors
 from viewledger.llm import queries
 from viewledger.llm.multi_index import MultiIndex, embedding_duplicates
 from viewledger.llm.neighbours import Forest, nearest_neighbours
+from viewledger.llm.vectors import chunks
 
 NAN, INFINITY = float("nan"), float("inf")
 UNUSABLE = [None, [], [0.0, -0.0], [1.0, None], [NAN, 1.0], [1.0, -INFINITY], [1.0, 0.0, 0.0]]
@@ -124,6 +125,52 @@ def test_links_reach_their_recall_and_none_is_invented(spark, near_threshold):
     assert counts[truth < 100].sum() >= 0.95 * truth[truth < 100].sum()
 
 
+def hot_group(count: int) -> np.ndarray:
+    """Scattered points, a third of which are distinct near copies at a cosine of about 0.95."""
+    random = np.random.default_rng(count)
+    points = random.standard_normal((count, 64))
+    points[::3] = np.sign(points[0]) + 0.23 * points[::3]
+    return points.astype(np.float32).astype(np.float64)
+
+
+def low_rank(count: int, rank: int) -> np.ndarray:
+    """Points of 64 components that vary in only ``rank`` directions."""
+    random = np.random.default_rng(count)
+    points = random.standard_normal((count, rank)) @ random.standard_normal((rank, 64))
+    return points.astype(np.float32).astype(np.float64)
+
+
+def found_and_true_links(spark, points: np.ndarray, **options) -> tuple[np.ndarray, np.ndarray]:
+    found = embedding_duplicates(vectors(spark, enumerate(points.tolist())), **options).collect()
+    unit = points / np.linalg.norm(points, axis=1, keepdims=True)
+    truth = np.concatenate([(some @ unit.T >= 0.9).sum(axis=1) - 1 for some in chunks(unit, 500)])
+    counts = np.array([row.n_links for row in sorted(found)])
+    assert (counts <= truth).all() and counts.sum() % 2 == 0
+    return counts, truth
+
+
+def test_every_row_of_a_hot_group_over_many_cells_reaches_the_recall(spark, monkeypatch):
+    # This gives a small table the grid of one 32 times as large.
+    monkeypatch.setattr("viewledger.llm.multi_index._CELL_ROWS", 1)
+    counts, truth = found_and_true_links(spark, hot_group(4500), sample_rows=1500)
+    assert (counts[::3] / truth[::3]).min() >= 0.99
+
+
+@pytest.mark.parametrize("rank", [6, 12])
+def test_correlated_vectors_reach_the_recall(spark, rank):
+    counts, truth = found_and_true_links(spark, low_rank(6000, rank), sample_rows=1000)
+    assert counts.sum() / truth.sum() >= 0.99
+    assert (counts[truth > 0] > 0).mean() >= 0.99
+
+
+def test_the_steps_to_some_cells_end_at_the_farthest():
+    points = clustered(300, 20, 0.5)[1::3]
+    index = MultiIndex.fit(points, 5)
+    rows, places = np.array([0, 1, 1, 3]), np.array([0, 17, 4, 24])
+    cells = index.nearest_cells(points, 25)[rows, places]
+    assert index.steps_to(points[:4], rows, cells).tolist() == [1, 18, 0, 25]
+
+
 def test_duplicates_among_odd_rows(spark):
     chain = [(4, [1.0, 0.0]), (2, [3e30, 1e30]), (7, [4e-30, 3e-30]), (8, [-1.0, 0.0])]
     rows = [*chain, *[(9, [0.0, -2.0])] * 2, (None, [0.0, -1.0]), *enumerate(UNUSABLE, 10)]

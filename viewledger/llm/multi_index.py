@@ -4,6 +4,11 @@ Each half of a unit vector is quantised by a codebook of its own, and the two co
 their product grid. A vector visits cells nearest first, by the multi-sequence algorithm, until
 the target recall is reached, and is verified against their members by its exact cosine. The index
 is from Babenko and Lempitsky, "The Inverted Multi-Index" (2012).
+
+Real pairs say where a walk ends. Every vector goes on until it has met all its partners in a
+random sample of the rows. With k of them, it can expect to have met k / (k + 1) of the others,
+which settles the recall in dense regions. For the rest, pilots are answered by brute force over
+all rows, and no walk is shorter than what they need.
 """
 
 import math
@@ -15,10 +20,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from viewledger.llm.components import label_components, spanning_stars
 from viewledger.llm.storage import stored
-from viewledger.llm.vectors import Space, cell_lists, chunks, join_by_cell, matrix, sample, tiles
+from viewledger.llm.vectors import Space, chunks, join_by_cell, matrix, sample, tiles
 
 _VERIFIED = "node long, root long, links long"
 _CELL_ROWS = 32
@@ -26,9 +32,12 @@ _MAX_CODEWORDS = 1024
 _POINTS_PER_CODEWORD = 16
 _KMEANS_STEPS = 8
 _PILOT_PAIRS = 2048
+_PILOT_ROWS = 2048
 _CHUNK_VALUES = 1 << 19
 # With components on this grid, costs are exact in double precision, so all tasks agree on them.
 _GRID = 2.0**-24
+# More than the rounding error of a cosine in single precision.
+_COSINE_ERROR = 1e-5
 
 
 @dataclass(frozen=True)
@@ -53,8 +62,7 @@ class MultiIndex:
         the first unvisited cells of each row. That frontier is kept for all points at once. Of
         cells that tie, the smaller comes first.
         """
-        books = zip(_halves(points), (self.first, self.second))
-        row_cost, column_cost = (_costs(half, book) for half, book in books)
+        row_cost, column_cost = self._half_costs(points)
         columns = np.argsort(column_cost, axis=1, kind="stable")
         column_cost = np.take_along_axis(column_cost, columns, axis=1)
         column_cost = np.pad(column_cost, ((0, 0), (0, 1)), constant_values=np.inf)
@@ -71,6 +79,17 @@ class MultiIndex:
         parts = chunks(points, _CHUNK_VALUES // self.size)
         return np.vstack([np.column_stack(list(islice(self.traverse(p), count))) for p in parts])
 
+    def steps_to(self, points: np.ndarray, rows: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        """For each point, the steps that surely take it to all ``cells`` listed with its row."""
+        row_cost, column_cost = self._half_costs(points)
+        costs = row_cost[rows, cells // self.size] + column_cost[rows, cells % self.size]
+        reach = np.full(len(points), -np.inf)
+        np.maximum.at(reach, rows, costs)
+        # In each row of the grid, the columns within reach sort before what that row leaves of it.
+        merged = np.hstack([column_cost, reach[:, None] - row_cost])
+        is_column = np.argsort(merged, axis=1, kind="stable") < self.size
+        return is_column.cumsum(axis=1).sum(axis=1, where=~is_column)
+
     def visits(self, points: np.ndarray, last: np.ndarray, cells: np.ndarray) -> np.ndarray:
         """Whether each point, traversing up to its ``last`` cell, comes to each of ``cells``."""
         points, ends = np.hstack(_halves(points)), self._centres(last)
@@ -81,24 +100,58 @@ class MultiIndex:
     def _centres(self, cells: np.ndarray) -> np.ndarray:
         return np.hstack([self.first[cells // self.size], self.second[cells % self.size]])
 
+    def _half_costs(self, points: np.ndarray) -> list[np.ndarray]:
+        return list(map(_costs, _halves(points), (self.first, self.second)))
+
     def cells_needed(self, points: np.ndarray, threshold: float, recall: float, seed: int) -> int:
-        """The cells to visit until that share of the hardest pairs is found from either side.
+        """The fewest cells to visit, for the sake of pairs so rare that no pilot is in one.
 
-        The hardest pairs lie right at the threshold, so each pilot is given such a partner.
+        The hardest pairs lie right at the threshold, so points are given such partners: in any
+        direction, and towards other points, which is how correlated vectors differ. That share of
+        both kinds must be found from either side.
         """
         random = np.random.default_rng(seed)
-        pilots = _unit(points[random.integers(len(points), size=_PILOT_PAIRS)])
-        aside = random.standard_normal(pilots.shape)
-        aside = _unit(aside - pilots * np.einsum("ij,ij->i", aside, pilots)[:, None])
-        partners = threshold * pilots + math.sqrt(1 - threshold**2) * aside
+        starts = _unit(points[random.integers(len(points), size=_PILOT_PAIRS)])
+
+        def needed(aside: np.ndarray) -> int:
+            aside = _unit(aside - starts * np.einsum("ij,ij->i", aside, starts)[:, None])
+            partners = threshold * starts + math.sqrt(1 - threshold**2) * aside
+            homes = next(self.traverse(starts)), next(self.traverse(partners))
+            found = np.zeros(len(starts), bool)
+            for count, cells in enumerate(zip(self.traverse(starts), self.traverse(partners)), 1):
+                found |= (cells[0] == homes[1]) | (cells[1] == homes[0])
+                if found.mean() >= recall:
+                    return count
+            return self.size**2
+
+        return max(needed(random.standard_normal(starts.shape)), needed(random.permutation(starts)))
+
+
+class _Probes:
+    """Some real rows and their own cells, against which other rows are tried by brute force."""
 
-        homes = next(self.traverse(pilots)), next(self.traverse(partners))
-        found = np.zeros(len(pilots), bool)
-        for count, cells in enumerate(zip(self.traverse(pilots), self.traverse(partners)), 1):
-            found |= (cells[0] == homes[1]) | (cells[1] == homes[0])
-            if found.mean() >= recall:
-                return count
-        return self.size**2
+    def __init__(self, index: MultiIndex, points: np.ndarray, threshold: float):
+        self.index, self.threshold = index, threshold
+        self.units = _unit(points).astype(np.float32)
+        self.homes = index.nearest_cells(points, 1)[:, 0]
+
+    def pairs(self, points: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """A few of the points at a time, with the row there and the probe of each link."""
+        for some in chunks(points, 4 * _CHUNK_VALUES // len(self.units)):
+            cosines = _unit(some).astype(np.float32) @ self.units.T
+            linked = np.flatnonzero(cosines >= self.threshold - _COSINE_ERROR)
+            yield some, *np.divmod(linked, len(self.units))
+
+    def partners(self, points: np.ndarray) -> np.ndarray:
+        """How many probes each point links with."""
+        counts = [np.bincount(row, minlength=len(some)) for some, row, _ in self.pairs(points)]
+        return np.concatenate(counts)
+
+    def steps(self, points: np.ndarray) -> np.ndarray:
+        """How many cells each point visits until it has met every probe that it links with."""
+        found = self.pairs(points)
+        steps = [self.index.steps_to(some, row, self.homes[probe]) for some, row, probe in found]
+        return np.concatenate(steps)
 
 
 def embedding_duplicates(
@@ -114,8 +167,8 @@ def embedding_duplicates(
     Two rows link if the index brings them together and their cosine, in double precision, is at
     least ``threshold``. ``n_links`` counts a row's direct links, ``component_id`` is the smallest
     id that links reach, and ``kept`` says that this is the row's own. Codebooks are fitted on at
-    most ``sample_rows`` vectors. ``recall`` is the share found of pairs right at the threshold;
-    closer pairs are found more often, and copies always.
+    most ``sample_rows`` vectors. ``recall`` is the share of its links that a row can expect at
+    least, however dense its region. Copies, and links with a sampled vector, are always found.
 
     A vector links with nothing if it is null, zero, holds a null or non-finite component or is not
     of the commonest length. Repeated rows link with each other. A null id names no component and
@@ -166,16 +219,17 @@ def _verified(
     points = matrix(sample(nodes.select("embedding"), total, sample_rows)["embedding"])
     size = min(math.isqrt(total // _CELL_ROWS), len(points) // _POINTS_PER_CODEWORD, _MAX_CODEWORDS)
     index = MultiIndex.fit(points, max(size, 1))
-    count = index.cells_needed(points, threshold, recall, seed)
-
-    @F.arrow_udf("array<int>")
-    def nearest_cells(embeddings: pa.Array) -> pa.Array:
-        return cell_lists(index.nearest_cells(matrix(embeddings), count))
+    probes = _Probes(index, points, threshold)
+    # Rows with few sampled partners cannot tell their own recall. The first rows seeded codewords.
+    pilots = points[probes.partners(points) * (1 - recall) < 1][-_PILOT_ROWS:]
+    least = max(
+        _pilot_steps(index, nodes, pilots, threshold, recall),
+        index.cells_needed(points, threshold, recall, seed),
+    )
 
-    spread, cells = F.col("digest")[0].alias("spread"), nearest_cells("embedding").alias("cells")
-    ends = {"cell": F.col("cells")[0], "last": F.col("cells")[count - 1]}
-    indexed = nodes.select("node", "copies", "embedding", spread, cells).withColumns(ends)
-    indexed = stored(indexed, "multi-index")
+    walkers = nodes.select("node", "copies", "embedding", F.col("digest")[0].alias("spread"))
+    ends = {"cell": F.col("cells")[0], "last": F.element_at("cells", -1)}
+    indexed = stored(_with_cells(walkers, probes, least).withColumns(ends), "multi-index")
     found = join_by_cell(
         indexed.drop("cells"),
         indexed.drop("last"),
@@ -187,6 +241,50 @@ def _verified(
     return stored(found, "verified")
 
 
+def _pilot_steps(
+    index: MultiIndex, nodes: DataFrame, pilots: np.ndarray, threshold: float, recall: float
+) -> int:
+    """The cells after which that share of the linked pilots has met that share of its partners."""
+    if not len(pilots):
+        return 1
+    probes = _Probes(index, pilots, threshold)
+
+    def met_at(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for points, *pairs in probes.pairs(matrix(batch["embedding"])):
+                homes = next(index.traverse(points))
+                at_once = _CHUNK_VALUES // max(index.size, points.shape[1])
+                for row, pilot in (some.T for some in chunks(np.column_stack(pairs), at_once)):
+                    steps = index.steps_to(pilots[pilot], np.arange(len(row)), homes[row])
+                    is_other = (pilots[pilot] != points[row]).any(axis=1)
+                    yield pa.record_batch({"pilot": pilot[is_other], "steps": steps[is_other]})
+
+    found = nodes.select("embedding").mapInArrow(met_at, "pilot long, steps long")
+    enough = F.expr(f"percentile_disc({recall}) WITHIN GROUP (ORDER BY steps)").alias("steps")
+    needs = found.groupBy("pilot").agg(enough).toArrow()["steps"].to_numpy()
+    return int(np.quantile(needs, recall, method="higher")) if len(needs) else 1
+
+
+def _with_cells(walkers: DataFrame, probes: _Probes, least: int) -> DataFrame:
+    """Add the ``cells`` of each walk: ``least`` of them, or more until its probes are all met."""
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            points = matrix(batch["embedding"])
+            steps = np.maximum(probes.steps(points), least)
+            # Walks of a similar length are taken together, so a long one holds up no short one.
+            doublings = np.ceil(np.log2(steps / least))
+            for alike in (np.flatnonzero(doublings == each) for each in np.unique(doublings)):
+                for rows in chunks(alike, _CHUNK_VALUES // steps[alike].max()):
+                    cells = probes.index.nearest_cells(points[rows], steps[rows].max())
+                    cells = cells[np.arange(cells.shape[1]) < steps[rows, None]].astype(np.int32)
+                    lists = pa.ListArray.from_arrays(np.append(0, steps[rows].cumsum()), cells)
+                    yield batch.take(rows).append_column("cells", lists)
+
+    added = StructType.fromDDL("cells array<int>")
+    return walkers.mapInArrow(walk, StructType([*walkers.schema, *added]))
+
+
 class _Side:
     """The members or the visitors of one block, and the links counted for each."""
 

@@ -142,9 +142,11 @@ def _visits(visitors: DataFrame, first_block: np.ndarray, n_blocks: np.ndarray)
     """One row per visitor and ``block``, with the ``cells`` that it visits there."""
     carried = visitors.drop("cells").schema
 
-    def route(rows: pa.RecordBatch, cells: np.ndarray) -> pa.RecordBatch:
-        cell = cells.ravel()
-        row = np.repeat(np.arange(len(cells)), n_blocks[cells].sum(axis=1))
+    def route(rows: pa.RecordBatch) -> pa.RecordBatch:
+        row, cell = _flattened(rows["cells"])
+        # Blocks follow the order of the cells, so sorted cells give one run for each block.
+        cell = (np.sort(row * len(n_blocks) + cell) - row * len(n_blocks)).astype(np.int32)
+        row = row.repeat(n_blocks[cell])
         block = _ranges(first_block[cell], first_block[cell] + n_blocks[cell])
         heads = np.flatnonzero(np.diff(row, prepend=-1) | np.diff(block, prepend=-1))
         lists = pa.ListArray.from_arrays(np.append(heads, len(row)), cell.repeat(n_blocks[cell]))
@@ -153,16 +155,21 @@ def _visits(visitors: DataFrame, first_block: np.ndarray, n_blocks: np.ndarray)
 
     def route_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            # Blocks follow the order of the cells, so sorted cells give one run for each block.
-            cells = np.sort(matrix(batch["cells"], np.int32))
-            most = n_blocks[cells].sum(axis=1).max(initial=1)
-            for some in chunks(np.arange(len(cells)), _VISITS_AT_ONCE // most):
-                yield route(batch.slice(some[0], len(some)), cells[some])
+            row, cell = _flattened(batch["cells"])
+            most = int(np.bincount(row, n_blocks[cell]).max(initial=1))
+            for some in chunks(np.arange(len(batch)), _VISITS_AT_ONCE // most):
+                yield route(batch.slice(some[0], len(some)))
 
     added = StructType.fromDDL("block long, cells array<int>")
     return visitors.mapInArrow(route_all, StructType([*carried, *added]))
 
 
+def _flattened(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """The row and the value of every element of lists of any lengths."""
+    rows = np.arange(len(lists)).repeat(lists.value_lengths().to_numpy())
+    return rows, lists.flatten().to_numpy()
+
+
 def _ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """All integers from each start up to its end, range after range."""
     lengths = ends - starts
