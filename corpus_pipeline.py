@@ -47,6 +47,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every piece of every row, repeats included, in a sequence of 2,048 tokens.
 
+    A piece keeps its token ``ids``, which ``packing.sequences`` joins into one row per sequence.
     A null or empty text is the end-of-document token alone.
     """
     return queries.packed_pieces(docs)

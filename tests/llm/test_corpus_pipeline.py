@@ -1,14 +1,19 @@
 """The stages of the corpus pipeline, each on what the one before it kept. All texts are made up."""
 
+import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.comparison import assert_rows
 from tests.llm.samples import documents, prose
+from viewledger.llm import packing, queries
 from viewledger.llm.storage import stored
+from viewledger.llm.tokens import vocabulary_path
 
 LONG, ADDRESS = prose(1, 20_000), "kari@mail.example.org"
 ROWS = [
@@ -59,6 +64,21 @@ def test_every_mixed_row_is_packed(after):
     assert ids(first_pieces) == ids(after["source_mix"])
 
 
+def test_the_sequences_hold_the_tokens_of_the_mixed_texts(spark, after):
+    tokenizer, expected = Tokenizer.from_file(vocabulary_path(queries.VOCABULARY)), Counter()
+    for row in after["source_mix"]:
+        ids = [*tokenizer.encode(row.text, add_special_tokens=False).ids, 0]
+        ends = range(len(ids), 0, -2048)
+        expected.update((row.doc_id, *ids[max(end - 2048, 0) : end]) for end in ends)
+
+    packed, found = after["sequence_packing"], Counter()
+    assert all(zlib.crc32(row.ids) == row.ids_crc32 for row in packed)
+    for row in packing.sequences(spark.createDataFrame(packed)).collect():
+        pieces = np.split(np.frombuffer(row.ids, "<u4"), np.cumsum(row.lengths)[:-1])
+        found.update((doc_id, *piece.tolist()) for doc_id, piece in zip(row.doc_ids, pieces))
+    assert found == expected
+
+
 def test_an_empty_corpus_passes_every_stage(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     assert_rows(corpus_pipeline.run(spark, str(tmp_path)), [])

@@ -86,16 +86,24 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return standard_mix(read_table(spark, data_dir, "documents")).usage()
 
 
-def packed_pieces(docs: DataFrame) -> DataFrame:
-    """Each piece's place in sequences of 2,048 tokens, with a checksum standing for its ids."""
+def _pieces(docs: DataFrame) -> DataFrame:
     vocabulary = tokens.vocabulary_path(VOCABULARY)
     pieces = packing.cut_pieces(docs, vocabulary, SEQUENCE_TOKENS, END_OF_DOCUMENT_ID)
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
+
+
+def packed_pieces(docs: DataFrame) -> DataFrame:
+    """Each piece's token ``ids``, their checksum, and its place in sequences of 2,048 tokens."""
+    return packing.pack(_pieces(docs), SEQUENCE_TOKENS)
 
 
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of each document lies in as few training sequences as possible."""
-    return packed_pieces(read_table(spark, data_dir, "documents"))
+    """Where each piece of each document lies in as few training sequences as possible.
+
+    A checksum stands for the piece's ids.
+    """
+    pieces = _pieces(read_table(spark, data_dir, "documents"))
+    return packing.pack(pieces.drop("ids"), SEQUENCE_TOKENS)
 
 
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
