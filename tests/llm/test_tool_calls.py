@@ -136,7 +136,7 @@ def test_copies_of_a_call_are_answered_one_by_one(messages):
 
 def test_long_conversations_go_on_in_parts(log, messages):
     written = transcripts(link_messages(log, TOOLS, max_messages=3)).orderBy("part").collect()
-    assert [part.n_messages for part in written if part.conv_id == 1] == [3, 3, 1]
+    assert [part.n_messages for part in written if part.conv_id == 1] == [4, 3]
     for key, rows in messages.items():
         parts = [part for part in written if part.conv_id == key]
         joined = [message for part in parts for message in json.loads(part.json)["messages"]]
@@ -145,6 +145,31 @@ def test_long_conversations_go_on_in_parts(log, messages):
         assert problems == [problem for row in rows for problem in row.problems]
 
 
+def calls_and_results(part) -> tuple[list[str], list[str]]:
+    held = json.loads(part.json)["messages"]
+    calls = [one["id"] for message in held for one in message.get("tool_calls", ())]
+    return sorted(calls), sorted(one["tool_call_id"] for one in held if "tool_call_id" in one)
+
+
+def test_results_lie_in_the_part_of_their_calls(log, messages):
+    cut = link_messages(log, TOOLS, max_messages=1)
+    parts = transcripts(cut).where("conv_id = 1").orderBy("part").collect()
+    assert [part.part for part in parts] == [0, 1, 2, 3]
+    expected = [[], ["x", "y"], [], ["x"]]
+    assert list(map(calls_and_results, parts)) == list(zip(expected, expected))
+    whole = [(key, row.position, row.message) for key, rows in messages.items() for row in rows]
+    assert_rows(cut.select("conv_id", "position", "message"), whole)
+
+
+def test_very_many_copies_of_a_call_go_on_in_parts_with_their_results(spark):
+    rows = [(1, *asked(0, call("x"))), (1, *answered(1, "x"))] * 2500
+    cut = link_messages(small_frame(spark, rows, TURNS), TOOLS)
+    parts = transcripts(cut).orderBy("part").collect()
+    expected = [["x"] * copies for copies in (1024, 1024, 452)]
+    assert list(map(calls_and_results, parts)) == list(zip(expected, expected))
+    assert [row.position for row in cut.orderBy("part", "position").collect()] == list(range(5000))
+
+
 def test_texts_are_shuffled_once(linked):
     plan = plan_of(transcripts(linked))
     assert len(re.findall(r"\) Exchange\nInput .*\b(message|buf)#", plan)) == 1

@@ -33,6 +33,7 @@ def link_messages(
     ``tools`` gives the JSON Schema of each tool's arguments. ``message`` is canonical JSON: keys
     sorted, no white space, null fields left out. ``position`` counts from 0 in the linked order. A
     conversation of more than ``max_messages`` goes on in further parts, so no task gathers it.
+    A result lies in the part of the message that called it, which may take a part over that size.
 
     Nothing is dropped. ``problems`` lists, as ``id: what``, calls that are unanswered, name an
     unknown tool, break its schema, depend on no earlier call or are caught in a cycle, and results
@@ -51,7 +52,8 @@ def link_messages(
     rows = messages.drop("calls", "answers")
     for notes in (_result_notes(links), _unanswered_calls(links), _unmet_dependencies(links)):
         rows = rows.unionByName(notes, allowMissingColumns=True)
-    rows = rows.join(broadcast_if_small(later, F.lit(32)), "number", "left").fillna({"part": 0})
+    rows = rows.join(broadcast_if_small(later, F.lit(40)), "number", "left")
+    rows = rows.fillna({"part": 0, "start": 0})
 
     own = Window.partitionBy("conv_id", "part", "number")
     problems = F.concat("problems", F.sort_array(F.collect_list("problem").over(own)))
@@ -60,7 +62,7 @@ def link_messages(
         rows.repartition("conv_id", "part")
         .withColumns({"call": F.max("call").over(own), "problems": problems})
         .dropna(subset="message")
-        .withColumn("position", F.col("part") * max_messages + rank - 1)
+        .withColumn("position", F.col("start") + rank - 1)
         .select("conv_id", "part", "position", "turn", "role", "message", "problems")
     )
 
@@ -266,12 +268,37 @@ def _problem(what: str) -> Column:
 
 
 def _later_parts(heads: DataFrame, links: DataFrame, max_messages: int) -> DataFrame:
-    """The ``number`` and ``part`` of every message beyond the first part of its conversation."""
-    moved = _result_notes(links.where("is_long")).select("number", "call")
+    """The ``number`` of each message beyond a first part, its ``part``, and that one's ``start``.
+
+    Positions are cut into spans of ``max_messages``, but a result goes with its caller. A span that
+    this leaves empty makes no part.
+    """
+    moved = links.where("is_long").dropna(subset="result")
+    moved = moved.selectExpr("result AS number", "call", "caller")
     rows = heads.where("is_long").join(moved, "number", "left")
     order = _linked_order()
     placed = with_offset(rows, "position", F.lit(1), F.col("conv_id"), _buckets(*order[:3]), order)
-    return placed.selectExpr("number", f"position div {max_messages} AS part").where("part > 0")
+    ends = F.coalesce("caller", "number").alias("caller"), F.isnotnull("calls").alias("has_calls")
+    placed = stored(placed.select("conv_id", "number", "origin", "position", *ends), "positions")
+
+    span = F.expr(f"struct(conv_id, coalesce(anchor, position) div {max_messages} AS nth) AS span")
+    spans = placed.join(_anchors(placed), "caller", "left").select("number", span)
+    so_far = Window.partitionBy("span.conv_id").orderBy("span.nth")
+    part = (F.row_number().over(so_far) - 1).cast("long").alias("part")
+    start = (F.sum("count").over(so_far) - F.col("count")).alias("start")
+    parts = spans.groupBy("span").count().select("span", part, start)
+    return spans.join(parts.where("part > 0"), "span").drop("span")
+
+
+def _anchors(placed: DataFrame) -> DataFrame:
+    """The ``anchor`` of each ``caller``: the position that decides on its part.
+
+    The results of copies of a message follow the last copy, so a bounded run of them shares one.
+    """
+    callers = placed.where("has_calls").withColumn("same", F.struct("conv_id", "origin"))
+    firsts = callers.groupBy("same").agg(F.min("position").alias("first"))
+    anchor = F.col("position") - (F.col("position") - F.col("first")) % (1 << _RUN_BITS)
+    return callers.join(firsts, "same").select("caller", anchor.alias("anchor"))
 
 
 def _linked_order() -> list[Column]:
