@@ -15,9 +15,11 @@ from viewledger.operators.calendar import every_date, latest_date
 from viewledger.operators.daily import DAY_KEY
 from viewledger.operators.rfm import with_segment
 from viewledger.schema import DURATIONS
-from viewledger.workspace import materialize
+from viewledger.workspace import bounded_tasks, materialize
 
 _ACTIVE_WINDOWS = (1, 7, 30)
+# Sorting a day and its events takes about 350 bytes.
+_DAYS_PER_TASK = 250_000
 
 
 def latest_rows(daily: DataFrame) -> DataFrame:
@@ -230,15 +232,17 @@ def rolling_segment_counts(
     """Segment sizes for every day with a full trailing window.
 
     Only changes of segment are counted and then added up along the calendar, which takes
-    about two rows per active day rather than one per day of the window.
+    about two rows per active day rather than one per day of the window. A task sorts all of
+    these for its contracts, so a larger table gets more tasks and not larger ones.
     """
-    changes = materialize(
-        _segment_changes(daily, window_days, limits)
-        .selectExpr("as_of", "stack(2, entered, 1, exited, -1) AS (segment, change)")
-        .where("segment IS NOT NULL")
-        .groupBy("segment", "as_of")
-        .agg(F.sum("change").alias("change"))
-    )
+    with bounded_tasks(daily, _DAYS_PER_TASK):
+        changes = materialize(
+            _segment_changes(daily, window_days, limits)
+            .selectExpr("as_of", "stack(2, entered, 1, exited, -1) AS (segment, change)")
+            .where("segment IS NOT NULL")
+            .groupBy("segment", "as_of")
+            .agg(F.sum("change").alias("change"))
+        )
     # The first change is the table's earliest day entering; the last is its latest day leaving.
     first_full = changes.agg(F.date_add(F.min("as_of"), window_days - 1)).scalar()
     latest = changes.agg(F.date_sub(F.max("as_of"), window_days)).scalar()
