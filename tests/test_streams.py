@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from tests.builders import daily_frame, day, line, log_frame, record, stop_at_move, write_logs
 from tests.comparison import assert_rows
 from tests.plan_shapes import operators_of
+from tests.task_metrics import recorded_tasks
 from viewledger.operators.json_lines import ingest
 from viewledger.sources import log_folder
 from viewledger.sources.frames import schema_of, small_frame
@@ -194,6 +195,22 @@ def test_any_table_is_replayed_in_order_in_three_resumed_runs(spark, tmp_path, f
     assert sum(arrivals, []) == sorted(sum(arrivals, []))
 
 
+def test_a_replay_writes_its_deliveries_without_gathering_their_rows(spark, tmp_path):
+    rows = [record("A", "VOD", n, received_at=f"2022-04-0{1 + n % 9}") for n in range(900)]
+    log_frame(spark, rows).coalesce(1).write.parquet(f"{tmp_path}/log")
+    before, delivered = spark.conf.getAll, []
+
+    def job(log: DataFrame, runner: Runner):
+        return runner.start(log, lambda batch, _: delivered.extend(batch.collect()))
+
+    with recorded_tasks(spark, tmp_path / "events") as tasks:
+        replay(spark.read.parquet(f"{tmp_path}/log"), "received_at", job)
+    (writing,) = [task for task in tasks if task["Output Metrics"]["Records Written"]]
+    assert writing["Peak Execution Memory"] == 0
+    assert sorted(delivered) == rows
+    assert spark.conf.getAll == before
+
+
 @pytest.fixture
 def opened(monkeypatch) -> list[str]:
     """The folders of keyed tables that are read from now on, each after its table's name."""
