@@ -35,3 +35,8 @@ def rows_read(task: dict) -> int:
     """The rows that a task got from files and shuffles."""
     shuffled = task["Shuffle Read Metrics"]["Total Records Read"]
     return task["Input Metrics"]["Records Read"] + shuffled
+
+
+def rows_shuffled(tasks: list[dict]) -> int:
+    """The rows that some tasks wrote to shuffles."""
+    return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)

labelled_export_job: shuffle a contract once per period for the totals

Symptom: The control totals cost more than writing all three exports.
Evidence: On 3.2 million daily rows, counting distinct contracts per heading shuffled 11.4 million entries (263 MB) and took 36 of 50 CPU seconds.
Fix: One pass over the files sums each heading without its contracts and notes a contract's headings in one row per period. Dates become text only after grouping.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1240 -> 882 s, shuffle 2.93 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 4.44 -> 4.44 GB, longest task 23 -> 13 s, peak JVM execution memory of a task 738 -> 537 MB; at 6 GB of input CPU 5886 -> 3794 s, shuffle 17.45 -> 10.71 GB, spill 0.70 -> 0.00 GB, read 26.60 -> 26.60 GB, longest task 42 -> 18 s, peak JVM execution memory of a task 772 -> 604 MB; with hot keys, at 1 GB of input CPU 1276 -> 904 s, shuffle 2.93 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 4.44 -> 4.44 GB, longest task 26 -> 14 s, peak JVM execution memory of a task 738 -> 537 MB.

@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewledger import schema
@@ -62,25 +62,54 @@ def deliver(
     files["long"].overwrite(long.withColumn("category", display_name(names=wording.labels)))
     files["monthly"].overwrite(monthly_statistics(monthly_totals(daily)))
 
-    headings = {name: wording.headers.get(own, own) for name, own in schema.DURATION_OF.items()}
+    headers = {name: wording.headers.get(own, own) for name, own in schema.DURATION_OF.items()}
+    labels = F.lit([wording.labels.get(name, name) for name in schema.CATEGORIES])
+    headings = F.when(F.col("export_name") == "long", labels).otherwise(F.lit([*headers.values()]))
 
     def entries(name: str, period: str) -> DataFrame:
         rows = files[name].read(spark)
         if name != "long":
             rows = to_long(rows, ["contract", period])
-            rows = rows.withColumn("category", display_name(names=headings))
-        place = f"'{name}' AS export_name", f"string({period}) AS period", "category AS heading"
-        return rows.selectExpr(*place, "contract", "total_duration")
+            rows = rows.withColumn("category", display_name(names=headers))
+        return rows.withColumn("export_name", F.lit(name))
 
-    return (
+    written = (
         entries("daily", "log_date")
-        .union(entries("long", "log_date"))
-        .union(entries("monthly", "month"))
-        .where("total_duration IS NOT NULL")
-        .groupBy("export_name", "period", "heading")
+        .unionByName(entries("long", "log_date"))
+        .unionByName(entries("monthly", "month"), allowMissingColumns=True)
+    )
+    return _control_totals(written.where("total_duration IS NOT NULL"), headings)
+
+
+def _control_totals(entries: DataFrame, headings: Column) -> DataFrame:
+    """Count and sum the entries, whose ``category`` is one of their export's ``headings``.
+
+    Counting distinct contracts per heading would shuffle nearly every entry. One pass therefore
+    makes two kinds of groups: a heading's totals, which need no contract, and a contract's
+    headings, one bit each. So a contract is shuffled once per period, whatever it watched.
+
+    A label that does not belong in its export shows under a null heading.
+    """
+    period = ("export_name", "month", "log_date")
+    groups = (
+        entries.withColumn("place", F.array_position(headings, F.col("category")).cast("int"))
+        .groupingSets([[*period, "place"], [*period, "contract"]], *period, "place", "contract")
         .agg(
             F.count("*").alias("entries"),
-            F.count_distinct("contract").alias("contracts"),
             safe_sum("total_duration").alias("total_seconds"),
+            F.expr("bit_or(shiftleft(1, place)) AS places"),
+        )
+    )
+    return (
+        groups.withColumn("bit", F.explode(F.lit([*range(len(schema.CATEGORIES) + 1)])))
+        .where("getbit(places, bit) = 1")
+        .groupBy(*period, "bit")
+        .agg(
+            F.expr("max(entries) FILTER (WHERE place IS NOT NULL) AS entries"),
+            F.count("contract").alias("contracts"),
+            F.expr("max(total_seconds) FILTER (WHERE place IS NOT NULL) AS total_seconds"),
         )
+        .withColumn("period", F.expr("coalesce(month, string(log_date))"))
+        .withColumn("heading", F.get(headings, F.col("bit") - 1))
+        .select("export_name", "period", "heading", "entries", "contracts", "total_seconds")
     )
