@@ -153,6 +153,20 @@ def test_days_close_once_wherever_the_job_is_stopped(spark, apps, tmp_path):
     assert next(step for step in count(2, 2) if not was_stopped(step)) == 8
 
 
+@pytest.mark.parametrize("year", [1500, 1969, 2022])
+def test_a_batch_finds_the_days_to_close_without_reading_its_sums(spark, apps, tmp_path, year):
+    closer = DayCloser(f"{tmp_path}/days [1]")
+    feed = Feed(tmp_path, lambda log, runner: closer.start(log, apps, runner))
+    rows = [record(f"C{n}", "VOD", 1, f"{year}0403.json", f"{year}-04-03") for n in range(500)]
+    rows.append(record("A", "VOD", 7, f"{year}0401.json", f"{year}-04-01"))
+    before = spark.conf.getAll
+    with recorded_tasks(spark, tmp_path / "events") as tasks:
+        feed.add(log_frame(spark, rows).coalesce(1))
+    assert_rows(closer.published.read(spark), [("A", date(year, 4, 1), "Movie", 7, 1)])
+    assert sum(task["Input Metrics"]["Records Read"] for task in tasks) < 1.5 * len(rows)
+    assert spark.conf.getAll == before
+
+
 def test_snapshots_change_nothing_that_a_keyed_table_shows(spark, tmp_path):
     columns = "name string, amount int"
     table = KeyedTable(str(tmp_path), columns, ("name",), compact_after=2)
