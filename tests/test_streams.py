@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from tests.builders import daily_frame, day, line, log_frame, record, stop_at_move, write_logs
 from tests.comparison import assert_rows
 from tests.plan_shapes import operators_of
-from tests.task_metrics import recorded_tasks
+from tests.task_metrics import recorded_tasks, rows_shuffled
 from viewledger.operators.json_lines import ingest
 from viewledger.sources import log_folder
 from viewledger.sources.frames import schema_of, small_frame
@@ -114,6 +114,36 @@ def test_a_correction_wins_even_if_it_overtakes_the_original(spark, tmp_path):
     assert_rows(table.read(spark).select("total_duration", "copies"), [(None, 4)])
 
 
+def test_records_for_filled_buckets_are_stored_without_a_shuffle_or_a_sort(spark, tmp_path):
+    table = live_tables.record_table(f"{tmp_path}/records")
+    feed = Feed(tmp_path, lambda log, runner: live_tables.keep_current_records(log, table, runner))
+    before = spark.conf.getAll
+    feed.add(log_frame(spark, [record("A", "VOD", 1, record_id=number) for number in range(99)]))
+    later = [record("A", "VOD", 2, record_id=number) for number in range(98, 140)]
+    with recorded_tasks(spark, tmp_path / "events") as tasks:
+        feed.add(log_frame(spark, later * 2))
+    rows = table.read(spark).select("total_duration", "copies")
+    assert_rows(rows, [(1, 1)] * 98 + [(2, 3)] + [(2, 2)] * 41)
+    assert rows_shuffled(tasks) == 0
+    assert not any(task["Peak Execution Memory"] for task in tasks)
+    assert spark.conf.getAll == before
+
+
+@pytest.mark.parametrize("buckets", [1, 64], ids=["filled buckets", "empty buckets"])
+def test_copies_and_nulls_within_a_later_batch_give_one_row_per_id(spark, tmp_path, buckets):
+    table = live_tables.record_table(f"{tmp_path}/records", buckets)
+    feed = Feed(tmp_path, lambda log, runner: live_tables.keep_current_records(log, table, runner))
+    feed.add(log_frame(spark, []))
+    feed.add(log_frame(spark, [record("A", "VOD", 1)] * 2))
+    blanks = [record(None, None, None, received_at=None, record_id=n) for n in (None, 2, 3)]
+    later = [*blanks, *blanks, record("", None, None, received_at=None, record_id=3)]
+    assert feed.add(log_frame(spark, later), stop_at=1)
+    for _ in range(2):
+        rows = table.read(spark).select("record_id", "contract", "copies")
+        assert_rows(rows, [(1, "A", 2), (None, None, 2), (2, None, 2), (3, "", 3)])
+        table.settle(spark)
+
+
 def test_alerts_fall_due_in_silence_and_late_rows_correct_them(spark, tmp_path):
     table = live_tables.AlertTable(f"{tmp_path}/alerts")
     feed = Feed(tmp_path, lambda rows, run: live_tables.keep_inactivity_alerts(rows, table, run))

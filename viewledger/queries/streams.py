@@ -9,7 +9,7 @@ from viewledger.sources import dataset
 from viewledger.streaming import live_tables
 from viewledger.streaming.day_close import DayCloser
 from viewledger.streaming.replay import StreamJob, replay, replay_lines
-from viewledger.workspace import new_work_folder
+from viewledger.workspace import new_work_folder, unsorted_writes
 
 
 def _replay_log(spark: SparkSession, data_dir: str, job: StreamJob, unused: list[str]) -> None:
@@ -43,7 +43,8 @@ def stream_record_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda log, runner: live_tables.keep_current_records(log, records, runner),
         unused=["device"],
     )
-    records.settle(spark)
+    with unsorted_writes(spark):
+        records.settle(spark)
     return records.read(spark)
 
 

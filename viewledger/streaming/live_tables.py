@@ -25,7 +25,7 @@ from viewledger.operators.rfm import with_segment
 from viewledger.sources.filesystem import FileSystem
 from viewledger.streaming.keyed_table import KeyedTable
 from viewledger.streaming.runner import Runner
-from viewledger.workspace import cached
+from viewledger.workspace import cached, unsorted_writes
 
 # Buckets use the hash by which Spark shuffles the same key, so a task writes to few of them.
 _BUCKETS = 8
@@ -37,10 +37,22 @@ def daily_table(path: str) -> KeyedTable:
     return KeyedTable(path, schema.DAILY, ("log_date", "contract"), "trunc(log_date, 'month')")
 
 
-def record_table(path: str, buckets: int = _BUCKETS) -> KeyedTable:
+@dataclass(frozen=True)
+class BucketedTable(KeyedTable):
+    """A keyed table whose parts are a known number of ``buckets``."""
+
+    buckets: int = _BUCKETS
+
+    def has_empty_bucket(self, spark: SparkSession) -> bool:
+        return len(self.parts(spark)) < self.buckets
+
+
+def record_table(path: str, buckets: int = _BUCKETS) -> BucketedTable:
     """The current version of each log record; see ``keep_current_records``."""
     bucket = f"pmod(hash(record_id), {buckets})"
-    return KeyedTable(path, schema.CURRENT_RECORDS, ("record_id",), bucket, current_versions)
+    return BucketedTable(
+        path, schema.CURRENT_RECORDS, ("record_id",), bucket, current_versions, buckets=buckets
+    )
 
 
 def hourly_table(path: str) -> KeyedTable:
@@ -105,13 +117,23 @@ def keep_daily(
     return runner.start(category_sums(usable_records(log, apps)), partial(_upsert_days, daily))
 
 
-def keep_current_records(log: DataFrame, records: KeyedTable, runner: Runner) -> StreamingQuery:
+def keep_current_records(log: DataFrame, records: BucketedTable, runner: Runner) -> StreamingQuery:
     """Keep the current version of every record as copies and corrections arrive.
 
-    State with every record id ever seen would be as large as the log, so there is none. Each
-    batch is reduced on its own, and the table combines the results by the same rule.
+    State with every record id ever seen would be as large as the log, so there is none. The table
+    picks the current versions when it merges a bucket's batches, so a batch needs no shuffle of
+    its own. Only one that may be the first in a bucket is reduced, because that is read unmerged.
     """
-    return runner.start(log, lambda rows, batch: records.upsert(current_versions(rows), batch))
+
+    def write(rows: DataFrame, batch: int) -> None:
+        if records.has_empty_bucket(rows.sparkSession):
+            rows = current_versions(rows)
+        elif "copies" not in rows.columns:
+            rows = rows.withColumn("copies", F.lit(1))
+        records.upsert(rows, batch)
+
+    with unsorted_writes(log.sparkSession):
+        return runner.start(log, write)
 
 
 def keep_hourly_load(
