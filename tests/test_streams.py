@@ -9,7 +9,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
-from tests.builders import daily_frame, day, line, log_frame, record, stop_at_move, write_logs
+from tests.builders import (
+    daily_frame,
+    data_files,
+    day,
+    line,
+    log_frame,
+    record,
+    stop_at_move,
+    write_logs,
+)
 from tests.comparison import assert_rows
 from tests.plan_shapes import operators_of
 from tests.task_metrics import recorded_tasks, rows_shuffled
@@ -197,6 +206,19 @@ def test_a_batch_finds_the_days_to_close_without_reading_its_sums(spark, apps, t
     assert spark.conf.getAll == before
 
 
+def test_days_from_one_batch_are_published_without_a_shuffle_or_a_sort(spark, apps, tmp_path):
+    closer = DayCloser(f"{tmp_path}/days")
+    feed = Feed(tmp_path, lambda log, runner: closer.start(log, apps, runner))
+    rows = [record(f"C{n}", "VOD", 1, f"2022040{d}.json") for n in range(50) for d in (1, 2)]
+    feed.add(log_frame(spark, [*rows, *rows, record("too long", "VOD", 86_401)]))
+    with recorded_tasks(spark, tmp_path / "events") as tasks:
+        closer.finish(spark)
+    assert_rows(closer.published.read(spark).select("total_duration", "records"), [(2, 2)] * 100)
+    assert len(data_files(closer.published.path)) == 2
+    assert rows_shuffled(tasks) == 0
+    assert not any(task["Peak Execution Memory"] for task in tasks)
+
+
 def test_snapshots_change_nothing_that_a_keyed_table_shows(spark, tmp_path):
     columns = "name string, amount int"
     table = KeyedTable(str(tmp_path), columns, ("name",), compact_after=2)
