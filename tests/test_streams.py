@@ -26,11 +26,12 @@ from viewledger.operators.json_lines import ingest
 from viewledger.sources import log_folder
 from viewledger.sources.frames import schema_of, small_frame
 from viewledger.sources.tables import ParquetTable
-from viewledger.streaming import live_tables
+from viewledger.streaming import day_close, live_tables
 from viewledger.streaming.day_close import DayCloser
 from viewledger.streaming.keyed_table import KeyedTable
 from viewledger.streaming.replay import StreamJob, replay
 from viewledger.streaming.runner import Runner
+from viewledger.workspace import cached
 
 
 class Feed:
@@ -219,6 +220,35 @@ def test_days_from_one_batch_are_published_without_a_shuffle_or_a_sort(spark, ap
     assert not any(task["Peak Execution Memory"] for task in tasks)
 
 
+def test_a_record_on_time_is_cached_without_its_details(spark, apps, tmp_path, monkeypatch):
+    held = []
+
+    def watched_cache(rows: DataFrame):
+        held.extend(rows.collect())
+        return cached(rows)
+
+    monkeypatch.setattr(day_close, "cached", watched_cache)
+    closer = DayCloser(f"{tmp_path}/days")
+    feed = Feed(tmp_path, lambda log, runner: closer.start(log, apps, runner))
+    feed.add(log_frame(spark, [record("A", "VOD", 5)]))
+    (row,) = held
+    assert not any(detail in str(row) for detail in ("20220401.json", "VOD", "box"))
+
+
+def test_late_records_are_kept_whole_with_their_nulls_and_repeats(spark, apps, tmp_path):
+    closer = DayCloser(f"{tmp_path}/days")
+    feed = Feed(tmp_path, lambda log, runner: closer.start(log, apps, runner))
+    blank = (None, "20220401.json", "A", "VOD", -3, None, None)
+    late = [blank, record("A", "VOD", 4, received_at="2022-04-03")] * 2
+    unusable = [record(None, "VOD", 1), record("A", None, 1), record("A", "VOD", None)]
+    for rows in (unusable, late, [*late, *[record("A", "VOD", 1)] * 2]):
+        feed.add(log_frame(spark, rows))
+    closer.finish(spark)
+    first = date(2022, 4, 1)
+    assert_rows(closer.published.read(spark), [("A", first, "Movie", 2, 2)])
+    assert_rows(closer.late.read(spark), [(*row, first) for row in late * 2])
+
+
 def test_snapshots_change_nothing_that_a_keyed_table_shows(spark, tmp_path):
     columns = "name string, amount int"
     table = KeyedTable(str(tmp_path), columns, ("name",), compact_after=2)
